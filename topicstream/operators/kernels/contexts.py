@@ -1,0 +1,30 @@
+"""One pass of latent semantic analysis over a batch: from words to texts and back to words."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from topicstream.operators.kernels.arrays import encode, offsets_of
+
+
+def sum_text_vectors(
+    texts: pa.ListArray, anchors: pa.Array, anchor_weights: np.ndarray, basis: np.ndarray
+) -> pa.RecordBatch:
+    """Per ``word``: the number of ``texts`` that hold it, and the sum of their ``vector`` values.
+
+    A text's vector is the weighted mean of the rows of ``basis`` for its anchor words.
+    """
+    words, word_of = encode(texts.flatten())
+    text_of = np.repeat(np.arange(len(texts)), texts.value_lengths().to_numpy())
+    anchor_of = pc.index_in(words, anchors).fill_null(-1).to_numpy()[word_of]
+    anchored_text, anchor_of = text_of[anchor_of >= 0], anchor_of[anchor_of >= 0]
+    weights = anchor_weights[anchor_of]
+    weights /= np.bincount(anchored_text, weights**2)[anchored_text]
+
+    sums = np.empty((len(words), basis.shape[1]), np.float32)
+    for dimension, coordinates in enumerate(np.ascontiguousarray(basis.T)):
+        by_text = np.bincount(anchored_text, weights * coordinates[anchor_of], len(texts))
+        sums[:, dimension] = np.bincount(word_of, by_text[text_of], len(words))
+    offsets = offsets_of(np.full(len(words), basis.shape[1])).astype(np.int32)
+    vectors = pa.ListArray.from_arrays(offsets, sums.ravel())
+    return pa.record_batch({"word": words, "texts": np.bincount(word_of), "vector": vectors})
