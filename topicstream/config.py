@@ -7,10 +7,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields, replace
 from typing import Any
 
+from pyspark.sql import SparkSession
+
 from topicstream.functions.text import ENGLISH_STOP_WORDS
 from topicstream.model.classifier import LabelRule
 from topicstream.model.leaderboard import Leaderboard
 from topicstream.operators.scoring import ScoringLimits
+from topicstream.sources.location import Location
+from topicstream.sources.store import Store
 from topicstream.streaming.base import Pace
 
 
@@ -26,7 +30,9 @@ class Paths:
     archives: Sequence[str] | None = None
     store: str | None = None
     channel: str | None = None
+    records: str | None = None
     streams: str | None = None
+    page: str | None = None
 
     def __post_init__(self) -> None:
         if isinstance(self.dumps, str) or isinstance(self.archives, str):
@@ -45,6 +51,13 @@ class Text:
     stop_words: Sequence[str] = ENGLISH_STOP_WORDS
 
 
+@dataclass(frozen=True)
+class Monitoring:
+    """How long monitors wait for late records, such as ``"3 days"``. Unset, they wait for ever."""
+
+    max_lateness: str | None = None
+
+
 @dataclass(frozen=True)
 class Config:
     """All settings. The batch job and the stream share one, so they agree on the store."""
@@ -54,6 +67,7 @@ class Config:
     labels: LabelRule = LabelRule()
     leaderboard: Leaderboard = Leaderboard()
     stream: Pace = Pace()
+    monitors: Monitoring = Monitoring()
     scoring: ScoringLimits = ScoringLimits()
 
     @classmethod
@@ -62,6 +76,11 @@ class Config:
         with open(path, "rb") as file:
             return cls().overridden(tomllib.load(file))
 
+    def store(self, spark: SparkSession) -> Store:
+        """The store at ``paths.store``."""
+        self.paths.require("store")
+        return Store(Location(spark, self.paths.store))
+
     def overridden(self, sections: Mapping[str, Mapping[str, Any]]) -> Config:
         """A copy with the given settings, by section and name, changed."""
         known = {section.name for section in fields(self)}

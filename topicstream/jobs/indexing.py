@@ -11,7 +11,6 @@ from topicstream.model.index import pack_index
 from topicstream.model.terms import count_terms, post_words
 from topicstream.sources.dumps import post_texts
 from topicstream.sources.lines import read_lines
-from topicstream.sources.location import Location
 from topicstream.sources.scratch import temporary_tables
 from topicstream.sources.store import Store
 from topicstream.sources.tables import Mark
@@ -22,7 +21,7 @@ FULL_RUN = "all dumps"
 def run_index_job(spark: SparkSession, config: Config) -> Store:
     """Index all configured dumps together into the configured store."""
     config.paths.require("dumps", "store")
-    store = Store(Location(spark, config.paths.store))
+    store = config.store(spark)
     index_lines(read_lines(spark, config.paths.dumps), store, config.text.stop_words, FULL_RUN)
     return store
 
@@ -30,7 +29,7 @@ def run_index_job(spark: SparkSession, config: Config) -> Store:
 def run_totals_job(spark: SparkSession, config: Config) -> Store:
     """Make only the first write of :func:`run_index_job`, which needs no shuffle by word."""
     config.paths.require("dumps", "store")
-    store = Store(Location(spark, config.paths.store))
+    store = config.store(spark)
     posts = post_texts(read_lines(spark, config.paths.dumps))
     by_topic = post_words(posts, config.text.stop_words).groupBy("subreddit")
     totals = by_topic.agg(F.count("word").alias("word_count"), F.lit(FULL_RUN).alias("run"))

@@ -1,4 +1,4 @@
-"""The streams on raw messages, the page's view of their result, and all stages in one go."""
+"""The streams on raw messages, and all stages from dumps to leaderboard in one go."""
 
 from dataclasses import replace
 
@@ -23,7 +23,7 @@ def run_label_job(spark: SparkSession, config: Config) -> DataFrame:
     """Label every English message of the channel; once the stream ends, return all labels."""
     config.paths.require("channel", "store", "streams")
     folder = Location(spark, config.paths.streams) / "labels"
-    classifier = LiveClassifier(open_store(spark, config), config.labels, config.scoring)
+    classifier = LiveClassifier(config.store(spark), config.labels, config.scoring)
     job = LabelStream(folder, classifier, _LABELLED_COLUMNS)
     job.start(_english_messages(spark, config), config.stream).awaitTermination()
     return job.result()
@@ -32,7 +32,7 @@ def run_label_job(spark: SparkSession, config: Config) -> DataFrame:
 def run_leaderboard_job(spark: SparkSession, config: Config) -> Store:
     """Count the channel's messages by topic and publish the leaderboard after every batch."""
     config.paths.require("channel", "store", "streams")
-    store = open_store(spark, config)
+    store = config.store(spark)
     folder = Location(spark, config.paths.streams) / "leaderboard"
     classifier = LiveClassifier(store, config.labels, config.scoring)
     job = LeaderboardStream(folder, classifier, store.snapshots, config.leaderboard)
@@ -40,11 +40,6 @@ def run_leaderboard_job(spark: SparkSession, config: Config) -> Store:
     return store
 
 
-def run_serve_job(spark: SparkSession, config: Config) -> str:
-    """The bars of the page as one JSON object of topic to count, highest first."""
-    return config.leaderboard.page_json(open_store(spark, config).snapshots.read())
-
-
 def run_all_jobs(spark: SparkSession, config: Config) -> Store:
     """Index the dumps, publish the archives, and count the channel until it is drained."""
     config.paths.require("dumps", "archives", "store", "channel", "streams")
@@ -54,12 +49,6 @@ def run_all_jobs(spark: SparkSession, config: Config) -> Store:
     return run_leaderboard_job(spark, draining)
 
 
-def open_store(spark: SparkSession, config: Config) -> Store:
-    """The configured store."""
-    config.paths.require("store")
-    return Store(Location(spark, config.paths.store))
-
-
 def _english_messages(spark: SparkSession, config: Config) -> DataFrame:
     lines = line_channel(spark, config.paths.channel).subscribe(config.stream.intake_limit)
     if "line_id" not in lines.columns:

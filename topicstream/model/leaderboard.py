@@ -17,6 +17,12 @@ class Leaderboard:
     size: int = 10
     hidden_leaders: int = 1
 
+    def __post_init__(self) -> None:
+        if self.size < 1:
+            raise ValueError("size must be at least 1")
+        if self.hidden_leaders < 0:
+            raise ValueError("hidden_leaders must not be negative")
+
     def snapshot(self, counts: DataFrame) -> DataFrame:
         """The snapshot row for the highest ``message_count`` values by ``subreddit``."""
         leaders = counts.orderBy(*by_message_count()).limit(self.size)

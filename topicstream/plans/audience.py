@@ -9,19 +9,21 @@ from topicstream.sources.dataset import Dataset
 
 def top_authors_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three display names with the most messages in each topic."""
-    return audience.most_active_names(inputs.matched_messages(Dataset(spark, data_dir)))
+    matched = inputs.matched_messages(Dataset(spark, data_dir), "user_name")
+    return audience.most_active_names(matched)
 
 
 def topic_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's authors and their latest follower counts."""
     data = Dataset(spark, data_dir)
-    return audience.reach(inputs.matched_messages(data), data.table("messages"))
+    return audience.reach(inputs.matched_messages(data, "user_id"), data.table("messages"))
 
 
 def topic_influencers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's ten authors whom the most other people reshare or answer on it."""
     data = Dataset(spark, data_dir)
-    return audience.most_answered(inputs.matched_messages(data), data.table("messages"))
+    matched = inputs.matched_messages(data, "user_id", "message_id")
+    return audience.most_answered(matched, data.table("messages"))
 
 
 def forum_top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,4 +47,4 @@ def approx_lookalike_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _interests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audience.interests(inputs.matched_messages(Dataset(spark, data_dir)))
+    return audience.interests(inputs.matched_messages(Dataset(spark, data_dir), "user_id"))

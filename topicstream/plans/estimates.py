@@ -16,8 +16,9 @@ def approx_topic_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_topic_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's estimated authors over the trailing seven days, from saved daily sketches."""
+    matched = inputs.matched_messages(Dataset(spark, data_dir), "user_id", "created_at")
     daily = estimates.daily_audience_table(scratch_folder(spark, "audiences"))
-    daily.replace(estimates.daily_audiences(inputs.matched_messages(Dataset(spark, data_dir))))
+    daily.replace(estimates.daily_audiences(matched))
     return estimates.trailing_audiences(daily.read())
 
 
@@ -35,4 +36,5 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per topic, estimated by labelling only a random tenth of them."""
     data = Dataset(spark, data_dir)
-    return estimates.counts_from_sample(inputs.word_sets(data), inputs.stored_classifier(data))
+    word_sets = inputs.word_sets(data, "record_id")
+    return estimates.counts_from_sample(word_sets, inputs.stored_classifier(data))

@@ -38,15 +38,18 @@ def stored_classifier(data: Dataset) -> Classifier:
     return Classifier(stored_entries(data), stored_totals(data))
 
 
-def word_sets(data: Dataset) -> DataFrame:
-    """The English messages with their ``words`` and ``user_name``."""
+def word_sets(data: Dataset, *columns: str) -> DataFrame:
+    """The ``words`` of the English messages, beside the named columns, ``user_name`` included."""
     named = data.texts("messages").withColumn("user_name", F.col("user_info.name"))
-    return english_word_sets(named, data.stop_words)
+    return english_word_sets(named, data.stop_words).select(*columns, "words")
 
 
-def matched_messages(data: Dataset) -> DataFrame:
-    """The messages to which the stored classifier gives a topic."""
-    return only_matched(stored_classifier(data).label(word_sets(data)))
+def matched_messages(data: Dataset, *columns: str) -> DataFrame:
+    """The named columns of the messages that get a topic, with ``subreddit`` and ``score``.
+
+    Labelling against a large index shuffles its input, so only these columns are read.
+    """
+    return only_matched(stored_classifier(data).label(word_sets(data, *columns)))
 
 
 def scratch_config(data: Dataset) -> Config:

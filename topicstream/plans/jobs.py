@@ -6,16 +6,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicstream.config import Config
+from topicstream.config import Config, Paths
 from topicstream.functions.numbers import hash_bucket
 from topicstream.jobs.audits import audit_archives, audit_dumps, quarantine_table
 from topicstream.jobs.feed import run_feed_job
 from topicstream.jobs.indexing import run_index_job, run_totals_job, with_outcome
-from topicstream.jobs.live import open_store, run_all_jobs, run_label_job, run_leaderboard_job
+from topicstream.jobs.live import run_all_jobs, run_label_job, run_leaderboard_job
 from topicstream.jobs.loading import load_messages, load_posts
+from topicstream.jobs.serving import deliver_page
 from topicstream.model.classifier import RELATIVE_SIZE_RULE
 from topicstream.model.index import unpack_index
-from topicstream.model.leaderboard import Leaderboard, snapshot_entries
+from topicstream.model.leaderboard import snapshot_entries
 from topicstream.plans import inputs
 from topicstream.sources.channels import line_channel
 from topicstream.sources.dataset import Dataset
@@ -37,7 +38,7 @@ def batch_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dumps' words per topic over the stored ones, and say what became of each topic."""
     data = Dataset(spark, data_dir)
     config, before = _with_dumps(data), data.table("stored_totals")
-    open_store(spark, config).import_tables(totals=before)
+    config.store(spark).import_tables(totals=before)
     after = run_totals_job(spark, config).totals.read()
     return with_outcome(after, before, "subreddit").drop("run")
 
@@ -46,7 +47,7 @@ def batch_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the dumps into a store in use, and say what became of each word's entry."""
     data = Dataset(spark, data_dir)
     config, before = _with_dumps(data), data.table("stored_index")
-    open_store(spark, config).import_tables(data.table("stored_totals"), before)
+    config.store(spark).import_tables(data.table("stored_totals"), before)
     after = spread(run_index_job(spark, config).index.read())
     entries = unpack_index(with_outcome(after, before, "word"))
     return entries.select("word", "subreddit", "frequency", "outcome")
@@ -69,13 +70,16 @@ def stream_leaderboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw message lines, count them by topic, and list the last published top ten."""
     data = Dataset(spark, data_dir)
     config = _with_waiting_lines(data)
-    open_store(spark, config).import_tables(snapshots=data.table("stored_snapshots"))
+    config.store(spark).import_tables(snapshots=data.table("stored_snapshots"))
     return config.leaderboard.entries(run_leaderboard_job(spark, config).snapshots.read())
 
 
 def serve_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that the page draws from the stored snapshot: all entries but the leading one."""
-    return Leaderboard().bars(Dataset(spark, data_dir).table("stored_snapshots"))
+    snapshots = Dataset(spark, data_dir).table("stored_snapshots")
+    config = Config(Paths(page=(scratch_folder(spark, "page") / "bars.json").path))
+    deliver_page(snapshots, config)
+    return config.leaderboard.bars(snapshots)
 
 
 def published_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +138,6 @@ def _with_waiting_lines(data: Dataset) -> Config:
     files_per_batch = math.ceil(len(channel.read().inputFiles()) / DEFAULT_BATCHES)
     pace = {"intake_limit": files_per_batch, "until_drained": True}
     config = inputs.scratch_config(data).overridden({"paths": {"channel": address}, "stream": pace})
-    store = open_store(data.spark, config)
+    store = config.store(data.spark)
     store.import_tables(data.table("stored_totals"), data.texts("stored_index"))
     return config

@@ -13,7 +13,7 @@ from topicstream.sources.dataset import Dataset
 
 def message_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each English message's text in printable ASCII, and the distinct words looked up for it."""
-    word_sets = inputs.word_sets(Dataset(spark, data_dir))
+    word_sets = inputs.word_sets(Dataset(spark, data_dir), "record_id", "user_name", "text")
     clean_text = printable_ascii("text").alias("clean_text")
     return word_sets.select("record_id", "user_name", clean_text, "words")
 
@@ -21,27 +21,28 @@ def message_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each message's words the index knows, and how many topics they list."""
     data = Dataset(spark, data_dir)
-    return coverage.lookup_coverage(inputs.word_sets(data), inputs.stored_entries(data))
+    return coverage.lookup_coverage(inputs.word_sets(data, "record_id"), inputs.stored_entries(data))
 
 
 def score_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's score for every topic that any of its words lists."""
     data = Dataset(spark, data_dir)
     weights = with_weights(inputs.stored_entries(data), inputs.stored_totals(data).topics)
-    return labels.all_scores(inputs.word_sets(data), weights)
+    return labels.all_scores(inputs.word_sets(data, "record_id"), weights)
 
 
 def top_k_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's three best topics, and whether they are large enough to be its label."""
     data = Dataset(spark, data_dir)
-    return labels.best_candidates(inputs.word_sets(data), inputs.stored_classifier(data))
+    word_sets = inputs.word_sets(data, "record_id")
+    return labels.best_candidates(word_sets, inputs.stored_classifier(data))
 
 
 def classify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each English message's topic, or the reason why none fits."""
     data = Dataset(spark, data_dir)
-    labelled = inputs.stored_classifier(data).label(inputs.word_sets(data))
-    return labelled.select("record_id", "user_name", "label", "matched", "score")
+    word_sets = inputs.word_sets(data, "record_id", "user_name")
+    return inputs.stored_classifier(data).label(word_sets).drop("words")
 
 
 def topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def label_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three words that did most to give each message its topic."""
     data = Dataset(spark, data_dir)
     classifier = inputs.stored_classifier(data)
-    matched = only_matched(classifier.label(inputs.word_sets(data)))
+    matched = only_matched(classifier.label(inputs.word_sets(data, "record_id")))
     return labels.explain_labels(matched, classifier.weights)
 
 
@@ -74,11 +75,12 @@ def classifier_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message words that the stored index lacks, which show when it needs rebuilding."""
     data = Dataset(spark, data_dir)
-    return coverage.missing_words(inputs.word_sets(data), inputs.stored_entries(data))
+    word_sets = inputs.word_sets(data, "user_id", "received_at")
+    return coverage.missing_words(word_sets, inputs.stored_entries(data))
 
 
 def words_lost_to_stripping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the classifier misses because messages lose their non-ASCII characters."""
     data = Dataset(spark, data_dir)
     index = data.table("stored_index")
-    return coverage.stripped_words(inputs.word_sets(data), index, data.stop_words)
+    return coverage.stripped_words(inputs.word_sets(data, "text"), index, data.stop_words)

@@ -18,7 +18,7 @@ def naive_bayes_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     model = TopicModel(scratch_folder(spark, "model"))
     model.train_additive(inputs.post_terms(data))
-    predictions = model.predict(inputs.word_sets(data).select("record_id", "words"))
+    predictions = model.predict(inputs.word_sets(data, "record_id"))
     return predictions.select("record_id", F.col("predicted").alias("subreddit"), "probability")
 
 
@@ -45,7 +45,7 @@ def topic_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def author_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authors clustered into at most twelve segments by their mix of topics."""
-    matched = inputs.matched_messages(Dataset(spark, data_dir))
+    matched = inputs.matched_messages(Dataset(spark, data_dir), "user_id")
     centres = segments.centre_table(scratch_folder(spark, "centres"))
     return segments.segment_authors(interests(matched), centres)
 

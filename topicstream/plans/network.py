@@ -14,7 +14,8 @@ def author_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's PageRank within each topic, from the responses on that topic."""
-    matched = inputs.matched_messages(Dataset(spark, data_dir))
+    data = Dataset(spark, data_dir)
+    matched = inputs.matched_messages(data, "message_id", "user_id", "parent_user_id")
     return network.influence(matched, iterations=10, within="subreddit")
 
 

@@ -7,21 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicstream.functions.numbers import hash_bucket
-from topicstream.functions.text import word_set
 from topicstream.jobs.indexing import FULL_RUN, index_lines
-from topicstream.model.classifier import english_word_sets, is_english_text
+from topicstream.model.classifier import english_word_sets
 from topicstream.plans import inputs
 from topicstream.sources.channels import FolderChannel
 from topicstream.sources.dataset import Dataset
 from topicstream.sources.scratch import scratch_folder
 from topicstream.sources.store import Store
-from topicstream.streaming.base import Pace, StreamJob
+from topicstream.streaming.base import Pace, StreamJob, running
 from topicstream.streaming.hashtags import HourlyHashtags
 from topicstream.streaming.indexing import IndexStream
 from topicstream.streaming.intake import LateRecords, ReceiverCounts, united
 from topicstream.streaming.labelling import LabelStream, LiveClassifier, MatchedFeed
 from topicstream.streaming.leaderboard import LeaderboardHistory
-from topicstream.streaming.replay import DEFAULT_BATCHES, Replay, running
+from topicstream.streaming.replay import DEFAULT_BATCHES, Replay
 from topicstream.streaming.responses import EarlyResponses
 from topicstream.streaming.sessions import AuthorSessions
 from topicstream.streaming.topics import DistinctTopicCounts, LiveInfluencers, SlidingTopicCounts
@@ -46,10 +45,9 @@ def stream_receiver_union(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running leaderboard as it stood at the end of every hour."""
     data = Dataset(spark, data_dir)
-    replay = Replay.by_arrival(data.texts("messages"))
-    words = F.when(is_english_text(), word_set("text", data.stop_words))
-    job = LeaderboardHistory(scratch_folder(spark, "stream"), inputs.stored_classifier(data))
-    return replay.run(job, replay.stream().withColumn("words", words))
+    folder, classifier = scratch_folder(spark, "stream"), inputs.stored_classifier(data)
+    replay = Replay.by_arrival(data.texts("messages").select("received_at", "lang", "text"))
+    return replay.run(LeaderboardHistory(folder, classifier, data.stop_words))
 
 
 def stream_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +55,8 @@ def stream_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = Store(scratch_folder(spark, "store"))
     store.import_tables(data.table("stored_totals"), data.texts("stored_index"))
-    replay = Replay(data.texts("messages"), F.col("received_at"), [INDEX_REFRESHED_AT])
+    records = data.texts("messages").select("record_id", "received_at", "lang", "text")
+    replay = Replay(records, F.col("received_at"), [INDEX_REFRESHED_AT])
     job = LabelStream(scratch_folder(spark, "stream"), LiveClassifier(store), "record_id bigint")
     with running(job.start(english_word_sets(replay.stream(), data.stop_words))) as query:
         replay.play(query, deliveries=1)
@@ -70,7 +69,8 @@ def stream_index_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word frequencies kept current from streamed posts, by a job that is restarted on the way."""
     data = Dataset(spark, data_dir)
     delivery = hash_bucket(DEFAULT_BATCHES, "post_id")
-    replay = Replay(data.texts("posts"), delivery, range(1, DEFAULT_BATCHES))
+    posts = data.texts("posts").select("post_id", "subreddit", "body")
+    replay = Replay(posts, delivery, range(1, DEFAULT_BATCHES))
     folder = scratch_folder(spark, "stream")
     with running(IndexStream(folder, data.stop_words).start(replay.stream())) as query:
         replay.play(query, deliveries=1)
@@ -99,7 +99,7 @@ def stream_topic_influencers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most used hashtags of each hour, in all languages."""
-    replay = Replay.by_arrival(Dataset(spark, data_dir).table("messages"))
+    replay = _replay_of(spark, data_dir, "created_at", "hashtags")
     return replay.run(HourlyHashtags(scratch_folder(spark, "stream")))
 
 
@@ -112,16 +112,22 @@ def stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's spells of activity, which end with a pause of more than half an hour."""
-    replay = Replay.by_arrival(Dataset(spark, data_dir).table("messages"))
+    replay = _replay_of(spark, data_dir, "user_id", "message_id", "created_at")
     return replay.run(AuthorSessions(scratch_folder(spark, "stream")))
 
 
 def stream_early_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Original messages paired with the reshares and replies of their first hour."""
-    replay = Replay.by_arrival(Dataset(spark, data_dir).table("messages"))
+    columns = ("record_id", "message_id", "created_at", "kind", "parent_id")
+    replay = _replay_of(spark, data_dir, *columns)
     return replay.run(EarlyResponses(scratch_folder(spark, "stream")))
 
 
+def _replay_of(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
+    records = Dataset(spark, data_dir).table("messages")
+    return Replay.by_arrival(records.select("received_at", *columns))
+
+
 class _MatchedReplay:
     """Replays the messages through the labelling feed to a job that subscribes to it."""
 

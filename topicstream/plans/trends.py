@@ -9,27 +9,27 @@ from topicstream.sources.dataset import Dataset
 
 def daily_topic_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten most discussed topics, and their places the day before."""
-    return trends.daily_leaders(inputs.matched_messages(Dataset(spark, data_dir)))
+    return trends.daily_leaders(inputs.matched_messages(Dataset(spark, data_dir), "created_at"))
 
 
 def trending_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's three topics that rise most above their own previous 24 hours."""
-    return trends.rising_topics(inputs.matched_messages(Dataset(spark, data_dir)))
+    return trends.rising_topics(inputs.matched_messages(Dataset(spark, data_dir), "created_at"))
 
 
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's twenty fastest-rising message words, whether or not a topic knows them."""
-    return trends.rising_words(inputs.word_sets(Dataset(spark, data_dir)))
+    return trends.rising_words(inputs.word_sets(Dataset(spark, data_dir), "created_at"))
 
 
 def topic_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's ten most used hashtags, and how particular they are to it."""
-    return trends.leading_hashtags(inputs.matched_messages(Dataset(spark, data_dir)))
+    return trends.leading_hashtags(inputs.matched_messages(Dataset(spark, data_dir), "hashtags"))
 
 
 def topic_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours at which each topic is discussed more than topics in general, to schedule bids."""
-    return trends.daily_rhythm(inputs.matched_messages(Dataset(spark, data_dir)))
+    return trends.daily_rhythm(inputs.matched_messages(Dataset(spark, data_dir), "created_at"))
 
 
 def forum_versus_stream_share(spark: SparkSession, data_dir: str) -> DataFrame:

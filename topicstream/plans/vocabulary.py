@@ -32,4 +32,4 @@ def topic_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each message word the five most tied to it, to extend a keyword list."""
-    return vocabulary.associated_words(inputs.word_sets(Dataset(spark, data_dir)))
+    return vocabulary.associated_words(inputs.word_sets(Dataset(spark, data_dir), "record_id"))

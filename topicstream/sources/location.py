@@ -63,9 +63,9 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Write a small UTF-8 file, which must not exist."""
-        stream = self._file_system.create(self._hadoop_path, False)
+    def write_text(self, text: str) -> None:
+        """Write a small UTF-8 file."""
+        stream = self._file_system.create(self._hadoop_path)
         try:
             stream.write(bytearray(text.encode()))
         finally:

@@ -125,7 +125,7 @@ class Table:
         marks = {**base.marks, mark.writer: mark.position} if mark else base.marks
         commit = _Commit(base.version + 1, parts, marks)
         draft = (self._folder / "commits").fresh("_draft")
-        draft.create_text(json.dumps(asdict(commit)))
+        draft.write_text(json.dumps(asdict(commit)))
         draft.move_to(self._commit_file(commit.version))
         self._own_commits.append(commit)
         self._remove_expired()

@@ -1,6 +1,8 @@
 """What all streaming jobs share: their folder, their pace and how a batch is written once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,6 +26,12 @@ class Pace:
     intake_limit: int | None = None
     until_drained: bool = False
 
+    def __post_init__(self) -> None:
+        if self.interval_seconds < 0:
+            raise ValueError("interval_seconds must not be negative")
+        if self.intake_limit is not None and self.intake_limit < 1:
+            raise ValueError("intake_limit must be at least 1")
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables live in ``folder``.
@@ -75,3 +83,18 @@ class TableJob(StreamJob):
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with temporary_tables():
             self.write_batch(batch, Mark(query_id, batch_id))
+
+
+@contextmanager
+def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    """Stop ``query`` when the block ends."""
+    try:
+        yield query
+    finally:
+        query.stop()
+
+
+def wait_for(queries: Sequence[StreamingQuery]) -> None:
+    """Return once all ``queries`` have ended; raise the error of the first one that fails."""
+    while queries:
+        queries = [query for query in queries if not query.awaitTermination(timeout=1)]

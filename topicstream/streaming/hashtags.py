@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicstream.functions.clock import hour_start
 from topicstream.functions.text import hashtag_set
 from topicstream.sources.location import Location
 from topicstream.streaming.aggregates import RankingJob
 
 
 class HourlyHashtags(RankingJob):
-    """Ranks by the hour of writing, so a late message revises the list of an earlier hour."""
+    """Ranks by the hour of writing, so a late message revises the list of an earlier hour.
+
+    If the source has a watermark on ``created_at``, the counts of hours behind it are let go.
+    """
 
     def __init__(self, folder: Location, size: int = 10) -> None:
         super().__init__(
@@ -24,8 +26,10 @@ class HourlyHashtags(RankingJob):
 
     def transform(self, source: DataFrame) -> DataFrame:
         """Count the records with each hashtag by hour."""
-        uses = source.dropna(subset="created_at").select(
-            hour_start("created_at").alias("hour_start"),
-            F.explode(hashtag_set("hashtags")).alias("hashtag"),
+        uses = source.select("created_at", F.explode(hashtag_set("hashtags")).alias("hashtag"))
+        counts = uses.groupBy(F.window("created_at", "1 hour"), "hashtag").count()
+        return counts.select(
+            F.col("window.start").alias("hour_start"),
+            "hashtag",
+            F.col("count").alias("record_count"),
         )
-        return uses.groupBy("hour_start", "hashtag").agg(F.count("*").alias("record_count"))

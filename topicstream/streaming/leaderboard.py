@@ -1,10 +1,13 @@
 """Running message counts per topic, the leaderboard made from them, and its history."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicstream.functions.clock import SECONDS_PER_HOUR, period_number
-from topicstream.model.classifier import only_matched
+from topicstream.functions.text import word_set
+from topicstream.model.classifier import is_english_text, only_matched
 from topicstream.model.leaderboard import (
     Leaderboard,
     by_message_count,
@@ -61,12 +64,15 @@ class LeaderboardStream(TopicCountStream):
 class LeaderboardHistory(TableJob):
     """Keeps the leaderboard as it stood at the end of every hour in which anything arrived.
 
-    The source has ``received_at`` and ``words``, which is null for records that are not labelled.
+    The source holds typed records in all languages, since each shows that its hour had traffic.
     """
 
-    def __init__(self, folder: Location, classifier: Labeller, size: int = 10) -> None:
+    def __init__(
+        self, folder: Location, classifier: Labeller, stop_words: Collection[str], size: int = 10
+    ) -> None:
         super().__init__(folder)
         self._classifier = classifier
+        self._stop_words = stop_words
         self._size = size
         self._hourly = SumTable(
             folder / "hourly", "hour bigint, subreddit string, gained bigint", ["hour", "subreddit"]
@@ -78,8 +84,11 @@ class LeaderboardHistory(TableJob):
         )
 
     def transform(self, source: DataFrame) -> DataFrame:
-        """Number the hour of arrival."""
-        return source.select(period_number("received_at", SECONDS_PER_HOUR).alias("hour"), "words")
+        """Number the hour of arrival, and split the texts that get labelled."""
+        return source.select(
+            period_number("received_at", SECONDS_PER_HOUR).alias("hour"),
+            F.when(is_english_text(), word_set("text", self._stop_words)).alias("words"),
+        )
 
     def write_batch(self, batch: DataFrame, mark: Mark) -> None:
         """Add the batch's counts, and rewrite the boards from its first hour on."""

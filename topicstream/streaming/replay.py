@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from topicstream.sources.channels import FolderChannel
 from topicstream.sources.scratch import scratch_folder
-from topicstream.streaming.base import StreamJob
+from topicstream.streaming.base import StreamJob, running
 
 DEFAULT_BATCHES = 3
 
@@ -59,12 +58,3 @@ class Replay:
         with running(job.start(self.stream() if source is None else source)) as query:
             self.play(query)
         return job.result()
-
-
-@contextmanager
-def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
-    """Stop ``query`` when the block ends."""
-    try:
-        yield query
-    finally:
-        query.stop()

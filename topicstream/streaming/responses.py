@@ -1,10 +1,12 @@
 """Pairs original messages with their first responses, to spot those that are taking off."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from topicstream.functions.clock import MICROS_PER_SECOND, micros_between, whole_seconds_between
+from topicstream.functions.clock import whole_seconds_between
 from topicstream.functions.numbers import hash_bucket
 from topicstream.sources.location import Location
 from topicstream.streaming.base import StreamJob
@@ -15,7 +17,10 @@ _PAIR_SCHEMA = (
 
 
 class EarlyResponses(StreamJob):
-    """A join of two streams without a watermark: either side may come first, however late.
+    """A join of two streams in which either side may come first.
+
+    Without a watermark on the source's ``created_at`` a record pairs however late it is; with one,
+    records that can no longer pair leave the state.
 
     The records of one message are spread over a grid of ``shards`` by ``shards`` join keys. An
     original takes one row of it and a response one column, so any two meet in exactly one cell and
@@ -24,7 +29,7 @@ class EarlyResponses(StreamJob):
 
     def __init__(self, folder: Location, within_seconds: int = 3600, shards: int = 4) -> None:
         super().__init__(folder)
-        self._within_seconds = within_seconds
+        self._within = timedelta(seconds=within_seconds)
         self._shards = shards
         self._pairs = folder / "pairs"
 
@@ -43,10 +48,11 @@ class EarlyResponses(StreamJob):
             F.col("record_id").alias("response_record"),
             F.col("created_at").alias("answered_at"),
         )
-        delay = micros_between("written_at", "answered_at")
+        written = F.col("written_at")
+        deadline = written + F.lit(self._within)
         return (
             originals.join(responses, ["message_id", "grid_row", "grid_column"])
-            .where(delay.between(0, self._within_seconds * MICROS_PER_SECOND))
+            .where(F.col("answered_at").between(written, deadline))
             .withColumn("delay_seconds", whole_seconds_between("written_at", "answered_at"))
             .select("original_record", "response_record", "message_id", "delay_seconds")
         )

@@ -1,6 +1,6 @@
 """Live statistics per topic, on the stream that a ``MatchedFeed`` publishes.
 
-No watermark is set, on purpose: a record counts however late it is.
+None sets a watermark itself, so by default a record counts however late it is.
 """
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,10 @@ _DEDUPLICATION_SHARDS = 256
 
 
 class SlidingTopicCounts(AggregateJob):
-    """Messages per topic in overlapping windows of writing time. Late ones correct old windows."""
+    """Messages per topic in overlapping windows of writing time. Late ones correct old windows.
+
+    If the source has a watermark on ``created_at``, the counts of windows behind it are let go.
+    """
 
     def __init__(
         self, folder: Location, length: str = "60 minutes", slide: str = "15 minutes"
