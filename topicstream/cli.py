@@ -65,9 +65,9 @@ def _feed(spark: SparkSession, config: Config, _: Namespace) -> None:
     run_feed_job(spark, config)
 
 
-def _label(spark: SparkSession, config: Config, _: Namespace) -> None:
-    """Give every message of the channel its topic."""
-    run_label_job(spark, config)
+def _label(spark: SparkSession, config: Config, arguments: Namespace) -> None:
+    """Give every message of the channel its topic; once drained, show or save all labels."""
+    _deliver(run_label_job(spark, config), arguments.output)
 
 
 def _leaderboard(spark: SparkSession, config: Config, _: Namespace) -> None:
@@ -129,7 +129,7 @@ def _parser() -> ArgumentParser:
     index.add_argument("--each-dump", action="store_true", help="one resumable run per new dump")
     add("import", _import, "store").add_argument("dataset", help="folder of Parquet tables")
     add("feed", _feed, "archives", "channel")
-    add("label", _label, "channel", "store", "streams")
+    label = add("label", _label, "channel", "store", "streams")
     add("leaderboard", _leaderboard, "channel", "store", "streams")
     add("serve", _serve, "store", "page")
     add("all", _all, "dumps", "archives", "store", "channel", "streams", "page")
@@ -140,7 +140,7 @@ def _parser() -> ArgumentParser:
     query = add("query", _query)
     query.add_argument("query", choices=all_queries(), metavar="query", help="one of %(choices)s")
     query.add_argument("dataset", help="folder of Parquet tables")
-    for own in (report, query):
+    for own in (label, report, query):
         own.add_argument("--output", help="new folder for the rows as Parquet; else some are shown")
     return parser
 

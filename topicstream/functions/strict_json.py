@@ -2,10 +2,12 @@
 
 On its own ``from_json`` ignores whatever follows the first value, accepts single quotes and reads
 numbers and objects into string fields. Lines of an archive need a sharper verdict, so each text
-is parsed inside an envelope whose closing field is only reached if the text is one complete value,
-and leaves are read as variants, which remember their JSON type.
+is parsed as the first element of a list whose second element, a seal, is only reached if the text
+is one complete value. Leaves are read as variants, which remember their JSON type.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +17,8 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "rejected",
 }
+# Names the list and its seal. No text can know it, so none can close the list and forge a seal.
+_SEAL = f"seal_{secrets.token_hex(6)}"
 
 
 def with_object(rows: DataFrame, text: Column, schema: T.StructType, into: str) -> DataFrame:
@@ -23,9 +27,17 @@ def with_object(rows: DataFrame, text: Column, schema: T.StructType, into: str)
     A field that is missing or of another JSON type than declared is null; the object stays.
     Leaves of ``schema`` are strings, bigints, or variants where any type is welcome.
     """
-    parsed = rows.withColumn("_envelope", _parse_in_envelope(text, _with_variant_leaves(schema)))
+
+    def read(fields: T.StructType) -> Column:
+        return _parse_in_envelope(text, _with_variant_leaves(fields).add(_SEAL, T.LongType()))
+
+    envelope = F.col("_envelope")
+    # Spark reports a field of another shape and a syntax error alike, and reads on after both.
+    # Reading the few rejected texts again, without any field, tells the two apart.
+    is_valid = envelope["rejected"].isNull() | read(T.StructType())["rejected"].isNull()
     # A generator keeps later filters from being pushed down as further copies of the parse.
-    loose = parsed.withColumn(into, F.explode_outer(_sole_value(F.col("_envelope"))))
+    sole = F.explode_outer(F.when(is_valid, _sole_value(envelope)))
+    loose = rows.withColumn("_envelope", read(schema)).withColumn(into, sole)
     return loose.withColumn(into, _typed(F.col(into), schema)).drop("_envelope")
 
 
@@ -54,18 +66,15 @@ def ordered_object(keys: Column, values: Column) -> Column:
 
 
 def _parse_in_envelope(text: Column, value_type: T.DataType) -> Column:
-    envelope = (
-        T.StructType()
-        .add("values", T.ArrayType(value_type))
-        .add("complete", T.BooleanType())
-        .add("rejected", T.StringType())
-    )
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
+    envelope = T.StructType().add(_SEAL, T.ArrayType(value_type)).add("rejected", T.StringType())
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":1}}]}}'))
     return F.from_json(wrapped, envelope, _OPTIONS)
 
 
 def _sole_value(envelope: Column) -> Column:
-    return F.when(envelope["complete"] & (F.size(envelope["values"]) == 1), envelope["values"])
+    """A list of just the text's value, or null if the seal does not follow it."""
+    values = envelope[_SEAL]
+    return F.when(F.get(values, 1)[_SEAL].isNotNull(), F.slice(values, 1, 1))
 
 
 def _with_variant_leaves(data_type: T.DataType) -> T.DataType:
