@@ -6,15 +6,16 @@ import string
 
 import pytest
 
+from tests.support.compare import tuples_of
 from tests.support.frames import frame
 from topicstream.functions.text import (
     ENGLISH_STOP_WORDS,
     hashtag_set,
-    phrases,
     printable_ascii,
     word_set,
     words,
 )
+from topicstream.model.terms import post_phrases
 
 STOP_WORDS = ("the", "a", "t", "isn't")
 ALPHABET = "abTHE tA_09'’-#@.\t\n\x0b\x1c\x7fÉéßİıΣσЖж½²٣日本́ ​K🔥"
@@ -58,8 +59,10 @@ def test_deleted_characters_join_their_neighbours(spark):
 
 
 def test_phrases_overlap_and_never_span_a_stop_word(spark):
-    found = evaluate(spark, phrases("value", STOP_WORDS), ["Go go, GO the end. Now", "one", ""])
-    assert found == [["go go", "go go", "end now"], [], []]
+    bodies = {"a": "Go go, GO the end. Now", "b": "one", "c": ""}
+    found = post_phrases(frame(spark, "subreddit string, body string", bodies.items()), STOP_WORDS)
+    assert tuples_of(found.dropna()) == [("a", "end now"), ("a", "go go"), ("a", "go go")]
+    assert tuples_of(found.where("phrase IS NULL")) == [(topic, None) for topic in bodies]
 
 
 def test_hashtags_count_once_whatever_their_case(spark):

@@ -1,12 +1,11 @@
 """What the classifier decided, and why."""
 
 from collections.abc import Sequence
-from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicstream.functions.numbers import share
+from topicstream.functions.numbers import highest_first, share
 from topicstream.model.classifier import (
     NO_KNOWN_WORD,
     NO_WORDS,
@@ -14,18 +13,18 @@ from topicstream.model.classifier import (
     TOPICS_TOO_SMALL,
     Classifier,
     fallback_label,
-    first_large_enough,
 )
 from topicstream.model.leaderboard import by_message_count, count_by_topic, for_every_topic
-from topicstream.operators.joins import attach
+from topicstream.operators.joins import as_lookup, attach
+from topicstream.operators.lists import row_per_word
 from topicstream.operators.ranking import number_rows, top_per_group
 from topicstream.sources.scratch import materialize_measured
 
 
 def all_scores(word_sets: DataFrame, weights: DataFrame) -> DataFrame:
     """The ``score`` of every topic that any word of a record lists, for use as features."""
-    words = word_sets.select("record_id", F.explode("words").alias("word"))
-    listed = attach(words, weights, "word")
+    lookup = as_lookup(weights.select("word", "subreddit", "weight"))
+    listed = attach(row_per_word(word_sets, "record_id"), lookup, "word")
     return listed.groupBy("record_id", "subreddit").agg(F.sum("weight").alias("score"))
 
 
@@ -56,10 +55,10 @@ def rank_topics(matched: DataFrame, topics: DataFrame) -> DataFrame:
 
 def explain_labels(matched: DataFrame, weights: DataFrame, count: int = 3) -> DataFrame:
     """The words that added most to the score of each record's topic."""
-    words = matched.select("record_id", "subreddit", F.explode("words").alias("word"))
+    words = row_per_word(matched, "record_id", "subreddit")
     contributions = weights.select("word", "subreddit", F.col("weight").alias("contribution"))
-    order = [F.round("contribution", SCORE_DECIMALS).desc(), "word"]
-    used = attach(words, contributions, ["word", "subreddit"])
+    order = [highest_first("contribution", SCORE_DECIMALS), "word"]
+    used = attach(words, as_lookup(contributions), ["word", "subreddit"])
     strongest = top_per_group(used, "record_id", order, count)
     return strongest.select("record_id", "place", "subreddit", "word", "contribution")
 
@@ -71,31 +70,37 @@ def sweep_rule(
     word_thresholds: Sequence[int] = (0, 1_000, 15_000, 100_000),
 ) -> DataFrame:
     """How records fare under every combination of the two settings. Each is scored only once."""
-    settings = F.array(
-        *(
-            F.struct(F.lit(count).alias("examined"), F.lit(words).cast("bigint").alias("min_words"))
-            for count, words in product(candidate_counts, word_thresholds)
-        )
-    )
+    thresholds = F.explode(F.lit(list(word_thresholds)).cast("array<bigint>")).alias("min_words")
     scored = classifier.with_candidates(word_sets, max(candidate_counts))
-    trials = scored.select(
-        "candidates", fallback_label(F.col("candidates")).alias("reason"), F.inline(settings)
+    # One row without records per threshold keeps the settings in the result if no record exists.
+    outcomes = _count_outcomes(scored.select("words", "candidates", thresholds)).unionByName(
+        word_sets.sparkSession.range(1).select(thresholds), allowMissingColumns=True
     )
-    examined = F.slice("candidates", 1, F.col("examined"))
-    topic = first_large_enough(examined, F.col("min_words"))["subreddit"]
-    outcomes = trials.select("examined", "min_words", "reason", topic.alias("topic"))
-    # One row without an outcome per setting keeps the settings in the result if no record exists.
-    placeholders = word_sets.sparkSession.range(1).select(F.inline(settings))
+    is_matched = F.col("place").between(1, F.col("candidates"))
+
+    def records(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
     failures = {"too_small": TOPICS_TOO_SMALL, "no_known_word": NO_KNOWN_WORD, "no_words": NO_WORDS}
     return (
-        outcomes.unionByName(placeholders, allowMissingColumns=True)
-        .groupBy(F.col("examined").alias("candidates"), "min_words")
+        outcomes.withColumn("candidates", F.explode(F.lit(list(candidate_counts))))
+        .groupBy("candidates", "min_words")
         .agg(
-            F.count("topic").alias("matched_records"),
+            records(is_matched).alias("matched_records"),
             *(
-                F.count_if(F.col("topic").isNull() & (F.col("reason") == label)).alias(name)
+                records(~is_matched & (F.col("reason") == label)).alias(name)
                 for name, label in failures.items()
             ),
-            F.count_distinct("topic").alias("topics_used"),
+            F.count_distinct(F.when(is_matched, F.col("topic"))).alias("topics_used"),
         )
     )
+
+
+def _count_outcomes(trials: DataFrame) -> DataFrame:
+    """Rows by ``min_words`` and the first ``topic`` above it; its ``place`` is 0 if none is."""
+    candidates = F.col("candidates")
+    is_large = F.transform(candidates["word_count"], lambda size: size > F.col("min_words"))
+    placed = trials.withColumn("place", F.array_position(is_large, True).cast("int"))
+    topic = F.get(candidates, F.col("place") - 1)["subreddit"].alias("topic")
+    reason = fallback_label(candidates).alias("reason")
+    return placed.groupBy("min_words", "place", topic, reason).count()

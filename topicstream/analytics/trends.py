@@ -13,22 +13,36 @@ from topicstream.functions.clock import (
 from topicstream.functions.numbers import share
 from topicstream.functions.text import hashtag_set
 from topicstream.model.leaderboard import by_message_count, count_by_topic
+from topicstream.operators.joins import attach
+from topicstream.operators.lists import row_per_word
 from topicstream.operators.ranking import top_per_group
-from topicstream.sources.scratch import materialize_measured
+from topicstream.sources.scratch import materialize, materialize_measured
 
 _LIFT_DECIMALS = 8
 
 
 def daily_leaders(matched: DataFrame, count: int = 10) -> DataFrame:
-    """Each day's most discussed topics, with the place they held the day before."""
-    daily = count_by_topic(_dated(matched), "event_day")
-    place = F.row_number().over(Window.partitionBy("event_day").orderBy(*by_message_count()))
-    return (
-        daily.withColumn("place", place)
-        .withColumn("previous_place", _on_day_before("place", "subreddit"))
-        .where(F.col("place") <= count)
-        .select("event_day", "place", "subreddit", "message_count", "previous_place")
+    """Each day's most discussed topics, with the place they held the day before.
+
+    That place is counted, for the leaders only, so no task has to sort all topics of a day.
+    """
+    daily = materialize(count_by_topic(_dated(matched), "event_day"))
+    day_before = daily.select(
+        F.date_add("event_day", 1).alias("event_day"),
+        "subreddit",
+        F.struct(-F.col("message_count"), "subreddit").alias("standing"),
+    )
+    leaders = top_per_group(daily, "event_day", by_message_count(), count).join(
+        day_before, ["event_day", "subreddit"], "left"
+    )
+    rivals = day_before.select("event_day", F.col("standing").alias("rival"))
+    places = (
+        attach(rivals, leaders, "event_day")
+        .where(F.col("rival") <= F.col("standing"))
+        .groupBy("event_day", "place")
+        .agg(F.count("*").cast("int").alias("previous_place"))
     )
+    return leaders.join(places, ["event_day", "place"], "left").drop("standing")
 
 
 def rising_topics(matched: DataFrame, count: int = 3, baseline_hours: int = 24) -> DataFrame:
@@ -52,7 +66,7 @@ def rising_topics(matched: DataFrame, count: int = 3, baseline_hours: int = 24)
 
 def rising_words(word_sets: DataFrame, count: int = 20, smoothing: int = 10) -> DataFrame:
     """Each day's words that grew most since the day before. ``smoothing`` damps rare ones."""
-    uses = _dated(word_sets).select("event_day", F.explode("words").alias("word"))
+    uses = row_per_word(_dated(word_sets), "event_day")
     lift = (F.col("record_count") + smoothing) / (F.col("previous_count") + smoothing)
     lifted = (
         uses.groupBy("event_day", "word")

@@ -5,9 +5,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicstream.functions.text import phrases
+from topicstream.functions.numbers import highest_first
 from topicstream.model.classifier import SCORE_DECIMALS
-from topicstream.model.terms import TermCounts, inverse_topic_frequency, usable_posts, with_weights
+from topicstream.model.terms import TermCounts, inverse_topic_frequency, post_phrases, with_weights
 from topicstream.operators.cooccurrence import cooccurrence
 from topicstream.operators.graph.components import connected_components
 from topicstream.operators.joins import attach, with_group_values
@@ -22,7 +22,7 @@ _PHRASE_DECIMALS = 6
 def keywords(terms: TermCounts, count: int = 20) -> DataFrame:
     """Each topic's words that are frequent in it and rare elsewhere."""
     weighted = with_weights(terms.entries(), terms.totals.topics)
-    order = [F.round("weight", SCORE_DECIMALS).desc(), "word"]
+    order = [highest_first("weight", SCORE_DECIMALS), "word"]
     best = top_per_group(weighted, "subreddit", order, count)
     return best.select("subreddit", "place", "word", "occurrences", "weight")
 
@@ -31,9 +31,7 @@ def key_phrases(
     posts: DataFrame, stop_words: Collection[str], count: int = 10, min_occurrences: int = 2
 ) -> DataFrame:
     """Each topic's two-word phrases that recur in it and are rare elsewhere."""
-    # The null added to each post gives every topic one row by which it is counted.
-    marked = F.array_append(phrases("body", stop_words), F.lit(None).cast("string"))
-    uses = usable_posts(posts).select("subreddit", F.explode(marked).alias("phrase"))
+    uses = post_phrases(posts, stop_words)
     counts, measured = materialize_measured(
         uses.groupBy("subreddit", "phrase").agg(F.count("*").alias("occurrences")),
         topics=F.count_if(F.col("phrase").isNull()),
@@ -41,7 +39,7 @@ def key_phrases(
     spread = counts.groupBy("phrase").agg(F.count("*").alias("topic_count"))
     recurring = attach(counts.where(F.col("occurrences") >= min_occurrences), spread, "phrase")
     weight = F.col("occurrences") * inverse_topic_frequency(measured["topics"])
-    order = [F.round("weight", _PHRASE_DECIMALS).desc(), "phrase"]
+    order = [highest_first("weight", _PHRASE_DECIMALS), "phrase"]
     best = top_per_group(recurring.withColumn("weight", weight), "subreddit", order, count)
     return best.select("subreddit", "place", "phrase", "occurrences", "weight")
 
@@ -61,7 +59,7 @@ def topic_similarities(terms: TermCounts) -> DataFrame:
 def nearest_topics(similarities: DataFrame, count: int = 5) -> DataFrame:
     """Each topic's most similar other topics."""
     seen_from_each = both_ways(similarities).toDF("subreddit", "neighbour", "similarity")
-    order = [F.round("similarity", SCORE_DECIMALS).desc(), "neighbour"]
+    order = [highest_first("similarity", SCORE_DECIMALS), "neighbour"]
     nearest = top_per_group(seen_from_each, "subreddit", order, count)
     return nearest.select("subreddit", "place", "neighbour", "similarity")
 
@@ -84,8 +82,9 @@ def associated_words(word_sets: DataFrame, count: int = 5, min_together: int = 5
     Two exact savings come first: records with the same words are handled once, and a word in
     fewer than ``min_together`` records cannot be part of a pair that is in as many.
     """
+    alike = word_sets.groupBy("words")
     sets, measured = materialize_measured(
-        word_sets.groupBy("words").agg(F.min("record_id").alias("set"), F.count("*").alias("copies")),
+        alike.agg(F.min("record_id").alias("set"), F.count("*").alias("copies")),
         records=F.sum("copies"),
     )
     uses = sets.select("set", "copies", F.explode("words").alias("word"))
@@ -102,6 +101,6 @@ def associated_words(word_sets: DataFrame, count: int = 5, min_together: int = 5
         F.log(F.col("total") * (measured["records"] or 0) / by_chance).alias("strength"),
     )
     seen_from_each = both_ways(strengths).toDF("word", "related_word", "together", "strength")
-    order = [F.round("strength", SCORE_DECIMALS).desc(), "related_word"]
+    order = [highest_first("strength", SCORE_DECIMALS), "related_word"]
     best = top_per_group(seen_from_each, "word", order, count)
     return best.select("word", "place", "related_word", "together", "strength")

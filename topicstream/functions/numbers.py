@@ -9,6 +9,12 @@ def share(part: Column | str, whole: Column | int) -> Column:
     return F.coalesce(F.try_divide(part, F.lit(whole)), F.lit(0.0))
 
 
+def highest_first(value: str, decimals: int) -> Column:
+    """A descending order in which values tie if they are equal when rounded to ``decimals``."""
+    # Spark's round goes through a decimal string, which takes longer than the sort itself.
+    return F.rint(F.col(value) * 10.0**decimals).desc()
+
+
 def hash_bucket(buckets: Column | int, *columns: Column | str) -> Column:
     """A repeatable, evenly spread number from 0 to ``buckets - 1``."""
     return F.pmod(F.xxhash64(*columns), F.lit(buckets))

@@ -44,18 +44,6 @@ def words(text: Column | str, stop_words: Collection[str]) -> Column:
     return F.filter(tokens(text), lambda word: ~is_stop_word(word, stop_words))
 
 
-def phrases(text: Column | str, stop_words: Collection[str]) -> Column:
-    """Every two neighbouring tokens, neither a stop word, joined by a blank."""
-
-    def neighbours(kept: Column) -> Column:
-        following = F.slice(kept, 2, F.size(kept))
-        return F.zip_with(kept, following, lambda left, right: F.concat(left, F.lit(" "), right))
-
-    blanked = F.transform(tokens(text), lambda word: F.when(~is_stop_word(word, stop_words), word))
-    # Passing the list through a lambda splits the text once, although the list is used thrice.
-    return F.array_compact(F.transform(F.array(blanked), neighbours)[0])
-
-
 def printable_ascii(text: Column | str) -> Column:
     """``text`` with all other characters deleted, so that their neighbours join."""
     return F.regexp_replace(text, NON_PRINTABLE_PATTERN, "")

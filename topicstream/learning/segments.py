@@ -83,37 +83,39 @@ def _first_split(mixes: DataFrame, segments: int) -> DataFrame:
     return mixes.withColumn("segment", segment.cast("int"))
 
 
+def _by_segment(template: str, segments: int) -> Column:
+    """A list of the SQL ``template`` for each segment ``{n}``."""
+    return F.array(*(F.expr(template.format(n=n)) for n in range(segments)))
+
+
 def _centres(mixes: DataFrame, segments: int) -> _Centres:
-    mass = F.col("share") * F.col("authors")
-    sums = [F.sum(F.when(F.col("segment") == n, mass).otherwise(0.0)) for n in range(segments)]
     cells = mixes.select("segment", "authors", F.inline("mix"))
-    by_segment = [F.col("sums")[n] for n in range(segments)]
+    sums = _by_segment("sum(if(segment = {n}, share * authors, 0))", segments)
     saved, measured = materialize_measured(
-        cells.groupBy("subreddit").agg(F.array(*sums).alias("sums")),
+        cells.groupBy("subreddit").agg(sums.alias("sums")),
         # Every author's shares add up to 1, so a segment's shares add up to its size.
-        sizes=F.array(*(F.round(F.sum(value)).cast("bigint") for value in by_segment)),
-        squared_sums=F.array(*(F.sum(value * value) for value in by_segment)),
+        sizes=_by_segment("bigint(round(sum(sums[{n}])))", segments),
+        squared_sums=_by_segment("sum(sums[{n}] * sums[{n}])", segments),
     )
     return _Centres(saved, **measured)
 
 
 def _to_nearest(mixes: DataFrame, centres: _Centres) -> DataFrame:
-    def choice(segment: int, size: int) -> Column:
+    def distance(product: Column, segment: Column) -> Column:
         """The squared distance to a centre, less the mix's own squared length."""
-        product = F.sum(F.col("share") * F.col("sums")[segment]) / size
-        margin = F.when(F.col("before") == segment, _STAY_MARGIN).otherwise(0.0)
-        distance = centres.squared_sums[segment] / size**2 - 2 * product - margin
-        return F.struct(distance.alias("distance"), F.lit(segment).alias("segment"))
+        size = F.nullifzero(F.lit(centres.sizes)[segment].cast("double"))
+        margin = F.when(segment == F.col("before"), _STAY_MARGIN).otherwise(0.0)
+        return (F.lit(centres.squared_sums)[segment] / size - 2 * product) / size - margin
 
-    choices = [choice(segment, size) for segment, size in enumerate(centres.sizes) if size]
+    products = _by_segment("sum(share * sums[{n}])", len(centres.sizes))
+    nearest = F.array_position("distances", F.array_min("distances")) - 1
     cells = mixes.select("profile", "authors", F.col("segment").alias("before"), F.inline("mix"))
     return (
         attach(cells, centres.sums, "subreddit")
         .groupBy("profile", "authors", "before")
-        .agg(
-            F.collect_list(F.struct("subreddit", "share")).alias("mix"),
-            F.array_min(F.array(*choices))["segment"].alias("segment"),
-        )
+        .agg(F.collect_list(F.struct("subreddit", "share")).alias("mix"), products.alias("dots"))
+        .withColumn("distances", F.transform("dots", distance))
+        .select("profile", "authors", "before", "mix", nearest.cast("int").alias("segment"))
         .withColumn("moved", F.col("segment") != F.col("before"))
     )
 

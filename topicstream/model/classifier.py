@@ -70,10 +70,10 @@ class Classifier:
         self.totals = totals
         self.rule = rule
         self.min_words = rule.word_threshold(totals)
-        self.weights = with_weights(entries, totals.topics)
         sizes = totals.rows.select("subreddit", "word_count")
-        sized = attach(self.weights, sizes, "subreddit", "left")
+        sized = attach(with_weights(entries, totals.topics), sizes, "subreddit", "left")
         self._scorer = TopicScorer(sized.fillna({"weight": 0.0, "word_count": 0}), limits)
+        self.weights = self._scorer.weights
 
     def with_candidates(self, texts: DataFrame, count: int | None = None) -> DataFrame:
         """Add ``candidates``: the best topics, each as ``subreddit``, ``score``, ``word_count``."""
@@ -83,9 +83,10 @@ class Classifier:
     def label(self, texts: DataFrame) -> DataFrame:
         """Add ``label``, whether it is a topic (``matched``), and that topic's ``score``."""
         candidates, winner = F.col("candidates"), F.col("winner")
+        large_enough = F.filter(candidates, lambda topic: topic["word_count"] > self.min_words)
         return (
             self.with_candidates(texts)
-            .withColumn("winner", first_large_enough(candidates, F.lit(self.min_words)))
+            .withColumn("winner", F.get(large_enough, 0))
             .withColumns(
                 {
                     "label": F.coalesce(winner["subreddit"], fallback_label(candidates)),
@@ -116,11 +117,6 @@ def only_matched(labelled: DataFrame) -> DataFrame:
     return labelled.where("matched").withColumnRenamed("label", "subreddit").drop("matched")
 
 
-def first_large_enough(candidates: Column, min_words: Column) -> Column:
-    """The first of ``candidates`` with more than ``min_words`` words, or null."""
-    return F.get(F.filter(candidates, lambda topic: topic["word_count"] > min_words), 0)
-
-
 def fallback_label(candidates: Column) -> Column:
     """Why a row with these ``candidates`` and its ``words`` got no topic."""
     return (

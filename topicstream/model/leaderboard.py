@@ -30,6 +30,11 @@ class Leaderboard:
         content = ordered_object(board["subreddit"], board["message_count"])
         return leaders.agg(F.lit(self.category).alias("category"), content.alias("content"))
 
+    def upserted(self, snapshots: DataFrame, counts: DataFrame) -> DataFrame:
+        """``snapshots`` with this board's row inserted or replaced, and all others unchanged."""
+        others = snapshots.where(~F.col("category").eqNullSafe(self.category))
+        return others.unionByName(self.snapshot(counts))
+
     def entries(self, snapshots: DataFrame) -> DataFrame:
         """``place``, ``subreddit`` and ``message_count`` of this board's snapshot, if it is valid."""
         own = snapshots.where(F.col("category") == self.category)

@@ -79,6 +79,20 @@ def post_words(posts: DataFrame, stop_words: Collection[str]) -> DataFrame:
     return occurrences.where(word.isNull() | ~is_stop_word(word, stop_words))
 
 
+def post_phrases(posts: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    """Like :func:`post_words` for each ``phrase``: two neighbouring tokens, neither a stop word."""
+    first, second = F.col("first"), F.col("second")
+    neighbours = (
+        usable_posts(posts)
+        .withColumn("first", tokens("body"))
+        .withColumn("second", F.slice(first, 2, F.size(first)))
+        .select("subreddit", F.inline_outer(F.arrays_zip(first, second)))
+    )
+    is_phrase = ~is_stop_word(first, stop_words) & ~is_stop_word(second, stop_words)
+    phrase = F.concat(first, F.lit(" "), second).alias("phrase")
+    return neighbours.where(second.isNull() | is_phrase).select("subreddit", phrase)
+
+
 def tally_words(posts: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """The rows of :func:`post_words` counted into ``occurrences``. Tallies add up."""
     occurrences = post_words(posts, stop_words)

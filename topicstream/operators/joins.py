@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicstream.sources.scratch import materialize_sized
+
+MAX_LOOKUP_BYTES = 64 << 20
+
 
 def attach(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -27,6 +31,16 @@ def attach(
     return joined.drop("_key_hash")
 
 
+def as_lookup(rows: DataFrame, max_bytes: int = MAX_LOOKUP_BYTES) -> DataFrame:
+    """Save ``rows`` for a join: by broadcast if they measure at most ``max_bytes``, else by shuffle.
+
+    This is for joins to exploded lists. Spark estimates those as if they had not been exploded, and
+    left to itself might broadcast them.
+    """
+    saved, size = materialize_sized(rows)
+    return saved.hint("broadcast" if size <= max_bytes else "merge")
+
+
 def with_group_values(rows: DataFrame, group: str, **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, without a window that would take a group to one task.
 

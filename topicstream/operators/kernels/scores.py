@@ -13,7 +13,7 @@ _SLICE_CELLS = 1 << 16
 
 
 class WeightMatrix(NamedTuple):
-    """Weights by word and topic, in compressed sparse rows. Words and topics are sorted."""
+    """Weights by word and topic, in compressed sparse rows. Topics are sorted by name."""
 
     words: pa.Array
     topics: pa.Array
@@ -25,13 +25,14 @@ class WeightMatrix(NamedTuple):
 
 def build_matrix(entries: pa.Table) -> WeightMatrix:
     """Pack rows of ``word``, ``subreddit``, ``weight`` and the topic's ``word_count``."""
-    words, rows = encode(entries["word"])
+    words = entries["word"].combine_chunks().dictionary_encode()
+    rows = words.indices.to_numpy()
     topics, columns = encode(entries["subreddit"])
     topic_sizes = np.zeros(len(topics), np.int64)
     topic_sizes[columns] = entries["word_count"].to_numpy()
     by_word = np.argsort(rows, kind="stable")
     return WeightMatrix(
-        words,
+        words.dictionary,
         topics,
         topic_sizes,
         offsets_of(np.bincount(rows)),

@@ -20,14 +20,12 @@ from pyspark.sql import functions as F
 from topicstream.functions.numbers import hash_bucket
 from topicstream.operators.joins import attach
 from topicstream.operators.kernels.scores import WeightMatrix, build_matrix, rank_topics
-from topicstream.sources.scratch import Scope, materialize, materialize_measured
+from topicstream.sources.scratch import Scope, materialize, materialize_measured, materialize_sized
 
 _RANKING = (
     "struct<best: array<struct<subreddit: string, score: double, word_count: bigint>>, "
     "log_total: double>"
 )
-# Two numbers and two string offsets.
-_FIXED_BYTES_PER_WEIGHT = 24
 
 
 @dataclass(frozen=True)
@@ -51,17 +49,20 @@ class TopicScorer:
         self._matrix = None
         if "word_count" not in weights.columns:
             weights = weights.withColumn("word_count", F.lit(0))
-        weights = weights.select("word", "subreddit", "weight", "word_count").persist()
-        try:
-            if _bytes_of(weights) <= limits.broadcast_bytes:
-                matrix = build_matrix(weights.toArrow())
+        with self._scope.collecting():
+            self._weights, size = materialize_sized(
+                weights.select("word", "subreddit", "weight", "word_count")
+            )
+            if size <= limits.broadcast_bytes:
+                matrix = build_matrix(self._weights.toArrow())
                 self._matrix = weights.sparkSession.sparkContext.broadcast(tuple(matrix))
             else:
-                with self._scope.collecting():
-                    self._weights = materialize(weights)
-                    self._weights_per_word = materialize(self._weights.groupBy("word").count())
-        finally:
-            weights.unpersist()
+                self._weights_per_word = materialize(self._weights.groupBy("word").count())
+
+    @property
+    def weights(self) -> DataFrame:
+        """The saved weights."""
+        return self._weights
 
     def rank(
         self, texts: DataFrame, count: int, decimals: int, with_total: bool = False
@@ -101,13 +102,13 @@ class TopicScorer:
             math.ceil((measured["words"] or 0) / self._limits.words_per_block),
             texts.sparkSession.sparkContext.defaultParallelism,
         )
-        blocked = numbered.select("_text", "words", hash_bucket(block_count, "_text").alias("block"))
-        text_shards, weight_shards = self._shard_by_topic(blocked)
+        block = hash_bucket(block_count, "_text").alias("block")
+        text_shards, weight_shards = self._shard_by_topic(numbered.select("_text", "words", block))
 
-        def rank_block(block: pa.Table, weights: pa.Table) -> pa.Table:
-            words = block["words"].combine_chunks()
+        def rank_block(members: pa.Table, weights: pa.Table) -> pa.Table:
+            words = members["words"].combine_chunks()
             ranking = rank_topics(build_matrix(weights), words, count, decimals, with_total)
-            return pa.table({"_text": block["_text"], "ranking": ranking})
+            return pa.table({"_text": members["_text"], "ranking": ranking})
 
         partial = (
             text_shards.groupBy("block", "shard")
@@ -125,9 +126,9 @@ class TopicScorer:
             .groupBy("block")
             .agg(F.ceil(F.sum("count") / self._limits.weights_per_task).alias("shards"))
         )
-        weight_shards = attach(self._weights, attach(needed, shard_counts, "block"), "word").select(
-            "block", hash_bucket(F.col("shards"), "subreddit").alias("shard"), *self._weights.columns
-        )
+        shard = hash_bucket(F.col("shards"), "subreddit").alias("shard")
+        fetched = attach(self._weights, attach(needed, shard_counts, "block"), "word")
+        weight_shards = fetched.select("block", shard, *self._weights.columns)
         last_shard = F.coalesce("shards", F.lit(1)) - 1
         text_shards = attach(blocked, shard_counts, "block", "left").select(
             "block", F.explode(F.sequence(F.lit(0), last_shard)).alias("shard"), "_text", "words"
@@ -135,11 +136,6 @@ class TopicScorer:
         return text_shards, weight_shards
 
 
-def _bytes_of(weights: DataFrame) -> int:
-    row_bytes = F.octet_length("word") + F.octet_length("subreddit") + _FIXED_BYTES_PER_WEIGHT
-    return weights.agg(F.sum(row_bytes)).first()[0] or 0
-
-
 def _merged_ranking(count: int, decimals: int) -> Column:
     """An aggregate that combines the rankings which one text got from disjoint sets of topics."""
 

@@ -21,7 +21,6 @@ from topicstream.plans import inputs
 from topicstream.sources.channels import line_channel
 from topicstream.sources.dataset import Dataset
 from topicstream.sources.lines import write_named_lines
-from topicstream.sources.parallelism import spread
 from topicstream.sources.scratch import scratch_folder
 from topicstream.streaming.replay import DEFAULT_BATCHES
 
@@ -29,7 +28,7 @@ from topicstream.streaming.replay import DEFAULT_BATCHES
 def batch_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the forum dumps into an empty store, and list the entries that were written."""
     store = run_index_job(spark, _with_dumps(Dataset(spark, data_dir)))
-    return store.with_word_count(unpack_index(spread(store.index.read()))).select(
+    return store.with_word_count(unpack_index(store.index_texts())).select(
         "word", "subreddit", "place", "frequency", "word_count"
     )
 
@@ -48,7 +47,7 @@ def batch_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     config, before = _with_dumps(data), data.table("stored_index")
     config.store(spark).import_tables(data.table("stored_totals"), before)
-    after = spread(run_index_job(spark, config).index.read())
+    after = run_index_job(spark, config).index_texts()
     entries = unpack_index(with_outcome(after, before, "word"))
     return entries.select("word", "subreddit", "frequency", "outcome")
 
@@ -56,8 +55,8 @@ def batch_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_english_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the English lines of compressed message archives, and list what was published."""
     data = Dataset(spark, data_dir)
-    archives = {"paths": {"archives": inputs.archive_files(data)}}
-    return run_feed_job(spark, inputs.scratch_config(data).overridden(archives)).read().toDF("payload")
+    channel = run_feed_job(spark, _with_archives(data, inputs.scratch_config(data)))
+    return channel.read().toDF("payload")
 
 
 def stream_classify_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +89,7 @@ def published_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
 def archives_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all jobs, from raw dumps and archives through a new store to the bars of the page."""
     data = Dataset(spark, data_dir)
-    config = _with_dumps(data).overridden({"paths": {"archives": inputs.archive_files(data)}})
+    config = _with_archives(data, _with_dumps(data))
     store = run_all_jobs(spark, replace(config, labels=RELATIVE_SIZE_RULE))
     return config.leaderboard.bars(store.snapshots.read())
 
@@ -130,11 +129,16 @@ def _with_dumps(data: Dataset) -> Config:
     return inputs.scratch_config(data).overridden({"paths": {"dumps": dumps}})
 
 
+def _with_archives(data: Dataset, config: Config) -> Config:
+    return config.overridden({"paths": {"archives": inputs.archive_files(data)}})
+
+
 def _with_waiting_lines(data: Dataset) -> Config:
     """A copy of the stored model, and a channel whose lines a stream drains in a few batches."""
     address = (scratch_folder(data.spark, "channel") / "lines.parquet").path
     channel = line_channel(data.spark, address)
-    channel.publish(data.texts("message_lines").select("line_id", "raw_line"))
+    lines = data.texts("message_lines", tasks_per_core=DEFAULT_BATCHES)
+    channel.publish(lines.select("line_id", "raw_line"))
     files_per_batch = math.ceil(len(channel.read().inputFiles()) / DEFAULT_BATCHES)
     pace = {"intake_limit": files_per_batch, "until_drained": True}
     config = inputs.scratch_config(data).overridden({"paths": {"channel": address}, "stream": pace})

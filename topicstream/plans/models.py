@@ -33,7 +33,7 @@ def learned_topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a new message is reshared or answered, beside whether it was."""
-    originals = responses.original_messages(Dataset(spark, data_dir).table("messages"))
+    originals = responses.original_messages(Dataset(spark, data_dir).texts("messages"))
     return responses.predict_responses(originals, inputs.MESSAGES_HELD_OUT_FROM)
 
 

@@ -105,7 +105,7 @@ def stream_hourly_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that arrived more than ten minutes behind the stream, and how far behind."""
-    replay = Replay.by_arrival(Dataset(spark, data_dir).table("messages"))
+    replay = Replay.by_arrival(Dataset(spark, data_dir).texts("messages"))
     late = replay.run(LateRecords(scratch_folder(spark, "stream")))
     return late.select("record_id", "message_id", "stream_time", "behind_seconds")
 
@@ -132,7 +132,8 @@ class _MatchedReplay:
     """Replays the messages through the labelling feed to a job that subscribes to it."""
 
     def __init__(self, data: Dataset) -> None:
-        self._replay = Replay.by_arrival(data.texts("messages"))
+        unused = ("receiver", "hashtags", "kind", "parent_id", "parent_user_id")
+        self._replay = Replay.by_arrival(data.texts("messages").drop(*unused))
         self._word_sets = english_word_sets(self._replay.stream(), data.stop_words)
         self._feed = MatchedFeed(scratch_folder(data.spark, "feed"), inputs.stored_classifier(data))
 

@@ -25,6 +25,12 @@ SCHEMAS = {
     "stored_snapshots": "category string, content string",
     "stop_words": "word string",
 }
+_UNIQUE_KEYS = {
+    "post_lines": ["line_id"],
+    "messages": ["record_id"],
+    "message_lines": ["line_id"],
+    "stored_index": ["word"],
+}
 
 # Stop words become a literal in every plan; a language has a few hundred.
 MAX_STOP_WORDS = 100_000
@@ -42,9 +48,9 @@ class Dataset:
         file = self._folder / f"{name}.parquet"
         return self.spark.read.schema(SCHEMAS[name]).parquet(file.path)
 
-    def texts(self, name: str) -> DataFrame:
+    def texts(self, name: str, tasks_per_core: int = 1) -> DataFrame:
         """A scan for heavy work per row, spread over the cores if the table is a small file."""
-        return spread(self.table(name))
+        return spread(self.table(name), *_UNIQUE_KEYS.get(name, []), tasks_per_core=tasks_per_core)
 
     @cached_property
     def stop_words(self) -> tuple[str, ...]:

@@ -24,6 +24,11 @@ class Location:
         """The last element of the path."""
         return self.path.rstrip("/").rsplit("/", 1)[-1]
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the operating system serves this path, rather than HDFS or an object store."""
+        return self._file_system.getUri().getScheme() == "file"
+
     def fresh(self, prefix: str) -> Location:
         """A child path that nobody has used."""
         return self / f"{prefix}-{uuid.uuid4().hex}"

@@ -10,17 +10,20 @@ _SPLIT_BYTES = 128 << 20
 _UNSPLITTABLE_SUFFIXES = (".gz", ".zst", ".zstd", ".deflate", ".lz4", ".snappy")
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, *unique_key: str, tasks_per_core: int = 1) -> DataFrame:
     """Deal the rows of ``scan`` out to all cores if its files would occupy only a few.
 
     That is the case for a handful of small or unsplittable files. Parsing and scoring a row cost
-    far more than moving it. Any other input is returned as it is, without a shuffle.
+    far more than moving it. Any other input is returned as it is, without a shuffle. Dealing by a
+    ``unique_key`` saves the sort that dealing in turn needs in order to be repeatable.
     """
     spark = scan.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    tasks = spark.sparkContext.defaultParallelism * tasks_per_core
     files = scan.inputFiles()
-    if len(files) >= cores:
+    if len(files) >= tasks:
         return scan
     splittable = not any(name.endswith(_UNSPLITTABLE_SUFFIXES) for name in files)
     size = sum(Location(spark, unquote(name)).size() for name in files)
-    return scan if splittable and size >= cores * _SPLIT_BYTES else scan.repartition(cores)
+    if splittable and size >= tasks * _SPLIT_BYTES:
+        return scan
+    return scan.repartition(tasks, *unique_key)

@@ -13,10 +13,13 @@ from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from topicstream.sources.location import Location
 
 _APPLICATION_FOLDER = f"topicstream-{uuid.uuid4().hex}"
+# A number, or the offset and length of a string.
+_BYTES_PER_FIELD = 8
 _made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -44,6 +47,14 @@ def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
     return materialize(observed), observation.get
 
 
+def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize` for rows of strings and numbers, with their bytes in memory."""
+    strings = (F.octet_length(name) for name, data_type in rows.dtypes if data_type == "string")
+    row_bytes = sum(map(F.zeroifnull, strings), F.lit(_BYTES_PER_FIELD * len(rows.columns)))
+    saved, measured = materialize_measured(rows, size=F.sum(row_bytes))
+    return saved, measured["size"] or 0
+
+
 class Scope:
     """Owns the tables materialized while it is collecting, so they can be removed early."""
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from topicstream.operators.joins import attach
 from topicstream.sources.location import Location
+from topicstream.sources.parallelism import spread
 from topicstream.sources.tables import Table
 
 
@@ -26,10 +27,15 @@ class Store:
         snapshots: DataFrame | None = None,
     ) -> None:
         """Replace tables by copies of the given ones, such as exports from another database."""
-        for table, rows in ((self.totals, totals), (self.index, index), (self.snapshots, snapshots)):
+        copies = {self.totals: totals, self.index: index, self.snapshots: snapshots}
+        for table, rows in copies.items():
             if rows is not None:
                 table.replace(rows.withColumn("run", F.lit(None).cast("string")))
 
+    def index_texts(self, version: int | None = None) -> DataFrame:
+        """The rows of the index, spread over the cores for parsing."""
+        return spread(self.index.read(version), "word")
+
     def with_word_count(self, rows: DataFrame) -> DataFrame:
         """Add the stored ``word_count`` of each row's ``subreddit``."""
         return attach(rows, self.totals.read().drop("run"), "subreddit", "left")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from topicstream.session import STATE_STORE_SETTINGS, default_settings
+from topicstream.session import MOUNTED_CHECKPOINT_SETTINGS, STATE_STORE_SETTINGS, default_settings
 from topicstream.sources.location import Location
 from topicstream.sources.scratch import temporary_tables
 from topicstream.sources.tables import Mark
@@ -51,7 +51,8 @@ class StreamJob(ABC):
         else:
             milliseconds = round(pace.interval_seconds * 1000)
             writer = writer.trigger(processingTime=f"{milliseconds} milliseconds")
-        with default_settings(source.sparkSession, STATE_STORE_SETTINGS):
+        for_folder = MOUNTED_CHECKPOINT_SETTINGS if self.folder.is_mounted else {}
+        with default_settings(source.sparkSession, STATE_STORE_SETTINGS | for_folder):
             return self.sink(writer).start()
 
     def transform(self, source: DataFrame) -> DataFrame:

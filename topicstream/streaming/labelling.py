@@ -10,7 +10,6 @@ from topicstream.model.terms import Totals
 from topicstream.operators.scoring import ScoringLimits
 from topicstream.sources.channels import FolderChannel
 from topicstream.sources.location import Location
-from topicstream.sources.parallelism import spread
 from topicstream.sources.store import Store
 from topicstream.sources.tables import Mark, Table
 from topicstream.streaming.base import TableJob
@@ -32,7 +31,7 @@ class LiveClassifier:
         self, store: Store, rule: LabelRule = LabelRule(), limits: ScoringLimits = ScoringLimits()
     ) -> None:
         self.totals = Totals.pinned(store.totals.read())
-        self._index = store.index
+        self._store = store
         self._rule = rule
         self._limits = limits
         self._loaded: Classifier | None = None
@@ -40,11 +39,11 @@ class LiveClassifier:
 
     def label(self, texts: DataFrame) -> DataFrame:
         """Label ``texts`` with the index as it is now, and add its ``index_version``."""
-        version = self._index.version()
+        version = self._store.index.version()
         if version != self._loaded_version:
             if self._loaded is not None:
                 self._loaded.release()
-            entries = unpack_index(spread(self._index.read(version)))
+            entries = unpack_index(self._store.index_texts(version))
             self._loaded = Classifier(entries, self.totals, self._rule, self._limits)
             self._loaded_version = version
         return self._loaded.label(texts).withColumn("index_version", F.lit(version))

@@ -58,7 +58,7 @@ class LeaderboardStream(TopicCountStream):
     def write_batch(self, batch: DataFrame, mark: Mark) -> None:
         """Count the batch, then publish the leaders."""
         super().write_batch(batch, mark)
-        self._snapshots.upsert(self._board.snapshot(self.result()), "category", mark)
+        self._snapshots.replace(self._board.upserted(self._snapshots.read(), self.result()), mark)
 
 
 class LeaderboardHistory(TableJob):
