@@ -71,9 +71,9 @@ def test_an_entry_lists_topics_by_occurrences_and_unpacks_to_the_same_rows(terms
 
 
 def test_the_inverted_index_holds_every_frequency_in_order(spark, awkward_dir):
-    ordered = "SELECT * FROM term_frequencies ORDER BY occurrences DESC, subreddit"
+    uses = select(awkward_dir, "SELECT * FROM term_frequencies")
     expected: dict[str, list[tuple]] = {}
-    for use in sorted(select(awkward_dir, ordered), key=lambda r: (-r["occurrences"], r["subreddit"])):
+    for use in sorted(uses, key=lambda row: (-row["occurrences"], row["subreddit"])):
         topic = use["subreddit"]
         expected.setdefault(use["word"], []).append(
             (topic, use["occurrences"], (topic, pytest.approx(use["frequency"])))
@@ -123,10 +123,8 @@ def test_scores_equal_plain_sums(spark, limits):
         for topic in chance.sample(range(30), 30 if word < 3 else chance.randint(1, 4))
     }
     texts = [[f"w{chance.randrange(50)}" for _ in range(chance.randrange(6))] for _ in range(300)]
-    scorer = TopicScorer(
-        frame(spark, "word string, subreddit string, weight double", [(*k, v) for k, v in weights.items()]),
-        limits,
-    )
+    ddl = "word string, subreddit string, weight double"
+    scorer = TopicScorer(frame(spark, ddl, [(*key, weights[key]) for key in weights]), limits)
     rows = frame(spark, "words array<string>", [(text,) for text in [*texts, None]])
     ranked = rows_of(scorer.rank(rows, count=4, decimals=10, with_total=True))
     assert len(ranked) == len(texts) + 1

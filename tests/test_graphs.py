@@ -28,7 +28,8 @@ def plain_pagerank(edges: dict[tuple[int, int], int], iterations: int) -> dict[i
         outgoing[source] += weight
     ranks = dict.fromkeys(nodes, 1 / len(nodes))
     for _ in range(iterations):
-        received = dict.fromkeys(nodes, sum(ranks[n] for n in nodes if not outgoing[n]) / len(nodes))
+        unclaimed = sum(ranks[node] for node in nodes if not outgoing[node])
+        received = dict.fromkeys(nodes, unclaimed / len(nodes))
         for (source, target), weight in edges.items():
             received[target] += ranks[source] * weight / outgoing[source]
         ranks = {node: 0.15 / len(nodes) + 0.85 * received[node] for node in nodes}

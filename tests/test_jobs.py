@@ -108,6 +108,15 @@ def test_merged_dumps_add_up_and_count_once(spark, folder, dumps):
     assert tuples_of(naps) == [("nap", "cats", 4, 4 / 6), ("nap", "dogs", 1, 0.5)]
 
 
+def test_merging_dump_by_dump_gives_the_store_of_one_build(folder, dumps):
+    for name in "121":
+        main(["merge", "--dumps", dumps[name], "--store", (folder / "merged").path])
+    main(["index", "--dumps", *dumps.values(), "--store", (folder / "built").path])
+    merged, built = Store(folder / "merged"), Store(folder / "built")
+    assert tuples_of(merged.index.read()) == tuples_of(built.index.read())
+    assert tuples_of(merged.totals.read()) == tuples_of(built.totals.read())
+
+
 def test_monitors_run_side_by_side_on_an_imported_store(spark, tmp_path, awkward_dir):
     (tmp_path / "records").mkdir()
     shutil.copy(f"{awkward_dir}/messages.parquet", tmp_path / "records")
@@ -116,7 +125,8 @@ def test_monitors_run_side_by_side_on_an_imported_store(spark, tmp_path, awkward
     main(["import", awkward_dir, *store])
     stop_words = [row["word"] for row in select(awkward_dir, "SELECT word FROM stop_words")]
     settings = [*DRAIN, "--set", f"text.stop_words={json.dumps(stop_words)}"]
-    main(["monitor", *MONITORS, "--records", str(tmp_path / "records"), *store, *streams, *settings])
+    records = ["--records", str(tmp_path / "records")]
+    main(["monitor", *MONITORS, *records, *store, *streams, *settings])
     expected = {"distinct": "stream_distinct_topic_counts", "history": "stream_snapshot_history"}
     for name, query in expected.items():
         main(["report", name, *store, *streams, "--output", str(tmp_path / name)])
@@ -129,6 +139,12 @@ def test_a_query_shows_its_rows(spark, awkward_dir, capsys):
     assert "dögs" in capsys.readouterr().out
 
 
+def test_the_help_says_what_each_query_is_for(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "topic_keywords\n    Each topic's twenty" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

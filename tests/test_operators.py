@@ -12,7 +12,7 @@ from tests.support.compare import rows_of, tuples_of
 from tests.support.frames import frame, plan_of, settings
 from topicstream.operators.cooccurrence import TileLimits, cooccurrence
 from topicstream.operators.frequent import frequent_items
-from topicstream.operators.joins import attach, with_group_values
+from topicstream.operators.joins import as_lookup, attach, with_group_values
 from topicstream.operators.neighbours import nearest_neighbours
 from topicstream.operators.ranking import number_rows, over_earlier_rows, top_per_group
 
@@ -42,6 +42,14 @@ def test_keys_of_different_types_still_meet(spark):
     assert tuples_of(attach(rows, lookup, "key", "left")) == [(None, None), (1, "one"), (2, None)]
 
 
+@pytest.mark.parametrize(("max_bytes", "join"), [(35, "BroadcastHashJoin"), (34, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_up_to_its_measured_size(spark, max_bytes, join):
+    lookup = as_lookup(frame(spark, "id bigint, name string", [(1, "one"), (2, None)]), max_bytes)
+    named = attach(spark.range(2), lookup, "id")
+    assert tuples_of(named) == [(1, "one")]
+    assert join in plan_of(named) and "BuildLeft" not in plan_of(named)
+
+
 def test_groups_are_cut_to_their_top_before_the_shuffle(spark):
     rows = spark.range(100).withColumn("group", F.col("id") % 2)
     top = top_per_group(rows, "group", [F.desc("id")], 2)

@@ -1,6 +1,7 @@
 """The plans that matter at scale: what is read, what is shuffled and what runs in Python."""
 
 import re
+import shutil
 
 import pytest
 
@@ -20,10 +21,22 @@ def test_labelling_reads_few_columns_and_filters_in_the_scan(spark, awkward_dir)
     assert "struct<record_id:bigint,user_info:struct<name:string>,lang:string,text:string>" in plan
 
 
-def test_labelling_with_a_small_index_scores_once_and_shuffles_by_no_key(spark, awkward_dir):
-    plan = plan_of(labels.top_k_topics(spark, awkward_dir))
+def test_labelling_many_files_with_a_small_index_scores_once_and_never_shuffles(
+    spark, awkward_dir, tmp_path
+):
+    folder = shutil.copytree(awkward_dir, tmp_path / "data", ignore=lambda *_: ["messages.parquet"])
+    Dataset(spark, awkward_dir).texts("messages").write.parquet(f"{folder}/messages.parquet")
+    plan = plan_of(labels.top_k_topics(spark, str(folder)))
     assert plan.count("ArrowEvalPython") == 1
-    assert "hashpartitioning" not in plan
+    assert "Exchange" not in plan
+
+
+@pytest.mark.parametrize(
+    "query",
+    [labels.unknown_words, labels.score_topics, labels.label_explanations, trends.trending_words],
+)
+def test_each_text_is_split_once(spark, awkward_dir, query):
+    assert plan_of(query(spark, awkward_dir)).count("regexp_extract_all") == 1
 
 
 @pytest.mark.parametrize(

@@ -26,6 +26,7 @@ from topicstream.streaming.sessions import AuthorSessions
 from topicstream.streaming.topics import DistinctTopicCounts, LiveInfluencers, SlidingTopicCounts
 
 HOUR = 3_600
+DAY = 24 * HOUR
 DRAIN = Pace(until_drained=True)
 RECORD_IDS = count()
 
@@ -231,8 +232,8 @@ def test_a_watermark_lets_old_state_go(folder, kind):
         return source.withColumn("subreddit", F.lit("cats")).withWatermark("created_at", "1 hour")
 
     days = [
-        [{"message_id": n, "kind": "original", "hashtags": ["nap"], "created_at": at(24 * HOUR * n)}]
-        + [{"parent_id": n, "created_at": at(24 * HOUR * n + 1)}]
+        [{"message_id": n, "kind": "original", "hashtags": ["nap"], "created_at": at(DAY * n)}]
+        + [{"parent_id": n, "created_at": at(DAY * n + 1)}]
         for n in range(3)
     ]
     job = kind(folder / "job")

@@ -55,7 +55,8 @@ def test_a_marked_write_is_made_once_even_by_a_restarted_job(folder, rows):
 
 
 @pytest.mark.parametrize(
-    ("kind", "expected"), [(SumTable, {"all": 21, "even": 12}), (LatestTable, {"all": 6, "even": 6})]
+    ("kind", "expected"),
+    [(SumTable, {"all": 21, "even": 12}), (LatestTable, {"all": 6, "even": 6})],
 )
 def test_merging_parts_keeps_the_values_and_bounds_the_files(
     folder, rows, monkeypatch, kind, expected

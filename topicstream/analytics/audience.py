@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicstream.functions.clock import period_number
 from topicstream.model.leaderboard import count_by_topic
 from topicstream.operators.cooccurrence import cooccurrence
 from topicstream.operators.joins import attach
@@ -64,7 +65,7 @@ def most_answered(matched: DataFrame, messages: DataFrame, count: int = 10) -> D
 
 
 def most_upvoted(posts: DataFrame, count: int = 5) -> DataFrame:
-    """Each topic's forum authors with the most votes. Copies of a post count once, at their best."""
+    """Each topic's authors with the most votes. Copies of a post count once, at their best."""
     author = ["subreddit", "author_id"]
     totals = (
         posts.dropna(subset=author)
@@ -77,6 +78,29 @@ def most_upvoted(posts: DataFrame, count: int = 5) -> DataFrame:
     return best.select("subreddit", "place", "author_id", "post_count", "vote_sum")
 
 
+def clockwork_authors(
+    messages: DataFrame, min_messages: int = 20, min_share: float = 0.3
+) -> DataFrame:
+    """The busy authors who write ``min_share`` of their messages in one minute of the half hour.
+
+    People spread theirs over all thirty. Redeliveries count once.
+    """
+    minute = F.pmod(period_number("created_at", 60), 30).cast("int").alias("minute")
+    written = F.col("count")
+    return (
+        messages.dropna(subset=["user_id", "created_at"])
+        .groupBy("user_id", minute)
+        .agg(F.count_distinct("message_id").alias("count"))
+        .groupBy("user_id")
+        .agg(
+            F.sum(written).alias("message_count"),
+            F.min(F.struct(-written, "minute"))["minute"].alias("usual_minute"),
+            (F.max(written) / F.sum(written)).alias("usual_share"),
+        )
+        .where((F.col("message_count") >= min_messages) & (F.col("usual_share") >= min_share))
+    )
+
+
 def profiles(author_interests: DataFrame) -> DataFrame:
     """Per author: the main topic, its share, and the entropy of their topics."""
     messages = F.col("message_count")

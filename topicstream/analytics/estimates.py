@@ -21,11 +21,9 @@ _SAMPLE_SEED = 7
 
 def vocabulary_sizes(posts: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """Each topic's exact word occurrences and an estimate of its different words."""
-    sketch = F.hll_sketch_agg("word", _SKETCH_BITS)
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("word", _SKETCH_BITS))
     by_topic = post_words(posts, stop_words).groupBy("subreddit")
-    return by_topic.agg(
-        F.count("word").alias("word_count"), F.hll_sketch_estimate(sketch).alias("distinct_estimate")
-    )
+    return by_topic.agg(F.count("word").alias("word_count"), estimate.alias("distinct_estimate"))
 
 
 def daily_audience_table(folder: Location) -> Table:
@@ -47,8 +45,9 @@ def daily_audiences(matched: DataFrame) -> DataFrame:
 
 def trailing_audiences(daily: DataFrame, days: int = 7) -> DataFrame:
     """Different authors in the ``days`` up to each day, from :func:`daily_audiences` alone."""
-    span = Window.partitionBy("subreddit").orderBy(F.unix_date("event_day")).rangeBetween(1 - days, 0)
-    authors = F.hll_sketch_estimate(F.hll_union_agg("authors").over(span))
+    by_day = Window.partitionBy("subreddit").orderBy(F.unix_date("event_day"))
+    merged = F.hll_union_agg("authors").over(by_day.rangeBetween(1 - days, 0))
+    authors = F.hll_sketch_estimate(merged)
     return daily.select("subreddit", "event_day", "message_count", authors.alias("author_estimate"))
 
 

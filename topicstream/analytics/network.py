@@ -12,7 +12,7 @@ from topicstream.operators.graph.coverage import greedy_cover
 from topicstream.operators.graph.distances import nearest_seed
 from topicstream.operators.graph.pagerank import pagerank
 from topicstream.operators.graph.roots import find_roots
-from topicstream.operators.joins import with_group_values
+from topicstream.operators.joins import attach, with_group_values
 from topicstream.operators.pairs import both_ways
 from topicstream.sources.scratch import materialize
 
@@ -52,6 +52,18 @@ def cascades(messages: DataFrame) -> DataFrame:
     )
 
 
+def transitions(matched: DataFrame) -> DataFrame:
+    """Different responses by their parent's topic and their own, and their share of the former."""
+    messages = materialize(matched.select("message_id", "parent_id", "subreddit").distinct())
+    parents = messages.select(F.col("message_id").alias("parent_id"), "subreddit").distinct()
+    responses = messages.groupBy("parent_id", F.col("subreddit").alias("response_topic")).count()
+    moves = attach(responses, parents, "parent_id").groupBy("subreddit", "response_topic")
+    counts = materialize(moves.agg(F.sum("count").alias("response_count")))
+    return with_group_values(counts, "subreddit", total=F.sum("response_count")).select(
+        *counts.columns, (F.col("response_count") / F.col("total")).alias("response_share")
+    )
+
+
 def hops_from_hubs(messages: DataFrame, hubs: int = 10) -> DataFrame:
     """How many responses separate each account from the nearest of the most answered accounts."""
     links = materialize(_audiences(messages).toDF("source", "target"))

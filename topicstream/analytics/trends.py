@@ -1,13 +1,18 @@
-"""What is discussed when, and what is rising. All days and hours are UTC times of writing."""
+"""What is discussed when, and what is rising. Days and hours are in UTC."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicstream.functions.clock import (
     HOURS_PER_DAY,
+    MICROS_PER_SECOND,
+    SECONDS_PER_DAY,
     SECONDS_PER_HOUR,
     hour_of_day,
     hour_start,
+    micros_between,
     utc_date,
 )
 from topicstream.functions.numbers import share
@@ -19,6 +24,7 @@ from topicstream.operators.ranking import top_per_group
 from topicstream.sources.scratch import materialize, materialize_measured
 
 _LIFT_DECIMALS = 8
+_ALLOWANCES = (10, 60, 600, SECONDS_PER_HOUR, SECONDS_PER_DAY, 3 * SECONDS_PER_DAY)
 
 
 def daily_leaders(matched: DataFrame, count: int = 10) -> DataFrame:
@@ -47,23 +53,72 @@ def daily_leaders(matched: DataFrame, count: int = 10) -> DataFrame:
 
 def rising_topics(matched: DataFrame, count: int = 3, baseline_hours: int = 24) -> DataFrame:
     """Each hour's topics that most exceed their own hourly mean of the hours before."""
-    timed = matched.dropna(subset="created_at").withColumn("hour_start", hour_start("created_at"))
-    hours_before = (
-        Window.partitionBy("subreddit")
-        .orderBy(F.unix_seconds("hour_start"))
-        .rangeBetween(-baseline_hours * SECONDS_PER_HOUR, -1)
-    )
-    baseline = F.zeroifnull(F.sum("message_count").over(hours_before)) / baseline_hours
-    lifted = (
-        count_by_topic(timed, "hour_start")
-        .withColumn("baseline", baseline)
-        .withColumn("lift", (F.col("message_count") + 1) / (F.col("baseline") + 1))
-    )
+    lifted = _with_lift(_count_by_hour(matched), baseline_hours)
     order = [F.round("lift", _LIFT_DECIMALS).desc(), "subreddit"]
     rising = top_per_group(lifted, "hour_start", order, count)
     return rising.select("hour_start", "place", "subreddit", "message_count", "baseline", "lift")
 
 
+def bursts(
+    matched: DataFrame, min_lift: float = 3.0, min_messages: int = 5, baseline_hours: int = 24
+) -> DataFrame:
+    """The runs of hours in which a topic stayed far above its own mean of the hours before.
+
+    The first ``baseline_hours`` of the data have no full baseline, so nothing bursts in them.
+    """
+    start = F.unix_seconds("hour_start")
+    hourly, measured = materialize_measured(_count_by_hour(matched), first=F.min(start))
+    high = _with_lift(hourly, baseline_hours).where(
+        (start >= F.lit(measured["first"]).cast("bigint") + baseline_hours * SECONDS_PER_HOUR)
+        & (F.round("lift", _LIFT_DECIMALS) >= min_lift)
+        & (F.col("message_count") >= min_messages)
+    )
+    # Along a run, the hour and the number of high hours so far rise in step.
+    high_hours = F.count("*").over(Window.partitionBy("subreddit").orderBy(start))
+    return (
+        high.withColumn("run", start - high_hours * SECONDS_PER_HOUR)
+        .groupBy("subreddit", "run")
+        .agg(
+            F.min("hour_start").alias("burst_start"),
+            F.timestamp_seconds(F.max(start) + SECONDS_PER_HOUR).alias("burst_end"),
+            F.sum("message_count").alias("message_count"),
+            F.max("lift").alias("peak_lift"),
+        )
+        .drop("run")
+    )
+
+
+def promising_topics(
+    matched: DataFrame, count: int = 20, days: int = 7, smoothing: int = 10
+) -> DataFrame:
+    """The topics with the most ``expected_impressions`` in the ``days`` after the last arrival.
+
+    A message's impressions are its author's followers. Those of the last ``days`` are scaled by the
+    topic's ``growth`` in messages over the ``days`` before. Redeliveries count once.
+    """
+    messages, measured = materialize_measured(
+        matched.groupBy("subreddit", "message_id").agg(
+            F.min(utc_date("received_at")).alias("day"),
+            F.zeroifnull(F.max("user_info.followers_count")).alias("followers"),
+        ),
+        last_day=F.max(F.unix_date("day")),
+    )
+    age = F.lit(measured["last_day"]).cast("int") - F.unix_date("day")
+    periods = messages.where(age < 2 * days).groupBy("subreddit")
+    counts = periods.agg(
+        F.count_if(age < days).alias("message_count"),
+        F.count_if(age >= days).alias("previous_count"),
+        F.sum(F.when(age < days, F.col("followers")).otherwise(0)).alias("impressions"),
+    )
+    growth = (F.col("message_count") + smoothing) / (F.col("previous_count") + smoothing)
+    return (
+        counts.withColumn("growth", growth)
+        .withColumn("expected_impressions", F.col("impressions") * F.col("growth"))
+        .orderBy(F.desc("expected_impressions"), "subreddit")
+        .limit(count)
+    )
+
+
 def rising_words(word_sets: DataFrame, count: int = 20, smoothing: int = 10) -> DataFrame:
     """Each day's words that grew most since the day before. ``smoothing`` damps rare ones."""
     uses = row_per_word(_dated(word_sets), "event_day")
@@ -128,6 +183,38 @@ def compare_shares(posts: DataFrame, matched: DataFrame) -> DataFrame:
     )
 
 
+def late_shares(messages: DataFrame, allowances: Sequence[int] = _ALLOWANCES) -> DataFrame:
+    """Per receiver and allowance in seconds: the records that took longer than that to arrive."""
+    delay, allowance = micros_between("created_at", "received_at"), F.col("allowance_seconds")
+    counts = (
+        messages.dropna(subset="created_at")
+        .withColumn("allowance_seconds", F.explode(F.lit(list(allowances)).cast("array<bigint>")))
+        .groupBy("receiver", allowance)
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count_if(delay > allowance * MICROS_PER_SECOND).alias("late_count"),
+        )
+    )
+    return counts.withColumn("late_share", F.col("late_count") / F.col("record_count"))
+
+
+def _count_by_hour(matched: DataFrame) -> DataFrame:
+    timed = matched.dropna(subset="created_at").withColumn("hour_start", hour_start("created_at"))
+    return count_by_topic(timed, "hour_start")
+
+
+def _with_lift(hourly: DataFrame, baseline_hours: int) -> DataFrame:
+    """Add the topic's ``baseline``, its mean of the hours before, and the hour's ``lift``."""
+    hours_before = (
+        Window.partitionBy("subreddit")
+        .orderBy(F.unix_seconds("hour_start"))
+        .rangeBetween(-baseline_hours * SECONDS_PER_HOUR, -1)
+    )
+    baseline = F.zeroifnull(F.sum("message_count").over(hours_before)) / baseline_hours
+    lift = (F.col("message_count") + 1) / (F.col("baseline") + 1)
+    return hourly.withColumn("baseline", baseline).withColumn("lift", lift)
+
+
 def _dated(messages: DataFrame) -> DataFrame:
     return messages.dropna(subset="created_at").withColumn("event_day", utc_date("created_at"))
 

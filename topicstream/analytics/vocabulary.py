@@ -45,7 +45,7 @@ def key_phrases(
 
 
 def topic_similarities(terms: TermCounts) -> DataFrame:
-    """The cosine ``similarity`` of the word weights of topics ``first`` and ``second``, if not 0."""
+    """The cosine ``similarity`` of the weights of topics ``first`` and ``second``, if not 0."""
     weighted = with_weights(terms.entries(), terms.totals.topics).where(F.col("weight") > 0)
     vectors = materialize(weighted.select("word", "subreddit", "weight", "topic_count"))
     lengths = vectors.groupBy("subreddit").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))

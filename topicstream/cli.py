@@ -2,7 +2,7 @@
 
 import inspect
 import tomllib
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicstream.config import Config, ConfigError
 from topicstream.jobs.feed import run_feed_job
-from topicstream.jobs.indexing import index_each_dump, run_index_job
+from topicstream.jobs.indexing import index_each_dump, run_index_job, run_merge_job
 from topicstream.jobs.live import run_all_jobs, run_label_job, run_leaderboard_job
 from topicstream.jobs.monitors import MONITORS, open_monitor, run_monitors
 from topicstream.jobs.serving import run_serve_job
@@ -53,6 +53,11 @@ def _index(spark: SparkSession, config: Config, arguments: Namespace) -> None:
     index_each_dump(spark, dumps, config.store(spark), config.text.stop_words)
 
 
+def _merge(spark: SparkSession, config: Config, _: Namespace) -> None:
+    """Add new forum dumps to those merged before, as if the index were built from all of them."""
+    run_merge_job(spark, config)
+
+
 def _import(spark: SparkSession, config: Config, arguments: Namespace) -> None:
     """Fill the store from the stored_* tables of a dataset."""
     data = Dataset(spark, arguments.dataset)
@@ -127,6 +132,7 @@ def _parser() -> ArgumentParser:
 
     index = add("index", _index, "dumps", "store")
     index.add_argument("--each-dump", action="store_true", help="one resumable run per new dump")
+    add("merge", _merge, "dumps", "store")
     add("import", _import, "store").add_argument("dataset", help="folder of Parquet tables")
     add("feed", _feed, "archives", "channel")
     label = add("label", _label, "channel", "store", "streams")
@@ -138,13 +144,18 @@ def _parser() -> ArgumentParser:
     report = add("report", _report, "store", "streams")
     report.add_argument("monitor", choices=MONITORS)
     query = add("query", _query)
-    query.add_argument("query", choices=all_queries(), metavar="query", help="one of %(choices)s")
+    query.formatter_class, query.epilog = RawDescriptionHelpFormatter, _query_list()
+    query.add_argument("query", choices=all_queries(), metavar="query", help="see below")
     query.add_argument("dataset", help="folder of Parquet tables")
     for own in (label, report, query):
         own.add_argument("--output", help="new folder for the rows as Parquet; else some are shown")
     return parser
 
 
+def _query_list() -> str:
+    return "\n".join(f"{name}\n    {query.__doc__}" for name, query in all_queries().items())
+
+
 def _setting(text: str) -> dict[str, dict[str, Any]]:
     """A dotted TOML assignment, which gives the same nested tables as a file would."""
     try:

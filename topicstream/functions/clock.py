@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 MICROS_PER_MILLI = 1_000
 MICROS_PER_SECOND = 1_000_000
-SECONDS_PER_MINUTE = 60
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 HOURS_PER_DAY = 24

@@ -37,13 +37,14 @@ def audit_archives(lines: DataFrame, quarantine: Table) -> DataFrame:
 
 def _quarantine_and_count(checked: DataFrame, source: str, quarantine: Table) -> DataFrame:
     """Parses once: suspect lines keep their identity while all others collapse into counts."""
-    identity = [F.when(F.col("suspect"), F.col(name)).alias(name) for name in ("line_id", "raw_line")]
+    is_suspect = F.col("suspect")
+    identity = [F.when(is_suspect, F.col(name)).alias(name) for name in ("line_id", "raw_line")]
     verdicts = materialize(
         checked.withColumn("bytes", F.octet_length("raw_line"))
         .groupBy(source, "status", "suspect", *identity)
         .agg(F.count("*").alias("line_count"), F.sum("bytes").alias("byte_count"))
     )
-    quarantine.replace(verdicts.where("suspect").withColumnRenamed(source, "source"))
+    quarantine.replace(verdicts.where(is_suspect).withColumnRenamed(source, "source"))
     return verdicts.groupBy(source, "status").agg(
         F.sum("line_count").alias("line_count"), F.sum("byte_count").alias("byte_count")
     )

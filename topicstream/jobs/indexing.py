@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from topicstream.config import Config
 from topicstream.model.counts import SavedCounts
 from topicstream.model.index import pack_index
-from topicstream.model.terms import count_terms, post_words
+from topicstream.model.terms import TermCounts, count_terms, post_words
 from topicstream.sources.dumps import post_texts
 from topicstream.sources.lines import read_lines
 from topicstream.sources.scratch import temporary_tables
@@ -37,6 +37,21 @@ def run_totals_job(spark: SparkSession, config: Config) -> Store:
     return store
 
 
+def run_merge_job(spark: SparkSession, config: Config) -> Store:
+    """Add the configured dumps to the store's saved counts, and index all dumps merged so far.
+
+    The store then equals one build over all of them, but only new dumps have been read.
+    """
+    config.paths.require("dumps", "store")
+    store = config.store(spark)
+    counts = SavedCounts(store.folder / "merged")
+    for path in config.paths.dumps:
+        merge_dump(spark, path, path, counts, config.text.stop_words)
+    with temporary_tables():
+        _store_terms(counts.read(), store, FULL_RUN)
+    return store
+
+
 def index_each_dump(
     spark: SparkSession, dumps: Mapping[str, str], store: Store, stop_words: Collection[str]
 ) -> None:
@@ -58,10 +73,7 @@ def index_lines(
     Nothing is added up, and other topics and words stay as they are.
     """
     with temporary_tables():
-        terms = count_terms(post_texts(lines), stop_words)
-        entries = pack_index(terms.frequencies())
-        store.totals.upsert(terms.totals.rows.withColumn("run", F.lit(run)), "subreddit", mark)
-        store.index.upsert(entries.withColumn("run", F.lit(run)), "word", mark)
+        _store_terms(count_terms(post_texts(lines), stop_words), store, run, mark)
 
 
 def merge_dump(
@@ -79,5 +91,11 @@ def with_outcome(after: DataFrame, before: DataFrame, key: str, run: str = FULL_
     return after.join(stored, key, "left").withColumn("outcome", outcome).drop("was_stored")
 
 
+def _store_terms(terms: TermCounts, store: Store, run: str, mark: Mark | None = None) -> None:
+    entries = pack_index(terms.frequencies())
+    store.totals.upsert(terms.totals.rows.withColumn("run", F.lit(run)), "subreddit", mark)
+    store.index.upsert(entries.withColumn("run", F.lit(run)), "word", mark)
+
+
 def _dump_mark(name: str) -> Mark:
     return Mark(f"dump {name}")

@@ -8,6 +8,7 @@ is ever collected. A last pass gives every word, anchor or not, the sum of its t
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,9 @@ from topicstream.operators.kernels.contexts import sum_text_vectors
 from topicstream.operators.neighbours import BLOCK_SIZE, nearest_neighbours
 from topicstream.sources.scratch import materialize, materialize_measured
 
+# Batches share most of their words, so summing several at once hands back far fewer vectors.
+_BATCHES_PER_SUM = 8
+
 
 @dataclass(frozen=True)
 class EmbeddingSettings:
@@ -39,11 +43,12 @@ def word_vectors(corpus: Corpus, settings: EmbeddingSettings = EmbeddingSettings
     counts = corpus.commonest_words(settings.anchors)
     anchors = pa.array(counts, pa.string())
     weights = np.log1p(corpus.size / np.array(list(counts.values()), np.float64))
-    basis = np.random.default_rng(settings.seed).normal(size=(len(anchors), settings.dimensions + 1))
+    shape = (len(anchors), settings.dimensions + 1)
+    basis = np.random.default_rng(settings.seed).normal(size=shape)
     for _ in range(settings.iterations if counts else 0):
         sums = _sum_over_texts(corpus, anchors, weights, basis, only_anchors=True).toArrow()
         in_order = sums["vector"].take(pc.index_in(anchors, sums["word"])).combine_chunks()
-        basis = _main_directions(weights[:, None] * in_order.flatten().to_numpy().reshape(basis.shape))
+        basis = _main_directions(weights[:, None] * in_order.flatten().to_numpy().reshape(shape))
     # The first direction is what all texts have in common, and would make all words look alike.
     vectors = _sum_over_texts(corpus, anchors, weights, basis[:, 1:], only_anchors=False)
     has_context = (F.col("texts") >= settings.min_texts) & F.exists("vector", lambda x: x != 0)
@@ -53,7 +58,7 @@ def word_vectors(corpus: Corpus, settings: EmbeddingSettings = EmbeddingSettings
 def nearest_words(
     vectors: DataFrame, count: int = 5, settings: EmbeddingSettings = EmbeddingSettings()
 ) -> DataFrame:
-    """Each word's nearest words by cosine, searched among those on the same side of random planes."""
+    """Each word's nearest words by cosine, among those on the same side of random planes."""
     vectors, measured = materialize_measured(vectors, words=F.count("*"))
     planes_per_table = math.ceil(math.log2(max(measured["words"] / BLOCK_SIZE, 2)))
     searchable = vectors.select(
@@ -75,8 +80,8 @@ def borrow_topics(
 
     A word that no post uses has a null ``word_topic``, and can borrow a ``neighbour_topic``.
     """
-    posts = post_word_sets.select("subreddit", "words")
-    corpus = Corpus.of(posts.unionByName(message_word_sets.select("words"), allowMissingColumns=True))
+    posts, messages = post_word_sets.select("subreddit", "words"), message_word_sets.select("words")
+    corpus = Corpus.of(posts.unionByName(messages, allowMissingColumns=True))
     uses = corpus.texts.dropna().select("subreddit", F.explode("words").alias("word"))
     main_topic = F.min(F.struct(-F.col("count"), "subreddit"))["subreddit"].alias("word_topic")
     topics = materialize(uses.groupBy("word", "subreddit").count().groupBy("word").agg(main_topic))
@@ -93,8 +98,8 @@ def _sum_over_texts(
     shared = corpus.texts.sparkSession.sparkContext.broadcast((anchors, weights, basis))
 
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = sum_text_vectors(batch["words"], *shared.value)
+        while texts := [batch["words"] for batch in islice(batches, _BATCHES_PER_SUM)]:
+            sums = sum_text_vectors(pa.concat_arrays(texts), *shared.value)
             yield sums.filter(pc.is_in(sums["word"], shared.value[0])) if only_anchors else sums
 
     partial = corpus.texts.select("words").mapInArrow(
@@ -115,7 +120,8 @@ def _main_directions(matrix: np.ndarray) -> np.ndarray:
 def _sides_of_planes(vector: Column, planes_per_table: int, settings: EmbeddingSettings) -> Column:
     """One key per hash table, whose bits say on which side of each plane the vector lies."""
     tables, dimensions = settings.hash_tables, settings.dimensions
-    planes = np.random.default_rng(settings.seed).normal(size=(tables, dimensions, planes_per_table))
+    shape = (tables, dimensions, planes_per_table)
+    planes = np.random.default_rng(settings.seed).normal(size=shape)
 
     @F.arrow_udf("array<bigint>")
     def keys(vectors: pa.Array) -> pa.Array:

@@ -18,12 +18,13 @@ _PENALTY_EXAMPLES = 10
 
 def original_messages(messages: DataFrame) -> DataFrame:
     """Each original message once, as first received: ``features``, and whether it was answered."""
-    record = F.struct("received_at", "record_id", "kind", "created_at", _features().alias("features"))
+    features = _features().alias("features")
+    record = F.struct("received_at", "record_id", "kind", "created_at", features)
     firsts = messages.groupBy("message_id").agg(F.min(record).alias("first"))
     originals = firsts.select("message_id", "first.*").where(
         (F.col("kind") == "original") & F.col("created_at").isNotNull()
     )
-    answered = messages.select(F.col("parent_id").alias("message_id"), F.lit(True).alias("responded"))
+    answered = messages.select("parent_id", F.lit(True)).toDF("message_id", "responded")
     return (
         originals.join(answered.distinct(), "message_id", "left")
         .fillna({"responded": False})

@@ -36,7 +36,7 @@ class Leaderboard:
         return others.unionByName(self.snapshot(counts))
 
     def entries(self, snapshots: DataFrame) -> DataFrame:
-        """``place``, ``subreddit`` and ``message_count`` of this board's snapshot, if it is valid."""
+        """``place``, ``subreddit`` and ``message_count`` of this board's snapshot, if valid."""
         own = snapshots.where(F.col("category") == self.category)
         return snapshot_entries(own).drop("category")
 

@@ -66,7 +66,8 @@ def cooccurrence(
         .groupBy("left_tile", "right_tile", "tasks", "task")
         .applyInArrow(multiply, "first string, second string, total double")
     )
-    pair = [F.least("first", "second").alias("first"), F.greatest("first", "second").alias("second")]
+    ends = ["first", "second"]
+    pair = [F.least(*ends).alias("first"), F.greatest(*ends).alias("second")]
     totals = partial.groupBy(*pair).agg(F.sum("total").alias("total"))
     return totals.where(F.col("total") >= min_total)
 
@@ -94,4 +95,5 @@ def _tile_tasks(lists: DataFrame, limits: TileLimits) -> DataFrame:
         F.ceil(products / limits.products_per_task).alias("tasks")
     )
     task = hash_bucket(F.col("tasks"), "group").alias("task")
-    return attach(facing, task_counts, tiles).select(*tiles, "tasks", task, "copies", "left", "right")
+    counted = attach(facing, task_counts, tiles)
+    return counted.select(*tiles, "tasks", task, "copies", "left", "right")

@@ -23,7 +23,7 @@ def nearest_seed(links: DataFrame, seeds: DataFrame) -> DataFrame:
     stays = links.select(F.col("target").alias("node"), "target", F.lit(0).alias("length"))
     steps = materialize(moves.unionByName(stays).distinct())
 
-    frontier = materialize(seeds.select("node", F.lit(0).alias("hops"), F.col("node").alias("seed")))
+    frontier = materialize(seeds.selectExpr("node", "0 AS hops", "node AS seed"))
     visited = [frontier]
     depth, stride = 0, _FIRST_STRIDE
     while True:

@@ -60,7 +60,8 @@ def _nodes_with_outgoing_weight(edges: DataFrame) -> DataFrame:
 
 def _flows(edges: DataFrame, nodes: DataFrame, sizes: DataFrame, damping: float) -> DataFrame:
     """The ``share`` of its value that each node or pool passes to each node or pool."""
-    along_edges = attach(edges.withColumnRenamed("source", "node"), nodes, ["graph", "node"]).select(
+    leaving = edges.withColumnRenamed("source", "node")
+    along_edges = attach(leaving, nodes, ["graph", "node"]).select(
         "graph",
         "node",
         F.lit(False).alias("to_pool"),
@@ -76,7 +77,8 @@ def _flows(edges: DataFrame, nodes: DataFrame, sizes: DataFrame, damping: float)
         (spread_evenly / F.col("size")).alias("share"),
     )
     # Every node holds the pool's value too, so the pool passes on what all nodes together would.
-    doubled = along_edges.unionByName(to_pool).withColumn("is_pool", F.explode(F.lit([False, True])))
+    as_node_and_pool = F.explode(F.lit([False, True]))
+    doubled = along_edges.unionByName(to_pool).withColumn("is_pool", as_node_and_pool)
     holder = F.when(F.col("is_pool"), 0).otherwise(F.col("node")).cast("bigint").alias("node")
     return doubled.groupBy("graph", "is_pool", holder, "to_pool", "target").agg(
         F.sum("share").alias("share")

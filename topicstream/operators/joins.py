@@ -32,7 +32,7 @@ def attach(
 
 
 def as_lookup(rows: DataFrame, max_bytes: int = MAX_LOOKUP_BYTES) -> DataFrame:
-    """Save ``rows`` for a join: by broadcast if they measure at most ``max_bytes``, else by shuffle.
+    """Save ``rows`` for a join: by broadcast up to a measured ``max_bytes``, else by shuffle.
 
     This is for joins to exploded lists. Spark estimates those as if they had not been exploded, and
     left to itself might broadcast them.

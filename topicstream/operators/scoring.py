@@ -144,9 +144,8 @@ def _merged_ranking(count: int, decimals: int) -> Column:
 
     candidates = F.transform(F.flatten(F.collect_list("ranking.best")), sortable)
     highest = F.max("ranking.log_total")
-    scaled_total = F.aggregate(
-        F.collect_list("ranking.log_total"), F.lit(0.0), lambda acc, part: acc + F.exp(part - highest)
-    )
+    parts = F.collect_list("ranking.log_total")
+    scaled_total = F.aggregate(parts, F.lit(0.0), lambda total, part: total + F.exp(part - highest))
     return F.struct(
         F.slice(F.sort_array(candidates), 1, count)["topic"].alias("best"),
         F.nanvl(highest + F.log(scaled_total), highest).alias("log_total"),

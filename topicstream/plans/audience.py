@@ -31,6 +31,11 @@ def forum_top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.most_upvoted(Dataset(spark, data_dir).table("posts"))
 
 
+def scheduled_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that write by the clock: likely bots, to keep off the lists of influencers."""
+    return audience.clockwork_authors(Dataset(spark, data_dir).table("messages"))
+
+
 def author_topic_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's main topic, and how focused or spread their messages are."""
     return audience.profiles(_interests(spark, data_dir))

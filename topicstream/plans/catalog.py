@@ -23,7 +23,18 @@ from topicstream.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (jobs, indexes, labels, vocabulary, trends, audience, network, streams, estimates, models)
+_MODULES = (
+    jobs,
+    indexes,
+    labels,
+    vocabulary,
+    trends,
+    audience,
+    network,
+    streams,
+    estimates,
+    models,
+)
 _RELATION_PATTERN = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 

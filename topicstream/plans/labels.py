@@ -21,7 +21,8 @@ def message_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each message's words the index knows, and how many topics they list."""
     data = Dataset(spark, data_dir)
-    return coverage.lookup_coverage(inputs.word_sets(data, "record_id"), inputs.stored_entries(data))
+    word_sets = inputs.word_sets(data, "record_id")
+    return coverage.lookup_coverage(word_sets, inputs.stored_entries(data))
 
 
 def score_topics(spark: SparkSession, data_dir: str) -> DataFrame:

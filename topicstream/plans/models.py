@@ -51,7 +51,7 @@ def author_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_message_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Themes among the messages that get no topic, with typical words: candidates for new topics."""
+    """Themes among the messages without a topic, with typical words: candidates for new topics."""
     data = Dataset(spark, data_dir)
     return themes.unmatched_themes(inputs.stored_classifier(data).label(inputs.word_sets(data)))
 

@@ -24,6 +24,12 @@ def message_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.cascades(Dataset(spark, data_dir).table("messages"))
 
 
+def topic_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """To which topics the responses to each topic turn, to follow a conversation with a bid."""
+    matched = inputs.matched_messages(Dataset(spark, data_dir), "message_id", "parent_id")
+    return network.transitions(matched)
+
+
 def influence_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps of responses between each account and the ten most answered accounts."""
     return network.hops_from_hubs(Dataset(spark, data_dir).table("messages"))

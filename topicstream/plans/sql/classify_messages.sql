@@ -9,7 +9,8 @@ WITH verdicts AS (
 SELECT record_id, user_name,
     CASE
         WHEN topic IS NOT NULL THEN topic
-        WHEN record_id IN (SELECT record_id FROM verdicts) THEN 'No match the threshould constraints'
+        WHEN record_id IN (SELECT record_id FROM verdicts)
+            THEN 'No match the threshould constraints'
         WHEN record_id IN (SELECT record_id FROM record_words) THEN 'No matched'
         ELSE 'No matched reddit'
     END AS label,

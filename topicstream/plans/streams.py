@@ -51,7 +51,7 @@ def stream_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label messages while the batch job rewrites the index, which takes effect without a restart."""
+    """Label messages while the batch job rewrites the index, which needs no restart to apply."""
     data = Dataset(spark, data_dir)
     store = Store(scratch_folder(spark, "store"))
     store.import_tables(data.table("stored_totals"), data.texts("stored_index"))

@@ -17,6 +17,17 @@ def trending_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.rising_topics(inputs.matched_messages(Dataset(spark, data_dir), "created_at"))
 
 
+def topic_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each burst of a topic began and ended, to see how long a raised bid should last."""
+    return trends.bursts(inputs.matched_messages(Dataset(spark, data_dir), "created_at"))
+
+
+def bid_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty topics that promise most impressions next week, from their reach and growth."""
+    columns = ("message_id", "received_at", "user_info")
+    return trends.promising_topics(inputs.matched_messages(Dataset(spark, data_dir), *columns))
+
+
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's twenty fastest-rising message words, whether or not a topic knows them."""
     return trends.rising_words(inputs.word_sets(Dataset(spark, data_dir), "created_at"))
@@ -36,3 +47,8 @@ def forum_versus_stream_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's share of posts and of messages, to find those that are hot on one side only."""
     data = Dataset(spark, data_dir)
     return trends.compare_shares(data.table("posts"), inputs.matched_messages(data))
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each receiver's records beyond several delays, to choose how long to wait."""
+    return trends.late_shares(Dataset(spark, data_dir).table("messages"))

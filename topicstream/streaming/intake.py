@@ -67,7 +67,7 @@ class LateRecords(TableJob):
         self._clock = Table(folder / "clock", "received_at timestamp, created_at timestamp")
 
     def write_batch(self, batch: DataFrame, mark: Mark) -> None:
-        """Route the batch's records. The clock moves last, so a repeated batch finds the old one."""
+        """Route the records. The clock moves last, so a repeated batch finds the old one."""
         instants = (
             batch.select("received_at", "created_at")
             .unionByName(self._clock.read())

@@ -124,7 +124,8 @@ class LeaderboardHistory(TableJob):
             F.sum("gained").over(in_time).alias("message_count"),
             F.sequence("hour", F.lead("hour", 1, last_hour + 1).over(in_time) - 1).alias("hours"),
         )
-        in_busy_hours = standings.withColumn("hour", F.explode("hours")).join(hourly, "hour", "semi")
+        in_every_hour = standings.withColumn("hour", F.explode("hours"))
+        in_busy_hours = in_every_hour.join(hourly.select("hour").distinct(), "hour", "semi")
         boards = top_per_group(in_busy_hours, "hour", by_message_count(), self._size)
         hour_end = F.timestamp_seconds((F.col("hour") + 1) * SECONDS_PER_HOUR)
         return boards.withColumn("as_of", hour_end)

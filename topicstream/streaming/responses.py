@@ -66,5 +66,5 @@ class EarlyResponses(StreamJob):
         return self.folder.spark.read.schema(_PAIR_SCHEMA).parquet(self._pairs.path)
 
     def _cells(self, own: str, every: str) -> list[Column]:
-        all_shards = F.sequence(F.lit(0).cast("bigint"), F.lit(self._shards - 1))
-        return [hash_bucket(self._shards, "record_id").alias(own), F.explode(all_shards).alias(every)]
+        all_shards = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(self._shards - 1)))
+        return [hash_bucket(self._shards, "record_id").alias(own), all_shards.alias(every)]

@@ -23,7 +23,9 @@ class AuthorSessions(TableJob):
     def __init__(self, folder: Location, gap_seconds: int = 1800) -> None:
         super().__init__(folder)
         self._gap = gap_seconds * MICROS_PER_SECOND
-        self._activity = Table(folder / "activity", "user_id bigint, message_id bigint, time bigint")
+        self._activity = Table(
+            folder / "activity", "user_id bigint, message_id bigint, time bigint"
+        )
         self._sessions = SumTable(
             folder / "sessions",
             "user_id bigint, start bigint, end bigint, message_count bigint",
@@ -75,7 +77,9 @@ class AuthorSessions(TableJob):
         return attach(recent, margins, "user_id").where(is_near).drop("after", "before")
 
     def _activity_within(self, spans: DataFrame, earliest: int) -> DataFrame:
-        reach = spans.groupBy("user_id").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        reach = spans.groupBy("user_id").agg(
+            F.min("start").alias("start"), F.max("end").alias("end")
+        )
         recent = self._activity.read().where(F.col("time") >= earliest)
         is_within = F.col("time").between(F.col("start"), F.col("end"))
         return attach(recent, reach, "user_id").where(is_within).drop("start", "end")
