@@ -11,6 +11,7 @@ import pytest
 from tests.support.compare import assert_same_rows, rows_of, select, tuples_of
 from topicstream.cli import main
 from topicstream.config import Config, ConfigError, Paths
+from topicstream.jobs.audits import quarantine_table
 from topicstream.jobs.indexing import index_each_dump, merge_dump
 from topicstream.jobs.monitors import MONITORS
 from topicstream.model.counts import SavedCounts
@@ -117,6 +118,24 @@ def test_merging_dump_by_dump_gives_the_store_of_one_build(folder, dumps):
     assert tuples_of(merged.totals.read()) == tuples_of(built.totals.read())
 
 
+@pytest.mark.parametrize(
+    ("kind", "dropped", "suspects"),
+    [("dumps", "malformed", [("{cut",)]), ("archives", "other_lang", [])],
+)
+def test_files_are_audited_and_loaded(spark, tmp_path, folder, kind, dropped, suspects):
+    files = {
+        "dumps": write_dump(tmp_path / "d.gz", cats="purr"),
+        "archives": write_archive(tmp_path / "a.bz2", "purr"),
+    }
+    source, counts, table = [f"--{kind}", files[kind]], f"{tmp_path}/counts", f"{tmp_path}/table"
+    main(["audit", kind, (folder / "suspects").path, "--output", counts, *source])
+    found = spark.read.parquet(counts).select("status", "line_count")
+    assert tuples_of(found) == [("accepted", 1), (dropped, 1)]
+    assert tuples_of(quarantine_table(folder / "suspects").read().select("raw_line")) == suspects
+    main(["load", kind, table, *source])
+    assert spark.read.parquet(table).count() == 2 - len(suspects)
+
+
 def test_monitors_run_side_by_side_on_an_imported_store(spark, tmp_path, awkward_dir):
     (tmp_path / "records").mkdir()
     shutil.copy(f"{awkward_dir}/messages.parquet", tmp_path / "records")

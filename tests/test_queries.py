@@ -10,6 +10,7 @@ WITH_SQL = [name for name in QUERIES if has_sql(name)]
 # The paths on which everything else builds also run on a larger and more natural dataset.
 CORE = [
     "batch_index_upsert",
+    "batch_runs_per_dump",
     "archives_to_leaderboard",
     "term_frequencies",
     "classify_messages",

@@ -9,14 +9,18 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from topicstream.config import Config, ConfigError
+from topicstream.jobs.audits import audit_archives, audit_dumps, lines_to_audit, quarantine_table
 from topicstream.jobs.feed import run_feed_job
 from topicstream.jobs.indexing import index_each_dump, run_index_job, run_merge_job
 from topicstream.jobs.live import run_all_jobs, run_label_job, run_leaderboard_job
+from topicstream.jobs.loading import load_messages, load_posts
 from topicstream.jobs.monitors import MONITORS, open_monitor, run_monitors
 from topicstream.jobs.serving import run_serve_job
 from topicstream.plans.catalog import all_queries
 from topicstream.session import open_session
 from topicstream.sources.dataset import Dataset
+from topicstream.sources.lines import read_lines
+from topicstream.sources.location import Location
 
 _PATH_HELP = {
     "dumps": "files or folders of forum posts as JSON lines",
@@ -65,6 +69,27 @@ def _import(spark: SparkSession, config: Config, arguments: Namespace) -> None:
     config.store(spark).import_tables(*map(data.table, tables))
 
 
+def _audit(spark: SparkSession, config: Config, arguments: Namespace) -> None:
+    """Count the lines of dumps or archives by status, and quarantine the suspect ones."""
+    config.paths.require(arguments.kind)
+    quarantine = quarantine_table(Location(spark, arguments.quarantine))
+    if arguments.kind == "dumps":
+        counts = audit_dumps(lines_to_audit(spark, config.paths.dumps, "dump_name"), quarantine)
+    else:
+        lines = lines_to_audit(spark, config.paths.archives, "archive_name")
+        counts = audit_archives(lines, quarantine)
+    _deliver(counts, arguments.output)
+
+
+def _load(spark: SparkSession, config: Config, arguments: Namespace) -> None:
+    """Turn dumps or archives into a typed Parquet table."""
+    config.paths.require(arguments.kind)
+    if arguments.kind == "dumps":
+        load_posts(spark, {path: path for path in config.paths.dumps}, arguments.table)
+    else:
+        load_messages(read_lines(spark, config.paths.archives), arguments.table)
+
+
 def _feed(spark: SparkSession, config: Config, _: Namespace) -> None:
     """Publish the English lines of message archives to the channel."""
     run_feed_job(spark, config)
@@ -134,6 +159,11 @@ def _parser() -> ArgumentParser:
     index.add_argument("--each-dump", action="store_true", help="one resumable run per new dump")
     add("merge", _merge, "dumps", "store")
     add("import", _import, "store").add_argument("dataset", help="folder of Parquet tables")
+    audit, load = add("audit", _audit, *_PATH_LISTS), add("load", _load, *_PATH_LISTS)
+    for own in (audit, load):
+        own.add_argument("kind", choices=_PATH_LISTS)
+    audit.add_argument("quarantine", help="folder of the table of suspect lines")
+    load.add_argument("table", help="new folder for the table")
     add("feed", _feed, "archives", "channel")
     label = add("label", _label, "channel", "store", "streams")
     add("leaderboard", _leaderboard, "channel", "store", "streams")
@@ -147,7 +177,7 @@ def _parser() -> ArgumentParser:
     query.formatter_class, query.epilog = RawDescriptionHelpFormatter, _query_list()
     query.add_argument("query", choices=all_queries(), metavar="query", help="see below")
     query.add_argument("dataset", help="folder of Parquet tables")
-    for own in (label, report, query):
+    for own in (audit, label, report, query):
         own.add_argument("--output", help="new folder for the rows as Parquet; else some are shown")
     return parser
 

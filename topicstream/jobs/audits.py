@@ -1,11 +1,13 @@
 """Accounts for every raw line, and sets aside those that someone should look at."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicstream.sources.archives import check_message_lines
 from topicstream.sources.dumps import check_post_lines
-from topicstream.sources.lines import ACCEPTED
+from topicstream.sources.lines import ACCEPTED, read_named_lines
 from topicstream.sources.location import Location
 from topicstream.sources.scratch import materialize
 from topicstream.sources.tables import Table
@@ -16,6 +18,15 @@ def quarantine_table(folder: Location) -> Table:
     return Table(folder, "line_id bigint, source string, status string, raw_line string")
 
 
+def lines_to_audit(spark: SparkSession, paths: Sequence[str], source: str) -> DataFrame:
+    """The lines of files, each with its path in the column ``source``.
+
+    Files give no ``line_id``, so the copies of a suspect line under one path are quarantined once.
+    """
+    lines = read_named_lines(spark, {path: path for path in paths}, source)
+    return lines.withColumn("line_id", F.lit(None).cast("bigint"))
+
+
 def audit_dumps(lines: DataFrame, quarantine: Table) -> DataFrame:
     """Lines by ``dump_name`` and status, with their share of the dump. Quarantines all rejects."""
     checked = check_post_lines(lines).withColumn("suspect", F.col("status") != ACCEPTED)

@@ -1,6 +1,9 @@
 """The batch job: from forum dumps to the store's words per topic and inverted index."""
 
+from __future__ import annotations
+
 from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,19 +21,49 @@ from topicstream.sources.tables import Mark
 FULL_RUN = "all dumps"
 
 
+@dataclass(frozen=True)
+class IndexRun:
+    """The counted words of one run, and its two writes. With a ``mark`` each is made only once.
+
+    Nothing is added up in the store, and topics and words that the run lacks stay as they are.
+    """
+
+    terms: TermCounts
+    name: str = FULL_RUN
+    mark: Mark | None = None
+
+    @classmethod
+    def of_dump(
+        cls, spark: SparkSession, name: str, path: str, stop_words: Collection[str]
+    ) -> IndexRun:
+        """The run over the dump at ``path`` alone, which a store remembers by ``name``."""
+        return cls(count_terms(_read_posts(spark, path), stop_words), name, _dump_mark(name))
+
+    def write_totals(self, store: Store) -> None:
+        """The first write: replace the totals of the run's topics."""
+        totals = self.terms.totals.rows.withColumn("run", F.lit(self.name))
+        store.totals.upsert(totals, "subreddit", self.mark)
+
+    def write(self, store: Store) -> None:
+        """Both writes: the totals, then the whole entries of the run's words."""
+        self.write_totals(store)
+        entries = pack_index(self.terms.frequencies()).withColumn("run", F.lit(self.name))
+        store.index.upsert(entries, "word", self.mark)
+
+
 def run_index_job(spark: SparkSession, config: Config) -> Store:
     """Index all configured dumps together into the configured store."""
     config.paths.require("dumps", "store")
-    store = config.store(spark)
-    index_lines(read_lines(spark, config.paths.dumps), store, config.text.stop_words, FULL_RUN)
+    store, posts = config.store(spark), _read_posts(spark, *config.paths.dumps)
+    with temporary_tables():
+        IndexRun(count_terms(posts, config.text.stop_words)).write(store)
     return store
 
 
 def run_totals_job(spark: SparkSession, config: Config) -> Store:
     """Make only the first write of :func:`run_index_job`, which needs no shuffle by word."""
     config.paths.require("dumps", "store")
-    store = config.store(spark)
-    posts = post_texts(read_lines(spark, config.paths.dumps))
+    store, posts = config.store(spark), _read_posts(spark, *config.paths.dumps)
     by_topic = post_words(posts, config.text.stop_words).groupBy("subreddit")
     totals = by_topic.agg(F.count("word").alias("word_count"), F.lit(FULL_RUN).alias("run"))
     store.totals.upsert(totals, "subreddit")
@@ -48,7 +81,7 @@ def run_merge_job(spark: SparkSession, config: Config) -> Store:
     for path in config.paths.dumps:
         merge_dump(spark, path, path, counts, config.text.stop_words)
     with temporary_tables():
-        _store_terms(counts.read(), store, FULL_RUN)
+        IndexRun(counts.read()).write(store)
     return store
 
 
@@ -60,27 +93,16 @@ def index_each_dump(
     After a stop at any point, calling this again makes only the writes that are missing.
     """
     for name in sorted(dumps):
-        mark = _dump_mark(name)
-        if not store.index.has(mark):
-            index_lines(read_lines(spark, [dumps[name]]), store, stop_words, name, mark)
-
-
-def index_lines(
-    lines: DataFrame, store: Store, stop_words: Collection[str], run: str, mark: Mark | None = None
-) -> None:
-    """One run: replace the totals of its topics, then the whole entries of its words.
-
-    Nothing is added up, and other topics and words stay as they are.
-    """
-    with temporary_tables():
-        _store_terms(count_terms(post_texts(lines), stop_words), store, run, mark)
+        if not store.index.has(_dump_mark(name)):
+            with temporary_tables():
+                IndexRun.of_dump(spark, name, dumps[name], stop_words).write(store)
 
 
 def merge_dump(
     spark: SparkSession, name: str, path: str, counts: SavedCounts, stop_words: Collection[str]
 ) -> bool:
     """Add a dump's words to saved counts. Returns false if a dump of that name is already in."""
-    return counts.add(post_texts(read_lines(spark, [path])), stop_words, _dump_mark(name))
+    return counts.add(_read_posts(spark, path), stop_words, _dump_mark(name))
 
 
 def with_outcome(after: DataFrame, before: DataFrame, key: str, run: str = FULL_RUN) -> DataFrame:
@@ -91,10 +113,8 @@ def with_outcome(after: DataFrame, before: DataFrame, key: str, run: str = FULL_
     return after.join(stored, key, "left").withColumn("outcome", outcome).drop("was_stored")
 
 
-def _store_terms(terms: TermCounts, store: Store, run: str, mark: Mark | None = None) -> None:
-    entries = pack_index(terms.frequencies())
-    store.totals.upsert(terms.totals.rows.withColumn("run", F.lit(run)), "subreddit", mark)
-    store.index.upsert(entries.withColumn("run", F.lit(run)), "word", mark)
+def _read_posts(spark: SparkSession, *paths: str) -> DataFrame:
+    return post_texts(read_lines(spark, paths))
 
 
 def _dump_mark(name: str) -> Mark:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from topicstream.model.terms import TermCounts, Totals, tally_totals, tally_words
 from topicstream.sources.location import Location
-from topicstream.sources.scratch import cached
+from topicstream.sources.scratch import materialize, temporary_tables
 from topicstream.sources.tables import Mark, SumTable
 
 
@@ -34,7 +34,8 @@ class SavedCounts:
         """Count ``posts`` in and return true, unless ``mark`` says that they were before."""
         if self._totals.has(mark):
             return False
-        with cached(tally_words(posts, stop_words)) as tally:
+        with temporary_tables():
+            tally = materialize(tally_words(posts, stop_words))
             self._counts.append(tally.where(F.col("word").isNotNull()), mark)
             self._totals.append(tally_totals(tally), mark)
         return True

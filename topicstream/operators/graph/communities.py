@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicstream.functions.numbers import hash_bucket
-from topicstream.operators.joins import attach
+from topicstream.operators.joins import attach, with_group_values
 from topicstream.operators.pairs import both_ways
 from topicstream.sources.scratch import materialize, materialize_measured
 
@@ -59,20 +59,18 @@ def _move(arcs: DataFrame, nodes: DataFrame, total: int, seed: int) -> DataFrame
     """Let some of ``nodes`` join the community, their own included, that suits them best."""
     may_move = hash_bucket(100, "node", F.lit(seed)) < _MOVING_PERCENT
     outward = arcs.where(may_move & (F.col("node") != F.col("neighbour")))
-    next_door = nodes.select(F.col("node").alias("neighbour"), "community")
-    elsewhere = attach(outward, next_door, "neighbour").select("node", "community", "weight")
-    at_home = nodes.select("node", "community", F.lit(0).alias("weight"), F.lit(True).alias("home"))
+    sized = with_group_values(nodes, "community", volume=F.sum("degree")).drop("degree")
+    elsewhere = attach(outward, sized.withColumnRenamed("node", "neighbour"), "neighbour")
     options = (
-        elsewhere.withColumn("home", F.lit(False))
-        .unionByName(at_home)
-        .groupBy("node", "community")
+        elsewhere.selectExpr("node", "community", "volume", "weight", "false AS home")
+        .unionByName(sized.selectExpr("*", "0 AS weight", "true AS home"))
+        .groupBy("node", "community", "volume")
         .agg(F.sum("weight").alias("weight"), F.bool_or("home").alias("home"))
     )
-    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
     others = F.col("volume") - F.when(F.col("home"), F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.col("degree") * (others / total)
     return (
-        attach(attach(options, volumes, "community"), nodes.select("node", "degree"), "node")
+        attach(options, nodes.select("node", "degree"), "node")
         .groupBy("node", "degree")
         .agg(F.max(F.struct(gain, "home", "community"))["community"].alias("community"))
     )

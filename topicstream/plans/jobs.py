@@ -10,7 +10,13 @@ from topicstream.config import Config, Paths
 from topicstream.functions.numbers import hash_bucket
 from topicstream.jobs.audits import audit_archives, audit_dumps, quarantine_table
 from topicstream.jobs.feed import run_feed_job
-from topicstream.jobs.indexing import run_index_job, run_totals_job, with_outcome
+from topicstream.jobs.indexing import (
+    IndexRun,
+    index_each_dump,
+    run_index_job,
+    run_totals_job,
+    with_outcome,
+)
 from topicstream.jobs.live import run_all_jobs, run_label_job, run_leaderboard_job
 from topicstream.jobs.loading import load_messages, load_posts
 from topicstream.jobs.serving import deliver_page
@@ -22,6 +28,7 @@ from topicstream.sources.channels import line_channel
 from topicstream.sources.dataset import Dataset
 from topicstream.sources.lines import write_named_lines
 from topicstream.sources.scratch import scratch_folder
+from topicstream.sources.store import Store
 from topicstream.streaming.replay import DEFAULT_BATCHES
 
 
@@ -52,6 +59,20 @@ def batch_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.select("word", "subreddit", "frequency", "outcome")
 
 
+def batch_runs_per_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index dump after dump into one store, resuming a run that stopped between its two writes."""
+    data = Dataset(spark, data_dir)
+    dumps, folder = inputs.dump_files(data), scratch_folder(spark, "store")
+    if dumps:
+        first = min(dumps)
+        IndexRun.of_dump(spark, first, dumps[first], data.stop_words).write_totals(Store(folder))
+    reopened = Store(folder)
+    index_each_dump(spark, dumps, reopened, data.stop_words)
+    return reopened.with_word_count(unpack_index(reopened.index_texts())).select(
+        "word", "subreddit", F.col("run").alias("dump_name"), "frequency", "word_count"
+    )
+
+
 def feed_english_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the English lines of compressed message archives, and list what was published."""
     data = Dataset(spark, data_dir)

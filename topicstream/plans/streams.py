@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicstream.functions.numbers import hash_bucket
-from topicstream.jobs.indexing import FULL_RUN, index_lines
+from topicstream.jobs.indexing import IndexRun
 from topicstream.model.classifier import english_word_sets
+from topicstream.model.terms import count_terms
 from topicstream.plans import inputs
 from topicstream.sources.channels import FolderChannel
 from topicstream.sources.dataset import Dataset
+from topicstream.sources.dumps import post_texts
 from topicstream.sources.scratch import scratch_folder
 from topicstream.sources.store import Store
 from topicstream.streaming.base import Pace, StreamJob, running
@@ -60,7 +62,7 @@ def stream_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     job = LabelStream(scratch_folder(spark, "stream"), LiveClassifier(store), "record_id bigint")
     with running(job.start(english_word_sets(replay.stream(), data.stop_words))) as query:
         replay.play(query, deliveries=1)
-        index_lines(data.texts("post_lines"), store, data.stop_words, FULL_RUN)
+        IndexRun(count_terms(post_texts(data.texts("post_lines")), data.stop_words)).write(store)
         replay.play(query)
     return job.result().drop("score")
 

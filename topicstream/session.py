@@ -5,20 +5,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Streams keep their state without expiry, so it belongs on disk rather than on the heap.
-STATE_STORE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-# On a mounted folder a plain rename is atomic. Spark's default way starts several shell commands.
-MOUNTED_CHECKPOINT_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    ),
-}
+from topicstream.sources.location import Location
+
+_STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 
 
 def open_session(job: str) -> SparkSession:
@@ -26,6 +15,26 @@ def open_session(job: str) -> SparkSession:
     return SparkSession.builder.appName(f"topicstream {job}").getOrCreate()
 
 
+def stream_settings(folder: Location) -> dict[str, str]:
+    """The settings for a stream whose checkpoint is in ``folder``."""
+    # State is kept without expiry, so it belongs on disk rather than on the heap.
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            f"{_STREAMING_PACKAGE}.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if folder.is_mounted:
+        # A plain rename is atomic there. Spark's default way starts several shell commands.
+        manager = f"{_STREAMING_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
+        settings["spark.sql.streaming.checkpointFileManagerClass"] = manager
+    context = folder.spark.sparkContext
+    if context.master.startswith("local"):
+        # Partitions with state are never merged, and one machine gains nothing from 200 of them.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    return settings
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply those of ``defaults`` that the session leaves unset, for the length of the block."""

@@ -76,6 +76,12 @@ class Location:
         finally:
             stream.close()
 
+    def create_text(self, text: str) -> None:
+        """Make a new, small UTF-8 file appear whole or not at all."""
+        draft = Location(self.spark, self.path.rpartition("/")[0]).fresh("_draft")
+        draft.write_text(text)
+        draft.move_to(self)
+
     def remove(self) -> None:
         """Delete this path. Only for paths that the caller has itself just created."""
         self._file_system.delete(self._hadoop_path, True)

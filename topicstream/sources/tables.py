@@ -124,9 +124,7 @@ class Table:
     def _publish(self, base: _Commit, parts: dict[str, int], mark: Mark | None) -> None:
         marks = {**base.marks, mark.writer: mark.position} if mark else base.marks
         commit = _Commit(base.version + 1, parts, marks)
-        draft = (self._folder / "commits").fresh("_draft")
-        draft.write_text(json.dumps(asdict(commit)))
-        draft.move_to(self._commit_file(commit.version))
+        self._commit_file(commit.version).create_text(json.dumps(asdict(commit)))
         self._own_commits.append(commit)
         self._remove_expired()
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from topicstream.session import MOUNTED_CHECKPOINT_SETTINGS, STATE_STORE_SETTINGS, default_settings
+from topicstream.session import default_settings, stream_settings
 from topicstream.sources.location import Location
 from topicstream.sources.scratch import temporary_tables
 from topicstream.sources.tables import Mark
@@ -32,6 +32,12 @@ class Pace:
         if self.intake_limit is not None and self.intake_limit < 1:
             raise ValueError("intake_limit must be at least 1")
 
+    def applied_to(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """``writer`` with the trigger for this pace."""
+        if self.until_drained:
+            return writer.trigger(availableNow=True)
+        return writer.trigger(processingTime=f"{round(self.interval_seconds * 1000)} milliseconds")
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables live in ``folder``.
@@ -44,16 +50,9 @@ class StreamJob(ABC):
 
     def start(self, source: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
         """Start processing the streaming frame ``source``."""
-        writer = self.transform(source).writeStream
-        writer = writer.option("checkpointLocation", (self.folder / "checkpoint").path)
-        if pace.until_drained:
-            writer = writer.trigger(availableNow=True)
-        else:
-            milliseconds = round(pace.interval_seconds * 1000)
-            writer = writer.trigger(processingTime=f"{milliseconds} milliseconds")
-        for_folder = MOUNTED_CHECKPOINT_SETTINGS if self.folder.is_mounted else {}
-        with default_settings(source.sparkSession, STATE_STORE_SETTINGS | for_folder):
-            return self.sink(writer).start()
+        with default_settings(source.sparkSession, stream_settings(self.folder)):
+            writer = pace.applied_to(self.transform(source).writeStream)
+            return self.sink(writer).start(checkpointLocation=(self.folder / "checkpoint").path)
 
     def transform(self, source: DataFrame) -> DataFrame:
         """The streaming part of the plan, including whatever Spark keeps state for."""

@@ -1,6 +1,8 @@
 """Pairs original messages with their first responses, to spot those that are taking off."""
 
+import math
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from topicstream.streaming.base import StreamJob
 _PAIR_SCHEMA = (
     "original_record bigint, response_record bigint, message_id bigint, delay_seconds bigint"
 )
+# The share of all records that may belong to a single message.
+_HOT_SHARE = 1 / 3
 
 
 class EarlyResponses(StreamJob):
@@ -22,15 +26,14 @@ class EarlyResponses(StreamJob):
     Without a watermark on the source's ``created_at`` a record pairs however late it is; with one,
     records that can no longer pair leave the state.
 
-    The records of one message are spread over a grid of ``shards`` by ``shards`` join keys. An
-    original takes one row of it and a response one column, so any two meet in exactly one cell and
-    a viral message does not fall to one task. ``shards`` is fixed once a checkpoint exists.
+    The records of one message are spread over a square grid of join keys. An original takes one
+    row of it and a response one column, so any two meet in exactly one cell and a viral message
+    does not fall to one task.
     """
 
-    def __init__(self, folder: Location, within_seconds: int = 3600, shards: int = 4) -> None:
+    def __init__(self, folder: Location, within_seconds: int = 3600) -> None:
         super().__init__(folder)
         self._within = timedelta(seconds=within_seconds)
-        self._shards = shards
         self._pairs = folder / "pairs"
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -65,6 +68,19 @@ class EarlyResponses(StreamJob):
         """All pairs so far."""
         return self.folder.spark.read.schema(_PAIR_SCHEMA).parquet(self._pairs.path)
 
+    @cached_property
+    def _shards(self) -> int:
+        """The side of the grid. The state is keyed by it, so the first start decides for good.
+
+        A larger grid thins out hot cells but copies every record more often. The busiest task has
+        least to do when the two loads are equal.
+        """
+        saved = self.folder / "shards"
+        if not saved.exists():
+            partitions = int(self.folder.spark.conf.get("spark.sql.shuffle.partitions"))
+            saved.create_text(str(math.ceil(math.sqrt(partitions * _HOT_SHARE))))
+        return int(saved.read_text())
+
     def _cells(self, own: str, every: str) -> list[Column]:
         all_shards = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(self._shards - 1)))
         return [hash_bucket(self._shards, "record_id").alias(own), all_shards.alias(every)]
