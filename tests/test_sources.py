@@ -7,6 +7,9 @@ import random
 from contextlib import suppress
 from datetime import UTC, datetime
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import zstandard
 from pyspark.sql import functions as F
@@ -190,3 +193,13 @@ def test_only_inputs_of_few_files_are_shuffled(spark, tmp_path):
         path = str(tmp_path / str(files))
         spark.range(100, numPartitions=files).write.parquet(path)
         assert ("Exchange" in plan_of(spread(spark.read.parquet(path)))) == shuffled
+
+
+@pytest.mark.parametrize(("row_groups", "shuffled"), [(1, True), (20, False)])
+def test_a_large_file_is_shuffled_only_if_it_has_few_row_groups(
+    spark, tmp_path, row_groups, shuffled
+):
+    rows, path = 2_000_000, str(tmp_path / "numbers.parquet")
+    numbers = pa.table({"number": np.arange(rows)})
+    pq.write_table(numbers, path, row_group_size=rows // row_groups, compression="none")
+    assert ("Exchange" in plan_of(spread(spark.read.parquet(path)))) == shuffled

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support.compare import tuples_of
-from tests.support.frames import at, frame
+from tests.support.frames import at, frame, settings
 from topicstream.model.classifier import NO_KNOWN_WORD, TOPICS_TOO_SMALL, english_word_sets
 from topicstream.model.leaderboard import Leaderboard
 from topicstream.sources.channels import FolderChannel
@@ -226,6 +226,16 @@ def test_a_response_pairs_within_the_hour_whichever_comes_first(folder):
     assert tuples_of(job.result()) == [(1, 2, 7, HOUR), (1, 5, 7, 0)]
 
 
+def test_responses_still_pair_after_a_restart_with_more_partitions(spark, folder):
+    original = {"message_id": 7, "kind": "original", "created_at": at(0)}
+    inbox, restarted = Inbox(folder), EarlyResponses(folder / "job")
+    inbox.play(EarlyResponses(folder / "job"), [original] * 2)
+    with settings(spark, {"spark.sql.shuffle.partitions": "100"}):
+        inbox.play(restarted, [{"parent_id": 7, "created_at": at(1)}] * 30)
+    pairs = tuples_of(restarted.result())
+    assert len(pairs) == len(set(pairs)) == 60
+
+
 @pytest.mark.parametrize("kind", [SlidingTopicCounts, HourlyHashtags, EarlyResponses])
 def test_a_watermark_lets_old_state_go(folder, kind):
     def watermarked(source):

@@ -38,7 +38,7 @@ class ScoringLimits:
 
 
 class TopicScorer:
-    """Holds weights, given as rows of ``word``, ``subreddit`` and ``weight``.
+    """Holds a saved copy of ``weights``: rows of ``word``, ``subreddit`` and ``weight``.
 
     The rows may also give the topic's ``word_count``, which is handed back with each ranked topic.
     """
@@ -50,19 +50,14 @@ class TopicScorer:
         if "word_count" not in weights.columns:
             weights = weights.withColumn("word_count", F.lit(0))
         with self._scope.collecting():
-            self._weights, size = materialize_sized(
+            self.weights, size = materialize_sized(
                 weights.select("word", "subreddit", "weight", "word_count")
             )
             if size <= limits.broadcast_bytes:
-                matrix = build_matrix(self._weights.toArrow())
+                matrix = build_matrix(self.weights.toArrow())
                 self._matrix = weights.sparkSession.sparkContext.broadcast(tuple(matrix))
             else:
-                self._weights_per_word = materialize(self._weights.groupBy("word").count())
-
-    @property
-    def weights(self) -> DataFrame:
-        """The saved weights."""
-        return self._weights
+                self._weights_per_word = materialize(self.weights.groupBy("word").count())
 
     def rank(
         self, texts: DataFrame, count: int, decimals: int, with_total: bool = False
@@ -127,8 +122,8 @@ class TopicScorer:
             .agg(F.ceil(F.sum("count") / self._limits.weights_per_task).alias("shards"))
         )
         shard = hash_bucket(F.col("shards"), "subreddit").alias("shard")
-        fetched = attach(self._weights, attach(needed, shard_counts, "block"), "word")
-        weight_shards = fetched.select("block", shard, *self._weights.columns)
+        fetched = attach(self.weights, attach(needed, shard_counts, "block"), "word")
+        weight_shards = fetched.select("block", shard, *self.weights.columns)
         last_shard = F.coalesce("shards", F.lit(1)) - 1
         text_shards = attach(blocked, shard_counts, "block", "left").select(
             "block", F.explode(F.sequence(F.lit(0), last_shard)).alias("shard"), "_text", "words"

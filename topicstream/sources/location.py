@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -49,6 +50,12 @@ class Location:
         """The length of this file in bytes."""
         return self._file_system.getFileStatus(self._hadoop_path).getLen()
 
+    def row_groups(self) -> int:
+        """The number of row groups in this Parquet file."""
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(reader.open(self._file_system.getConf(), self._hadoop_path)) as file:
+            return file.getRowGroups().size()
+
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._hadoop_path)
@@ -62,19 +69,13 @@ class Location:
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._file_system.open(self._hadoop_path)
-        try:
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
             return stream.readAllBytes().decode()
-        finally:
-            stream.close()
 
     def write_text(self, text: str) -> None:
         """Write a small UTF-8 file."""
-        stream = self._file_system.create(self._hadoop_path)
-        try:
+        with closing(self._file_system.create(self._hadoop_path)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
 
     def create_text(self, text: str) -> None:
         """Make a new, small UTF-8 file appear whole or not at all."""

@@ -1,17 +1,19 @@
 """Keeps every core busy on inputs that Spark cannot split finely enough."""
 
+import math
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
 from topicstream.sources.location import Location
 
-_SPLIT_BYTES = 128 << 20
+# By default Spark cuts a file into no smaller pieces than this.
+_MIN_SPLIT_BYTES = 4 << 20
 _UNSPLITTABLE_SUFFIXES = (".gz", ".zst", ".zstd", ".deflate", ".lz4", ".snappy")
 
 
 def spread(scan: DataFrame, *unique_key: str, tasks_per_core: int = 1) -> DataFrame:
-    """Deal the rows of ``scan`` out to all cores if its files would occupy only a few.
+    """Deal the rows of ``scan`` out to all cores if its files would occupy only some.
 
     That is the case for a handful of small or unsplittable files. Parsing and scoring a row cost
     far more than moving it. Any other input is returned as it is, without a shuffle. Dealing by a
@@ -19,11 +21,17 @@ def spread(scan: DataFrame, *unique_key: str, tasks_per_core: int = 1) -> DataFr
     """
     spark = scan.sparkSession
     tasks = spark.sparkContext.defaultParallelism * tasks_per_core
-    files = scan.inputFiles()
-    if len(files) >= tasks:
-        return scan
-    splittable = not any(name.endswith(_UNSPLITTABLE_SUFFIXES) for name in files)
-    size = sum(Location(spark, unquote(name)).size() for name in files)
-    if splittable and size >= tasks * _SPLIT_BYTES:
+    files = [Location(spark, unquote(name)) for name in scan.inputFiles()]
+    if len(files) >= tasks or sum(map(_pieces, files)) >= tasks:
         return scan
     return scan.repartition(tasks, *unique_key)
+
+
+def _pieces(file: Location) -> int:
+    """How many tasks can share the reading of ``file``."""
+    if file.name.endswith(_UNSPLITTABLE_SUFFIXES):
+        return 1
+    splits = math.ceil(file.size() / _MIN_SPLIT_BYTES)
+    if splits > 1 and file.name.endswith(".parquet"):
+        return min(splits, file.row_groups())
+    return splits
