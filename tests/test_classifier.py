@@ -3,12 +3,13 @@
 import json
 import math
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of, select, tuples_of
-from tests.support.frames import frame
+from tests.support.frames import frame, plan_of
 from topicstream.functions.text import word_set
 from topicstream.model.classifier import (
     NO_KNOWN_WORD,
@@ -39,9 +40,13 @@ POSTS = [
 TEXTS = ["My CAT naps", "the of a!!!", "zebra", "café dog", "naps", "dog runs", "tail ☃cat☃ dog"]
 # So tight that even a few rows are joined in several blocks, each split by topic.
 NO_BROADCAST = ScoringLimits(broadcast_bytes=0, words_per_block=500, weights_per_task=20)
-BOTH_WAYS = pytest.mark.parametrize(
-    "limits", [ScoringLimits(), NO_BROADCAST], ids=["broadcast", "joined"]
-)
+LIMITS = {
+    "broadcast": ScoringLimits(),
+    "joined": NO_BROADCAST,
+    "partly broadcast": ScoringLimits(broadcast_bytes=1_500),
+    "partly broadcast and split": replace(NO_BROADCAST, broadcast_bytes=1_500),
+}
+EVERY_WAY = pytest.mark.parametrize("limits", LIMITS.values(), ids=LIMITS)
 
 
 @pytest.fixture(scope="module")
@@ -106,15 +111,21 @@ def test_a_label_is_the_first_large_enough_candidate(spark, terms, rule, where_d
     assert (rows["naps"]["score"], rows["zebra"]["score"]) == (0, None)
 
 
-def test_an_index_too_large_to_broadcast_gives_the_same_labels(spark, awkward_dir):
+@EVERY_WAY
+def test_labels_and_carried_columns_do_not_depend_on_what_is_broadcast(spark, awkward_dir, limits):
     data = Dataset(spark, awkward_dir)
-    entries, totals = inputs.stored_entries(data), inputs.stored_totals(data)
-    classifier = Classifier(entries, totals, limits=NO_BROADCAST)
-    labelled = classifier.label(inputs.word_sets(data, "record_id", "user_name")).drop("words")
-    assert_same_rows(rows_of(labelled), select(awkward_dir, "SELECT * FROM classify_messages"))
-
-
-@BOTH_WAYS
+    classifier = Classifier(inputs.stored_entries(data), inputs.stored_totals(data), limits=limits)
+    carried = ["record_id", "user_name", "created_at", "user_info", "hashtags"]
+    labelled = classifier.label(inputs.word_sets(data, *carried)).drop("words")
+    statement = f"""
+        SELECT {", ".join(carried)}, label, matched, score
+        FROM classify_messages JOIN messages USING (record_id)
+    """
+    assert_same_rows(rows_of(labelled), select(awkward_dir, statement))
+    assert ("CoGroup" in plan_of(labelled)) == (limits != ScoringLimits())
+
+
+@EVERY_WAY
 def test_scores_equal_plain_sums(spark, limits):
     chance = random.Random(1)
     weights = {
@@ -140,13 +151,19 @@ def test_scores_equal_plain_sums(spark, limits):
         assert math.exp(row["ranking"]["log_total"]) == pytest.approx(total)
 
 
-@BOTH_WAYS
+@EVERY_WAY
 def test_an_empty_index_knows_no_word(spark, terms, limits):
     classifier = Classifier(terms.entries().limit(0), terms.totals, limits=limits)
     texts = spark.range(1).select(F.lit(["cat"]).alias("words"))
     assert tuples_of(classifier.label(texts).select("label")) == [(NO_KNOWN_WORD,)]
 
 
+def test_a_block_without_any_known_word_is_still_labelled(spark, terms):
+    classifier = Classifier(terms.entries(), terms.totals, limits=NO_BROADCAST)
+    texts = frame(spark, "words array<string>", [(["zebra"],), ([],)])
+    assert tuples_of(classifier.label(texts).select("label")) == [(NO_KNOWN_WORD,), (NO_WORDS,)]
+
+
 def test_a_snapshot_lists_the_leaders_and_the_page_drops_the_first(spark):
     board = Leaderboard(size=4)
     counts = [("b", 5), ("z", 0), ('a"', 5), ("é", 0), ("B", 9)]

@@ -41,6 +41,15 @@ def build_matrix(entries: pa.Table) -> WeightMatrix:
     )
 
 
+def weights_of_shard(
+    common: pa.Table, fetched: pa.Table, texts: pa.ListArray, shard: int, shards: int
+) -> pa.Table:
+    """The ``fetched`` weights, and the ``common`` ones for these texts and this shard's topics."""
+    used = common.filter(pc.is_in(common["word"], texts.flatten()))
+    own = used.filter(used["topic_hash"].to_numpy() % shards == shard)
+    return pa.concat_tables([own, fetched.select(own.column_names)], promote_options="default")
+
+
 def rank_topics(
     matrix: WeightMatrix, texts: pa.ListArray, count: int, decimals: int, with_total: bool
 ) -> pa.StructArray:

@@ -2,12 +2,7 @@
 
 A common word lists nearly every topic, so joining texts to the weights would make hundreds of rows
 per text only to drop all but a few. Instead the weights are brought to the texts, and each task
-adds up and ranks in place. There are two ways to bring them, chosen by measured size:
-
-* A table under the broadcast limit is sent to every executor, and scoring needs no shuffle.
-* Otherwise texts are dealt into blocks. A join fetches the weights of each block's distinct words,
-  once per block however often a word is used, and a block whose weights are too many for one task
-  is split by topic.
+adds up and ranks in place. There are two ways to bring them, chosen by measured size.
 """
 
 import math
@@ -16,16 +11,32 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from topicstream.functions.numbers import hash_bucket
 from topicstream.operators.joins import attach
-from topicstream.operators.kernels.scores import WeightMatrix, build_matrix, rank_topics
-from topicstream.sources.scratch import Scope, materialize, materialize_measured, materialize_sized
+from topicstream.operators.kernels.scores import (
+    WeightMatrix,
+    build_matrix,
+    rank_topics,
+    weights_of_shard,
+)
+from topicstream.operators.lists import row_per_word
+from topicstream.sources.scratch import (
+    Scope,
+    materialize,
+    materialize_measured,
+    materialize_sized,
+    row_bytes,
+)
 
 _RANKING = (
     "struct<best: array<struct<subreddit: string, score: double, word_count: bigint>>, "
     "log_total: double>"
 )
+# Blocks are hashed to tasks, so it takes a few per core to leave none idle.
+_BLOCKS_PER_CORE = 3
+_TOPIC_HASHES = 1 << 30
 
 
 @dataclass(frozen=True)
@@ -33,6 +44,7 @@ class ScoringLimits:
     """Bounds on what one process holds. They change how the work is split, never its result."""
 
     broadcast_bytes: int = 256 << 20
+    common_words: int = 50_000
     words_per_block: int = 1_000_000
     weights_per_task: int = 4_000_000
 
@@ -44,20 +56,15 @@ class TopicScorer:
     """
 
     def __init__(self, weights: DataFrame, limits: ScoringLimits = ScoringLimits()) -> None:
-        self._limits = limits
-        self._scope = Scope()
-        self._matrix = None
         if "word_count" not in weights.columns:
             weights = weights.withColumn("word_count", F.lit(0))
+        self._scope = Scope()
         with self._scope.collecting():
             self.weights, size = materialize_sized(
                 weights.select("word", "subreddit", "weight", "word_count")
             )
-            if size <= limits.broadcast_bytes:
-                matrix = build_matrix(self.weights.toArrow())
-                self._matrix = weights.sparkSession.sparkContext.broadcast(tuple(matrix))
-            else:
-                self._weights_per_word = materialize(self.weights.groupBy("word").count())
+            fits = size <= limits.broadcast_bytes
+            self._method = _InPlace(self.weights) if fits else _InBlocks(self.weights, limits)
 
     def rank(
         self, texts: DataFrame, count: int, decimals: int, with_total: bool = False
@@ -69,9 +76,23 @@ class TopicScorer:
         rounded to ``decimals``, then by name. With ``with_total``, ``ranking.log_total`` is the
         logarithm of the sum of ``exp(score)`` over all scored topics.
         """
-        if self._matrix is None:
-            return self._rank_in_blocks(texts, count, decimals, with_total)
-        matrix = self._matrix
+        return self._method.rank(texts, count, decimals, with_total)
+
+    def release(self) -> None:
+        """Free the weights. Frames made by :meth:`rank` can no longer be computed."""
+        self._method.shared.destroy()
+        self._scope.release()
+
+
+class _InPlace:
+    """For weights under the broadcast limit: all executors get them, and no text is shuffled."""
+
+    def __init__(self, weights: DataFrame) -> None:
+        matrix = build_matrix(weights.toArrow())
+        self.shared = weights.sparkSession.sparkContext.broadcast(tuple(matrix))
+
+    def rank(self, texts: DataFrame, count: int, decimals: int, with_total: bool) -> DataFrame:
+        matrix = self.shared
 
         @F.arrow_udf(_RANKING)
         def ranking(words: pa.Array) -> pa.Array:
@@ -80,55 +101,79 @@ class TopicScorer:
         # The flag keeps the optimizer from scoring again inside every filter on the result.
         return texts.withColumn("ranking", ranking.asNondeterministic()("words"))
 
-    def release(self) -> None:
-        """Free the weights. Frames made by :meth:`rank` can no longer be computed."""
-        if self._matrix is not None:
-            self._matrix.destroy()
-        self._scope.release()
 
-    def _rank_in_blocks(
-        self, texts: DataFrame, count: int, decimals: int, with_total: bool
-    ) -> DataFrame:
+class _InBlocks:
+    """For weights of any size: texts are dealt into blocks, which fetch the weights they need.
+
+    The words that list most topics are needed by nearly every block, so as many of them as fit the
+    limit are still broadcast. A join fetches the others, once per block however often they are
+    used. A block whose weights are too many for one task is split into shards by topic.
+    """
+
+    def __init__(self, weights: DataFrame, limits: ScoringLimits) -> None:
+        self._limits = limits
+        self._weights = weights.withColumn("topic_hash", hash_bucket(_TOPIC_HASHES, "subreddit"))
+        per_word = self._weights.groupBy("word").agg(
+            F.count("*").alias("topics"), F.sum(row_bytes(self._weights)).alias("bytes")
+        )
+        self._words, largest = materialize_measured(per_word, bytes=F.max("bytes"))
+        affordable = min(limits.broadcast_bytes // largest["bytes"], limits.common_words)
+        self._common = materialize(self._words.orderBy(F.desc("topics"), "word").limit(affordable))
+        common_weights = attach(self._weights, self._common, "word", "semi")
+        self.shared = weights.sparkSession.sparkContext.broadcast(common_weights.toArrow())
+
+    def rank(self, texts: DataFrame, count: int, decimals: int, with_total: bool) -> DataFrame:
+        text_shards, weight_shards, is_split = self._shard_by_topic(self._deal_into_blocks(texts))
+        unranked = F.lit(None).cast(_RANKING).alias("ranking")
+        schema = text_shards.select(*texts.columns, "_text", unranked).schema
+        common, arrow_schema = self.shared, to_arrow_schema(schema)
+
+        def rank_shard(key: tuple[pa.Scalar, ...], members: pa.Table, rare: pa.Table) -> pa.Table:
+            _, shard, shards = (part.as_py() for part in key)
+            words = members["words"].combine_chunks()
+            matrix = build_matrix(weights_of_shard(common.value, rare, words, shard, shards))
+            ranking = rank_topics(matrix, words, count, decimals, with_total)
+            ranked = members.append_column("ranking", ranking)
+            return ranked.select(arrow_schema.names).cast(arrow_schema)
+
+        key = ["_block", "_shard", "_shards"]
+        shards = text_shards.groupBy(*key).cogroup(weight_shards.groupBy(*key))
+        ranked = shards.applyInArrow(rank_shard, schema)
+        if is_split:
+            carried = (F.first(name).alias(name) for name in texts.columns)
+            merged = _merged_ranking(count, decimals).alias("ranking")
+            ranked = ranked.groupBy("_text").agg(*carried, merged)
+        return ranked.drop("_text")
+
+    def _deal_into_blocks(self, texts: DataFrame) -> DataFrame:
         numbered, measured = materialize_measured(
             texts.withColumn("_text", F.monotonically_increasing_id()),
-            words=F.sum(F.array_size("words") + 1),
+            words=F.sum(F.zeroifnull(F.array_size("words")) + 1),
         )
         block_count = max(
             math.ceil((measured["words"] or 0) / self._limits.words_per_block),
-            texts.sparkSession.sparkContext.defaultParallelism,
+            texts.sparkSession.sparkContext.defaultParallelism * _BLOCKS_PER_CORE,
         )
-        block = hash_bucket(block_count, "_text").alias("block")
-        text_shards, weight_shards = self._shard_by_topic(numbered.select("_text", "words", block))
-
-        def rank_block(members: pa.Table, weights: pa.Table) -> pa.Table:
-            words = members["words"].combine_chunks()
-            ranking = rank_topics(build_matrix(weights), words, count, decimals, with_total)
-            return pa.table({"_text": members["_text"], "ranking": ranking})
-
-        partial = (
-            text_shards.groupBy("block", "shard")
-            .cogroup(weight_shards.groupBy("block", "shard"))
-            .applyInArrow(rank_block, f"_text bigint, ranking {_RANKING}")
+        return numbered.withColumn("_block", hash_bucket(block_count, "_text"))
+
+    def _shard_by_topic(self, blocked: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
+        """Texts and the weights to fetch for them, by shard; and whether any block has several."""
+        needed = materialize(row_per_word(blocked, "_block").distinct())
+        shard_count = F.ceil(F.sum("topics") / self._limits.weights_per_task).alias("_shards")
+        shard_counts, measured = materialize_measured(
+            attach(needed, self._words, "word").groupBy("_block").agg(shard_count),
+            split_blocks=F.count_if(F.col("_shards") > 1),
         )
-        merged = partial.groupBy("_text").agg(_merged_ranking(count, decimals).alias("ranking"))
-        return numbered.join(merged, "_text").drop("_text")
-
-    def _shard_by_topic(self, blocked: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Texts and the weights they need, both keyed by ``block`` and ``shard``."""
-        needed = materialize(blocked.select("block", F.explode("words").alias("word")).distinct())
-        shard_counts = materialize(
-            attach(needed, self._weights_per_word, "word")
-            .groupBy("block")
-            .agg(F.ceil(F.sum("count") / self._limits.weights_per_task).alias("shards"))
+        rare = attach(attach(needed, self._common, "word", "anti"), shard_counts, "_block")
+        weight_shards = attach(self._weights, rare, "word").withColumn(
+            "_shard", F.col("topic_hash") % F.col("_shards")
         )
-        shard = hash_bucket(F.col("shards"), "subreddit").alias("shard")
-        fetched = attach(self.weights, attach(needed, shard_counts, "block"), "word")
-        weight_shards = fetched.select("block", shard, *self.weights.columns)
-        last_shard = F.coalesce("shards", F.lit(1)) - 1
-        text_shards = attach(blocked, shard_counts, "block", "left").select(
-            "block", F.explode(F.sequence(F.lit(0), last_shard)).alias("shard"), "_text", "words"
+        text_shards = (
+            attach(blocked, shard_counts, "_block", "left")
+            .fillna({"_shards": 1})
+            .withColumn("_shard", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
         )
-        return text_shards, weight_shards
+        return text_shards, weight_shards, measured["split_blocks"] > 0
 
 
 def _merged_ranking(count: int, decimals: int) -> Column:

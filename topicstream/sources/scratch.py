@@ -49,13 +49,17 @@ def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
 
 
 def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`materialize` for rows of strings and numbers, with their bytes in memory."""
-    strings = (F.octet_length(name) for name, data_type in rows.dtypes if data_type == "string")
-    row_bytes = sum(map(F.zeroifnull, strings), F.lit(_BYTES_PER_FIELD * len(rows.columns)))
-    saved, measured = materialize_measured(rows, size=F.sum(row_bytes))
+    """Like :func:`materialize`, and add up the :func:`row_bytes`."""
+    saved, measured = materialize_measured(rows, size=F.sum(row_bytes(rows)))
     return saved, measured["size"] or 0
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """The memory that a row of strings and numbers takes."""
+    strings = (F.octet_length(name) for name, data_type in rows.dtypes if data_type == "string")
+    return sum(map(F.zeroifnull, strings), F.lit(_BYTES_PER_FIELD * len(rows.columns)))
+
+
 class Scope:
     """Owns the tables materialized while it is collecting, so they can be removed early."""
 
