@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.support.awkward import write_dataset
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from topicstream.plans.catalog import all_queries, expected_sql, has_sql
 
@@ -19,6 +20,16 @@ CORE = [
     "related_words",
     "message_cascades",
 ]
+# These measure their input on the way, and so have to cope with sums and maxima of nothing.
+MEASURING = [
+    "topic_counts",
+    "classifier_parameter_sweep",
+    "topic_time_of_day",
+    "topic_bursts",
+    "bid_priorities",
+    "related_words",
+    "stream_snapshot_history",
+]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -34,5 +45,12 @@ def test_query_matches_its_sql_on_the_sample(spark, sample_dir, name):
     assert_same_rows(rows_of(QUERIES[name](spark, sample_dir)), expected)
 
 
+@pytest.mark.parametrize("name", MEASURING)
+def test_query_matches_its_sql_on_empty_tables(spark, tmp_path, name):
+    write_dataset(tmp_path)
+    expected = run_sql(str(tmp_path), expected_sql(name))
+    assert_same_rows(rows_of(QUERIES[name](spark, str(tmp_path))), expected)
+
+
 def test_every_query_says_what_it_is_for():
     assert all(query.__doc__ for query in QUERIES.values())

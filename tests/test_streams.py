@@ -12,6 +12,7 @@ from tests.support.compare import tuples_of
 from tests.support.frames import at, frame, settings
 from topicstream.model.classifier import NO_KNOWN_WORD, TOPICS_TOO_SMALL, english_word_sets
 from topicstream.model.leaderboard import Leaderboard
+from topicstream.operators.scoring import ScoringLimits
 from topicstream.sources.channels import FolderChannel
 from topicstream.sources.dataset import SCHEMAS
 from topicstream.sources.store import Store
@@ -101,9 +102,12 @@ def test_the_leaderboard_counts_a_repeated_batch_once(folder, store):
     assert tuples_of(store.snapshots.read()) == published
 
 
-def test_a_running_stream_follows_the_index_but_keeps_its_totals(spark, folder, store):
+@pytest.mark.parametrize(
+    "limits", [ScoringLimits(), ScoringLimits(broadcast_bytes=0)], ids=["broadcast", "joined"]
+)
+def test_a_running_stream_follows_the_index_but_keeps_its_totals(spark, folder, store, limits):
     inbox = Inbox(folder)
-    job = LabelStream(folder / "job", LiveClassifier(store), "text string")
+    job = LabelStream(folder / "job", LiveClassifier(store, limits=limits), "text string")
     with running(job.start(with_words(inbox.channel.subscribe()))) as query:
         inbox.send(*english("purr", "moo"))
         query.processAllAvailable()

@@ -1,6 +1,7 @@
 """The command line. Settings come from a TOML file, and arguments override them."""
 
 import inspect
+import logging
 import tomllib
 from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
@@ -40,6 +41,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, by default the arguments of the process."""
     parser = _parser()
     arguments = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         config = _config(arguments)
         arguments.command(open_session(arguments.name), config, arguments)

@@ -7,6 +7,7 @@ has come, which turns a repeated micro-batch or dump into a no-op. A table has o
 """
 
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
@@ -25,6 +26,8 @@ FINAL_GENERATION = 3
 # Superseded commits stay readable until this many newer ones exist.
 COMMITS_KEPT = 20
 
+_log = logging.getLogger(__name__)
+
 
 class Mark(NamedTuple):
     """Identifies one write: who makes it, and its rising position among that writer's writes."""
@@ -125,6 +128,7 @@ class Table:
         marks = {**base.marks, mark.writer: mark.position} if mark else base.marks
         commit = _Commit(base.version + 1, parts, marks)
         self._commit_file(commit.version).create_text(json.dumps(asdict(commit)))
+        _log.info("%s is at version %d", self._folder.path, commit.version)
         self._own_commits.append(commit)
         self._remove_expired()
 

@@ -1,5 +1,7 @@
 """What all streaming jobs share: their folder, their pace and how a batch is written once."""
 
+import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -13,6 +15,8 @@ from topicstream.sources.location import Location
 from topicstream.sources.scratch import temporary_tables
 from topicstream.sources.tables import Mark
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -81,8 +85,11 @@ class TableJob(StreamJob):
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The query's id is kept in its checkpoint, so batch numbers never repeat under one id.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        started = time.monotonic()
         with temporary_tables():
             self.write_batch(batch, Mark(query_id, batch_id))
+        seconds = time.monotonic() - started
+        _log.info("batch %d of %s took %.1f s", batch_id, self.folder.name, seconds)
 
 
 @contextmanager
