@@ -9,10 +9,8 @@ from tests.support.awkward import write_awkward_dataset
 from topicstream.sources.location import Location
 
 # Thousands of tiny jobs finish sooner with less compiling and tracing. No plan changes.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 LOW_OVERHEAD = {
-    "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    ),
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -21,12 +19,13 @@ LOW_OVERHEAD = {
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session outside UTC, so that any dependence on the time zone shows."""
+    """A local session whose defaults are not UTC and UTF-8, so any dependence on them shows."""
     session = (
         SparkSession.builder.master("local[4]")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", f"-Dfile.encoding=US-ASCII {QUICK_JVM}")
         .config(map=LOW_OVERHEAD)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -40,11 +40,13 @@ def test_each_text_is_split_once(spark, awkward_dir, query):
 
 
 @pytest.mark.parametrize(
-    ("table", "parse"), [("post_lines", post_texts), ("message_lines", typed_messages)]
+    ("table", "parse", "lists_of_objects"),
+    [("post_lines", post_texts, 0), ("message_lines", typed_messages, 1)],
 )
-def test_only_a_rejected_line_is_parsed_again(spark, awkward_dir, table, parse):
+def test_only_a_rejected_line_is_parsed_again(spark, awkward_dir, table, parse, lists_of_objects):
     plan = plan_of(parse(Dataset(spark, awkward_dir).table(table)))
-    assert plan.count("from_json") == 2
+    assert plan.count("from_json(StructField(seal_") == 2
+    assert plan.count("from_json") == 2 + lists_of_objects
     assert "rejected) OR isnull(from_json" in plan
 
 

@@ -100,6 +100,14 @@ def test_randomly_damaged_lines_are_judged_as_by_a_strict_parser(spark):
     assert not [line for line in expected if found.get(line) != expected[line]][:5]
 
 
+@pytest.mark.parametrize("escaped", [True, False])
+def test_strings_come_back_unchanged_even_if_they_look_like_json(spark, escaped):
+    texts = ["5", "true", "{}", "[deleted]", "@", "é🔥", '": "', "\\", '\\"', '"a\\n' * 50_000]
+    encoded = [json.dumps({"text": text}, ensure_ascii=escaped) for text in texts]
+    found = tuples_of(typed_messages(lines(spark, [*encoded, encoded[-1][:-2]])).select("text"))
+    assert found == [(text,) for text in sorted(texts)]
+
+
 def test_the_feed_changes_nothing_but_outer_space(spark):
     line = '{ "lang":"en",  "text": "caf\\u00e9 é" }'
     assert tuples_of(english_lines(lines(spark, [f"\t{line} ", line, "{"]))) == [(line,), (line,)]

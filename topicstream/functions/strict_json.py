@@ -3,7 +3,10 @@
 On its own ``from_json`` ignores whatever follows the first value, accepts single quotes and reads
 numbers and objects into string fields. Lines of an archive need a sharper verdict, so each text
 is parsed as the first element of a list whose second element, a seal, is only reached if the text
-is one complete value. Leaves are read as variants, which remember their JSON type.
+is one complete value. Strings get a mark beforehand, which tells ``"5"`` from ``5`` afterwards.
+
+Variants would remember JSON types too, but Spark 4.1 decodes their strings in the JVM's default
+character set, which garbles all but ASCII on an executor that has no UTF-8 locale.
 """
 
 import secrets
@@ -19,25 +22,32 @@ _OPTIONS = {
 }
 # Names the list and its seal. No text can know it, so none can close the list and forge a seal.
 _SEAL = f"seal_{secrets.token_hex(6)}"
+_MARK = "@"
+# The closing quote is optional so that a cut-off string is scanned only once.
+_STRING_PATTERN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+
+# Declares a leaf that may be of either type. It is read as a struct of ``string`` and ``integer``.
+STRING_OR_INTEGER = T.NullType()
 
 
 def with_object(rows: DataFrame, text: Column, schema: T.StructType, into: str) -> DataFrame:
     """Add ``into``: ``text`` read with ``schema``, or null unless it is exactly one JSON object.
 
     A field that is missing or of another JSON type than declared is null; the object stays.
-    Leaves of ``schema`` are strings, bigints, or variants where any type is welcome.
+    Leaves of ``schema`` are strings, bigints or :data:`STRING_OR_INTEGER`.
     """
 
-    def read(fields: T.StructType) -> Column:
-        return _parse_in_envelope(text, _with_variant_leaves(fields).add(_SEAL, T.LongType()))
+    def read(source: Column, fields: T.StructType) -> Column:
+        return _parse_in_envelope(source, _as_marked(fields).add(_SEAL, T.LongType()))
 
+    marked = F.regexp_replace(text, _STRING_PATTERN, f'"{_MARK}$1')
     envelope = F.col("_envelope")
     # Spark reports a field of another shape and a syntax error alike, and reads on after both.
     # Reading the few rejected texts again, without any field, tells the two apart.
-    is_valid = envelope["rejected"].isNull() | read(T.StructType())["rejected"].isNull()
+    is_valid = envelope["rejected"].isNull() | read(text, T.StructType())["rejected"].isNull()
     # A generator keeps later filters from being pushed down as further copies of the parse.
     sole = F.explode_outer(F.when(is_valid, _sole_value(envelope)))
-    loose = rows.withColumn("_envelope", read(schema)).withColumn(into, sole)
+    loose = rows.withColumn("_envelope", read(marked, schema)).withColumn(into, sole)
     return loose.withColumn(into, _typed(F.col(into), schema)).drop("_envelope")
 
 
@@ -77,25 +87,39 @@ def _sole_value(envelope: Column) -> Column:
     return F.when(F.get(values, 1)[_SEAL].isNotNull(), F.slice(values, 1, 1))
 
 
-def _with_variant_leaves(data_type: T.DataType) -> T.DataType:
+def _as_marked(data_type: T.DataType) -> T.DataType:
+    """The schema for marked text: names are marked, and leaves and list elements stay text."""
     if isinstance(data_type, T.StructType):
         return T.StructType(
-            [T.StructField(field.name, _with_variant_leaves(field.dataType)) for field in data_type]
+            [T.StructField(_MARK + field.name, _as_marked(field.dataType)) for field in data_type]
         )
-    return T.VariantType()
+    return T.ArrayType(T.StringType()) if isinstance(data_type, T.ArrayType) else T.StringType()
 
 
 def _typed(loose: Column, data_type: T.DataType) -> Column:
-    if isinstance(data_type, T.StructType):
-        fields = [_typed(loose[part.name], part.dataType).alias(part.name) for part in data_type]
-        return F.when(loose.isNotNull(), F.struct(*fields))
-    if isinstance(data_type, T.ArrayType):
-        elements = loose.try_cast(T.ArrayType(_with_variant_leaves(data_type.elementType)))
-        return F.transform(elements, lambda element: _typed(element, data_type.elementType))
-    if isinstance(data_type, T.VariantType):
-        return loose
-    is_declared_type = F.schema_of_variant(loose) == data_type.simpleString().upper()
-    return F.when(is_declared_type, loose.try_cast(data_type))
+    match data_type:
+        case T.StructType(fields=fields):
+            parts = (_typed(loose[_MARK + f.name], f.dataType).alias(f.name) for f in fields)
+            return F.when(loose.isNotNull(), F.struct(*parts))
+        case T.ArrayType(elementType=element_type):
+            elements = _parsed_elements(loose, element_type)
+            return F.transform(elements, lambda element: _typed(element, element_type))
+        case T.StringType():
+            return F.when(loose.startswith(_MARK), F.substr(loose, F.lit(2)))
+        case T.LongType():
+            return loose.try_cast(data_type)
+    if data_type != STRING_OR_INTEGER:
+        raise TypeError(f"cannot read a field as {data_type.simpleString()}")
+    string, integer = _typed(loose, T.StringType()), _typed(loose, T.LongType())
+    return F.struct(string.alias("string"), integer.alias("integer"))
+
+
+def _parsed_elements(texts: Column, data_type: T.DataType) -> Column:
+    """Objects in a list are parsed one by one, so an odd element does not spoil the others."""
+    if not isinstance(data_type, T.StructType):
+        return texts
+    schema = _as_marked(data_type)
+    return F.transform(texts, lambda text: F.when(text.startswith("{"), F.from_json(text, schema)))
 
 
 def _last_per_key(pairs: Column) -> Column:

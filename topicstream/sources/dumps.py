@@ -1,18 +1,19 @@
 """Forum dumps: JSON lines, each a comment with its topic (``subreddit``) and ``body``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topicstream.functions.clock import MICROS_PER_SECOND, from_epoch
 from topicstream.functions.numbers import from_digits
-from topicstream.functions.strict_json import with_object
+from topicstream.functions.strict_json import STRING_OR_INTEGER, with_object
 from topicstream.sources.lines import ACCEPTED, stripped
 
 POST_TEXT_SCHEMA = T.StructType().add("subreddit", T.StringType()).add("body", T.StringType())
-# Dumps give created_utc as a number or as a string, so it is declared as either.
 POST_SCHEMA = (
-    T.StructType(list(POST_TEXT_SCHEMA)).add("id", T.LongType()).add("created_utc", T.VariantType())
+    T.StructType(list(POST_TEXT_SCHEMA))
+    .add("id", T.LongType())
+    .add("created_utc", STRING_OR_INTEGER)
 )
 
 
@@ -37,18 +38,11 @@ def typed_posts(lines: DataFrame) -> DataFrame:
     """The accepted lines as typed posts. Columns other than ``raw_line`` are carried along."""
     carried = [name for name in lines.columns if name != "raw_line"]
     accepted = check_post_lines(lines, POST_SCHEMA).where(F.col("status") == ACCEPTED)
+    seconds = F.coalesce("post.created_utc.integer", from_digits(F.col("post.created_utc.string")))
     return accepted.select(
         *carried,
         F.col("post.id").alias("post_id"),
-        _from_epoch_seconds(F.col("post.created_utc")).alias("created_at"),
+        from_epoch(seconds, MICROS_PER_SECOND).alias("created_at"),
         "post.subreddit",
         "post.body",
     )
-
-
-def _from_epoch_seconds(value: Column) -> Column:
-    json_type = F.schema_of_variant(value)
-    seconds = F.when(json_type == "BIGINT", value.try_cast("bigint")).when(
-        json_type == "STRING", from_digits(value.try_cast("string"))
-    )
-    return from_epoch(seconds, MICROS_PER_SECOND)
