@@ -24,9 +24,10 @@ _LANE_TOKENS = 128
 class Smoothing(NamedTuple):
     """How much probability is left for what training has not shown.
 
-    Single tokens get ``(count + added) / (tokens + added * (distinct tokens + 1))``. After a history
-    seen ``c`` times, the next shorter history counts for ``strength * c ** growth`` observations.
-    That is Witten-Bell smoothing, with the number of different continuations taken from Heaps' law.
+    Single tokens get ``(count + added) / (tokens + added * (distinct tokens + 1))``. After a
+    history seen ``c`` times, the next shorter one counts for ``strength * c ** growth``
+    observations. That is Witten-Bell smoothing, with the number of different continuations taken
+    from Heaps' law.
     """
 
     added: float = 0.1

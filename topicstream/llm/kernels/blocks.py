@@ -1,12 +1,13 @@
 """Blocks of tokenised texts, and the packets by which they exchange their n-gram counts."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from topicstream.llm.kernels.columns import (
+    Batches,
     binary_column,
     bytes_of,
     list_column,
@@ -37,7 +38,7 @@ class Block(NamedTuple):
 Tally = Callable[[Block], tuple[np.ndarray, np.ndarray]]
 
 
-def encode_blocks(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+def encode_blocks(batches: Batches, max_bytes: int) -> Batches:
     """Pack texts into one row per block. Its commonest words get the shortest codes."""
     for chunk in text_chunks(batches, max_bytes):
         words = split_words(chunk["text"])
@@ -68,9 +69,7 @@ def decode_block(row: pa.RecordBatch | pa.Table) -> Block:
     )
 
 
-def make_requests(
-    batches: Iterator[pa.RecordBatch], tally: Tally, shards: int
-) -> Iterator[pa.RecordBatch]:
+def make_requests(batches: Batches, tally: Tally, shards: int) -> Batches:
     """Send each block's distinct keys, sorted and counted, to the shards of their hash ranges."""
     for batch in batches:
         for row in range(len(batch)):

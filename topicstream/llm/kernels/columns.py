@@ -1,5 +1,7 @@
 """Flat NumPy arrays in and out of Arrow columns, without a Python object per value."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,6 +9,7 @@ import pyarrow.compute as pc
 from topicstream.operators.kernels.arrays import offsets_of
 
 ArrowColumn = pa.Array | pa.ChunkedArray
+Batches = Iterator[pa.RecordBatch]
 
 
 def bytes_of(column: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:

@@ -1,13 +1,11 @@
 """Splits many texts into words at once, and represents each word by a 64-bit hash."""
 
-from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 
-from topicstream.llm.kernels.columns import ArrowColumn, bytes_of, owners_of
+from topicstream.llm.kernels.columns import ArrowColumn, Batches, bytes_of, owners_of
 from topicstream.llm.kernels.hashes import GOLDEN, mix, run_hashes, run_starts, window_minima
 from topicstream.operators.kernels.arrays import offsets_of, ranges, slices_by_cost
 
@@ -51,9 +49,7 @@ class Anchors(NamedTuple):
     window_count: np.ndarray
 
 
-def text_chunks(
-    batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 20
-) -> Iterator[pa.RecordBatch]:
+def text_chunks(batches: Batches, max_bytes: int = 1 << 20) -> Batches:
     """Cut batches into slices with at most ``max_bytes`` of ``text``, or with a single row."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()

@@ -45,7 +45,8 @@ def score_texts(
         corpus = TokenBlocks.of(docs, trains, block_bytes)
         replies, distinct_ngrams = [], []
         for length in range(1, order + 1):
-            answers, keys = corpus.count(partial(automaton.tally_ngrams, order=order, length=length))
+            tally = partial(automaton.tally_ngrams, order=order, length=length)
+            answers, keys = corpus.count(tally)
             replies.append(answers.withColumn("length", F.lit(length)))
             distinct_ngrams.append(keys)
     tokens = corpus.counted_words + corpus.counted_texts

@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicstream.llm.decontamination import Decontaminator
 from topicstream.llm.language_model import score_texts
+from topicstream.llm.near_duplicates import JaccardJoin
+from topicstream.llm.repeats import remove_repeated_passages
 from topicstream.llm.tables import read_table
 
 
@@ -22,6 +25,43 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one has."""
+    cut = remove_repeated_passages(read_table(spark, sf_dir, "documents"))
+    spans = ("repeated_spans", "removed_spans")
+    return cut.withColumns({name: _spell_out(F.col(name), "start", "end") for name in spans})
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near copies: nine tenths of their word triples are shared."""
+    docs = read_table(spark, sf_dir, "documents")
+    return JaccardJoin(shingle_words=3, threshold=0.9).groups(docs)
+
+
+def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document lie in ten consecutive words of a benchmark item."""
+    docs, items = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return (
+        Decontaminator()
+        .overlap(docs, items)
+        .select(
+            "doc_id",
+            "n_words",
+            "n_hit",
+            F.size("item_ids").cast("bigint").alias("n_items"),
+            F.sha2(listed, 256).alias("items_sha256"),
+            (F.col("n_hit") > 0).alias("contaminated"),
+        )
+    )
+
+
 def fold(folds: int) -> Column:
     """A document's fold, from a checksum of its id that any other system can compute too."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def _spell_out(spans: Column, *fields: str) -> Column:
+    """The ``fields`` of each span joined by colons, and the spans by commas."""
+    spelled = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
+    return F.array_join(spelled, ",")
