@@ -23,7 +23,7 @@ def attach(
     """
     keys = [on] if isinstance(on, str) else list(on)
     # Equal values only hash alike as one type. A value that does not fit it has no partner anyway.
-    types = {field.name: field.dataType for field in rows.schema}
+    types = {field.name: field.dataType for field in rows.schema.toNullable()}
     key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
     joined = rows.withColumn("_key_hash", key_hash).join(
         lookup.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how
