@@ -24,7 +24,7 @@ def odd_docs(first_id: int) -> list[Doc]:
     """Null, empty, blank and very long texts, and null and repeated ids."""
     rng = random.Random(first_id)
     twice = " ".join(prose(rng, 70))
-    texts = [None, "", " \t\n", "one", "Émile ÉMILE émile 𝔘 x \x00 nul\x00", "x" * 70_000]
+    texts = [None, "", " \t\n", "one", "Émile ÉMILE émile 𝔘\u00a0x \x00 nul\x00", "x" * 70_000]
     texts.append(" ".join(prose(rng, 30_000)))
     docs = list(enumerate(texts, first_id))
     shared = first_id + len(docs)

@@ -19,7 +19,7 @@ SETS = st.lists(st.sets(st.integers(0, 15), min_size=1), min_size=1, max_size=8)
 
 
 @quick
-@given(st.lists(st.none() | st.text("aAbéÉ𝔘\x00 \t\n ", max_size=60), min_size=1))
+@given(st.lists(st.none() | st.text("aAbéÉ𝔘\x00 \t\n\u00a0", max_size=60), min_size=1))
 def test_words_hash_alike_exactly_when_they_are_equal(texts):
     split = split_words(pa.array(["skipped", *texts], pa.string())[1:])
     expected = [word for text in texts for word in words_of(text)]

@@ -1,18 +1,36 @@
 """Each corpus operator with its production settings, applied to the tables of a corpus folder."""
 
+from collections.abc import Sequence
+from itertools import cycle, islice
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicstream.llm.decontamination import Decontaminator
 from topicstream.llm.language_model import score_texts
+from topicstream.llm.main_text import general_tree, main_text
+from topicstream.llm.mixing import Mixer
 from topicstream.llm.near_duplicates import JaccardJoin
+from topicstream.llm.personal_data.model import SpanClassifier
+from topicstream.llm.personal_data.rules import RULES
+from topicstream.llm.quality import rank_quality
 from topicstream.llm.repeats import remove_repeated_passages
+from topicstream.llm.sharding import RangeSharder, document_bytes
 from topicstream.llm.tables import read_table
+from topicstream.llm.vector_search import VectorIndex
+
+
+def _weights_in_turn(sources: Sequence[str | None]) -> list[int]:
+    return list(islice(cycle((3, 1, 2)), len(sources)))
+
+
+SHARDER = RangeSharder(shards=24)
+MIXER = Mixer(_weights_in_turn, budget=1.5, max_epochs=2, shards=SHARDER.shards)
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's log10 probability under a trigram model learned from nine tenths of them."""
-    scores = score_texts(read_table(spark, sf_dir, "documents"), trains=fold(10) != 0)
+    scores = score_texts(read_table(spark, sf_dir, "documents"), trains=_fold(10) != 0)
     return scores.select(
         "doc_id",
         (~F.col("trains")).alias("held_out"),
@@ -25,6 +43,33 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every web page's article, without menus, adverts, comments and markup."""
+    text = main_text(F.col("html"), general_tree())
+    pages = read_table(spark, sf_dir, "pages").select("page_id", "url", text.alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's place in 24 shards of nearly equal bytes."""
+    records = read_table(spark, sf_dir, "documents").select(
+        "doc_id",
+        document_bytes(F.col("text")).alias("size"),
+        F.zeroifnull(F.crc32(F.col("text").cast("binary"))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        F.xxhash64("text").alias("group"),
+    )
+    placed = SHARDER.assign(records, F.col("group"), F.col("doc_id"), F.col("size"))
+    return placed.drop("group").withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings, for those whose id is a multiple of 100."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    index = VectorIndex.build(vectors)
+    return index.search(vectors.where(F.col("vec_id") % 100 == 0), 10, index.calibrate(10))
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the passages of 50 words or more that an earlier one has."""
     cut = remove_repeated_passages(read_table(spark, sf_dir, "documents"))
@@ -32,31 +77,61 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cut.withColumns({name: _spell_out(F.col(name), "start", "end") for name in spans})
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's quality, by a model that has seen two thirds of the labels."""
+    docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    held_out = _fold(3) == 1
+    _, scores = rank_quality(docs, labels.where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document holds personal data, with counts and a digest of the base spans."""
+    docs = read_table(spark, sf_dir, "documents")
+    found = docs.select("doc_id", SpanClassifier.train(docs).spans(F.col("text")).alias("found"))
+    base = F.filter("found", lambda span: span["base"])
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("bigint")
+
+    return found.select(
+        "doc_id",
+        *(count_of(rule.kind).alias(f"n_{rule.kind}") for rule in RULES if rule.binding),
+        F.sha2(_spell_out(base, "kind", "start", "end"), 256).alias("base_sha256"),
+        _spell_out(F.col("found"), "kind", "start", "end").alias("spans"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group of near copies: nine tenths of their word triples are shared."""
     docs = read_table(spark, sf_dir, "documents")
     return JaccardJoin(shingle_words=3, threshold=0.9).groups(docs)
 
 
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document a mix of one and a half times the corpus takes."""
+    mix = MIXER.mix(read_table(spark, sf_dir, "documents"))
+    pieces = _spell_out(F.col("pieces"), "shard", "start", "end").alias("pieces")
+    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", pieces)
+
+
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document lie in ten consecutive words of a benchmark item."""
     docs, items = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    overlap = Decontaminator().overlap(docs, items)
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    return (
-        Decontaminator()
-        .overlap(docs, items)
-        .select(
-            "doc_id",
-            "n_words",
-            "n_hit",
-            F.size("item_ids").cast("bigint").alias("n_items"),
-            F.sha2(listed, 256).alias("items_sha256"),
-            (F.col("n_hit") > 0).alias("contaminated"),
-        )
+    return overlap.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
     )
 
 
-def fold(folds: int) -> Column:
+def _fold(folds: int) -> Column:
     """A document's fold, from a checksum of its id that any other system can compute too."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
