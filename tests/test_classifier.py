@@ -6,6 +6,7 @@ import random
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of, select, tuples_of
@@ -158,6 +159,20 @@ def test_an_empty_index_knows_no_word(spark, terms, limits):
     assert tuples_of(classifier.label(texts).select("label")) == [(NO_KNOWN_WORD,)]
 
 
+@pytest.mark.parametrize(
+    "limits", [ScoringLimits(broadcast_bytes=100_000), ScoringLimits(preload=False)]
+)
+def test_a_few_texts_are_scored_without_shuffling_or_saving_anything(spark, monkeypatch, limits):
+    rare = spark.range(100_000).selectExpr("'w' || id AS word", "'t' || id AS subreddit")
+    common = spark.range(100).selectExpr("'all' AS word", "'t' || id AS subreddit")
+    scorer = TopicScorer(rare.union(common).withColumn("weight", F.lit(1.0)), limits)
+    texts = frame(spark, "words array<string>", [(["w99999", "w70", "all", "new"],)])
+    monkeypatch.delattr(DataFrameWriter, "parquet")
+    ranked = scorer.rank(texts, count=2, decimals=10)
+    assert tuples_of(ranked.select("ranking.best.subreddit")) == [(["t70", "t0"],)]
+    assert "Exchange" not in plan_of(ranked)
+
+
 def test_a_block_without_any_known_word_is_still_labelled(spark, terms):
     classifier = Classifier(terms.entries(), terms.totals, limits=NO_BROADCAST)
     texts = frame(spark, "words array<string>", [(["zebra"],), ([],)])

@@ -8,8 +8,10 @@ import pyarrow.compute as pc
 
 from topicstream.operators.kernels.arrays import encode, offsets_of, ranges, slices_by_cost
 
-# Texts are scored in slices of about this many weights and cells, which fit the CPU's cache.
-_SLICE_CELLS = 1 << 16
+# Texts are scored in slices of about this many weights, which fit the CPU's cache.
+_SLICE_WEIGHTS = 1 << 16
+# Up to this many cells of texts by topics for each weight, counting is faster than sorting.
+_CELLS_PER_WEIGHT = 8
 
 
 class WeightMatrix(NamedTuple):
@@ -41,40 +43,61 @@ def build_matrix(entries: pa.Table) -> WeightMatrix:
     )
 
 
-def weights_of_shard(
-    common: pa.Table, fetched: pa.Table, texts: pa.ListArray, shard: int, shards: int
-) -> pa.Table:
-    """The ``fetched`` weights, and the ``common`` ones for these texts and this shard's topics."""
-    used = common.filter(pc.is_in(common["word"], texts.flatten()))
-    own = used.filter(used["topic_hash"].to_numpy() % shards == shard)
-    return pa.concat_tables([own, fetched.select(own.column_names)], promote_options="default")
+def combine_matrices(
+    common: WeightMatrix, rare: WeightMatrix, texts: pa.ListArray, topics: np.ndarray | None = None
+) -> WeightMatrix:
+    """All of ``rare``, and of ``common`` the words of ``texts``, for a mask of its ``topics``."""
+    rows = np.flatnonzero(pc.is_in(common.words, texts.flatten()).to_numpy(zero_copy_only=False))
+    lengths = np.diff(common.row_starts)[rows]
+    entries, row_starts = ranges(common.row_starts[rows], lengths), offsets_of(lengths)
+    if topics is not None:
+        wanted = topics[common.columns[entries]]
+        entries, row_starts = entries[wanted], offsets_of(wanted)[row_starts]
+    names, numbers = encode(pa.concat_arrays([common.topics, rare.topics]))
+    topic_sizes = np.zeros(len(names), np.int64)
+    topic_sizes[numbers] = np.concatenate((common.topic_sizes, rare.topic_sizes))
+    return WeightMatrix(
+        pa.concat_arrays([common.words.take(rows), rare.words]),
+        names,
+        topic_sizes,
+        np.concatenate((row_starts[:-1], rare.row_starts + len(entries))),
+        numbers[np.concatenate((common.columns[entries], rare.columns + len(common.topics)))],
+        np.concatenate((common.weights[entries], rare.weights)),
+    )
 
 
 def rank_topics(
     matrix: WeightMatrix, texts: pa.ListArray, count: int, decimals: int, with_total: bool
 ) -> pa.StructArray:
-    """For each list of words, its ``best`` topics and optionally the ``log_total`` of all."""
+    """For each list of words, its ``best`` topics and optionally the ``log_total`` of all.
+
+    The time follows the weights that the words have, whatever the number of topics.
+    """
     width = max(len(matrix.topics), 1)
     text_of, word_of, repeats = _known_words(matrix, texts)
     starts = matrix.row_starts[word_of]
     lengths = matrix.row_starts[word_of + 1] - starts
     first_word = offsets_of(np.bincount(text_of, minlength=len(texts)))
-    costs = np.diff(offsets_of(lengths)[first_word]) + width
+    costs = np.diff(offsets_of(lengths)[first_word]) + 1
 
     best = np.full((len(texts), min(count, width)), -1)
     best_scores = np.zeros(best.shape)
-    log_totals = np.zeros(len(texts))
-    for part in slices_by_cost(costs, _SLICE_CELLS):
+    log_totals = np.full(len(texts), -np.inf)
+    for part in slices_by_cost(costs, _SLICE_WEIGHTS):
         used = slice(first_word[part.start], first_word[part.stop])
         entries = ranges(starts[used], lengths[used])
         cells = np.repeat((text_of[used] - part.start) * width, lengths[used])
         cells += matrix.columns[entries]
         weights = matrix.weights[entries] * np.repeat(repeats[used], lengths[used])
-        scores = _sum_cells(cells, weights, (part.stop - part.start, width))
-        best[part] = _best_columns(np.round(scores, decimals), best.shape[1])
-        best_scores[part] = np.take_along_axis(scores, best[part], axis=1)
+        cells, scores = _sum_cells(cells, weights)
+        bounds = np.searchsorted(cells, np.arange(part.stop - part.start + 1) * width)
+        scored = np.flatnonzero(np.diff(bounds))
+        firsts, rows = bounds[scored], part.start + scored
+        chosen = _highest_per_run(np.round(scores, decimals), firsts, best.shape[1])
+        best[rows] = np.where(chosen < 0, -1, cells[chosen] % width)
+        best_scores[rows] = scores[chosen]
         if with_total:
-            log_totals[part] = _log_sum_exp(scores)
+            log_totals[rows] = _log_sum_exp(scores, firsts)
 
     found = best >= 0
     candidates = pa.StructArray.from_arrays(
@@ -100,26 +123,29 @@ def _known_words(matrix: WeightMatrix, texts: pa.ListArray) -> tuple[np.ndarray,
     return pairs // height, pairs % height, repeats.astype(np.float64)
 
 
-def _sum_cells(cells: np.ndarray, weights: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-    """Sums by cell; minus infinity where nothing was added, since a score of 0 still counts."""
-    scores = np.full(shape[0] * shape[1], -np.inf)
-    scores[cells] = 0.0
-    scores += np.bincount(cells, weights, minlength=len(scores))
-    return scores.reshape(shape)
+def _sum_cells(cells: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cells that got any weight, even 0, in ascending order, and their sums."""
+    if cells.max(initial=0) < _CELLS_PER_WEIGHT * len(cells):
+        touched = np.flatnonzero(np.bincount(cells) > 0)
+        return touched, np.bincount(cells, weights)[touched]
+    touched, cell_of = np.unique(cells, return_inverse=True)
+    return touched, np.bincount(cell_of, weights).astype(np.float64)
 
 
-def _best_columns(scores: np.ndarray, count: int) -> np.ndarray:
-    """Each row's highest columns, the leftmost first among equals; -1 once none is left."""
-    rows = np.arange(len(scores))
-    best = np.empty((len(scores), count), np.int64)
+def _highest_per_run(scores: np.ndarray, firsts: np.ndarray, count: int) -> np.ndarray:
+    """Where each run has its highest scores, the leftmost first among equals; then -1."""
+    lengths = np.diff(firsts, append=len(scores))
+    chosen = np.empty((len(firsts), count), np.int64)
     for place in range(count):
-        columns = scores.argmax(axis=1)
-        best[:, place] = np.where(np.isneginf(scores[rows, columns]), -1, columns)
-        scores[rows, columns] = -np.inf
-    return best
-
-
-def _log_sum_exp(scores: np.ndarray) -> np.ndarray:
-    highest = np.nan_to_num(scores.max(axis=1), neginf=0.0)
-    with np.errstate(divide="ignore"):
-        return highest + np.log(np.exp(scores - highest[:, None]).sum(axis=1))
+        highest = np.maximum.reduceat(scores, firsts)
+        ties = np.flatnonzero(~(scores < np.repeat(highest, lengths)))
+        leftmost = ties[np.searchsorted(ties, firsts)]
+        chosen[:, place] = np.where(np.isneginf(highest), -1, leftmost)
+        scores[leftmost] = -np.inf
+    return chosen
+
+
+def _log_sum_exp(scores: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    highest = np.maximum.reduceat(scores, firsts)
+    scaled = np.exp(scores - np.repeat(highest, np.diff(firsts, append=len(scores))))
+    return highest + np.log(np.add.reduceat(scaled, firsts))

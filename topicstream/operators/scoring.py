@@ -2,13 +2,21 @@
 
 A common word lists nearly every topic, so joining texts to the weights would make hundreds of rows
 per text only to drop all but a few. Instead the weights are brought to the texts, and each task
-adds up and ranks in place. There are two ways to bring them, chosen by measured size.
+adds up and ranks in place. How they are brought is chosen by measured size:
+
+1. Weights under the broadcast limit are broadcast once.
+2. Of more, those of the commonest words are. For a few texts, such as the batch of a stream, the
+   weights of their other words are looked up and sent along. Neither side is shuffled or saved.
+3. Texts that need too many of those are dealt into blocks, to which a join brings them.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,8 +26,8 @@ from topicstream.operators.joins import attach
 from topicstream.operators.kernels.scores import (
     WeightMatrix,
     build_matrix,
+    combine_matrices,
     rank_topics,
-    weights_of_shard,
 )
 from topicstream.operators.lists import row_per_word
 from topicstream.sources.scratch import (
@@ -37,16 +45,23 @@ _RANKING = (
 # Blocks are hashed to tasks, so it takes a few per core to leave none idle.
 _BLOCKS_PER_CORE = 3
 _TOPIC_HASHES = 1 << 30
+_BUCKET_BYTES = 4 << 20
+# Beside the common words, a lookup may take this share of the broadcast limit.
+_LOOKUP_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
 class ScoringLimits:
-    """Bounds on what one process holds. They change how the work is split, never its result."""
+    """Bounds on what one process holds. They change how the work is split, never its result.
+
+    Without ``preload`` no weights are held between calls, and each fetches those of its own words.
+    """
 
     broadcast_bytes: int = 256 << 20
     common_words: int = 50_000
     words_per_block: int = 1_000_000
     weights_per_task: int = 4_000_000
+    preload: bool = True
 
 
 class TopicScorer:
@@ -63,8 +78,10 @@ class TopicScorer:
             self.weights, size = materialize_sized(
                 weights.select("word", "subreddit", "weight", "word_count")
             )
-            fits = size <= limits.broadcast_bytes
-            self._method = _InPlace(self.weights) if fits else _InBlocks(self.weights, limits)
+            if limits.preload and size <= limits.broadcast_bytes:
+                self._method = _Whole(self.weights)
+            else:
+                self._method = _ByWord(self.weights, size, limits)
 
     def rank(
         self, texts: DataFrame, count: int, decimals: int, with_total: bool = False
@@ -84,54 +101,89 @@ class TopicScorer:
         self._scope.release()
 
 
-class _InPlace:
-    """For weights under the broadcast limit: all executors get them, and no text is shuffled."""
+class _Whole:
+    """For weights under the broadcast limit: all executors get them."""
 
     def __init__(self, weights: DataFrame) -> None:
         matrix = build_matrix(weights.toArrow())
         self.shared = weights.sparkSession.sparkContext.broadcast(tuple(matrix))
 
     def rank(self, texts: DataFrame, count: int, decimals: int, with_total: bool) -> DataFrame:
-        matrix = self.shared
-
-        @F.arrow_udf(_RANKING)
-        def ranking(words: pa.Array) -> pa.Array:
-            return rank_topics(WeightMatrix(*matrix.value), words, count, decimals, with_total)
-
-        # The flag keeps the optimizer from scoring again inside every filter on the result.
-        return texts.withColumn("ranking", ranking.asNondeterministic()("words"))
+        shared = self.shared
+        return _rank_in_place(
+            texts, lambda _: WeightMatrix(*shared.value), count, decimals, with_total
+        )
 
 
-class _InBlocks:
-    """For weights of any size: texts are dealt into blocks, which fetch the weights they need.
+class _ByWord:
+    """For weights of any size, which are saved in buckets by word so that a scan can skip most.
 
-    The words that list most topics are needed by nearly every block, so as many of them as fit the
-    limit are still broadcast. A join fetches the others, once per block however often they are
+    The words that list most topics are needed by nearly all texts, so as many of them as fit the
+    limit are still broadcast. The others are fetched once per call or block, however often they are
     used. A block whose weights are too many for one task is split into shards by topic.
     """
 
-    def __init__(self, weights: DataFrame, limits: ScoringLimits) -> None:
+    def __init__(self, weights: DataFrame, size: int, limits: ScoringLimits) -> None:
         self._limits = limits
-        self._weights = weights.withColumn("topic_hash", hash_bucket(_TOPIC_HASHES, "subreddit"))
+        self._bucket = hash_bucket(size // _BUCKET_BYTES + 1, "word")
+        hashes = {"bucket": self._bucket, "topic_hash": hash_bucket(_TOPIC_HASHES, "subreddit")}
+        bucketed = weights.withColumns(hashes).repartitionByRange("bucket")
+        self._weights = materialize(bucketed.sortWithinPartitions("bucket", "word"))
         per_word = self._weights.groupBy("word").agg(
             F.count("*").alias("topics"), F.sum(row_bytes(self._weights)).alias("bytes")
         )
-        self._words, largest = materialize_measured(per_word, bytes=F.max("bytes"))
-        affordable = min(limits.broadcast_bytes // largest["bytes"], limits.common_words)
-        self._common = materialize(self._words.orderBy(F.desc("topics"), "word").limit(affordable))
-        common_weights = attach(self._weights, self._common, "word", "semi")
-        self.shared = weights.sparkSession.sparkContext.broadcast(common_weights.toArrow())
+        self._words, largest = materialize_measured(
+            per_word, word=F.max("bytes"), weight=F.max(F.ceil(F.col("bytes") / F.col("topics")))
+        )
+        affordable = min(limits.broadcast_bytes // (largest["word"] or 1), limits.common_words)
+        commonest = self._words.orderBy(F.desc("topics"), "word").select("word")
+        self._common = materialize(commonest.limit(affordable if limits.preload else 0))
+        lookup_bytes = limits.broadcast_bytes * (_LOOKUP_SHARE if limits.preload else 1)
+        self._lookup_rows = int(lookup_bytes // (largest["weight"] or 1))
+
+        entries = self._weights.join(F.broadcast(self._common), "word", "semi").toArrow()
+        matrix = build_matrix(entries)
+        topic_hashes = entries["topic_hash"].take(pc.index_in(matrix.topics, entries["subreddit"]))
+        context = weights.sparkSession.sparkContext
+        self.shared = context.broadcast((tuple(matrix), np.array(topic_hashes)))
 
     def rank(self, texts: DataFrame, count: int, decimals: int, with_total: bool) -> DataFrame:
+        shared, rare = self.shared, self._look_up(texts)
+        if rare is None:
+            return self._rank_in_blocks(texts, count, decimals, with_total)
+
+        def matrix_for(words: pa.Array) -> WeightMatrix:
+            return combine_matrices(WeightMatrix(*shared.value[0]), rare, words)
+
+        return _rank_in_place(texts, matrix_for, count, decimals, with_total)
+
+    def _look_up(self, texts: DataFrame) -> WeightMatrix | None:
+        """The weights of the texts' uncommon words, or None if they are too many to send along."""
+        most = min(self._lookup_rows, self._limits.words_per_block)
+        uncommon = row_per_word(texts).join(F.broadcast(self._common), "word", "anti").distinct()
+        wanted = uncommon.limit(most + 1).withColumn("bucket", self._bucket).toArrow()
+        if len(wanted) > most:
+            return None
+        buckets = ", ".join(map(str, [-1, *pc.unique(wanted["bucket"]).to_pylist()]))
+        keys = F.broadcast(texts.sparkSession.createDataFrame(wanted.select(["word"])))
+        entries = self._weights.where(f"bucket IN ({buckets})").join(keys, "word", "semi")
+        found = entries.limit(self._lookup_rows + 1).toArrow()
+        return build_matrix(found) if len(found) <= self._lookup_rows else None
+
+    def _rank_in_blocks(
+        self, texts: DataFrame, count: int, decimals: int, with_total: bool
+    ) -> DataFrame:
         text_shards, weight_shards, is_split = self._shard_by_topic(self._deal_into_blocks(texts))
         unranked = F.lit(None).cast(_RANKING).alias("ranking")
         schema = text_shards.select(*texts.columns, "_text", unranked).schema
-        common, arrow_schema = self.shared, to_arrow_schema(schema)
+        shared, arrow_schema = self.shared, to_arrow_schema(schema)
 
         def rank_shard(key: tuple[pa.Scalar, ...], members: pa.Table, rare: pa.Table) -> pa.Table:
             _, shard, shards = (part.as_py() for part in key)
             words = members["words"].combine_chunks()
-            matrix = build_matrix(weights_of_shard(common.value, rare, words, shard, shards))
+            common, topic_hashes = shared.value
+            own_topics = topic_hashes % shards == shard
+            matrix = combine_matrices(WeightMatrix(*common), build_matrix(rare), words, own_topics)
             ranking = rank_topics(matrix, words, count, decimals, with_total)
             ranked = members.append_column("ranking", ranking)
             return ranked.select(arrow_schema.names).cast(arrow_schema)
@@ -176,6 +228,21 @@ class _InBlocks:
         return text_shards, weight_shards, measured["split_blocks"] > 0
 
 
+def _rank_in_place(
+    texts: DataFrame,
+    matrix_for: Callable[[pa.Array], WeightMatrix],
+    count: int,
+    decimals: int,
+    with_total: bool,
+) -> DataFrame:
+    @F.arrow_udf(_RANKING)
+    def ranking(words: pa.Array) -> pa.Array:
+        return rank_topics(matrix_for(words), words, count, decimals, with_total)
+
+    # The flag keeps the optimizer from scoring again inside every filter on the result.
+    return texts.withColumn("ranking", ranking.asNondeterministic()("words"))
+
+
 def _merged_ranking(count: int, decimals: int) -> Column:
     """An aggregate that combines the rankings which one text got from disjoint sets of topics."""
 
