@@ -71,8 +71,12 @@ def test_running_values_carry_across_ranges(spark):
 
 @pytest.mark.parametrize(
     "limits",
-    [TileLimits(), TileLimits(min_members_per_tile=40, products_per_task=5_000)],
-    ids=["one tile", "split tiles"],
+    [
+        TileLimits(),
+        TileLimits(min_members_per_tile=40, products_per_task=5_000),
+        TileLimits(short_group=3),
+    ],
+    ids=["one tile", "split tiles", "short groups apart"],
 )
 @pytest.mark.parametrize("largest_group", [3, 200], ids=["sparse", "dense"])
 def test_cooccurrence_equals_the_sum_over_all_pairs(spark, limits, largest_group):
@@ -89,6 +93,12 @@ def test_cooccurrence_equals_the_sum_over_all_pairs(spark, limits, largest_group
     assert tuples_of(found) == sorted((*pair, n) for pair, n in expected.items() if n >= 6)
 
 
+def test_a_whole_tile_hands_on_only_the_best_pairs(spark):
+    cells = [(1, f"m{value:02}", value) for value in range(1, 100)]
+    found = cooccurrence(frame(spark, "g int, m string, v int", cells), "g", "m", "v", best=1)
+    assert tuples_of(found) == [(f"m{value:02}", "m99", 99 * value) for value in range(1, 99)]
+
+
 def test_frequent_items_keep_their_bounds(spark):
     chance = random.Random(1)
     items = [f"w{int(chance.paretovariate(0.4))}" for _ in range(20_000)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from topicstream.functions.numbers import highest_first
 from topicstream.model.classifier import SCORE_DECIMALS
 from topicstream.model.terms import TermCounts, inverse_topic_frequency, post_phrases, with_weights
-from topicstream.operators.cooccurrence import cooccurrence
+from topicstream.operators.cooccurrence import TileLimits, cooccurrence
 from topicstream.operators.graph.components import connected_components
 from topicstream.operators.joins import attach, with_group_values
 from topicstream.operators.pairs import attach_to_both, both_ways
@@ -17,6 +17,7 @@ from topicstream.sources.scratch import materialize, materialize_measured
 
 # Phrase weights are counts rather than frequencies times a logarithm, so they are larger.
 _PHRASE_DECIMALS = 6
+_SHORT_MESSAGE_WORDS = 32
 
 
 def keywords(terms: TermCounts, count: int = 20) -> DataFrame:
@@ -44,33 +45,21 @@ def key_phrases(
     return best.select("subreddit", "place", "phrase", "occurrences", "weight")
 
 
-def topic_similarities(terms: TermCounts) -> DataFrame:
-    """The cosine ``similarity`` of the weights of topics ``first`` and ``second``, if not 0."""
-    weighted = with_weights(terms.entries(), terms.totals.topics).where(F.col("weight") > 0)
-    vectors = materialize(weighted.select("word", "subreddit", "weight", "topic_count"))
-    lengths = vectors.groupBy("subreddit").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
-    shared_words = vectors.where(F.col("topic_count") > 1)
-    products = cooccurrence(shared_words, group="word", member="subreddit", value="weight")
-    cosine = F.col("total") / (F.col("first_length") * F.col("second_length"))
-    measured = attach_to_both(products, lengths, "subreddit", "length")
-    return measured.select("first", "second", cosine.alias("similarity"))
-
-
-def nearest_topics(similarities: DataFrame, count: int = 5) -> DataFrame:
-    """Each topic's most similar other topics."""
+def nearest_topics(terms: TermCounts, count: int = 5) -> DataFrame:
+    """Each topic's other topics with the highest cosine between their word weights."""
+    similarities = _topic_cosines(terms, best=count)
     seen_from_each = both_ways(similarities).toDF("subreddit", "neighbour", "similarity")
     order = [highest_first("similarity", SCORE_DECIMALS), "neighbour"]
     nearest = top_per_group(seen_from_each, "subreddit", order, count)
     return nearest.select("subreddit", "place", "neighbour", "similarity")
 
 
-def group_topics(
-    similarities: DataFrame, topics: DataFrame, min_similarity: float = 0.15
-) -> DataFrame:
+def group_topics(terms: TermCounts, min_similarity: float = 0.15) -> DataFrame:
     """Every topic with the group that chains of similar topics put it in, named by its first."""
-    links = similarities.where(F.round("similarity", SCORE_DECIMALS) >= min_similarity)
+    close = _topic_cosines(terms, min_total=min_similarity - 10**-SCORE_DECIMALS)
+    links = close.where(F.round("total", SCORE_DECIMALS) >= min_similarity)
     linked = connected_components(links).withColumnRenamed("node", "subreddit")
-    named = topics.join(linked, "subreddit", "left").select(
+    named = terms.totals.rows.join(linked, "subreddit", "left").select(
         "subreddit", F.coalesce("component", "subreddit").alias("group_name")
     )
     return with_group_values(named, "group_name", group_size=F.count("*"))
@@ -91,7 +80,12 @@ def associated_words(word_sets: DataFrame, count: int = 5, min_together: int = 5
     supports = uses.groupBy("word").agg(F.sum("copies").cast("double").alias("records"))
     common = materialize(supports.where(F.col("records") >= min_together))
     pairs = cooccurrence(
-        attach(uses, common, "word", "semi"), "set", "word", copies="copies", min_total=min_together
+        attach(uses, common, "word", "semi"),
+        group="set",
+        member="word",
+        copies="copies",
+        min_total=min_together,
+        limits=TileLimits(short_group=_SHORT_MESSAGE_WORDS),
     )
     by_chance = F.col("first_records") * F.col("second_records")
     strengths = attach_to_both(pairs, common, "word", "records").select(
@@ -104,3 +98,13 @@ def associated_words(word_sets: DataFrame, count: int = 5, min_together: int = 5
     order = [highest_first("strength", SCORE_DECIMALS), "related_word"]
     best = top_per_group(seen_from_each, "word", order, count)
     return best.select("word", "place", "related_word", "together", "strength")
+
+
+def _topic_cosines(terms: TermCounts, min_total: float = 0.0, best: int | None = None) -> DataFrame:
+    """The vectors are scaled to length 1 first, so that pairs can be dropped where they arise."""
+    weighted = with_weights(terms.entries(), terms.totals.topics).where(F.col("weight") > 0)
+    vectors = materialize(weighted.select("word", "subreddit", "weight", "topic_count"))
+    measured = with_group_values(vectors, "subreddit", length=F.sqrt(F.sum(F.pow("weight", 2))))
+    shared_words = measured.where(F.col("topic_count") > 1)
+    scaled = shared_words.withColumn("weight", F.col("weight") / F.col("length"))
+    return cooccurrence(scaled, "word", "subreddit", "weight", min_total=min_total, best=best)

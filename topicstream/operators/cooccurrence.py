@@ -2,19 +2,23 @@
 
 Joining a table to itself would make a row for every two members of every group. Here members are
 hashed into tiles and a group becomes one list per tile. A task multiplies the lists of two tiles
-and hands on only sums. The work of every tile is measured first, and a tile that is too much for
-one task is divided among several by group.
+and hands on only sums, and of a tile that it sees whole only those that can be in the result. A
+tile that may be too much for one task is divided among several by group.
+
+With very many members, each member of a short group would be alone in its tile. The pairs of such
+groups are instead listed directly, and added up before the shuffle.
 """
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicstream.functions.numbers import hash_bucket
-from topicstream.operators.joins import attach
+from topicstream.operators.joins import attach, with_group_values
 from topicstream.operators.kernels.products import multiply_tile
 from topicstream.sources.scratch import materialize, materialize_measured
 
@@ -25,6 +29,7 @@ class TileLimits:
 
     min_members_per_tile: int = 256
     products_per_task: int = 4_000_000
+    short_group: int = 0
 
 
 def cooccurrence(
@@ -34,13 +39,15 @@ def cooccurrence(
     value: str | None = None,
     copies: str | None = None,
     min_total: float = 0.0,
+    best: int | None = None,
     limits: TileLimits = TileLimits(),
 ) -> DataFrame:
     """For every two members with a group in common, the sum of the products of their values.
 
     ``rows`` has one row per ``group`` and ``member`` (a string). Further columns may hold a
     positive ``value`` and the number of ``copies`` of the group; both default to 1. The result has
-    ``first``, ``second`` and ``total``, with ``first < second`` and ``total >= min_total``.
+    ``first``, ``second`` and ``total``, with ``first < second`` and ``total >= min_total``. With
+    ``best``, pairs may be left out that are not among that many highest of either member.
     """
     cells, measured = materialize_measured(
         rows.select(group, member, value or F.lit(1), copies or F.lit(1)).toDF(
@@ -48,18 +55,23 @@ def cooccurrence(
         ),
         members=F.approx_count_distinct("member"),
     )
+    listed = F.collect_list(F.struct("member", F.col("value").cast("double").alias("value")))
+    short_pairs, has_short_groups = [], limits.short_group > 0
+    if has_short_groups:
+        sized = materialize(with_group_values(cells, "group", size=F.count("*")))
+        is_short = F.col("size") <= limits.short_group
+        short = sized.where(is_short).groupBy("group", "copies").agg(listed.alias("cells"))
+        cells, short_pairs = sized.where(~is_short), [_pairs_within(short)]
     tile = hash_bucket(_tile_count(cells, measured["members"], limits), "member")
-    cell = F.struct("member", F.col("value").cast("double").alias("value"))
     lists = materialize(
-        cells.groupBy("group", "copies", tile.alias("tile")).agg(
-            F.collect_list(cell).alias("cells"), F.count("*").alias("size")
-        )
+        cells.groupBy("group", "copies", tile.alias("tile")).agg(listed.alias("cells"))
     )
 
     def multiply(key: tuple[pa.Scalar, ...], groups: pa.Table) -> pa.Table:
         left_tile, right_tile, tasks, _ = (part.as_py() for part in key)
-        # Only a task that sees its whole tile knows which sums stay too small.
-        return multiply_tile(groups, left_tile == right_tile, min_total if tasks == 1 else 0.0)
+        # Only a task that sees all groups of its tile knows which sums stay too small.
+        wanted = (min_total, best) if tasks == 1 and not has_short_groups else (0.0, None)
+        return multiply_tile(groups, left_tile == right_tile, *wanted)
 
     partial = (
         _tile_tasks(lists, limits)
@@ -68,32 +80,44 @@ def cooccurrence(
     )
     ends = ["first", "second"]
     pair = [F.least(*ends).alias("first"), F.greatest(*ends).alias("second")]
+    partial = reduce(DataFrame.unionByName, short_pairs, partial)
     totals = partial.groupBy(*pair).agg(F.sum("total").alias("total"))
     return totals.where(F.col("total") >= min_total)
 
 
+def _pairs_within(groups: DataFrame) -> DataFrame:
+    """The product of every two of each group's few ``cells``."""
+    return (
+        groups.select("copies", "cells", F.posexplode("cells").alias("place", "left"))
+        .select("copies", "left", F.explode(F.slice("cells", 1, "place")).alias("right"))
+        .select(
+            F.col("left.member").alias("first"),
+            F.col("right.member").alias("second"),
+            (F.col("copies") * F.col("left.value") * F.col("right.value")).alias("total"),
+        )
+    )
+
+
 def _tile_count(cells: DataFrame, members: int, limits: TileLimits) -> int:
     """Enough tiles for the average pair of them to fill half a task and to occupy all cores."""
     most = math.ceil(members / limits.min_members_per_tile)
     if most <= 1:
         return 1
-    products = cells.groupBy("group").count().agg(F.sum(F.pow("count", 2))).first()[0]
+    products = cells.groupBy("group").count().agg(F.sum(F.pow("count", 2))).first()[0] or 0
     cores = cells.sparkSession.sparkContext.defaultParallelism
     return min(most, math.ceil(math.sqrt(2 * max(products / limits.products_per_task, cores))))
 
 
 def _tile_tasks(lists: DataFrame, limits: TileLimits) -> DataFrame:
     """Each group's ``left`` and ``right`` list for two tiles, and the ``task`` that takes them."""
+    loaded = with_group_values(lists, "tile", load=F.sum(F.pow(F.size("cells"), 2)))
     left, right = (
-        lists.withColumnsRenamed({"cells": side, "tile": f"{side}_tile", "size": f"{side}_size"})
+        loaded.withColumnsRenamed({"cells": side, "tile": f"{side}_tile", "load": f"{side}_load"})
         for side in ("left", "right")
     )
-    tiles = ["left_tile", "right_tile"]
-    facing = left.join(right.drop("copies"), "group").where("left_tile <= right_tile")
-    products = F.sum(F.col("left_size") * F.col("right_size"))
-    task_counts = facing.groupBy(*tiles).agg(
-        F.ceil(products / limits.products_per_task).alias("tasks")
-    )
-    task = hash_bucket(F.col("tasks"), "group").alias("task")
-    counted = attach(facing, task_counts, tiles)
-    return counted.select(*tiles, "tasks", task, "copies", "left", "right")
+    facing = attach(left, right.drop("copies"), "group").where("left_tile <= right_tile")
+    # By the Cauchy-Schwarz inequality two tiles have no more products than this.
+    products = F.sqrt(F.col("left_load") * F.col("right_load"))
+    tasks = F.ceil(products / limits.products_per_task).alias("tasks")
+    task = hash_bucket(tasks, "group").alias("task")
+    return facing.select("left_tile", "right_tile", tasks, task, "copies", "left", "right")

@@ -10,6 +10,7 @@ from topicstream.operators.kernels.arrays import encode, offsets_of, ranges, sli
 # A dense product does this many multiplications in the time a sparse one needs for a single one.
 _DENSE_ADVANTAGE = 200
 _MAX_DENSE_CELLS = 1 << 22
+_TIE_MARGIN = 1e-9
 
 
 class _Sparse(NamedTuple):
@@ -27,11 +28,14 @@ class _Sparse(NamedTuple):
         return matrix
 
 
-def multiply_tile(groups: pa.Table, same_tile: bool, min_total: float) -> pa.Table:
+def multiply_tile(
+    groups: pa.Table, same_tile: bool, min_total: float, best: int | None
+) -> pa.Table:
     """Sums of ``copies * left value * right value`` by pair of members, if ``min_total`` or more.
 
     ``left`` and ``right`` are lists of ``member`` and ``value``. With ``same_tile`` they are the
-    same lists, and each pair of different members is returned once.
+    same lists, and each pair of different members is returned once. With ``best``, only the pairs
+    are that come close to that many highest sums of one of their members.
     """
     left, right = _sparse(groups["left"]), _sparse(groups["right"])
     copies = np.repeat(groups["copies"].to_numpy(), left.lengths)
@@ -42,6 +46,10 @@ def multiply_tile(groups: pa.Table, same_tile: bool, min_total: float) -> pa.Tab
     cells, totals = multiply(left, right)
     first, second = np.divmod(cells, len(right.members))
     kept = (totals >= min_total) & (first < second if same_tile else True)
+    if best:
+        # Within one tile a member also meets itself.
+        rivals = np.where(same_tile & (first == second), 0.0, totals)
+        kept &= _among_highest(first, rivals, best) | _among_highest(second, rivals, best)
     return pa.table(
         {
             "first": left.members.take(first[kept]),
@@ -51,6 +59,14 @@ def multiply_tile(groups: pa.Table, same_tile: bool, min_total: float) -> pa.Tab
     )
 
 
+def _among_highest(members: np.ndarray, totals: np.ndarray, places: int) -> np.ndarray:
+    """Whether each total is within rounding of the ``places`` highest of its member."""
+    sizes = np.bincount(members)
+    last_place = offsets_of(sizes)[:-1] + np.minimum(sizes, places) - 1
+    bars = totals[np.lexsort((-totals, members))][last_place[members]]
+    return totals >= bars - _TIE_MARGIN
+
+
 def _sparse(lists: pa.ChunkedArray) -> _Sparse:
     lists = lists.combine_chunks()
     cells = lists.flatten()

@@ -20,14 +20,12 @@ def topic_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's five nearest topics by vocabulary, to widen a campaign."""
-    terms = inputs.post_terms(Dataset(spark, data_dir))
-    return vocabulary.nearest_topics(vocabulary.topic_similarities(terms))
+    return vocabulary.nearest_topics(inputs.post_terms(Dataset(spark, data_dir)))
 
 
 def topic_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topics merged into broader groups by chains of similar vocabulary."""
-    terms = inputs.post_terms(Dataset(spark, data_dir))
-    return vocabulary.group_topics(vocabulary.topic_similarities(terms), terms.totals.rows)
+    return vocabulary.group_topics(inputs.post_terms(Dataset(spark, data_dir)))
 
 
 def related_words(spark: SparkSession, data_dir: str) -> DataFrame:
