@@ -12,6 +12,7 @@ from topicstream.operators.graph.communities import find_communities
 from topicstream.operators.graph.components import connected_components
 from topicstream.operators.graph.coverage import greedy_cover
 from topicstream.operators.graph.distances import nearest_seed
+from topicstream.operators.graph.pagerank import pagerank
 from topicstream.operators.graph.roots import find_roots
 from topicstream.plans import network
 
@@ -64,6 +65,14 @@ def test_influence_is_pagerank_along_responses(spark, awkward_dir):
     assert found == pytest.approx(plain_pagerank(graphs_in(awkward_dir)[0], 20), rel=1e-9)
 
 
+def test_pagerank_is_the_same_when_a_hub_has_too_many_edges_for_one_task(spark):
+    edges = {(0, n): n for n in range(1, 30)} | {(n, n // 2): 1 for n in range(1, 20)}
+    ddl = "graph int, source bigint, target bigint, weight bigint"
+    rows = frame(spark, ddl, [(1, *edge, weight) for edge, weight in edges.items()])
+    found = pagerank(rows, iterations=3, edges_per_task=20).drop("graph")
+    assert dict(tuples_of(found)) == pytest.approx(plain_pagerank(edges, 3), rel=1e-9)
+
+
 def test_each_topic_has_a_pagerank_of_its_own(spark, awkward_dir):
     expected = {
         (topic, account): rank

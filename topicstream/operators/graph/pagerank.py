@@ -1,85 +1,102 @@
 """Weighted PageRank on many graphs at once.
 
-Teleporting and nodes without outgoing edges give every node of a graph the same amount in each
-iteration. Rather than summing that amount and handing it back to all nodes, which would need a
-second pass, it is held once per graph by a virtual node, the pool. A node's rank is its own value
-plus the pool's. Every iteration is then a single join and sum, and several fit into one plan.
+In every iteration, teleporting and nodes without outgoing edges give all nodes of a graph the same
+amount. A node's final rank is therefore the sum, over the iterations, of that amount times what the
+remaining steps carry to the node from one unit on every node. Those walks need no sum over a graph,
+so a step is one join and one shuffle. The amounts follow afterwards, from one row per graph.
 """
 
-from pyspark.sql import DataFrame
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicstream.operators.joins import attach
-from topicstream.sources.scratch import Scope, materialize
+from topicstream.session import default_settings
+from topicstream.sources.scratch import materialize, materialize_measured
 
-_ITERATIONS_PER_CHECKPOINT = 5
-_HOLDER = ["graph", "is_pool", "node"]
+_STEPS_PER_CHECKPOINT = 10
+_NODE = ["graph", "node"]
 
 
-def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+def pagerank(
+    edges: DataFrame, iterations: int, damping: float = 0.85, edges_per_task: int = 1_000_000
+) -> DataFrame:
     """``graph``, ``node`` and ``rank`` after exactly ``iterations`` steps from equal ranks.
 
     ``edges`` has ``graph``, integer ``source`` and ``target``, and a positive ``weight``. A node
     without outgoing edges gives to all nodes of its graph. Each graph's ranks sum to 1.
     """
-    edges = materialize(edges)
-    nodes = materialize(_nodes_with_outgoing_weight(edges))
-    sizes = nodes.groupBy("graph").agg(F.count("*").alias("size"))
-    flows = materialize(_flows(edges, nodes, sizes, damping))
-
-    values = sizes.select(
-        "graph",
-        F.lit(True).alias("is_pool"),
-        F.lit(0).cast("bigint").alias("node"),
-        (1 / F.col("size")).alias("value"),
+    edges = materialize(edges.withColumnRenamed("source", "node"))
+    ends = edges.select(*_NODE, "weight").union(edges.select("graph", "target", F.lit(None)))
+    leaving = [F.sum("weight").alias("outgoing"), F.count("weight").alias("edges")]
+    nodes, measured = materialize_measured(
+        ends.groupBy(_NODE).agg(*leaving),
+        edges=F.sum("edges"),
+        hubs=F.count_if(F.col("edges") > edges_per_task),
     )
-    scope = Scope()
-    for done in range(1, iterations + 1):
-        values = (
-            attach(flows, values, _HOLDER)
-            .groupBy("graph", F.col("to_pool").alias("is_pool"), F.col("target").alias("node"))
-            .agg(F.sum(F.col("value") * F.col("share")).alias("value"))
-        )
-        if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
-            with scope.superseding():
-                values = materialize(values)
-
-    own = values.where(~F.col("is_pool")).select("graph", "node", "value")
-    pools = values.where("is_pool").select("graph", F.col("value").alias("pooled"))
-    ranked = attach(attach(nodes, own, ["graph", "node"], "left"), pools, "graph")
-    rank = F.coalesce("value", F.lit(0.0)) + F.col("pooled")
-    return ranked.select("graph", "node", rank.alias("rank"))
-
-
-def _nodes_with_outgoing_weight(edges: DataFrame) -> DataFrame:
-    sources = edges.select("graph", F.col("source").alias("node"), "weight")
-    targets = edges.select("graph", F.col("target").alias("node"), F.lit(0).alias("weight"))
-    ends = sources.unionByName(targets)
-    return ends.groupBy("graph", "node").agg(F.sum("weight").alias("outgoing"))
-
-
-def _flows(edges: DataFrame, nodes: DataFrame, sizes: DataFrame, damping: float) -> DataFrame:
-    """The ``share`` of its value that each node or pool passes to each node or pool."""
-    leaving = edges.withColumnRenamed("source", "node")
-    along_edges = attach(leaving, nodes, ["graph", "node"]).select(
-        "graph",
-        "node",
-        F.lit(False).alias("to_pool"),
+    flows = attach(edges, nodes, _NODE).select(
+        *_NODE,
         "target",
         (damping * F.col("weight") / F.col("outgoing")).alias("share"),
+        (F.col("edges") > edges_per_task).alias("from_hub"),
     )
-    spread_evenly = F.when(F.col("outgoing") == 0, 1.0).otherwise(1 - damping)
-    to_pool = attach(nodes, sizes, "graph").select(
-        "graph",
-        "node",
-        F.lit(True).alias("to_pool"),
-        F.lit(0).cast("bigint").alias("target"),
-        (spread_evenly / F.col("size")).alias("share"),
-    )
-    # Every node holds the pool's value too, so the pool passes on what all nodes together would.
-    as_node_and_pool = F.explode(F.lit([False, True]))
-    doubled = along_edges.unionByName(to_pool).withColumn("is_pool", as_node_and_pool)
-    holder = F.when(F.col("is_pool"), 0).otherwise(F.col("node")).cast("bigint").alias("node")
-    return doubled.groupBy("graph", "is_pool", holder, "to_pool", "target").agg(
-        F.sum("share").alias("share")
-    )
+    hubs = nodes.where(F.col("edges") > edges_per_task) if measured["hubs"] else None
+    tasks = max(math.ceil((measured["edges"] or 0) / edges_per_task), 2)
+    walks = _walk(nodes, flows, hubs, iterations, tasks)
+
+    step, value = F.col("step"), F.col("value")
+    masses = F.array(*(F.sum(F.when(step == n, value).otherwise(0)) for n in range(iterations + 1)))
+    amounts = walks.groupBy("graph").agg(_even_amounts(masses, iterations).alias("amounts"))
+    shares = amounts.select("graph", F.posexplode("amounts").alias("step", "amount"))
+    ranks = attach(walks, shares, ["graph", "step"]).groupBy(_NODE)
+    return ranks.agg(F.sum(value * F.col("amount")).alias("rank"))
+
+
+def _walk(
+    nodes: DataFrame, flows: DataFrame, hubs: DataFrame | None, steps: int, tasks: int
+) -> DataFrame:
+    """The ``value`` that reaches each node in each ``step``, from one unit on every node.
+
+    The flows are partitioned once, as the sums of a step are, and stay where they are. Those of
+    ``hubs`` would overfill a task. They are spread evenly, and get the hubs' values by broadcast;
+    there are fewer hubs than tasks.
+    """
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+    flows = materialize(flows)
+    values = nodes.select(*_NODE, F.lit(1.0).alias("value"))
+    saved, pending = [values.withColumn("step", F.lit(0))], []
+    with default_settings(nodes.sparkSession, fixed):
+        ordinary = flows.where(~F.col("from_hub")).repartition(*_NODE).persist()
+        try:
+            for step in range(1, steps + 1):
+                carried = ordinary.join(values.hint("shuffle_hash"), _NODE)
+                if hubs is not None:
+                    held = F.broadcast(values.join(F.broadcast(hubs), _NODE, "semi"))
+                    carried = carried.unionByName(flows.where("from_hub").join(held, _NODE))
+                arriving = carried.groupBy("graph", F.col("target").alias("node"))
+                values = arriving.agg(F.sum(F.col("value") * F.col("share")).alias("value"))
+                pending.append(values.withColumn("step", F.lit(step)))
+                # With hubs a step uses the one before twice, so the plan would double each time.
+                if hubs is not None or len(pending) == _STEPS_PER_CHECKPOINT or step == steps:
+                    saved.append(materialize(reduce(DataFrame.union, pending)))
+                    values, pending = saved[-1].where(F.col("step") == step).drop("step"), []
+        finally:
+            ordinary.unpersist()
+    return reduce(DataFrame.union, saved)
+
+
+def _even_amounts(masses: Column, iterations: int) -> Column:
+    """What every node gets in each iteration, the last first: whatever brings the ranks to 1.
+
+    ``masses`` lists what the walks carry in all after 0, 1, 2 and more steps.
+    """
+
+    def prepend(amounts: Column, _: Column) -> Column:
+        carried = F.transform(amounts, lambda amount, age: amount * F.get(masses, age + 1))
+        rest = F.aggregate(carried, F.lit(1.0), lambda left, part: left - part)
+        return F.array_prepend(amounts, rest / masses[0])
+
+    rounds = F.sequence(F.lit(0), F.lit(iterations))
+    return F.aggregate(rounds, F.array().cast("array<double>"), prepend)
