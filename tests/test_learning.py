@@ -12,13 +12,18 @@ from pyspark.sql import functions as F
 from tests.support.awkward import TOPIC_WORDS
 from tests.support.compare import rows_of, select, tuples_of
 from tests.support.frames import at, frame
-from topicstream.learning.embeddings import EmbeddingSettings, borrow_topics
+from topicstream.learning.corpus import Corpus
+from topicstream.learning.embeddings import EmbeddingSettings, borrow_topics, word_vectors
 from topicstream.learning.forecast import forecast_posts
 from topicstream.learning.responses import original_messages, predict_responses
 from topicstream.learning.segments import centre_table, segment_authors
+from topicstream.learning.suggestions import try_suggestions
 from topicstream.learning.themes import ThemeSettings, forum_themes, unmatched_themes
+from topicstream.model.terms import post_word_sets
+from topicstream.operators.dense_neighbours import nearest_by_cosine
 from topicstream.plans import models
-from topicstream.sources.dataset import SCHEMAS
+from topicstream.sources.dataset import SCHEMAS, Dataset
+from topicstream.sources.scratch import materialize
 
 DAY = 86_400
 
@@ -83,6 +88,23 @@ def test_responses_are_predicted_from_followers(spark):
     assert np.mean(errors**2) < 0.65 * outcomes.var()
 
 
+def test_responses_are_ranked_at_least_as_well_as_by_followers_alone(spark, sample_dir):
+    def area_under_curve(scores: list[float]) -> float:
+        differences = np.subtract.outer(np.array(scores)[responded], np.array(scores)[~responded])
+        return np.mean(differences > 0) + np.mean(differences == 0) / 2
+
+    found = rows_of(models.response_prediction(spark, sample_dir))
+    responded = np.array([row["responded"] for row in found])
+    statement = """
+        SELECT message_id,
+            coalesce(first(user_info.followers_count ORDER BY received_at, record_id), 0)
+        FROM messages GROUP BY message_id
+    """
+    followers = dict(row.values() for row in select(sample_dir, statement))
+    by_followers = area_under_curve([followers[row["message_id"]] for row in found])
+    assert area_under_curve([row["probability"] for row in found]) >= by_followers - 0.03
+
+
 def test_response_probabilities_exist_for_odd_messages(spark, awkward_dir):
     found = rows_of(models.response_prediction(spark, awkward_dir))
     assert found and all(0 <= row["probability"] <= 1 for row in found)
@@ -107,6 +129,17 @@ def test_a_forecast_finds_trend_and_weekend_without_seeing_the_future(spark):
     assert [row[3] for row in blind] == pytest.approx([row[3] for row in found])
 
 
+def test_posts_of_the_first_week_still_move_the_forecast(spark):
+    steady = [("cats", at(day * DAY)) for day in range(140)]
+    ddl, first_day = "subreddit string, created_at timestamp", at(140 * DAY).date()
+    plain, changed = (
+        tuples_of(forecast_posts(frame(spark, ddl, steady + early), first_day, horizon_days=1))
+        for early in ([], [("cats", at(0)), ("gone", at(0))])
+    )
+    assert changed[0][3] != plain[0][3] == pytest.approx(1)
+    assert changed[1][0] == "gone" and changed[1][3] > 0
+
+
 def test_the_forecast_beats_repeating_the_last_week(spark, sample_dir):
     statement = "SELECT subreddit, (created_at AT TIME ZONE 'UTC')::DATE AS day FROM posts"
     daily = Counter(tuple(row.values()) for row in select(sample_dir, statement))
@@ -159,13 +192,27 @@ def test_planted_themes_are_recovered(spark):
         assert all(word.startswith(group) for word in leading["theme_words"].split())
 
 
+def test_a_theme_of_rare_words_is_found_beside_ten_thousand_commoner_ones(spark):
+    chance = random.Random(1)
+    texts = [("big", [f"big{n}" for n in chance.sample(range(11_000), 60)]) for _ in range(4_000)]
+    texts += [("rare", [f"rare{n}" for n in chance.sample(range(3_000), 300)]) for _ in range(60)]
+    rows = frame(spark, "subreddit string, words array<string>", [*texts, ("tiny", ["once"])])
+    found = rows_of(forum_themes(rows, ThemeSettings(themes=2)))
+    leading = max((row for row in found if row["subreddit"] == "rare"), key=lambda r: r["share"])
+    assert leading["share"] > 0.8
+    assert all(word.startswith("rare") for word in leading["theme_words"].split())
+    assert sum(row["share"] for row in found if row["subreddit"] == "tiny") == pytest.approx(1)
+
+
 def test_only_unmatched_messages_form_themes(spark):
     texts = [(group == "c", words) for group, words in planted_texts(600)]
     labelled = frame(spark, "matched boolean, words array<string>", texts)
     found = tuples_of(unmatched_themes(labelled, ThemeSettings(themes=2, words_per_theme=6)))
     sizes = Counter(words[0][0] for matched, words in texts[:-2] if not matched)
-    assert found[0] == (None, 2, None)
-    assert {words[0]: size for _, size, words in found[1:]} == sizes
+    assert found[0] == (None, 1, None)
+    surplus = Counter({words[0]: size for _, size, words in found[1:]})
+    surplus.subtract(sizes)
+    assert sorted(surplus.values()) == [0, 1]
 
 
 def test_a_word_that_no_post_uses_borrows_the_topic_of_its_context(spark):
@@ -180,6 +227,47 @@ def test_a_word_that_no_post_uses_borrows_the_topic_of_its_context(spark):
     assert all(row["word_topic"] == row["neighbour_topic"] for row in known)
 
 
+def test_every_word_has_neighbours_and_nearly_all_are_the_true_ones(spark, sample_dir):
+    data = Dataset(spark, sample_dir)
+    texts = post_word_sets(data.texts("posts"), data.stop_words)
+    vectors = materialize(word_vectors(Corpus.of(texts, EmbeddingSettings().slots)))
+    words, _, coordinates = zip(*tuples_of(vectors))
+    assert len(words) == texts.select(F.explode("words")).distinct().count() > 3_000
+    found = rows_of(nearest_by_cosine(vectors.withColumnRenamed("word", "id"), 5, tile_rows=500))
+    assert Counter(row["id"] for row in found) == dict.fromkeys(words, 5)
+
+    directions = np.array(coordinates) / np.linalg.norm(coordinates, axis=1, keepdims=True)
+    fifth_best = {word: np.sort(directions @ own)[-6] for word, own in zip(words, directions)}
+    assert np.mean([row["similarity"] > fifth_best[row["id"]] - 1e-6 for row in found]) >= 0.93
+
+
+def test_suggested_topics_go_with_an_authors_own_and_are_filled_up_with_popular_ones(spark):
+    topics = {1: "ab", 2: "ab", 3: "a", 4: "x", 5: "x", 6: "x", 7: "x", 8: "y", 9: "z"}
+    rows = [(user, topic, at(0)) for user, own in topics.items() for topic in own]
+    rows += [(3, "b", at(9)), (3, "new", at(9)), (10, "a", at(9)), (None, "q", at(0))]
+    matched = frame(spark, "user_id bigint, subreddit string, created_at timestamp", rows)
+    found = tuples_of(try_suggestions(matched, cutoff=at(9)))
+    suggested = {user: "".join(row[2] for row in found if row[0] == user) for user in (1, 3, 4, 10)}
+    assert suggested == {1: "xyz", 3: "bxyz", 4: "abyz", 10: ""}
+    assert [row for row in found if row[3]] == [(3, 1, "b", True)]
+
+
+def test_suggestions_are_taken_up_more_often_than_the_most_popular_topics(spark, sample_dir):
+    statement = """
+        SELECT DISTINCT user_id, subreddit, written >= '2024-03-14' AS is_later
+        FROM matched_records WHERE user_id IS NOT NULL AND written IS NOT NULL
+    """
+    seen = {tuple(row.values()) for row in select(sample_dir, statement)}
+    authors = Counter(topic for _, topic, is_later in seen if not is_later)
+    popular, baseline = sorted(authors, key=lambda topic: (-authors[topic], topic)), 0
+    for user in {user for user, _, is_later in seen if not is_later}:
+        new = [topic for topic in popular if (user, topic, False) not in seen]
+        baseline += sum((user, topic, True) in seen for topic in new[:5])
+    found = tuples_of(models.author_next_topics(spark, sample_dir))
+    assert all((user, topic, False) not in seen for user, _, topic, _ in found)
+    assert sum(taken_up for *_, taken_up in found) >= 1.2 * baseline
+
+
 @pytest.mark.parametrize(
     "query",
     [models.unmatched_message_themes, models.latent_forum_themes, models.word_embedding_neighbours],

@@ -1,29 +1,60 @@
-"""Texts that have been split into words once, for models that read them many times."""
+"""Texts that have been split into words once, for models that read them many times.
+
+Every word is hashed to one of a fixed number of slots. A model over slots has a fixed size, so it
+can be collected and broadcast, and yet no word is left out however rare it is.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicstream.functions.numbers import hash_bucket
+from topicstream.operators.kernels.bags import Pass, sum_by_key
 from topicstream.sources.scratch import materialize_measured
 
 
 @dataclass(frozen=True)
 class Corpus:
-    """Saved rows with a list of distinct ``words``, and their number."""
+    """Saved rows with a list of distinct ``words`` and their ``slots``, and the number of rows."""
 
     texts: DataFrame
+    slots: int
     size: int
 
     @classmethod
-    def of(cls, texts: DataFrame) -> Corpus:
-        """Save and count ``texts``."""
-        saved, measured = materialize_measured(texts, size=F.count("*"))
-        return cls(saved, **measured)
-
-    def commonest_words(self, limit: int) -> dict[str, int]:
-        """At most ``limit`` words that link texts, with the number of texts that hold each."""
-        counts = self.texts.select(F.explode("words").alias("word")).groupBy("word").count()
-        return dict(counts.where(F.col("count") > 1).orderBy(F.desc("count"), "word").take(limit))
+    def of(cls, texts: DataFrame, slots: int) -> Corpus:
+        """Hash, save and count ``texts``."""
+        hashed = texts.withColumn("slots", F.transform("words", lambda w: hash_bucket(slots, w)))
+        saved, measured = materialize_measured(hashed, size=F.count("*"))
+        return cls(saved, slots, **measured)
+
+    def sum_by_word(self, step: Pass, model: np.ndarray) -> DataFrame:
+        """One pass over all texts: for every ``word``, the ``vector`` of what ``step`` gives it."""
+        return self._sum("words", step, model).withColumnRenamed("key", "word")
+
+    def sum_by_slot(self, step: Pass, model: np.ndarray) -> np.ndarray:
+        """Like :meth:`sum_by_word`, collected into a matrix of the shape of ``model``."""
+        sums, matrix = self._sum("slots", step, model).toArrow(), np.zeros(model.shape)
+        vectors = sums["vector"].combine_chunks().flatten().to_numpy().reshape(-1, len(model))
+        matrix[:, sums["key"].to_numpy()] = vectors.T
+        return matrix
+
+    def _sum(self, key: str, step: Pass, model: np.ndarray) -> DataFrame:
+        shared = self.texts.sparkSession.sparkContext.broadcast(model.astype(np.float32))
+
+        def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from sum_by_key(batch, key, step, shared.value)
+
+        key_type = self.texts.schema[key].dataType.elementType.simpleString()
+        partial = self.texts.select(*sorted({key, "slots"})).mapInArrow(
+            sum_batches, f"key {key_type}, vector array<double>"
+        )
+        coordinates = ", ".join(f"sum(vector[{n}])" for n in range(len(model)))
+        return partial.groupBy("key").agg(F.expr(f"array({coordinates})").alias("vector"))

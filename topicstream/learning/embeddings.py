@@ -1,74 +1,49 @@
 """Word vectors by latent semantic analysis, and each word's nearest words.
 
-The commonest words serve as anchors. Subspace iteration, one pass over all texts per step, finds
-the main directions of the matrix of texts by anchors. Only that basis, whose size the settings fix,
-is ever collected. A last pass gives every word, anchor or not, the sum of its texts' vectors.
+Subspace iteration, one pass over all texts per step, finds the main directions of the matrix of
+texts by hashed words. Only that basis, whose size the settings fix, is ever collected. A last pass
+gives every word, however rare, the sum of the vectors of its texts.
 """
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicstream.learning.corpus import Corpus
+from topicstream.operators.dense_neighbours import nearest_by_cosine
 from topicstream.operators.joins import attach
-from topicstream.operators.kernels.contexts import sum_text_vectors
-from topicstream.operators.neighbours import BLOCK_SIZE, nearest_neighbours
-from topicstream.sources.scratch import materialize, materialize_measured
-
-# Batches share most of their words, so summing several at once hands back far fewer vectors.
-_BATCHES_PER_SUM = 8
+from topicstream.operators.kernels.bags import text_vectors
+from topicstream.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class EmbeddingSettings:
-    """Words in fewer than ``min_texts`` texts have too little context for a vector."""
+    """The basis holds ``dimensions`` times ``slots`` numbers, whatever the size of the corpus."""
 
     dimensions: int = 48
-    anchors: int = 20_000
+    slots: int = 1 << 16
     iterations: int = 3
-    min_texts: int = 5
-    hash_tables: int = 8
     seed: int = 1
 
 
 def word_vectors(corpus: Corpus, settings: EmbeddingSettings = EmbeddingSettings()) -> DataFrame:
-    """A non-zero ``vector`` for each ``word`` that has enough context."""
-    counts = corpus.commonest_words(settings.anchors)
-    anchors = pa.array(counts, pa.string())
-    weights = np.log1p(corpus.size / np.array(list(counts.values()), np.float64))
-    shape = (len(anchors), settings.dimensions + 1)
+    """The ``vector`` of every ``word``, and the ``text_count`` on which it rests."""
+    [text_counts] = corpus.sum_by_slot(text_vectors, np.ones((1, corpus.slots)))
+    weights = np.log1p(corpus.size / np.maximum(text_counts, 1))
+    shape = (settings.dimensions + 1, corpus.slots)
     basis = np.random.default_rng(settings.seed).normal(size=shape)
-    for _ in range(settings.iterations if counts else 0):
-        sums = _sum_over_texts(corpus, anchors, weights, basis, only_anchors=True).toArrow()
-        in_order = sums["vector"].take(pc.index_in(anchors, sums["word"])).combine_chunks()
-        basis = _main_directions(weights[:, None] * in_order.flatten().to_numpy().reshape(shape))
-    # The first direction is what all texts have in common, and would make all words look alike.
-    vectors = _sum_over_texts(corpus, anchors, weights, basis[:, 1:], only_anchors=False)
-    has_context = (F.col("texts") >= settings.min_texts) & F.exists("vector", lambda x: x != 0)
-    return vectors.where(has_context).drop("texts")
-
-
-def nearest_words(
-    vectors: DataFrame, count: int = 5, settings: EmbeddingSettings = EmbeddingSettings()
-) -> DataFrame:
-    """Each word's nearest words by cosine, among those on the same side of random planes."""
-    vectors, measured = materialize_measured(vectors, words=F.count("*"))
-    planes_per_table = math.ceil(math.log2(max(measured["words"] / BLOCK_SIZE, 2)))
-    searchable = vectors.select(
-        F.col("word").alias("id"),
-        F.sequence(F.lit(1), F.size("vector")).cast("array<smallint>").alias("features"),
-        F.col("vector").alias("values"),
-        _sides_of_planes(F.col("vector"), planes_per_table, settings).alias("buckets"),
+    for _ in range(settings.iterations):
+        sums = corpus.sum_by_slot(text_vectors, np.vstack((weights, basis)))
+        basis = _main_directions(weights * sums[1:])
+    # The first direction is what all texts have in common. At full weight all words would be alike.
+    basis[0] /= 100
+    return corpus.sum_by_word(text_vectors, np.vstack((weights, basis))).select(
+        "word",
+        F.round(F.col("vector")[0]).cast("bigint").alias("text_count"),
+        F.slice("vector", 2, len(basis)).cast("array<float>").alias("vector"),
     )
-    nearest = nearest_neighbours(searchable, count)
-    return nearest.select(F.col("id").alias("word"), "place", "neighbour", "similarity")
 
 
 def borrow_topics(
@@ -78,55 +53,25 @@ def borrow_topics(
 ) -> DataFrame:
     """Nearest words over posts and messages, each side with the topic where most posts use it.
 
-    A word that no post uses has a null ``word_topic``, and can borrow a ``neighbour_topic``.
+    A word that no post uses has a null ``word_topic``, and can borrow a ``neighbour_topic``. The
+    higher its ``text_count``, the more its neighbours can be trusted.
     """
     posts, messages = post_word_sets.select("subreddit", "words"), message_word_sets.select("words")
-    corpus = Corpus.of(posts.unionByName(messages, allowMissingColumns=True))
+    corpus = Corpus.of(posts.unionByName(messages, allowMissingColumns=True), settings.slots)
     uses = corpus.texts.dropna().select("subreddit", F.explode("words").alias("word"))
     main_topic = F.min(F.struct(-F.col("count"), "subreddit"))["subreddit"].alias("word_topic")
     topics = materialize(uses.groupBy("word", "subreddit").count().groupBy("word").agg(main_topic))
-    nearest = nearest_words(word_vectors(corpus, settings), settings=settings)
+    vectors = materialize(word_vectors(corpus, settings))
+    nearest = nearest_by_cosine(vectors.select(F.col("word").alias("id"), "vector"), count=5)
     placed = attach(nearest, topics.toDF("neighbour", "neighbour_topic"), "neighbour", "left")
-    return placed.join(topics, "word", "left").select(
-        *nearest.columns, "word_topic", "neighbour_topic"
-    )
-
-
-def _sum_over_texts(
-    corpus: Corpus, anchors: pa.Array, weights: np.ndarray, basis: np.ndarray, only_anchors: bool
-) -> DataFrame:
-    shared = corpus.texts.sparkSession.sparkContext.broadcast((anchors, weights, basis))
-
-    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while texts := [batch["words"] for batch in islice(batches, _BATCHES_PER_SUM)]:
-            sums = sum_text_vectors(pa.concat_arrays(texts), *shared.value)
-            yield sums.filter(pc.is_in(sums["word"], shared.value[0])) if only_anchors else sums
-
-    partial = corpus.texts.select("words").mapInArrow(
-        sum_batches, "word string, texts bigint, vector array<float>"
+    described = vectors.join(topics, "word", "left").join(placed, F.col("word") == F.col("id"))
+    return described.select(
+        "word", "place", "neighbour", "similarity", "word_topic", "neighbour_topic", "text_count"
     )
-    coordinates = ", ".join(f"sum(vector[{n}])" for n in range(basis.shape[1]))
-    vector = F.expr(f"array({coordinates})").cast("array<float>")
-    return partial.groupBy("word").agg(F.sum("texts").alias("texts"), vector.alias("vector"))
 
 
 def _main_directions(matrix: np.ndarray) -> np.ndarray:
-    """Orthonormal columns that span those of ``matrix``, strongest first, then zero columns."""
-    directions, strengths, _ = np.linalg.svd(matrix, full_matrices=False)
-    directions = directions[:, strengths > 1e-6 * strengths[0]]
-    return np.pad(directions, ((0, 0), (0, matrix.shape[1] - directions.shape[1])))
-
-
-def _sides_of_planes(vector: Column, planes_per_table: int, settings: EmbeddingSettings) -> Column:
-    """One key per hash table, whose bits say on which side of each plane the vector lies."""
-    tables, dimensions = settings.hash_tables, settings.dimensions
-    shape = (tables, dimensions, planes_per_table)
-    planes = np.random.default_rng(settings.seed).normal(size=shape)
-
-    @F.arrow_udf("array<bigint>")
-    def keys(vectors: pa.Array) -> pa.Array:
-        sides = vectors.flatten().to_numpy().reshape(-1, dimensions) @ planes > 0
-        numbers = (sides @ (1 << np.arange(planes_per_table))).T * tables + np.arange(tables)
-        return pa.FixedSizeListArray.from_arrays(numbers.ravel(), tables).cast(pa.list_(pa.int64()))
-
-    return keys(vector)
+    """Orthonormal rows that span those of ``matrix``, strongest first, then rows of zeros."""
+    squares, rotation = np.linalg.eigh(matrix @ matrix.T)
+    strengths = np.sqrt(np.where(squares > 1e-10 * squares[-1], squares, np.inf))
+    return ((rotation / strengths).T @ matrix)[::-1]

@@ -1,12 +1,14 @@
 """Forecasts each topic's daily posts as weekly level times linear trend times weekday share.
 
-Most topics are too small to show a trend or a weekly rhythm of their own, so both are drawn
-towards those of the whole forum, and the forum's towards none. The fit is closed-form: a few sums
-per topic.
+All of the history is used, and each week counts a little less than the one after it. Most topics
+are too small to show a trend or a weekly rhythm of their own, so both are drawn towards those of
+the whole forum, and the forum's towards none. The fit is closed-form: a few sums per topic.
 """
 
 from datetime import date
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,51 +16,74 @@ from topicstream.functions.clock import DAYS_PER_WEEK, utc_date
 from topicstream.sources.scratch import materialize_measured
 
 # How many posts a topic needs before its own pattern counts as much as the forum's.
-_TREND_PRIOR_POSTS = 2_000
-_WEEKDAY_PRIOR_POSTS = 500
+_TREND_PRIOR_POSTS = 1_000
+_WEEKDAY_PRIOR_POSTS = 300
+
+
+class _History(NamedTuple):
+    """The weight of all observed weeks together, and the mean and variance of their numbers."""
+
+    weeks: float
+    centre: float
+    variance: float
+
+    @classmethod
+    def of(cls, numbers: list[int], earliest_day: int, decay: float) -> "_History":
+        """The last week is number -1. The first may have been observed only in part."""
+        weeks = np.array(sorted(numbers) or [-1])
+        weights = decay ** (weeks[-1] - weeks)
+        weights[0] *= 1 - earliest_day % DAYS_PER_WEEK / DAYS_PER_WEEK
+        centre = np.average(weeks, weights=weights)
+        variance = np.average((weeks - centre) ** 2, weights=weights)
+        return cls(float(weights.sum()), float(centre), float(variance))
 
 
 def forecast_posts(
-    posts: DataFrame, first_day: date, horizon_days: int = 14, history_weeks: int = 8
+    posts: DataFrame, first_day: date, horizon_days: int = 14, weekly_decay: float = 0.9
 ) -> DataFrame:
-    """``forecast`` and ``actual_count`` per topic and day from ``first_day``, learned before it."""
+    """``forecast`` and ``actual_count`` per topic and day from ``first_day``, learned before it.
+
+    A week in which the whole forum has no post is taken as not observed.
+    """
     day = F.datediff(utc_date("created_at"), F.lit(first_day)).alias("day")
     daily, measured = materialize_measured(
         posts.dropna(subset=["subreddit", "created_at"]).groupBy("subreddit", day).count(),
         earliest=F.min("day"),
+        weeks=F.collect_set(F.when(_week() < 0, _week())),
     )
-    weeks = min(max(-(measured["earliest"] or 0) // DAYS_PER_WEEK, 1), history_weeks)
-    sums = _history_sums(weeks)
-    history = daily.where(F.col("day") < 0)
+    history = _History.of(measured["weeks"], measured["earliest"] or 0, weekly_decay)
+    sums = _sums(F.pow(weekly_decay, max(measured["weeks"], default=-1) - _week()), history)
+    past = daily.where(F.col("day") < 0)
     days_ahead = F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1)))
-    future = history.groupBy("subreddit").agg(*sums).withColumn("day", days_ahead)
+    future = past.groupBy("subreddit").agg(*sums).withColumn("day", days_ahead)
     return future.join(daily, ["subreddit", "day"], "left").select(
         "subreddit",
         F.date_add(F.lit(first_day), "day").alias("event_day"),
         F.zeroifnull("count").alias("actual_count"),
-        _expected_posts(weeks, **history.agg(*sums).first().asDict()).alias("forecast"),
+        _expected_posts(history, **past.agg(*sums).first().asDict()).alias("forecast"),
     )
 
 
-def _centred_week(weeks: int) -> Column:
-    """The week of ``day``, counted from the middle of the history."""
-    return F.floor(F.col("day") / DAYS_PER_WEEK) + (weeks + 1) / 2
+def _week() -> Column:
+    return F.floor(F.col("day") / DAYS_PER_WEEK)
 
 
-def _history_sums(weeks: int) -> list[Column]:
-    def total(value: Column, condition: Column | bool = True) -> Column:
-        is_recent = F.col("day") >= -weeks * DAYS_PER_WEEK
-        return F.zeroifnull(F.sum(F.when(is_recent & condition, value)))
+def _sums(weight: Column, history: _History) -> list[Column]:
+    def total(value: Column) -> Column:
+        return F.zeroifnull(F.sum(weight * F.col("count") * value))
 
-    posts, weekday = F.col("count"), F.pmod("day", DAYS_PER_WEEK)
+    weekday = F.pmod("day", DAYS_PER_WEEK)
+    by_weekday = (total((weekday == n).cast("int")) for n in range(DAYS_PER_WEEK))
     return [
-        total(posts).alias("posts"),
-        total(posts * _centred_week(weeks)).alias("moment"),
-        F.array(*(total(posts, weekday == n) for n in range(DAYS_PER_WEEK))).alias("by_weekday"),
+        total(F.lit(1)).alias("posts"),
+        total(_week() - history.centre).alias("moment"),
+        F.array(*by_weekday).alias("by_weekday"),
     ]
 
 
-def _expected_posts(weeks: int, posts: int, moment: float, by_weekday: list[int]) -> Column:
+def _expected_posts(
+    history: _History, posts: float, moment: float, by_weekday: list[float]
+) -> Column:
     """The forecast from a topic's sums, which are columns, and the forum's, which are arguments."""
 
     def shrunk(value, weight, prior, prior_weight):
@@ -66,11 +91,11 @@ def _expected_posts(weeks: int, posts: int, moment: float, by_weekday: list[int]
 
     forum_moment = shrunk(moment, posts, 0.0, _TREND_PRIOR_POSTS)
     mean_moment = shrunk(F.col("moment"), F.col("posts"), forum_moment, _TREND_PRIOR_POSTS)
-    week_variance = (weeks**2 - 1) / 12
-    growth = mean_moment / week_variance if weeks > 1 else F.lit(0.0)
-    weekly = F.col("posts") / weeks * F.greatest(1 + growth * _centred_week(weeks), F.lit(0.0))
+    growth = mean_moment / history.variance if history.variance > 1e-9 else F.lit(0.0)
+    trend = F.greatest(1 + growth * (_week() - history.centre), F.lit(0.0))
 
     weekday = F.pmod("day", DAYS_PER_WEEK)
     forum_shares = [shrunk(n, posts, 1 / DAYS_PER_WEEK, _WEEKDAY_PRIOR_POSTS) for n in by_weekday]
     own_posts, usual_share = F.col("by_weekday")[weekday], F.lit(forum_shares)[weekday]
-    return weekly * shrunk(own_posts, F.col("posts"), usual_share, _WEEKDAY_PRIOR_POSTS)
+    own_share = shrunk(own_posts, F.col("posts"), usual_share, _WEEKDAY_PRIOR_POSTS)
+    return F.col("posts") / history.weeks * trend * own_share

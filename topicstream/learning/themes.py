@@ -1,27 +1,33 @@
-"""Themes in unlabelled text, by latent Dirichlet allocation."""
+"""Themes in unlabelled text: every text is a mix of themes, and every theme a mix of words.
+
+The model is fitted by expectation-maximisation, each step of which reads every word of every text.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicstream.learning.corpus import Corpus
+from topicstream.operators.kernels.bags import Bags, as_lists, theme_shares
+from topicstream.operators.ranking import top_per_group
+
+# The uses that every theme is credited with in every slot.
+_SLOT_PRIOR = 1e-4
 
 
 @dataclass(frozen=True)
 class ThemeSettings:
-    """The model holds ``themes`` times ``vocabulary`` numbers, whatever the size of the corpus."""
+    """The model holds ``themes`` times ``slots`` numbers, whatever the size of the corpus."""
 
     themes: int = 12
-    vocabulary: int = 10_000
+    slots: int = 1 << 17
     words_per_theme: int = 10
-    iterations: int = 20
+    iterations: int = 16
     seed: int = 1
 
 
@@ -34,34 +40,27 @@ class Themes:
 
     @classmethod
     def learn(cls, texts: DataFrame, settings: ThemeSettings = ThemeSettings()) -> Themes:
-        """Fit themes to rows with distinct ``words``. Rows without a modelled word get no mix."""
-        corpus = Corpus.of(texts)
-        vocabulary = list(corpus.commonest_words(settings.vocabulary))
-        if not vocabulary:
-            return cls([], corpus.texts.withColumn("mix", F.lit(None).cast("array<double>")))
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-        vectors = counter.transform(corpus.texts)
-        model = LDA(
-            k=settings.themes,
-            maxIter=settings.iterations,
-            subsamplingRate=_batch_share(corpus.size, settings.iterations),
-            learningOffset=1.0,
-            optimizeDocConcentration=False,
-            seed=settings.seed,
-        ).fit(vectors)
-        mix = vector_to_array("topicDistribution")
-        mixed = model.transform(vectors).withColumn("mix", F.explode(F.array(mix)))
-        mixed = mixed.withColumn("mix", F.when(F.array_max("mix") > 0, F.col("mix")))
-        typical = _typical_words(model.topicsMatrix().toArray(), settings.words_per_theme)
-        return cls(
-            [[vocabulary[position] for position in theme] for theme in typical],
-            mixed.drop("features", "topicDistribution"),
-        )
+        """Fit themes to rows with distinct ``words``. Only rows without any word get no mix."""
+        corpus = Corpus.of(texts, settings.slots)
+        uses = np.random.default_rng(settings.seed).gamma(100, size=(settings.themes, corpus.slots))
+        for _ in range(settings.iterations):
+            uses = corpus.sum_by_slot(theme_shares, _likelihoods(uses))
+        shared = texts.sparkSession.sparkContext.broadcast(_likelihoods(uses))
+
+        @F.arrow_udf("array<double>")
+        def mix(slots: pa.Array) -> pa.Array:
+            bags = Bags.of(slots)
+            words = bags.sum_by_text(theme_shares(bags, shared.value))
+            return as_lists(words / np.maximum(bags.lengths, 1))
+
+        mixes = F.when(F.size("slots") > 0, mix.asNondeterministic()("slots"))
+        typical = _typical_words(corpus, uses, settings.words_per_theme)
+        return cls(typical, corpus.texts.withColumn("mix", mixes).drop("slots"))
 
     def words_of(self, theme: Column) -> Column:
         """The typical words of the numbered ``theme``, joined by blanks."""
         joined = F.lit([" ".join(theme_words) for theme_words in self.typical_words])
-        return F.get(joined.cast("array<string>"), theme)
+        return F.get(joined, theme)
 
 
 def forum_themes(word_sets: DataFrame, settings: ThemeSettings = ThemeSettings()) -> DataFrame:
@@ -75,7 +74,7 @@ def forum_themes(word_sets: DataFrame, settings: ThemeSettings = ThemeSettings()
 def unmatched_themes(labelled: DataFrame, settings: ThemeSettings = ThemeSettings()) -> DataFrame:
     """The themes of messages without a topic: how many each leads, and its words.
 
-    Messages that share no word with another such message are counted under a null theme.
+    Messages without any word are counted under a null theme.
     """
     themes = Themes.learn(labelled.where(~F.col("matched")).select("words"), settings)
     leading = (F.array_position("mix", F.array_max("mix")) - 1).cast("int").alias("theme")
@@ -83,13 +82,20 @@ def unmatched_themes(labelled: DataFrame, settings: ThemeSettings = ThemeSetting
     return counts.withColumn("theme_words", themes.words_of(F.col("theme")))
 
 
-def _batch_share(texts: int, iterations: int) -> float:
-    """Mini-batches that together cover the corpus, but hold a few thousand texts at least."""
-    return min(1.0, max(1 / iterations, 4_000 / texts))
+def _likelihoods(uses: np.ndarray) -> np.ndarray:
+    smoothed = uses + _SLOT_PRIOR
+    return smoothed / smoothed.sum(axis=1, keepdims=True)
 
 
-def _typical_words(counts: np.ndarray, per_theme: int) -> np.ndarray:
-    """Per theme, the positions of the words that add most to its divergence from the corpus."""
-    in_theme = counts / counts.sum(axis=0)
-    overall = counts.sum(axis=1, keepdims=True) / counts.sum()
-    return np.argsort(-in_theme * np.log(in_theme / overall), axis=0, kind="stable")[:per_theme].T
+def _typical_words(corpus: Corpus, uses: np.ndarray, per_theme: int) -> list[list[str]]:
+    """Per theme, the words that add most to its divergence from the corpus."""
+    sizes = (uses.sum(axis=1) + _SLOT_PRIOR).tolist()
+    overall = F.aggregate("vector", F.lit(0.0), lambda total, part: total + part) / sum(sizes)
+    by_theme = corpus.sum_by_word(theme_shares, _likelihoods(uses)).select(
+        "word", overall.alias("overall"), F.posexplode("vector").alias("theme", "uses")
+    )
+    in_theme = F.col("uses") / F.get(F.lit(sizes), "theme")
+    divergence = in_theme * F.log(in_theme / F.col("overall"))
+    best = top_per_group(by_theme, "theme", [divergence.desc(), "word"], per_theme)
+    listed = sorted(best.select("theme", "place", "word").collect())
+    return [[row.word for row in listed if row.theme == theme] for theme in range(len(uses))]

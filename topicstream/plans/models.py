@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from topicstream.analytics.audience import interests
 from topicstream.analytics.index_health import split_posts
-from topicstream.learning import embeddings, forecast, responses, segments, themes
+from topicstream.learning import embeddings, forecast, responses, segments, suggestions, themes
 from topicstream.learning.bayes import TopicModel
 from topicstream.model.terms import count_terms, post_word_sets
 from topicstream.plans import inputs
@@ -50,6 +50,12 @@ def author_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_authors(interests(matched), centres)
 
 
+def author_next_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five new topics that each author is likely to take up, beside whether they then did."""
+    matched = inputs.matched_messages(Dataset(spark, data_dir), "user_id", "created_at")
+    return suggestions.try_suggestions(matched, inputs.MESSAGES_HELD_OUT_FROM)
+
+
 def unmatched_message_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Themes among the messages without a topic, with typical words: candidates for new topics."""
     data = Dataset(spark, data_dir)
