@@ -39,6 +39,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A dataset of a few thousand posts and messages."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of the sample datasets")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

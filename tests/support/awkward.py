@@ -53,6 +53,7 @@ DAMAGED_LINES = [
     '{"id": "7", "created_utc": 1.5, "subreddit": "cats", "body": "", "text": "", "lang": "en"}',
     '{"id": 8, "user": "me", "entities": {"hashtags": 1}, "timestamp_ms": 5, "text": "nap"}',
 ]
+ODD_RESHARES = [{}, {"id": 5, "user": "me"}, {"id": "5"}, [{"id": 5}], 5]
 INSTANT = pa.timestamp("us", "UTC")
 SCHEMAS = {
     "posts": {
@@ -80,6 +81,11 @@ SCHEMAS = {
         "parent_user_id": pa.int64(),
     },
     "message_lines": {"line_id": pa.int64(), "archive_name": pa.string(), "raw_line": pa.string()},
+    "message_judgements": {
+        "judgement_id": pa.int64(),
+        "message_id": pa.int64(),
+        "subreddit": pa.string(),
+    },
     "stored_index": {"word": pa.string(), "counts": pa.string()},
     "stored_totals": {"subreddit": pa.string(), "word_count": pa.int64()},
     "stored_snapshots": {"category": pa.string(), "content": pa.string()},
@@ -113,6 +119,7 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> None:
             ("cut", '{"a": 1'),
         ],
         stop_words=[(word,) for word in STOP_WORDS],
+        message_judgements=_judgements(chance),
     )
 
 
@@ -190,6 +197,14 @@ def _messages(chance: random.Random) -> list[tuple]:
     return messages
 
 
+def _judgements(chance: random.Random) -> list[tuple]:
+    topics = [*TOPIC_WORDS, "cats", "cats", "unheard of", None]
+    return [
+        (number, _often(chance, 100, chance.randrange(520)), chance.choice(topics))
+        for number in range(900)
+    ]
+
+
 def _post_object(chance: random.Random) -> dict:
     topic, seconds = _topic(chance), 1_706_500_000 + chance.randrange(10**6)
     return {
@@ -202,12 +217,24 @@ def _post_object(chance: random.Random) -> dict:
 
 
 def _message_object(chance: random.Random) -> dict:
+    other, account = _often(chance, 5, chance.randrange(100)), _or_null(chance, chance.randrange(9))
+    if chance.random() < 0.1:
+        return {"delete": {"status": {"id": chance.choice([other, other, str(other)])}}}
+    reply = {"in_reply_to_status_id": other, "in_reply_to_user_id": account}
+    reshared = chance.choice([{"id": other, "user": {"id": account}}] * 5 + ODD_RESHARES)
     return {
+        **chance.choice([{}, reply]),
+        **chance.choice([{}, {"retweeted_status": reshared}]),
         "id": chance.randrange(100),
         "text": _text(chance, _topic(chance)),
         "lang": chance.choice(["en", "en", "en", "en-gb"]),
         "timestamp_ms": str(1_709_510_400_000 + chance.randrange(10**9)),
-        "user": {"id": chance.randrange(9), "name": _or_null(chance, "Zoë 🙂"), "lang": "fr"},
+        "user": {
+            "id": chance.randrange(9),
+            "name": _or_null(chance, "Zoë 🙂"),
+            "followers_count": chance.choice([0, 10, 10, 500, 2.5, "7", None]),
+            "lang": "fr",
+        },
         "entities": {"hashtags": [{"text": "Nap"}] * chance.randrange(3)},
     }
 

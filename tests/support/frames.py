@@ -1,14 +1,18 @@
 """Small frames, session settings and plans for tests."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from topicstream.sources.location import Location
+
 START = datetime(2024, 3, 4, tzinfo=UTC)
 
 
@@ -40,6 +44,35 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def unreadable_rows(folder: Location) -> Iterator[None]:
+    """Blank out all but the footers of the Parquet files under ``folder``, within the block."""
+    originals = {file: file.read_bytes() for file in Path(folder.path).rglob("*.parquet")}
+    assert originals
+    for file, content in originals.items():
+        footer = int.from_bytes(content[-8:-4], "little") + 8
+        file.with_name(f".{file.name}.crc").unlink()
+        file.write_bytes(bytes(len(content) - footer) + content[-footer:])
+    try:
+        yield
+    finally:
+        for file, content in originals.items():
+            file.write_bytes(content)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan: the final one if ``rows`` has been collected."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def all_plans(build: Callable[[], DataFrame]) -> str:
+    """The plan of the frame that ``build`` returns, and of every table that it saves on the way."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def write_and_note(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", write_and_note):
+        plans.append(plan_of(build()))
+    return "\n".join(plans)

@@ -5,8 +5,8 @@ import shutil
 
 import pytest
 
-from tests.support.frames import plan_of, settings
-from topicstream.plans import audience, indexes, jobs, labels, trends, vocabulary
+from tests.support.frames import all_plans, plan_of, settings
+from topicstream.plans import audience, indexes, jobs, labels, network, trends, vocabulary
 from topicstream.sources.archives import typed_messages
 from topicstream.sources.dataset import Dataset
 from topicstream.sources.dumps import post_texts
@@ -59,8 +59,9 @@ def test_only_a_rejected_line_is_parsed_again(spark, awkward_dir, table, parse,
         trends.trending_topics,
         vocabulary.related_words,
         audience.topic_influencers,
+        network.author_influence_rank,
     ],
 )
 def test_no_plan_has_a_product_a_single_task_or_row_wise_python(spark, awkward_dir, query):
     forbidden = "CartesianProduct|NestedLoop|SinglePartition|BatchEvalPython"
-    assert not re.search(forbidden, plan_of(query(spark, awkward_dir)))
+    assert not re.search(forbidden, all_plans(lambda: query(spark, awkward_dir)))

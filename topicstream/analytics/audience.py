@@ -1,9 +1,9 @@
 """Who writes about each topic, how far their words carry, and what else interests them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicstream.functions.clock import period_number
+from topicstream.functions.clock import period_number, utc_date
 from topicstream.model.leaderboard import count_by_topic
 from topicstream.operators.cooccurrence import cooccurrence
 from topicstream.operators.joins import attach
@@ -79,25 +79,45 @@ def most_upvoted(posts: DataFrame, count: int = 5) -> DataFrame:
 
 
 def clockwork_authors(
-    messages: DataFrame, min_messages: int = 20, min_share: float = 0.3
+    messages: DataFrame, min_messages: int = 20, min_usual: float = 0.3, min_steady: float = 0.5
 ) -> DataFrame:
-    """The busy authors who write ``min_share`` of their messages in one minute of the half hour.
+    """The busy authors who write at fixed times or at a fixed pace. Redeliveries count once.
 
-    People spread theirs over all thirty. Redeliveries count once.
+    ``usual_share`` is that of their messages in their ``usual_minute`` of the half hour; people
+    spread theirs over all thirty. ``steady_share`` is that of messages whose pause is within a
+    twentieth of the pause before; by chance about one in forty is. Pauses are taken within a day,
+    so that no task sorts all messages of a busy account.
     """
+    written = (
+        messages.dropna(subset=["user_id", "created_at"])
+        .groupBy("user_id", "message_id")
+        .agg(F.min("created_at").alias("created_at"))
+    )
+    second, pause = F.unix_seconds("created_at"), F.col("pause")
+    in_day = Window.partitionBy("user_id", "day").orderBy("created_at", "message_id")
+    is_steady = (pause > 0) & (20 * F.abs(pause - F.lag(pause).over(in_day)) <= pause)
     minute = F.pmod(period_number("created_at", 60), 30).cast("int").alias("minute")
-    written = F.col("count")
+    count = F.col("count")
     return (
-        messages.dropna(subset=["user_id", "created_at"])
+        written.withColumn("day", utc_date("created_at"))
+        .withColumn("pause", second - F.lag(second).over(in_day))
+        .withColumn("steady_pause", F.when(is_steady, pause))
         .groupBy("user_id", minute)
-        .agg(F.count_distinct("message_id").alias("count"))
+        .agg(
+            F.count("*").alias("count"),
+            F.count("steady_pause").alias("steady"),
+            F.sum("steady_pause").alias("seconds"),
+        )
         .groupBy("user_id")
         .agg(
-            F.sum(written).alias("message_count"),
-            F.min(F.struct(-written, "minute"))["minute"].alias("usual_minute"),
-            (F.max(written) / F.sum(written)).alias("usual_share"),
+            F.sum(count).alias("message_count"),
+            F.min(F.struct(-count, "minute"))["minute"].alias("usual_minute"),
+            (F.max(count) / F.sum(count)).alias("usual_share"),
+            F.try_divide(F.sum("seconds"), F.sum("steady")).alias("period_seconds"),
+            (F.sum("steady") / F.sum(count)).alias("steady_share"),
         )
-        .where((F.col("message_count") >= min_messages) & (F.col("usual_share") >= min_share))
+        .where(F.col("message_count") >= min_messages)
+        .where((F.col("usual_share") >= min_usual) | (F.col("steady_share") >= min_steady))
     )
 
 

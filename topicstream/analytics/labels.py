@@ -17,13 +17,16 @@ from topicstream.model.classifier import (
 from topicstream.model.leaderboard import by_message_count, count_by_topic, for_every_topic
 from topicstream.operators.joins import as_lookup, attach
 from topicstream.operators.lists import row_per_word
-from topicstream.operators.ranking import number_rows, top_per_group
+from topicstream.operators.ranking import number_rows, top_overall, top_per_group
 from topicstream.sources.scratch import materialize_measured
 
+_TOPICS_PER_TASK = 100_000
 
-def all_scores(word_sets: DataFrame, weights: DataFrame) -> DataFrame:
-    """The ``score`` of every topic that any word of a record lists, for use as features."""
-    lookup = as_lookup(weights.select("word", "subreddit", "weight"))
+
+def scores_for(word_sets: DataFrame, weights: DataFrame, topics: DataFrame) -> DataFrame:
+    """Each record's ``score`` for those of a campaign's ``topics`` that any of its words lists."""
+    named = attach(weights, topics.select("subreddit"), "subreddit", "semi")
+    lookup = as_lookup(named.select("word", "subreddit", "weight"))
     listed = attach(row_per_word(word_sets, "record_id"), lookup, "word")
     return listed.groupBy("record_id", "subreddit").agg(F.sum("weight").alias("score"))
 
@@ -43,9 +46,15 @@ def best_candidates(word_sets: DataFrame, classifier: Classifier) -> DataFrame:
 def rank_topics(matched: DataFrame, topics: DataFrame) -> DataFrame:
     """Every known topic with its place, its messages and their share of all matched ones."""
     counts, measured = materialize_measured(
-        for_every_topic(count_by_topic(matched), topics), total=F.sum("message_count")
+        for_every_topic(count_by_topic(matched), topics),
+        topics=F.count("*"),
+        total=F.sum("message_count"),
     )
-    return number_rows(counts, by_message_count(), "place").select(
+    if measured["topics"] <= _TOPICS_PER_TASK:
+        placed = top_overall(counts, by_message_count(), _TOPICS_PER_TASK)
+    else:
+        placed = number_rows(counts, by_message_count(), "place")
+    return placed.select(
         "subreddit",
         F.col("place").cast("int"),
         "message_count",

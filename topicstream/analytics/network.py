@@ -6,6 +6,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicstream.functions.numbers import highest_first
+from topicstream.model.classifier import SCORE_DECIMALS
+from topicstream.model.records import first_records
 from topicstream.operators.graph.communities import find_communities
 from topicstream.operators.graph.components import connected_components
 from topicstream.operators.graph.coverage import greedy_cover
@@ -14,6 +17,7 @@ from topicstream.operators.graph.pagerank import pagerank
 from topicstream.operators.graph.roots import find_roots
 from topicstream.operators.joins import attach, with_group_values
 from topicstream.operators.pairs import both_ways
+from topicstream.operators.ranking import top_per_group
 from topicstream.sources.scratch import materialize
 
 
@@ -37,12 +41,55 @@ def influence(messages: DataFrame, iterations: int, within: str | None = None) -
     return ranks if within else ranks.drop("graph")
 
 
+def leading_accounts(
+    matched: DataFrame, records: DataFrame, count: int = 10, iterations: int = 10
+) -> DataFrame:
+    """Each topic's most influential accounts, their followers, and the responses they drew."""
+    matched = materialize(matched.select("subreddit", "message_id", "user_id", "parent_user_id"))
+    order = [highest_first("influence", SCORE_DECIMALS), "user_id"]
+    ranks = influence(matched, iterations, within="subreddit")
+    leaders = materialize(top_per_group(ranks, "subreddit", order, count))
+    account = ["subreddit", "user_id"]
+    written = attach(matched, leaders, account, "semi").select(*account, "message_id").distinct()
+    responses = records.select("parent_id", "kind", "message_id").dropna(subset="parent_id")
+    echoes = attach(responses, written.toDF(*account, "parent_id"), "parent_id").groupBy(account)
+    kinds = {"reshare_count": "reshare", "reply_count": "reply"}
+    counters = (
+        F.count_distinct(F.when(F.col("kind") == kind, F.col("message_id"))).alias(name)
+        for name, kind in kinds.items()
+    )
+    followers = F.max("user_info.followers_count").alias("max_followers")
+    return (
+        leaders.join(records.groupBy("user_id").agg(followers), "user_id", "left")
+        .join(echoes.agg(*counters), account, "left")
+        .fillna(0, list(kinds))
+        .select("subreddit", "place", "user_id", "influence", "max_followers", *kinds)
+    )
+
+
+def thread_topics(messages: DataFrame) -> DataFrame:
+    """Give each message the topic of its nearest ancestor that has one, unless it has its own.
+
+    ``messages`` has one row per ``message_id``, with ``parent_id`` and its own ``subreddit`` or
+    null. Adds ``source_id``, the message whose topic it takes, and the ``hops`` to it.
+    """
+    messages = materialize(messages.select("message_id", "parent_id", "subreddit"))
+    # A message with a topic ends every search that reaches it, as if it had no parent.
+    parent = F.when(F.col("subreddit").isNull(), F.col("parent_id"))
+    roots = find_roots(messages.select(F.col("message_id").alias("node"), parent.alias("parent")))
+    sources = messages.select(F.col("message_id").alias("root"), "subreddit").dropna()
+    is_placed = F.col("subreddit").isNotNull()
+    return attach(roots, sources, "root", "left").select(
+        F.col("node").alias("message_id"),
+        "subreddit",
+        F.when(is_placed, F.col("root")).alias("source_id"),
+        F.when(is_placed, F.col("depth").cast("int")).alias("hops"),
+    )
+
+
 def cascades(messages: DataFrame) -> DataFrame:
     """Each message with the one that started its chain, its depth and the size of the cascade."""
-    first_record = F.min(F.struct("received_at", "record_id", "parent_id"))
-    parents = messages.groupBy(F.col("message_id").alias("node")).agg(
-        first_record["parent_id"].alias("parent")
-    )
+    parents = first_records(messages, "parent_id").toDF("node", "parent")
     return with_group_values(find_roots(parents), "root", cascade_size=F.count("*")).select(
         F.col("node").alias("message_id"),
         F.col("root").alias("root_id"),

@@ -20,7 +20,7 @@ from topicstream.functions.text import hashtag_set
 from topicstream.model.leaderboard import by_message_count, count_by_topic
 from topicstream.operators.joins import attach
 from topicstream.operators.lists import row_per_word
-from topicstream.operators.ranking import top_per_group
+from topicstream.operators.ranking import top_overall, top_per_group
 from topicstream.sources.scratch import materialize, materialize_measured
 
 _LIFT_DECIMALS = 8
@@ -64,59 +64,84 @@ def bursts(
 ) -> DataFrame:
     """The runs of hours in which a topic stayed far above its own mean of the hours before.
 
-    The first ``baseline_hours`` of the data have no full baseline, so nothing bursts in them.
+    That baseline is held at its value before the burst until the burst ends, so a long plateau does
+    not become its own norm. Nothing bursts in the first ``baseline_hours`` of the data.
     """
-    start = F.unix_seconds("hour_start")
+    start = F.unix_seconds("hour_start").alias("start")
     hourly, measured = materialize_measured(_count_by_hour(matched), first=F.min(start))
-    high = _with_lift(hourly, baseline_hours).where(
+    busy = _with_lift(hourly, baseline_hours).where(
         (start >= F.lit(measured["first"]).cast("bigint") + baseline_hours * SECONDS_PER_HOUR)
-        & (F.round("lift", _LIFT_DECIMALS) >= min_lift)
         & (F.col("message_count") >= min_messages)
     )
-    # Along a run, the hour and the number of high hours so far rise in step.
-    high_hours = F.count("*").over(Window.partitionBy("subreddit").orderBy(start))
+    messages = F.col("message_count")
+    end = (start + SECONDS_PER_HOUR).alias("end")
+    hours = F.collect_list(F.struct(start, end, "baseline", messages, messages.alias("peak")))
+
+    def add_hour(found: Column, hour: Column) -> Column:
+        def stands_out(baseline: Column) -> Column:
+            return F.round(_lift(hour["peak"], baseline), _LIFT_DECIMALS) >= min_lift
+
+        last = F.try_element_at(found, F.lit(-1))
+        extended = (
+            last.withField("end", hour["end"])
+            .withField("message_count", last["message_count"] + hour["message_count"])
+            .withField("peak", F.greatest(last["peak"], hour["peak"]))
+        )
+        continues = (last["end"] == hour["start"]) & stands_out(last["baseline"])
+        return (
+            F.when(continues, F.array_append(F.slice(found, 1, F.size(found) - 1), extended))
+            .when(stands_out(hour["baseline"]), F.array_append(found, hour))
+            .otherwise(found)
+        )
+
+    in_order = F.sort_array(hours)
+    runs = F.aggregate(in_order, F.slice(in_order, 1, 0), add_hour).alias("runs")
     return (
-        high.withColumn("run", start - high_hours * SECONDS_PER_HOUR)
-        .groupBy("subreddit", "run")
-        .agg(
-            F.min("hour_start").alias("burst_start"),
-            F.timestamp_seconds(F.max(start) + SECONDS_PER_HOUR).alias("burst_end"),
-            F.sum("message_count").alias("message_count"),
-            F.max("lift").alias("peak_lift"),
+        busy.groupBy("subreddit")
+        .agg(runs)
+        .select("subreddit", F.inline("runs"))
+        .select(
+            "subreddit",
+            F.timestamp_seconds("start").alias("burst_start"),
+            F.timestamp_seconds("end").alias("burst_end"),
+            "message_count",
+            _lift(F.col("peak"), F.col("baseline")).alias("peak_lift"),
         )
-        .drop("run")
     )
 
 
+def recent_messages(records: DataFrame, days: int) -> DataFrame:
+    """The records of the messages that first arrived in the last ``days``, with that ``age``."""
+    day = F.unix_date(utc_date("received_at"))
+    age = F.lit(records.agg(F.max(day)).first()[0]).cast("int") - day
+    ages = records.groupBy("message_id").agg(F.max(age).alias("age"))
+    return attach(records.where(age < days), ages.where(F.col("age") < days), "message_id")
+
+
 def promising_topics(
-    matched: DataFrame, count: int = 20, days: int = 7, smoothing: int = 10
+    matched: DataFrame, days: int, count: int = 20, smoothing: int = 10
 ) -> DataFrame:
-    """The topics with the most ``expected_impressions`` in the ``days`` after the last arrival.
+    """The topics with the most ``expected_impressions`` in the next ``days``.
 
-    A message's impressions are its author's followers. Those of the last ``days`` are scaled by the
-    topic's ``growth`` in messages over the ``days`` before. Redeliveries count once.
+    ``matched`` holds the :func:`recent_messages` of twice as many days. A message's impressions are
+    its author's followers. Those of the last ``days`` are scaled by the topic's ``growth`` in
+    messages over the ``days`` before. Redeliveries count once.
     """
-    messages, measured = materialize_measured(
-        matched.groupBy("subreddit", "message_id").agg(
-            F.min(utc_date("received_at")).alias("day"),
-            F.zeroifnull(F.max("user_info.followers_count")).alias("followers"),
-        ),
-        last_day=F.max(F.unix_date("day")),
-    )
-    age = F.lit(measured["last_day"]).cast("int") - F.unix_date("day")
-    periods = messages.where(age < 2 * days).groupBy("subreddit")
-    counts = periods.agg(
-        F.count_if(age < days).alias("message_count"),
-        F.count_if(age >= days).alias("previous_count"),
-        F.sum(F.when(age < days, F.col("followers")).otherwise(0)).alias("impressions"),
+    is_recent = F.col("age") < days
+    messages = matched.groupBy("subreddit", "message_id", "age").agg(
+        F.zeroifnull(F.max("user_info.followers_count")).alias("followers")
+    )
+    counts = messages.groupBy("subreddit").agg(
+        F.count_if(is_recent).alias("message_count"),
+        F.count_if(~is_recent).alias("previous_count"),
+        F.sum(F.when(is_recent, F.col("followers")).otherwise(0)).alias("impressions"),
     )
     growth = (F.col("message_count") + smoothing) / (F.col("previous_count") + smoothing)
-    return (
-        counts.withColumn("growth", growth)
-        .withColumn("expected_impressions", F.col("impressions") * F.col("growth"))
-        .orderBy(F.desc("expected_impressions"), "subreddit")
-        .limit(count)
+    expected = counts.withColumns(
+        {"growth": growth, "expected_impressions": F.col("impressions") * growth}
     )
+    best = top_overall(expected, [F.desc("expected_impressions"), "subreddit"], count)
+    return best.select("place", *expected.columns)
 
 
 def rising_words(word_sets: DataFrame, count: int = 20, smoothing: int = 10) -> DataFrame:
@@ -185,16 +210,17 @@ def compare_shares(posts: DataFrame, matched: DataFrame) -> DataFrame:
 
 def late_shares(messages: DataFrame, allowances: Sequence[int] = _ALLOWANCES) -> DataFrame:
     """Per receiver and allowance in seconds: the records that took longer than that to arrive."""
-    delay, allowance = micros_between("created_at", "received_at"), F.col("allowance_seconds")
-    counts = (
-        messages.dropna(subset="created_at")
-        .withColumn("allowance_seconds", F.explode(F.lit(list(allowances)).cast("array<bigint>")))
-        .groupBy("receiver", allowance)
-        .agg(
+    delay = micros_between("created_at", "received_at")
+    beyond = (
+        F.struct(
+            F.lit(seconds).cast("bigint").alias("allowance_seconds"),
             F.count("*").alias("record_count"),
-            F.count_if(delay > allowance * MICROS_PER_SECOND).alias("late_count"),
+            F.count_if(delay > seconds * MICROS_PER_SECOND).alias("late_count"),
         )
+        for seconds in allowances
     )
+    receivers = messages.dropna(subset="created_at").groupBy("receiver")
+    counts = receivers.agg(F.array(*beyond).alias("sums")).select("receiver", F.inline("sums"))
     return counts.withColumn("late_share", F.col("late_count") / F.col("record_count"))
 
 
@@ -211,10 +237,14 @@ def _with_lift(hourly: DataFrame, baseline_hours: int) -> DataFrame:
         .rangeBetween(-baseline_hours * SECONDS_PER_HOUR, -1)
     )
     baseline = F.zeroifnull(F.sum("message_count").over(hours_before)) / baseline_hours
-    lift = (F.col("message_count") + 1) / (F.col("baseline") + 1)
+    lift = _lift(F.col("message_count"), F.col("baseline"))
     return hourly.withColumn("baseline", baseline).withColumn("lift", lift)
 
 
+def _lift(messages: Column, baseline: Column) -> Column:
+    return (messages + 1) / (baseline + 1)
+
+
 def _dated(messages: DataFrame) -> DataFrame:
     return messages.dropna(subset="created_at").withColumn("event_day", utc_date("created_at"))
 

@@ -80,13 +80,16 @@ class Classifier:
         ranked = self._scorer.rank(texts, count or self.rule.candidates, SCORE_DECIMALS)
         return ranked.withColumn("candidates", F.col("ranking.best")).drop("ranking")
 
+    def winner(self, candidates: Column) -> Column:
+        """The first of ``candidates`` that is large enough, or null."""
+        return F.get(F.filter(candidates, lambda topic: topic["word_count"] > self.min_words), 0)
+
     def label(self, texts: DataFrame) -> DataFrame:
         """Add ``label``, whether it is a topic (``matched``), and that topic's ``score``."""
         candidates, winner = F.col("candidates"), F.col("winner")
-        large_enough = F.filter(candidates, lambda topic: topic["word_count"] > self.min_words)
         return (
             self.with_candidates(texts)
-            .withColumn("winner", F.get(large_enough, 0))
+            .withColumn("winner", self.winner(candidates))
             .withColumns(
                 {
                     "label": F.coalesce(winner["subreddit"], fallback_label(candidates)),

@@ -20,6 +20,12 @@ def top_per_group(rows: DataFrame, group: str, order: Order, count: int) -> Data
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def top_overall(rows: DataFrame, order: Order, count: int) -> DataFrame:
+    """The first ``count`` rows, numbered from 1 in ``place``. No task gets more from any other."""
+    place = F.row_number().over(Window.partitionBy(F.spark_partition_id()).orderBy(*order))
+    return rows.orderBy(*order).limit(count).withColumn("place", place)
+
+
 def number_rows(rows: DataFrame, order: Order, into: str) -> DataFrame:
     """Number all rows from 1 in ``order``, which must have no ties."""
     counted = over_earlier_rows(rows, order, F.lit(1), F.sum, into)

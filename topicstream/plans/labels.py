@@ -1,10 +1,11 @@
 """Labelling the archived messages against the stored index, step by step."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from topicstream.analytics import coverage, labels
+from topicstream.analytics import coverage, judged, labels
 from topicstream.functions.text import printable_ascii
-from topicstream.model.classifier import only_matched
+from topicstream.model.classifier import english_word_sets, only_matched
 from topicstream.model.leaderboard import Leaderboard, count_by_topic, for_every_topic
 from topicstream.model.terms import with_weights
 from topicstream.plans import inputs
@@ -26,10 +27,11 @@ def term_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message's score for every topic that any of its words lists."""
+    """Each message's score for each of the ten largest topics, whether or not it is the label."""
     data = Dataset(spark, data_dir)
     weights = with_weights(inputs.stored_entries(data), inputs.stored_totals(data).topics)
-    return labels.all_scores(inputs.word_sets(data, "record_id"), weights)
+    largest = data.table("stored_totals").orderBy(F.desc("word_count"), "subreddit").limit(10)
+    return labels.scores_for(inputs.word_sets(data, "record_id"), weights, largest)
 
 
 def top_k_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +75,14 @@ def classifier_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.sweep_rule(inputs.word_sets(data), inputs.stored_classifier(data))
 
 
+def message_label_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic, how well the stored classifier agrees with people who read the messages."""
+    data = Dataset(spark, data_dir)
+    verdicts = judged.judged_messages(data.table("messages"), data.table("message_judgements"))
+    word_sets = english_word_sets(verdicts, data.stop_words).select("verdict", "words")
+    return judged.evaluate_labels(word_sets, inputs.stored_classifier(data))
+
+
 def unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message words that the stored index lacks, which show when it needs rebuilding."""
     data = Dataset(spark, data_dir)

@@ -1,8 +1,12 @@
 """Influence, cascades and groups in the network of responses."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicstream.analytics import network
+from topicstream.functions.text import word_set
+from topicstream.model.classifier import is_english_text
+from topicstream.model.records import first_records
 from topicstream.plans import inputs
 from topicstream.sources.dataset import Dataset
 
@@ -24,6 +28,16 @@ def message_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.cascades(Dataset(spark, data_dir).table("messages"))
 
 
+def thread_context_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message's own topic or, if its words give none, that of its conversation."""
+    data = Dataset(spark, data_dir)
+    firsts = first_records(data.table("messages"), "parent_id", "lang", "text")
+    words = F.when(is_english_text(), word_set("text", data.stop_words)).alias("words")
+    labelled = inputs.stored_classifier(data).label(firsts.select("message_id", "parent_id", words))
+    own_topic = F.when(F.col("matched"), F.col("label"))
+    return network.thread_topics(labelled.withColumn("subreddit", own_topic))
+
+
 def topic_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """To which topics the responses to each topic turn, to follow a conversation with a bid."""
     matched = inputs.matched_messages(Dataset(spark, data_dir), "message_id", "parent_id")

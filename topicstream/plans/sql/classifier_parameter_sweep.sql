@@ -7,7 +7,7 @@ ranked AS (
     SELECT *, row_number() OVER (
         PARTITION BY record_id ORDER BY round(score, 10) DESC, subreddit
     ) AS place
-    FROM score_topics LEFT JOIN stored_totals USING (subreddit)
+    FROM record_scores LEFT JOIN stored_totals USING (subreddit)
 ),
 winners AS (
     SELECT candidates, min_words, record_id, arg_min(subreddit, place) AS topic
@@ -16,8 +16,8 @@ winners AS (
 )
 SELECT candidates, min_words,
     count(topic) AS matched_records,
-    (SELECT count(DISTINCT record_id) FROM score_topics) - count(topic) AS too_small,
-    (SELECT count(DISTINCT record_id) FROM record_words ANTI JOIN score_topics USING (record_id))
+    (SELECT count(DISTINCT record_id) FROM record_scores) - count(topic) AS too_small,
+    (SELECT count(DISTINCT record_id) FROM record_words ANTI JOIN record_scores USING (record_id))
         AS no_known_word,
     (SELECT count(*) FROM english_records ANTI JOIN record_words USING (record_id)) AS no_words,
     count(DISTINCT topic) AS topics_used

@@ -1,4 +1,4 @@
--- Each record's score for every topic that one of its words lists.
-SELECT record_id, subreddit, sum(weight) AS score
-FROM record_words JOIN stored_index_entries USING (word)
-GROUP BY ALL
+-- Each record's scores for the ten largest topics.
+SELECT *
+FROM record_scores
+WHERE subreddit IN (SELECT subreddit FROM stored_totals ORDER BY word_count DESC, subreddit LIMIT 10)

@@ -4,5 +4,5 @@ SELECT record_id,
         PARTITION BY record_id ORDER BY round(score, 10) DESC, subreddit
     )::INT AS place,
     subreddit, score, coalesce(word_count > 15000, false) AS qualifies
-FROM score_topics LEFT JOIN stored_totals USING (subreddit)
+FROM record_scores LEFT JOIN stored_totals USING (subreddit)
 QUALIFY place <= 3

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from topicstream.analytics import trends
+from topicstream.functions.clock import DAYS_PER_WEEK
+from topicstream.model.classifier import english_word_sets, only_matched
 from topicstream.plans import inputs
 from topicstream.sources.dataset import Dataset
 
@@ -24,8 +26,12 @@ def topic_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bid_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty topics that promise most impressions next week, from their reach and growth."""
-    columns = ("message_id", "received_at", "user_info")
-    return trends.promising_topics(inputs.matched_messages(Dataset(spark, data_dir), *columns))
+    data = Dataset(spark, data_dir)
+    recent = trends.recent_messages(data.texts("messages"), days=2 * DAYS_PER_WEEK)
+    word_sets = english_word_sets(recent, data.stop_words)
+    texts = word_sets.select("message_id", "age", "user_info", "words")
+    matched = only_matched(inputs.stored_classifier(data).label(texts))
+    return trends.promising_topics(matched, days=DAYS_PER_WEEK)
 
 
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:

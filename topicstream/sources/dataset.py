@@ -20,6 +20,7 @@ SCHEMAS = {
         "hashtags array<string>, kind string, parent_id bigint, parent_user_id bigint"
     ),
     "message_lines": "line_id bigint, archive_name string, raw_line string",
+    "message_judgements": "judgement_id bigint, message_id bigint, subreddit string",
     "stored_index": "word string, counts string",
     "stored_totals": "subreddit string, word_count bigint",
     "stored_snapshots": "category string, content string",
