@@ -8,12 +8,15 @@ from pathlib import Path
 
 import pytest
 
+from tests.support.awkward import write_dataset
 from tests.support.compare import assert_same_rows, rows_of, select, tuples_of
+from tests.support.frames import at
 from topicstream.cli import main
 from topicstream.config import Config, ConfigError, Paths
 from topicstream.jobs.audits import quarantine_table
 from topicstream.jobs.indexing import index_each_dump, merge_dump
 from topicstream.jobs.monitors import MONITORS
+from topicstream.jobs.release import decision_table
 from topicstream.model.counts import SavedCounts
 from topicstream.sources.store import Store
 
@@ -63,8 +66,13 @@ def test_all_stages_run_from_one_configuration(spark, tmp_path, dumps, capsys):
     assert capsys.readouterr().out.strip() == '{"cats":2,"ants":0}'
     assert (tmp_path / "bars.json").read_text() == '{"cats":2,"ants":0}'
 
-    main(["feed", *common, "--archives", write_archive(tmp_path / "b.bz2", "purr", "purr")])
-    main(["leaderboard", *common, *DRAIN])
+    archives = ["--archives", archive, write_archive(tmp_path / "b.bz2", "purr", "purr")]
+    for _ in range(2):
+        main(["feed", *common, *archives])
+    with open(tmp_path / "bars.json") as earlier_reader:
+        main(["leaderboard", *common, *DRAIN, "--page", str(tmp_path / "bars.json")])
+        assert earlier_reader.read() == '{"cats":2,"ants":0}'
+    assert (tmp_path / "bars.json").read_text() == '{"dogs":3,"ants":0}'
     main(["serve", *common, "--set", "leaderboard.hidden_leaders=0"])
     assert capsys.readouterr().out.strip() == '{"cats":4,"dogs":3,"ants":0}'
 
@@ -73,6 +81,71 @@ def test_all_stages_run_from_one_configuration(spark, tmp_path, dumps, capsys):
     assert tuples_of(labels) == [("No matched", "Ann", 1), ("cats", "Ann", 4), ("dogs", "Ann", 3)]
 
 
+def test_raw_messages_reach_monitors_influencers_and_the_page(spark, tmp_path, dumps):
+    def line(number, author, followers, text, **fields):
+        user = {"id": author, "followers_count": followers}
+        return json.dumps({"id": number, "text": text, "lang": "en", "user": user, **fields})
+
+    lines = [
+        line(1, 10, 5, "purr"),
+        *[line(2, 20, 4, "RT purr", retweeted_status={"id": 1, "user": {"id": 10}})] * 2,
+        line(3, 30, None, "oui", lang="fr", in_reply_to_status_id=1, in_reply_to_user_id=10),
+        line(4, 10, 70, "bark"),
+        '{"delete": {"status": {"id": 9}}}',
+    ]
+    (tmp_path / "archive.json").write_text("\n".join(lines))
+    paths = {name: f"{tmp_path}/{name}" for name in ("store", "channel", "records", "streams")}
+    paths |= {"dumps": [dumps["1"]], "archives": [f"{tmp_path}/archive.json"]}
+    settings = [f"paths.{name} = {json.dumps(path)}" for name, path in paths.items()]
+    (tmp_path / "jobs.toml").write_text("\n".join([*settings, "labels.min_words = 0"]))
+
+    def run(*arguments):
+        main([*arguments, "--config", str(tmp_path / "jobs.toml"), *DRAIN])
+
+    for command in (["index"], ["feed"], ["records"], ["monitor", "influencers"]):
+        run(*command)
+    run("report", "influencers", "--output", f"{tmp_path}/live")
+    live = [("cats", 1, 20, 2, 8), ("cats", 2, 10, 1, 5), ("dogs", 1, 10, 1, 70)]
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/live")) == live
+
+    run("page", "--author-page", f"{tmp_path}/bars.json")
+    bars = [tuple(bar.values()) for bar in json.loads((tmp_path / "bars.json").read_text())]
+    assert bars == [(2, "dogs", 1, 10, 70), (3, "ants", 0, None, None)]
+
+    run("influencers", "--records", f"{tmp_path}/all records", "--output", f"{tmp_path}/ranked")
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/ranked")) == [
+        ("cats", 1, 10, pytest.approx(1.85 / 2.85, abs=1e-4), 70, 1, 1),
+        ("cats", 2, 20, pytest.approx(1 / 2.85, abs=1e-4), 4, 0, 0),
+    ]
+
+
+@pytest.mark.parametrize(("text", "verdict", "released"), [("mew", "cats", 1), ("dig", "ants", 0)])
+def test_a_run_is_released_only_if_it_labels_no_worse(
+    spark, folder, tmp_path, dumps, text, verdict, released
+):
+    record = (1, 0, at(0), 7, None, None, None, "en", text, None, "original", None, None)
+    write_dataset(tmp_path, messages=[record], message_judgements=[(1, 7, verdict)])
+    store = Store(folder / "store")
+    common = ["--store", store.folder.path, "--set", "labels.min_words=0"]
+    main(["index", "--dumps", dumps["1"], *common])
+    main(["release", "--dumps", dumps["2"], "--judged", str(tmp_path), *common])
+    assert ("mew" in entries(store)) == released
+    assert dict(tuples_of(store.totals.read().drop("run")))["ants"] == 1 - released
+    decision = decision_table(store).read().select("store_version", "right_count", "chosen")
+    assert tuples_of(decision) == [("candidate", *[released] * 2), ("current", *[1 - released] * 2)]
+
+
+def test_retiring_topics_touches_only_their_words_and_only_once(folder, tmp_path, dumps):
+    store = Store(folder / "store")
+    main(["index", "--dumps", dumps["1"], "--store", store.folder.path])
+    for _ in range(2):
+        main(["retire", "--dumps", dumps["2"], "--store", store.folder.path])
+    assert entries(store) == {"purr": {"cats": 0.5}, "nap": {"cats": 0.5}, "dig": {"ants": 1.0}}
+    assert tuples_of(store.totals.read().drop("run")) == [("ants", 1), ("cats", 2)]
+    assert store.index.read().where("run = 'all dumps'").count() == 2
+    assert (store.totals.version(), store.index.version()) == (2, 2)
+
+
 def test_a_later_run_replaces_whole_entries_and_totals(folder, dumps):
     store = Store(folder / "store")
     for path in (dumps["1"], dumps["2"], dumps["2"]):

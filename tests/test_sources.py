@@ -15,13 +15,18 @@ import zstandard
 from pyspark.sql import functions as F
 
 from tests.support.compare import rows_of, tuples_of
-from tests.support.frames import frame, plan_of
+from tests.support.frames import at, frame, plan_of
 from topicstream.jobs.audits import audit_archives, audit_dumps, quarantine_table
 from topicstream.jobs.loading import load_posts
-from topicstream.sources.archives import check_message_lines, english_lines, typed_messages
+from topicstream.sources.archives import (
+    check_message_lines,
+    english_lines,
+    typed_messages,
+    typed_records,
+)
 from topicstream.sources.channels import KafkaChannel, kafka_lines, kafka_records, line_channel
 from topicstream.sources.dumps import check_post_lines, typed_posts
-from topicstream.sources.lines import read_lines
+from topicstream.sources.lines import list_files, read_lines, read_named_lines
 from topicstream.sources.parallelism import spread
 
 POST = '{"subreddit": "cats", "body": "purr"}'
@@ -155,6 +160,39 @@ def test_dumps_load_whatever_their_codec_and_field_order(spark, tmp_path):
     assert read_lines(spark, list(dumps.values())).count() == 3 * len(codecs)
 
 
+def test_records_know_their_kind_and_both_parents(spark):
+    reply = {"in_reply_to_status_id": 3, "in_reply_to_user_id": 4}
+    extras = [
+        {"user": {"id": 9, "followers_count": 12}, "in_reply_to_user_id": 4},
+        {"user": {"followers_count": "12"}, "retweeted_status": [5], **reply},
+        {"retweeted_status": {"id": 5, "user": {"id": 6}}, **reply},
+        {"retweeted_status": {"user": "me", "id": 5}},
+        {"retweeted_status": {}, **reply},
+        {"id": None},
+    ]
+    raw = [json.dumps({"id": n, "text": "", **extra}) for n, extra in enumerate(extras)]
+    records = typed_records(lines(spark, raw))
+    columns = ["message_id", "user_info.followers_count", "kind", "parent_id", "parent_user_id"]
+    assert tuples_of(records.select(columns)) == [
+        (0, 12, "original", None, 4),
+        (1, None, "reply", 3, 4),
+        (2, None, "reshare", 5, 6),
+        (3, None, "reshare", 5, None),
+        (4, None, "reshare", None, None),
+    ]
+
+
+def test_named_paths_are_read_in_one_scan_whatever_their_files_are_called(spark, tmp_path):
+    for name, file in (("a", "x y%20+.txt"), ("a", "[1]{*}.txt"), ("b c", "plain")):
+        (tmp_path / name).mkdir(exist_ok=True)
+        (tmp_path / name / file).write_text(file[0])
+    paths = {"one": str(tmp_path / "a"), "two": f"file://{tmp_path}/b c"}
+    named = read_named_lines(spark, paths, "name")
+    assert plan_of(named).count("FileScan") == 1
+    assert tuples_of(named) == [("[", "one"), ("p", "two"), ("x", "one")]
+    assert read_lines(spark, list_files(spark, [str(tmp_path)])).count() == 3
+
+
 def test_audits_set_suspect_lines_aside_unchanged(spark, folder):
     quarantine = quarantine_table(folder)
     ddl = "line_id bigint, {} string, raw_line string"
@@ -166,7 +204,7 @@ def test_audits_set_suspect_lines_aside_unchanged(spark, folder):
         ("malformed", 2, 0.5),
     ]
     kept = [(2, "d", "malformed", " {"), (3, "d", "malformed", " {"), (4, "d", "blank", "")]
-    assert tuples_of(quarantine.read()) == kept
+    assert tuples_of(quarantine.read()) == [(*line, 1) for line in kept]
 
     messages = [(number, "a", line) for number, line in enumerate(MESSAGE_STATUSES)]
     audit_archives(frame(spark, ddl.format("archive_name"), messages), quarantine)
@@ -193,7 +231,8 @@ def test_a_kafka_address_becomes_connector_options(spark):
 def test_lines_travel_through_kafka_records_as_utf8(spark):
     records = kafka_records(lines(spark, ["é🔥"]))
     assert tuples_of(records) == [("é🔥".encode(),)]
-    assert tuples_of(kafka_lines(records)) == [("é🔥",)]
+    place = {"partition": F.lit(1), "offset": F.lit(7), "timestamp": F.lit(at(0))}
+    assert tuples_of(kafka_lines(records.withColumns(place))) == [(2**48 + 7, 1, at(0), "é🔥")]
 
 
 def test_only_inputs_of_few_files_are_shuffled(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Streams give the same answer wherever their batches end, and however often they are stopped."""
 
+import json
 import random
 from contextlib import suppress
 from itertools import count
@@ -9,19 +10,22 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support.compare import tuples_of
-from tests.support.frames import at, frame, settings
+from tests.support.frames import at, frame, settings, unreadable_rows
+from topicstream.config import Config
 from topicstream.model.classifier import NO_KNOWN_WORD, TOPICS_TOO_SMALL, english_word_sets
 from topicstream.model.leaderboard import Leaderboard
 from topicstream.operators.scoring import ScoringLimits
-from topicstream.sources.channels import FolderChannel
+from topicstream.sources.channels import NUMBERED_LINE_SCHEMA, FolderChannel
 from topicstream.sources.dataset import SCHEMAS
 from topicstream.sources.store import Store
 from topicstream.streaming.base import Pace, running
+from topicstream.streaming.deletions import DeletionStream
 from topicstream.streaming.hashtags import HourlyHashtags
 from topicstream.streaming.indexing import IndexStream
 from topicstream.streaming.intake import LateRecords, ReceiverCounts, united
 from topicstream.streaming.labelling import MATCHED_SCHEMA, LabelStream, LiveClassifier
 from topicstream.streaming.leaderboard import LeaderboardHistory, LeaderboardStream
+from topicstream.streaming.periods import near_slots
 from topicstream.streaming.responses import EarlyResponses
 from topicstream.streaming.sessions import AuthorSessions
 from topicstream.streaming.topics import DistinctTopicCounts, LiveInfluencers, SlidingTopicCounts
@@ -103,7 +107,9 @@ def test_the_leaderboard_counts_a_repeated_batch_once(folder, store):
 
 
 @pytest.mark.parametrize(
-    "limits", [ScoringLimits(), ScoringLimits(broadcast_bytes=0)], ids=["broadcast", "joined"]
+    "limits",
+    [ScoringLimits(), ScoringLimits(preload=False), ScoringLimits(broadcast_bytes=0)],
+    ids=["broadcast", "looked up", "joined"],
 )
 def test_a_running_stream_follows_the_index_but_keeps_its_totals(spark, folder, store, limits):
     inbox = Inbox(folder)
@@ -162,6 +168,14 @@ def test_intake_limits_lose_no_record(folder):
     assert tuples_of(job.result()) == [(0, at(0), 6, 3, 6), (1, at(0), 2, 1, 2)]
 
 
+def test_by_default_a_batch_takes_8000_records_for_each_second(spark, folder):
+    channel, pace = FolderChannel(folder / "inbox", SCHEMAS["messages"]), Config().stream
+    channel.publish(spark.range(20_000, numPartitions=1).select(F.lit(0).alias("receiver")))
+    query = ReceiverCounts(folder / "job").start(channel.subscribe(pace.batch_rows), DRAIN)
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [8_000, 8_000, 4_000]
+
+
 def test_lateness_does_not_depend_on_where_a_batch_ends(folder):
     def record(number, received, created):
         return {"record_id": number, "received_at": at(received), "created_at": at(created)}
@@ -230,6 +244,61 @@ def test_a_response_pairs_within_the_hour_whichever_comes_first(folder):
     assert tuples_of(job.result()) == [(1, 2, 7, HOUR), (1, 5, 7, 0)]
 
 
+def test_a_late_batch_reads_only_the_hours_around_it(folder, store):
+    """The files of the first batch are emptied of their rows, so reading any of them would fail."""
+
+    def record(seconds, **columns):
+        times = {"created_at": at(seconds), "received_at": at(seconds)}
+        return english("purr", user_id=1, message_id=seconds, **times, **columns)
+
+    jobs = {
+        "records": EarlyResponses(folder / "records"),
+        "spans": AuthorSessions(folder / "spans"),
+        "hourly": LeaderboardHistory(folder / "hourly", LiveClassifier(store), (), size=1),
+    }
+    for table, job in jobs.items():
+        inbox = Inbox(job.folder)
+        inbox.play(job, record(0, kind="original"))
+        with unreadable_rows(job.folder / table):
+            inbox.play(job, record(DAY + 60, parent_id=DAY), record(DAY, kind="original"))
+    assert [row[2:] for row in tuples_of(jobs["records"].result())] == [(DAY, 60)]
+    assert jobs["records"].records.read().count() == 3
+    assert [row[1:] for row in tuples_of(jobs["spans"].result())] == [
+        (at(0), at(0), 1),
+        (at(DAY), at(DAY + 60), 2),
+    ]
+    assert [row[3] for row in tuples_of(jobs["hourly"].result())] == [1, 3]
+
+
+def test_the_time_between_two_touched_stretches_is_skipped(spark):
+    times = spark.range(200).where(near_slots("id", "id", [2, 3, 15], length=10))
+    assert [time for (time,) in tuples_of(times)] == [*range(10, 50), *range(140, 170)]
+    scattered = spark.range(0, 50_000, 100)
+    assert scattered.where(near_slots("id", "id", range(0, 5_000, 10), length=10)).count() == 500
+
+
+def test_a_notice_hits_messages_before_and_after_it_and_across_restarts(folder, store):
+    def message(number, reshares=None, **fields):
+        reshared = {"retweeted_status": {"id": reshares}} if reshares else {}
+        line = {"id": number, "text": "purr", "lang": "en", **reshared, **fields}
+        return {"line_id": number, "raw_line": json.dumps(line)}
+
+    def notice(number):
+        return {"raw_line": json.dumps({"delete": {"status": {"id": number}}})}
+
+    inbox = Inbox(folder, NUMBERED_LINE_SCHEMA)
+    batches = {
+        (3, 0, 1): [message(1), message(2, 1), message(3, in_reply_to_status_id=1), message(4, 5)],
+        (2, 3, 1): [notice(1), notice(1), notice(4), notice("3"), message(5), message(6)],
+    }
+    inbox.send(notice(5))
+    for counts, rows in batches.items():
+        inbox.send(*rows)
+        job = inbox.drain(lambda: DeletionStream(folder / "job", LiveClassifier(store), ()))
+        assert ("cats", *counts) in tuples_of(job.result())
+    assert tuples_of(job.standing().select("line_id", "label")) == [(3, "cats"), (6, "cats")]
+
+
 def test_responses_still_pair_after_a_restart_with_more_partitions(spark, folder):
     original = {"message_id": 7, "kind": "original", "created_at": at(0)}
     inbox, restarted = Inbox(folder), EarlyResponses(folder / "job")
@@ -240,7 +309,7 @@ def test_responses_still_pair_after_a_restart_with_more_partitions(spark, folder
     assert len(pairs) == len(set(pairs)) == 60
 
 
-@pytest.mark.parametrize("kind", [SlidingTopicCounts, HourlyHashtags, EarlyResponses])
+@pytest.mark.parametrize("kind", [SlidingTopicCounts, HourlyHashtags])
 def test_a_watermark_lets_old_state_go(folder, kind):
     def watermarked(source):
         return source.withColumn("subreddit", F.lit("cats")).withWatermark("created_at", "1 hour")

@@ -10,7 +10,7 @@ from tests.support.compare import tuples_of
 from tests.support.frames import frame, settings
 from topicstream.sources import tables
 from topicstream.sources.scratch import materialize, materialize_measured, temporary_tables
-from topicstream.sources.tables import LatestTable, Mark, SumTable, Table
+from topicstream.sources.tables import KeyedTable, LatestTable, Mark, SumTable, Table
 
 SCHEMA = "name string, amount bigint"
 
@@ -29,21 +29,45 @@ def test_a_new_table_is_empty(folder):
 
 
 def test_an_upsert_replaces_inserts_and_keeps(folder, rows):
-    table = Table(folder, SCHEMA)
+    table = KeyedTable(folder, SCHEMA, "name", "amount")
     table.replace(rows(a=1, b=2))
     earlier = table.read()
     for _ in range(2):
-        table.upsert(rows(b=0, B=3), "name")
+        table.upsert(rows(b=0, B=3))
         assert tuples_of(table.read()) == [("B", 3), ("a", 1), ("b", 0)]
     assert dict(tuples_of(earlier)) == {"a": 1, "b": 2}
 
 
+def test_an_upsert_writes_only_its_own_rows_and_a_null_deletes(spark, folder, rows, monkeypatch):
+    table = KeyedTable(folder, SCHEMA, "name", "amount")
+    table.replace(rows(a=1, b=2, c=3, d=4))
+    table.upsert(rows(a=None, b=5))
+    assert spark.read.parquet(f"{folder.path}/parts/*").count() == 6
+    assert content(table) == {"b": 5, "c": 3, "d": 4}
+    monkeypatch.setattr(tables, "PARTS_PER_MERGE", 3)
+    table.upsert(rows(b=None))
+    table.upsert(rows(a=6))
+    assert content(table) == {"a": 6, "c": 3, "d": 4}
+
+
+def test_one_gate_puts_writes_to_two_tables_into_effect(folder, rows):
+    both = [KeyedTable(folder / name, SCHEMA, "name", "amount") for name in "xy"]
+    for table in both:
+        table.replace(rows(a=1))
+        table.upsert(rows(b=9), Mark("rejected", gate="never"))
+        table.upsert(rows(a=2), Mark("accepted", gate="open"))
+    assert list(map(content, both)) == [{"a": 1}] * 2
+    assert tuples_of(both[0].read(both[0].newest_version())) == [("a", 2)]
+    (folder / "open").create_text("")
+    assert list(map(content, both)) == [{"a": 2}] * 2
+
+
 def test_a_failed_write_leaves_the_table_readable(folder, rows):
-    table = Table(folder, SCHEMA)
+    table = KeyedTable(folder, SCHEMA, "name", "amount")
     table.replace(rows(a=1))
     doomed = rows(a=2).withColumn("amount", F.raise_error("name").cast("bigint"))
     with pytest.raises(PySparkException):
-        table.upsert(doomed, "name", Mark("job"))
+        table.upsert(doomed, Mark("job"))
     assert content(table) == {"a": 1}
     assert not table.has(Mark("job"))
 

@@ -12,10 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from topicstream.config import Config, ConfigError
 from topicstream.jobs.audits import audit_archives, audit_dumps, lines_to_audit, quarantine_table
 from topicstream.jobs.feed import run_feed_job
-from topicstream.jobs.indexing import index_each_dump, run_index_job, run_merge_job
-from topicstream.jobs.live import run_all_jobs, run_label_job, run_leaderboard_job
+from topicstream.jobs.indexing import index_each_dump, read_posts, run_index_job, run_merge_job
+from topicstream.jobs.influencers import run_influencer_job
+from topicstream.jobs.live import (
+    run_all_jobs,
+    run_deletions_job,
+    run_label_job,
+    run_leaderboard_job,
+    run_page_job,
+    run_records_job,
+)
 from topicstream.jobs.loading import load_messages, load_posts
 from topicstream.jobs.monitors import MONITORS, open_monitor, run_monitors
+from topicstream.jobs.release import run_release_job
+from topicstream.jobs.retirement import retire_topics
 from topicstream.jobs.serving import run_serve_job
 from topicstream.plans.catalog import all_queries
 from topicstream.session import open_session
@@ -31,6 +41,8 @@ _PATH_HELP = {
     "records": "folder in which typed message records arrive as Parquet",
     "streams": "folder for the checkpoints and tables of the streams",
     "page": "file that gets the page's JSON",
+    "author_page": "file that gets the JSON of the bars with their leading authors",
+    "judged": "folder with the Parquet tables messages and message_judgements",
 }
 _PATH_LISTS = ("dumps", "archives")
 
@@ -65,6 +77,18 @@ def _merge(spark: SparkSession, config: Config, _: Namespace) -> None:
     run_merge_job(spark, config)
 
 
+def _release(spark: SparkSession, config: Config, _: Namespace) -> None:
+    """Index forum dumps, but put the result in use only if it labels judged messages no worse."""
+    run_release_job(spark, config).show()
+
+
+def _retire(spark: SparkSession, config: Config, arguments: Namespace) -> None:
+    """Remove from the store every topic that has no total, or no post in the dumps."""
+    config.paths.require("dumps", "store")
+    posts = read_posts(spark, *config.paths.dumps)
+    _deliver(retire_topics(config.store(spark), posts), arguments.output)
+
+
 def _import(spark: SparkSession, config: Config, arguments: Namespace) -> None:
     """Fill the store from the stored_* tables of a dataset."""
     data = Dataset(spark, arguments.dataset)
@@ -108,6 +132,26 @@ def _leaderboard(spark: SparkSession, config: Config, _: Namespace) -> None:
     run_leaderboard_job(spark, config)
 
 
+def _page(spark: SparkSession, config: Config, _: Namespace) -> None:
+    """Feed new archives, and keep the page's bars with their leading authors current."""
+    run_page_job(spark, config)
+
+
+def _deletions(spark: SparkSession, config: Config, arguments: Namespace) -> None:
+    """Label and count the channel's messages, withdrawing those that its notices delete."""
+    _deliver(run_deletions_job(spark, config), arguments.output)
+
+
+def _records(spark: SparkSession, config: Config, _: Namespace) -> None:
+    """Turn the channel's lines into the typed records that the monitors read."""
+    run_records_job(spark, config)
+
+
+def _influencers(spark: SparkSession, config: Config, arguments: Namespace) -> None:
+    """Add message archives to the typed records, and list each topic's leading accounts."""
+    _deliver(run_influencer_job(spark, config), arguments.output)
+
+
 def _serve(spark: SparkSession, config: Config, _: Namespace) -> None:
     """Print the bars of the page as JSON."""
     print(run_serve_job(spark, config))
@@ -155,12 +199,14 @@ def _parser() -> ArgumentParser:
         )
         for path in paths:
             count = "+" if path in _PATH_LISTS else None
-            own.add_argument(f"--{path}", nargs=count, help=_PATH_HELP[path])
+            own.add_argument(f"--{path.replace('_', '-')}", nargs=count, help=_PATH_HELP[path])
         return own
 
     index = add("index", _index, "dumps", "store")
     index.add_argument("--each-dump", action="store_true", help="one resumable run per new dump")
     add("merge", _merge, "dumps", "store")
+    add("release", _release, "dumps", "store", "judged")
+    retire = add("retire", _retire, "dumps", "store")
     add("import", _import, "store").add_argument("dataset", help="folder of Parquet tables")
     audit, load = add("audit", _audit, *_PATH_LISTS), add("load", _load, *_PATH_LISTS)
     for own in (audit, load):
@@ -169,7 +215,11 @@ def _parser() -> ArgumentParser:
     load.add_argument("table", help="new folder for the table")
     add("feed", _feed, "archives", "channel")
     label = add("label", _label, "channel", "store", "streams")
-    add("leaderboard", _leaderboard, "channel", "store", "streams")
+    add("leaderboard", _leaderboard, "channel", "store", "streams", "page")
+    add("page", _page, "archives", "channel", "store", "streams", "author_page")
+    deletions = add("deletions", _deletions, "channel", "store", "streams")
+    add("records", _records, "channel", "records", "streams")
+    influencers = add("influencers", _influencers, "archives", "records", "store")
     add("serve", _serve, "store", "page")
     add("all", _all, "dumps", "archives", "store", "channel", "streams", "page")
     monitor = add("monitor", _monitor, "records", "store", "streams")
@@ -180,7 +230,7 @@ def _parser() -> ArgumentParser:
     query.formatter_class, query.epilog = RawDescriptionHelpFormatter, _query_list()
     query.add_argument("query", choices=all_queries(), metavar="query", help="see below")
     query.add_argument("dataset", help="folder of Parquet tables")
-    for own in (audit, label, report, query):
+    for own in (retire, audit, label, deletions, influencers, report, query):
         own.add_argument("--output", help="new folder for the rows as Parquet; else some are shown")
     return parser
 

@@ -13,9 +13,12 @@ from topicstream.functions.text import ENGLISH_STOP_WORDS
 from topicstream.model.classifier import LabelRule
 from topicstream.model.leaderboard import Leaderboard
 from topicstream.operators.scoring import ScoringLimits
+from topicstream.sources.channels import Channel, FolderChannel, line_channel
+from topicstream.sources.dataset import SCHEMAS
 from topicstream.sources.location import Location
 from topicstream.sources.store import Store
 from topicstream.streaming.base import Pace
+from topicstream.streaming.labelling import LiveClassifier
 
 
 class ConfigError(ValueError):
@@ -33,6 +36,8 @@ class Paths:
     records: str | None = None
     streams: str | None = None
     page: str | None = None
+    author_page: str | None = None
+    judged: str | None = None
 
     def __post_init__(self) -> None:
         if isinstance(self.dumps, str) or isinstance(self.archives, str):
@@ -81,6 +86,27 @@ class Config:
         self.paths.require("store")
         return Store(Location(spark, self.paths.store))
 
+    def channel(self, spark: SparkSession) -> Channel:
+        """The channel of raw message lines at ``paths.channel``."""
+        self.paths.require("channel")
+        ledger = self.stream_folder(spark, "sent") if self.paths.streams else None
+        return line_channel(spark, self.paths.channel, self.stream.file_rows, ledger)
+
+    def records(self, spark: SparkSession) -> FolderChannel:
+        """The channel of typed message records at ``paths.records``."""
+        self.paths.require("records")
+        folder = Location(spark, self.paths.records)
+        return FolderChannel(folder, SCHEMAS["messages"], rows_per_file=self.stream.file_rows)
+
+    def stream_folder(self, spark: SparkSession, name: str) -> Location:
+        """The folder, under ``paths.streams``, of the stream called ``name``."""
+        self.paths.require("streams")
+        return Location(spark, self.paths.streams) / name
+
+    def classifier(self, spark: SparkSession) -> LiveClassifier:
+        """A classifier that follows the index of the store."""
+        return LiveClassifier(self.store(spark), self.labels, self.scoring)
+
     def overridden(self, sections: Mapping[str, Mapping[str, Any]]) -> Config:
         """A copy with the given settings, by section and name, changed."""
         known = {section.name for section in fields(self)}

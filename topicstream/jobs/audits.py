@@ -14,14 +14,15 @@ from topicstream.sources.tables import Table
 
 
 def quarantine_table(folder: Location) -> Table:
-    """Suspect lines, unchanged, with the dump or archive they came from."""
-    return Table(folder, "line_id bigint, source string, status string, raw_line string")
+    """Suspect lines, unchanged, with the dump or archive they came from and how often."""
+    schema = "line_id bigint, source string, status string, raw_line string, line_count bigint"
+    return Table(folder, schema)
 
 
 def lines_to_audit(spark: SparkSession, paths: Sequence[str], source: str) -> DataFrame:
     """The lines of files, each with its path in the column ``source``.
 
-    Files give no ``line_id``, so the copies of a suspect line under one path are quarantined once.
+    Files give no ``line_id``, so the copies of a suspect line under one path share a row.
     """
     lines = read_named_lines(spark, {path: path for path in paths}, source)
     return lines.withColumn("line_id", F.lit(None).cast("bigint"))

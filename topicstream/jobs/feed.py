@@ -1,16 +1,32 @@
 """The feed job: from message archives to the channel that the streams read."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from topicstream.config import Config
 from topicstream.sources.archives import english_lines
-from topicstream.sources.channels import Channel, line_channel
-from topicstream.sources.lines import read_lines
+from topicstream.sources.channels import Channel, KafkaChannel
+from topicstream.sources.lines import list_files, read_lines
 
 
 def run_feed_job(spark: SparkSession, config: Config) -> Channel:
     """Publish each English message line of the configured archives once, as it stands."""
     config.paths.require("archives", "channel")
-    channel = line_channel(spark, config.paths.channel)
-    channel.publish(english_lines(read_lines(spark, config.paths.archives)))
+    channel = config.channel(spark)
+    if isinstance(channel, KafkaChannel):
+        config.paths.require("streams")
+    publish_archives(spark, config.paths.archives, english_lines, channel)
     return channel
+
+
+def publish_archives(
+    spark: SparkSession,
+    archives: Sequence[str],
+    convert: Callable[[DataFrame], DataFrame],
+    channel: Channel,
+) -> None:
+    """Publish the converted lines of the files that ``channel`` has not had yet."""
+    new_files = sorted(set(list_files(spark, archives)) - channel.origins())
+    if new_files:
+        channel.publish(convert(read_lines(spark, new_files)), origins=new_files)

@@ -37,24 +37,24 @@ class IndexRun:
         cls, spark: SparkSession, name: str, path: str, stop_words: Collection[str]
     ) -> IndexRun:
         """The run over the dump at ``path`` alone, which a store remembers by ``name``."""
-        return cls(count_terms(_read_posts(spark, path), stop_words), name, _dump_mark(name))
+        return cls(count_terms(read_posts(spark, path), stop_words), name, _dump_mark(name))
 
     def write_totals(self, store: Store) -> None:
         """The first write: replace the totals of the run's topics."""
         totals = self.terms.totals.rows.withColumn("run", F.lit(self.name))
-        store.totals.upsert(totals, "subreddit", self.mark)
+        store.totals.upsert(totals, self.mark)
 
     def write(self, store: Store) -> None:
         """Both writes: the totals, then the whole entries of the run's words."""
         self.write_totals(store)
         entries = pack_index(self.terms.frequencies()).withColumn("run", F.lit(self.name))
-        store.index.upsert(entries, "word", self.mark)
+        store.index.upsert(entries, self.mark)
 
 
 def run_index_job(spark: SparkSession, config: Config) -> Store:
     """Index all configured dumps together into the configured store."""
     config.paths.require("dumps", "store")
-    store, posts = config.store(spark), _read_posts(spark, *config.paths.dumps)
+    store, posts = config.store(spark), read_posts(spark, *config.paths.dumps)
     with temporary_tables():
         IndexRun(count_terms(posts, config.text.stop_words)).write(store)
     return store
@@ -63,10 +63,10 @@ def run_index_job(spark: SparkSession, config: Config) -> Store:
 def run_totals_job(spark: SparkSession, config: Config) -> Store:
     """Make only the first write of :func:`run_index_job`, which needs no shuffle by word."""
     config.paths.require("dumps", "store")
-    store, posts = config.store(spark), _read_posts(spark, *config.paths.dumps)
+    store, posts = config.store(spark), read_posts(spark, *config.paths.dumps)
     by_topic = post_words(posts, config.text.stop_words).groupBy("subreddit")
     totals = by_topic.agg(F.count("word").alias("word_count"), F.lit(FULL_RUN).alias("run"))
-    store.totals.upsert(totals, "subreddit")
+    store.totals.upsert(totals)
     return store
 
 
@@ -102,7 +102,7 @@ def merge_dump(
     spark: SparkSession, name: str, path: str, counts: SavedCounts, stop_words: Collection[str]
 ) -> bool:
     """Add a dump's words to saved counts. Returns false if a dump of that name is already in."""
-    return counts.add(_read_posts(spark, path), stop_words, _dump_mark(name))
+    return counts.add(read_posts(spark, path), stop_words, _dump_mark(name))
 
 
 def with_outcome(after: DataFrame, before: DataFrame, key: str, run: str = FULL_RUN) -> DataFrame:
@@ -113,7 +113,8 @@ def with_outcome(after: DataFrame, before: DataFrame, key: str, run: str = FULL_
     return after.join(stored, key, "left").withColumn("outcome", outcome).drop("was_stored")
 
 
-def _read_posts(spark: SparkSession, *paths: str) -> DataFrame:
+def read_posts(spark: SparkSession, *paths: str) -> DataFrame:
+    """The topic and body of every usable post in the dumps at ``paths``."""
     return post_texts(read_lines(spark, paths))
 
 

@@ -1,4 +1,4 @@
-"""The streams on raw messages, and all stages from dumps to leaderboard in one go."""
+"""The streams on raw messages, alone or together with the jobs that feed them."""
 
 from dataclasses import replace
 
@@ -9,12 +9,15 @@ from topicstream.config import Config
 from topicstream.jobs.feed import run_feed_job
 from topicstream.jobs.indexing import run_index_job
 from topicstream.model.classifier import english_word_sets
-from topicstream.sources.archives import typed_messages
-from topicstream.sources.channels import line_channel
+from topicstream.sources.archives import typed_messages, typed_records
 from topicstream.sources.location import Location
 from topicstream.sources.store import Store
-from topicstream.streaming.labelling import LabelStream, LiveClassifier
+from topicstream.streaming.base import StreamJob, running, wait_for
+from topicstream.streaming.deletions import DeletionStream
+from topicstream.streaming.intake import RecordFeed
+from topicstream.streaming.labelling import LabelStream, MatchedFeed
 from topicstream.streaming.leaderboard import LeaderboardStream
+from topicstream.streaming.page import AuthorPage
 
 _LABELLED_COLUMNS = "line_id bigint, message_id bigint, user_name string"
 
@@ -22,24 +25,65 @@ _LABELLED_COLUMNS = "line_id bigint, message_id bigint, user_name string"
 def run_label_job(spark: SparkSession, config: Config) -> DataFrame:
     """Label every English message of the channel; once the stream ends, return all labels."""
     config.paths.require("channel", "store", "streams")
-    folder = Location(spark, config.paths.streams) / "labels"
-    classifier = LiveClassifier(config.store(spark), config.labels, config.scoring)
-    job = LabelStream(folder, classifier, _LABELLED_COLUMNS)
-    job.start(_english_messages(spark, config), config.stream).awaitTermination()
-    return job.result()
+    folder = config.stream_folder(spark, "labels")
+    job = LabelStream(folder, config.classifier(spark), _LABELLED_COLUMNS)
+    return _run(job, _english_messages(spark, config), config)
 
 
 def run_leaderboard_job(spark: SparkSession, config: Config) -> Store:
-    """Count the channel's messages by topic and publish the leaderboard after every batch."""
+    """Count the channel's messages by topic, and publish snapshot and page after every batch."""
     config.paths.require("channel", "store", "streams")
-    store = config.store(spark)
-    folder = Location(spark, config.paths.streams) / "leaderboard"
-    classifier = LiveClassifier(store, config.labels, config.scoring)
-    job = LeaderboardStream(folder, classifier, store.snapshots, config.leaderboard)
-    job.start(_english_messages(spark, config), config.stream).awaitTermination()
+    store, folder = config.store(spark), config.stream_folder(spark, "leaderboard")
+    page = Location(spark, config.paths.page) if config.paths.page else None
+    classifier = config.classifier(spark)
+    job = LeaderboardStream(folder, classifier, store.snapshots, config.leaderboard, page)
+    _run(job, _english_messages(spark, config), config)
     return store
 
 
+def run_records_job(spark: SparkSession, config: Config) -> DataFrame:
+    """Turn the channel's lines into the typed records of ``paths.records``."""
+    config.paths.require("channel", "records", "streams")
+    job = RecordFeed(config.stream_folder(spark, "records"), config.records(spark))
+    return _run(job, _lines(spark, config), config)
+
+
+def run_deletions_job(spark: SparkSession, config: Config) -> DataFrame:
+    """Label and count the channel's messages, honouring its delete notices."""
+    config.paths.require("channel", "store", "streams")
+    folder = config.stream_folder(spark, "deletions")
+    job = DeletionStream(folder, config.classifier(spark), config.text.stop_words)
+    return _run(job, _with_line_id(_lines(spark, config)), config)
+
+
+def run_page_job(spark: SparkSession, config: Config) -> DataFrame:
+    """Feed any new archives, and keep the bars with their authors in ``paths.author_page``.
+
+    One stream parses and labels the channel's lines, and a second follows it to count and publish.
+    """
+    config.paths.require("channel", "store", "streams", "author_page")
+    if config.paths.archives:
+        run_feed_job(spark, config)
+    classifier, folder = config.classifier(spark), config.stream_folder(spark, "page")
+    feed = MatchedFeed(folder / "feed", classifier, config.stream.file_rows)
+    page = AuthorPage(
+        folder / "bars",
+        classifier.totals.rows,
+        config.store(spark).snapshots,
+        config.leaderboard,
+        Location(spark, config.paths.author_page),
+    )
+    records = typed_records(_lines(spark, config), need_id=False)
+    word_sets = english_word_sets(records, config.text.stop_words)
+    with (
+        running(page.start(feed.channel.subscribe(config.stream.batch_rows))) as publishing,
+        running(feed.start(word_sets, config.stream)) as labelling,
+    ):
+        wait_for([labelling] if config.stream.until_drained else [labelling, publishing])
+        publishing.processAllAvailable()
+    return page.result()
+
+
 def run_all_jobs(spark: SparkSession, config: Config) -> Store:
     """Index the dumps, publish the archives, and count the channel until it is drained."""
     config.paths.require("dumps", "archives", "store", "channel", "streams")
@@ -49,9 +93,22 @@ def run_all_jobs(spark: SparkSession, config: Config) -> Store:
     return run_leaderboard_job(spark, draining)
 
 
+def _run(job: StreamJob, source: DataFrame, config: Config) -> DataFrame:
+    job.start(source, config.stream).awaitTermination()
+    return job.result()
+
+
+def _lines(spark: SparkSession, config: Config) -> DataFrame:
+    return config.channel(spark).subscribe(config.stream.batch_rows)
+
+
+def _with_line_id(lines: DataFrame) -> DataFrame:
+    if "line_id" in lines.columns:
+        return lines
+    return lines.withColumn("line_id", F.lit(None).cast("bigint"))
+
+
 def _english_messages(spark: SparkSession, config: Config) -> DataFrame:
-    lines = line_channel(spark, config.paths.channel).subscribe(config.stream.intake_limit)
-    if "line_id" not in lines.columns:
-        lines = lines.withColumn("line_id", F.lit(None).cast("bigint"))
-    messages = english_word_sets(typed_messages(lines), config.text.stop_words)
-    return messages.select("line_id", "message_id", "user_name", "words")
+    messages = typed_messages(_with_line_id(_lines(spark, config)))
+    word_sets = english_word_sets(messages, config.text.stop_words)
+    return word_sets.select("line_id", "message_id", "user_name", "words")

@@ -7,13 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicstream.config import Config, ConfigError
 from topicstream.model.classifier import english_word_sets
-from topicstream.sources.channels import FolderChannel
-from topicstream.sources.dataset import SCHEMAS
-from topicstream.sources.location import Location
 from topicstream.streaming.base import StreamJob, running, wait_for
 from topicstream.streaming.hashtags import HourlyHashtags
 from topicstream.streaming.intake import LateRecords, ReceiverCounts
-from topicstream.streaming.labelling import LiveClassifier, MatchedFeed
+from topicstream.streaming.labelling import MatchedFeed
 from topicstream.streaming.leaderboard import LeaderboardHistory
 from topicstream.streaming.responses import EarlyResponses
 from topicstream.streaming.sessions import AuthorSessions
@@ -24,7 +21,7 @@ ON_MATCHED = ("sliding", "distinct", "influencers")
 MONITORS = ON_RECORDS + ON_MATCHED
 
 # These keep state by time of writing, which ``monitors.max_lateness`` lets expire.
-_EXPIRING = ("hashtags", "responses", "sliding")
+_EXPIRING = ("hashtags", "sliding")
 
 
 def run_monitors(spark: SparkSession, config: Config, names: Collection[str]) -> None:
@@ -33,24 +30,25 @@ def run_monitors(spark: SparkSession, config: Config, names: Collection[str]) ->
     Those that need topics share one stream that labels the records.
     """
     config.paths.require("records", "streams")
-    records = FolderChannel(Location(spark, config.paths.records), SCHEMAS["messages"])
+    records, pace = config.records(spark), config.stream
     monitors = {name: open_monitor(spark, config, name) for name in names}
     with ExitStack() as stack:
         queries = []
 
         def start(job: StreamJob, source: DataFrame) -> None:
-            queries.append(stack.enter_context(running(job.start(source, config.stream))))
+            queries.append(stack.enter_context(running(job.start(source, pace))))
 
         channels = dict.fromkeys(ON_RECORDS, records)
         if any(name in ON_MATCHED for name in names):
-            feed = MatchedFeed(_folder(spark, config, "feed"), _classifier(spark, config))
-            english = records.subscribe(config.stream.intake_limit)
+            folder = config.stream_folder(spark, "feed")
+            feed = MatchedFeed(folder, config.classifier(spark), pace.file_rows)
+            english = records.subscribe(pace.batch_rows)
             start(feed, english_word_sets(english, config.text.stop_words))
             channels |= dict.fromkeys(ON_MATCHED, feed.channel)
-            if config.stream.until_drained:
+            if pace.until_drained:
                 wait_for(queries)
         for name, monitor in monitors.items():
-            source = channels[name].subscribe(config.stream.intake_limit)
+            source = channels[name].subscribe(pace.batch_rows)
             if name in _EXPIRING and config.monitors.max_lateness:
                 source = source.withWatermark("created_at", config.monitors.max_lateness)
             start(monitor, source)
@@ -59,7 +57,7 @@ def run_monitors(spark: SparkSession, config: Config, names: Collection[str]) ->
 
 def open_monitor(spark: SparkSession, config: Config, name: str) -> StreamJob:
     """The monitor called ``name``. Its ``result()`` can be read whether or not it is running."""
-    folder = _folder(spark, config, name)
+    folder = config.stream_folder(spark, name)
     match name:
         case "receivers":
             return ReceiverCounts(folder)
@@ -72,7 +70,7 @@ def open_monitor(spark: SparkSession, config: Config, name: str) -> StreamJob:
         case "responses":
             return EarlyResponses(folder)
         case "history":
-            classifier, size = _classifier(spark, config), config.leaderboard.size
+            classifier, size = config.classifier(spark), config.leaderboard.size
             return LeaderboardHistory(folder, classifier, config.text.stop_words, size)
         case "sliding":
             return SlidingTopicCounts(folder)
@@ -81,12 +79,3 @@ def open_monitor(spark: SparkSession, config: Config, name: str) -> StreamJob:
         case "influencers":
             return LiveInfluencers(folder)
     raise ConfigError(f"unknown monitor {name}; there are {', '.join(MONITORS)}")
-
-
-def _folder(spark: SparkSession, config: Config, name: str) -> Location:
-    config.paths.require("streams")
-    return Location(spark, config.paths.streams) / name
-
-
-def _classifier(spark: SparkSession, config: Config) -> LiveClassifier:
-    return LiveClassifier(config.store(spark), config.labels, config.scoring)

@@ -15,5 +15,5 @@ def deliver_page(snapshots: DataFrame, config: Config) -> str:
     """Return the page's JSON, and write it to ``paths.page`` for a static web server if set."""
     content = config.leaderboard.page_json(snapshots)
     if config.paths.page:
-        Location(snapshots.sparkSession, config.paths.page).write_text(content)
+        Location(snapshots.sparkSession, config.paths.page).replace_text(content)
     return content

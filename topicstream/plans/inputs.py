@@ -53,9 +53,9 @@ def matched_messages(data: Dataset, *columns: str) -> DataFrame:
 
 
 def scratch_config(data: Dataset) -> Config:
-    """A configuration whose store, channel and stream folders are new and empty."""
+    """A configuration whose store, channels and stream folders are new and empty."""
     folder = scratch_folder(data.spark, "jobs")
-    paths = {name: (folder / name).path for name in ("store", "channel", "streams")}
+    paths = {name: (folder / name).path for name in ("store", "channel", "records", "streams")}
     return Config(Paths(**paths), Text(data.stop_words))
 
 

@@ -17,18 +17,28 @@ from topicstream.jobs.indexing import (
     run_totals_job,
     with_outcome,
 )
-from topicstream.jobs.live import run_all_jobs, run_label_job, run_leaderboard_job
+from topicstream.jobs.influencers import run_influencer_job
+from topicstream.jobs.live import (
+    run_all_jobs,
+    run_deletions_job,
+    run_label_job,
+    run_leaderboard_job,
+    run_page_job,
+)
 from topicstream.jobs.loading import load_messages, load_posts
+from topicstream.jobs.release import run_release_job
+from topicstream.jobs.retirement import retire_topics
 from topicstream.jobs.serving import deliver_page
 from topicstream.model.classifier import RELATIVE_SIZE_RULE
 from topicstream.model.index import unpack_index
 from topicstream.model.leaderboard import snapshot_entries
 from topicstream.plans import inputs
-from topicstream.sources.channels import line_channel
 from topicstream.sources.dataset import Dataset
+from topicstream.sources.dumps import post_texts
 from topicstream.sources.lines import write_named_lines
 from topicstream.sources.scratch import scratch_folder
 from topicstream.sources.store import Store
+from topicstream.streaming.base import RECORDS_PER_SECOND, Pace
 from topicstream.streaming.replay import DEFAULT_BATCHES
 
 
@@ -73,6 +83,21 @@ def batch_runs_per_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def index_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try a batch run on judged messages, and put it in use only if it labels them no worse."""
+    data = Dataset(spark, data_dir)
+    config = _with_stored_model(data, _with_dumps(data))
+    return run_release_job(spark, config.overridden({"paths": {"judged": str(data_dir)}}))
+
+
+def topic_retirement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove closed and orphaned topics from the store, and list the words that lost one."""
+    data = Dataset(spark, data_dir)
+    store = _with_stored_model(data, inputs.scratch_config(data)).store(spark)
+    posts = data.table("posts").select("subreddit", "body")
+    return retire_topics(store, posts.unionByName(post_texts(data.texts("post_lines"))))
+
+
 def feed_english_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the English lines of compressed message archives, and list what was published."""
     data = Dataset(spark, data_dir)
@@ -94,6 +119,20 @@ def stream_leaderboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return config.leaderboard.entries(run_leaderboard_job(spark, config).snapshots.read())
 
 
+def stream_page_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live service from archives to the page's bars, each with its leading author."""
+    data = Dataset(spark, data_dir)
+    config = _with_stored_model(data, _with_archives(data, inputs.scratch_config(data)))
+    config.store(spark).import_tables(snapshots=data.table("stored_snapshots"))
+    page = {"author_page": (scratch_folder(spark, "page") / "bars.json").path}
+    return run_page_job(spark, config.overridden({"paths": page, "scoring": {"preload": False}}))
+
+
+def stream_deletions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the streamed messages by topic, less those deleted and the reshares of those."""
+    return run_deletions_job(spark, _with_waiting_lines(Dataset(spark, data_dir)))
+
+
 def serve_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that the page draws from the stored snapshot: all entries but the leading one."""
     snapshots = Dataset(spark, data_dir).table("stored_snapshots")
@@ -115,6 +154,12 @@ def archives_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return config.leaderboard.bars(store.snapshots.read())
 
 
+def archives_to_influencers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw message archives, through typed records, to each topic's ten leading accounts."""
+    data = Dataset(spark, data_dir)
+    return run_influencer_job(spark, _with_archives(data, inputs.scratch_config(data)))
+
+
 def scan_post_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load dumps of differing layout and compression into one typed table of posts."""
     lines = Dataset(spark, data_dir).texts("post_lines")
@@ -151,18 +196,28 @@ def _with_dumps(data: Dataset) -> Config:
 
 
 def _with_archives(data: Dataset, config: Config) -> Config:
+    config = replace(config, stream=_draining_pace(data))
     return config.overridden({"paths": {"archives": inputs.archive_files(data)}})
 
 
+def _with_stored_model(data: Dataset, config: Config) -> Config:
+    config.store(data.spark).import_tables(data.table("stored_totals"), data.texts("stored_index"))
+    return config
+
+
 def _with_waiting_lines(data: Dataset) -> Config:
-    """A copy of the stored model, and a channel whose lines a stream drains in a few batches."""
+    """A copy of the stored model, and a channel in which all message lines wait."""
     address = (scratch_folder(data.spark, "channel") / "lines.parquet").path
-    channel = line_channel(data.spark, address)
-    lines = data.texts("message_lines", tasks_per_core=DEFAULT_BATCHES)
-    channel.publish(lines.select("line_id", "raw_line"))
-    files_per_batch = math.ceil(len(channel.read().inputFiles()) / DEFAULT_BATCHES)
-    pace = {"intake_limit": files_per_batch, "until_drained": True}
-    config = inputs.scratch_config(data).overridden({"paths": {"channel": address}, "stream": pace})
-    store = config.store(data.spark)
-    store.import_tables(data.table("stored_totals"), data.texts("stored_index"))
-    return config
+    config = replace(inputs.scratch_config(data), stream=_draining_pace(data))
+    config = config.overridden({"paths": {"channel": address}})
+    config.channel(data.spark).publish(data.texts("message_lines").select("line_id", "raw_line"))
+    return _with_stored_model(data, config)
+
+
+def _draining_pace(data: Dataset) -> Pace:
+    """An interval at which the default rate takes the lines in a few batches, a file per core."""
+    cores = data.spark.sparkContext.defaultParallelism
+    # A margin keeps the tasks that get more lines than others from starting a further file.
+    file_rows = math.ceil(1.2 * (data.table("message_lines").count() + 1) / DEFAULT_BATCHES / cores)
+    interval = (file_rows * cores + 0.5) / RECORDS_PER_SECOND
+    return Pace(interval_seconds=interval, until_drained=True, rows_per_file=file_rows)

@@ -28,6 +28,7 @@ from topicstream.streaming.sessions import AuthorSessions
 from topicstream.streaming.topics import DistinctTopicCounts, LiveInfluencers, SlidingTopicCounts
 
 INDEX_REFRESHED_AT = datetime(2024, 3, 11, tzinfo=UTC)
+_FILE_ROWS = 100_000
 
 
 def stream_receiver_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +36,12 @@ def stream_receiver_union(spark: SparkSession, data_dir: str) -> DataFrame:
     records = Dataset(spark, data_dir).texts("messages")
     records = records.select("receiver", "received_at", "lang", "text")
     folder = scratch_folder(spark, "receivers")
-    records.withColumn("inbox", F.col("receiver")).write.partitionBy("inbox").parquet(folder.path)
+    writer = records.withColumn("inbox", F.col("receiver")).write.partitionBy("inbox")
+    writer.option("maxRecordsPerFile", _FILE_ROWS).parquet(folder.path)
     inboxes = folder.children() or [folder]
     files_per_batch = math.ceil(max(len(inbox.children()) for inbox in inboxes) / DEFAULT_BATCHES)
-    stream = united([FolderChannel(inbox, records.schema) for inbox in inboxes], files_per_batch)
+    channels = [FolderChannel(inbox, records.schema, rows_per_file=_FILE_ROWS) for inbox in inboxes]
+    stream = united(channels, files_per_batch * _FILE_ROWS)
     job = ReceiverCounts(scratch_folder(spark, "stream"))
     job.start(stream, Pace(until_drained=True)).awaitTermination()
     return job.result()

@@ -1,6 +1,6 @@
 """Message archives: JSON lines, each a short message or a notice without text."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,7 +12,10 @@ from topicstream.sources.lines import ACCEPTED, stripped
 ENGLISH = "en"
 
 MESSAGE_TEXT_SCHEMA = T.StructType().add("text", T.StringType()).add("lang", T.StringType())
-_USER_SCHEMA = T.StructType().add("id", T.LongType()).add("name", T.StringType())
+_ID_SCHEMA = T.StructType().add("id", T.LongType())
+_USER_SCHEMA = (
+    T.StructType(list(_ID_SCHEMA)).add("name", T.StringType()).add("followers_count", T.LongType())
+)
 _HASHTAG_SCHEMA = T.StructType().add("text", T.StringType())
 MESSAGE_SCHEMA = (
     T.StructType(list(MESSAGE_TEXT_SCHEMA))
@@ -21,6 +24,17 @@ MESSAGE_SCHEMA = (
     .add("user", _USER_SCHEMA)
     .add("entities", T.StructType().add("hashtags", T.ArrayType(_HASHTAG_SCHEMA)))
 )
+_RECORD_SCHEMA = (
+    T.StructType(list(MESSAGE_SCHEMA))
+    .add("in_reply_to_status_id", T.LongType())
+    .add("in_reply_to_user_id", T.LongType())
+    .add("retweeted_status", T.StructType(list(_ID_SCHEMA)).add("user", _ID_SCHEMA))
+)
+_EVENT_SCHEMA = (
+    T.StructType([*MESSAGE_TEXT_SCHEMA, *_ID_SCHEMA])
+    .add("retweeted_status", _ID_SCHEMA)
+    .add("delete", T.StructType().add("status", _ID_SCHEMA))
+)
 
 
 def check_message_lines(lines: DataFrame) -> DataFrame:
@@ -51,10 +65,63 @@ def typed_messages(lines: DataFrame) -> DataFrame:
     return parsed.where(message["text"].isNotNull()).select(
         *carried,
         message["id"].alias("message_id"),
-        from_epoch(from_digits(message["timestamp_ms"]), MICROS_PER_MILLI).alias("created_at"),
+        _written_at(message).alias("created_at"),
         message["user"]["id"].alias("user_id"),
         message["user"]["name"].alias("user_name"),
         message["lang"].alias("lang"),
         message["text"].alias("text"),
         message["entities"]["hashtags"]["text"].alias("hashtags"),
     )
+
+
+def typed_records(lines: DataFrame, need_id: bool = True) -> DataFrame:
+    """Lines with a text, and by default an id, as the records that monitors and reports read.
+
+    A ``line_id``, ``receiver`` and ``received_at`` that come with the lines are used. Otherwise a
+    record gets a random id, receiver 0 and the time at which it is parsed.
+    """
+
+    def given(name: str, default: Column) -> Column:
+        return F.col(name) if name in lines.columns else default
+
+    message = F.col("message")
+    user, reshared = message["user"], message["retweeted_status"]
+    answered = message["in_reply_to_status_id"]
+    is_reshare, is_reply = reshared.isNotNull(), answered.isNotNull()
+    columns = {
+        "record_id": given("line_id", F.xxhash64(F.uuid())),
+        "receiver": given("receiver", F.lit(0)),
+        "received_at": given("received_at", F.current_timestamp()),
+        "message_id": message["id"],
+        "created_at": _written_at(message),
+        "user_id": user["id"],
+        "user_info": user.dropFields("id"),
+        "lang": message["lang"],
+        "text": message["text"],
+        "hashtags": message["entities"]["hashtags"]["text"],
+        "kind": F.when(is_reshare, "reshare").when(is_reply, "reply").otherwise("original"),
+        "parent_id": F.when(is_reshare, reshared["id"]).otherwise(answered),
+        "parent_user_id": F.when(is_reshare, reshared["user"]["id"]).otherwise(
+            message["in_reply_to_user_id"]
+        ),
+    }
+    parsed = with_object(lines, stripped("raw_line"), _RECORD_SCHEMA, "message")
+    records = parsed.select(*(value.alias(name) for name, value in columns.items()))
+    return records.dropna(subset=["message_id", "text"] if need_id else "text")
+
+
+def messages_and_notices(lines: DataFrame) -> DataFrame:
+    """Each line's ``lang``, ``text``, own id, the id it reshares and the id it says is deleted."""
+    carried = [name for name in lines.columns if name != "raw_line"]
+    return with_object(lines, stripped("raw_line"), _EVENT_SCHEMA, "event").select(
+        *carried,
+        "event.lang",
+        "event.text",
+        F.col("event.id").alias("message_id"),
+        F.col("event.retweeted_status.id").alias("reshared_id"),
+        F.col("event.delete.status.id").alias("deleted_id"),
+    )
+
+
+def _written_at(message: Column) -> Column:
+    return from_epoch(from_digits(message["timestamp_ms"]), MICROS_PER_MILLI)

@@ -1,5 +1,7 @@
 """Channels carry records from a publishing job to any number of streams."""
 
+import json
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,34 +12,51 @@ from topicstream.sources.location import Location
 
 LINE_SCHEMA = "raw_line string"
 NUMBERED_LINE_SCHEMA = "line_id bigint, raw_line string"
+ROWS_PER_FILE = 1_000
+_ORIGINS_FILE = "_origins"
 
 
 @dataclass(frozen=True)
 class FolderChannel:
-    """A folder that grows by whole deliveries, on a file system with atomic renames."""
+    """A folder that grows by whole deliveries, on a file system with atomic renames.
+
+    A stream can only take whole files. It keeps to a limit on records because no file that is
+    published holds more than ``rows_per_file``.
+    """
 
     folder: Location
     schema: StructType | str
     format: str = "parquet"
+    rows_per_file: int = ROWS_PER_FILE
 
-    def publish(self, rows: DataFrame, name: str | None = None) -> None:
-        """Deliver ``rows`` all at once. A ``name`` that was delivered before is skipped."""
+    def publish(
+        self, rows: DataFrame, name: str | None = None, origins: Collection[str] = ()
+    ) -> None:
+        """Deliver ``rows`` and note their ``origins``, all at once. A known ``name`` is skipped."""
         if name is not None and (self.folder / name).exists():
             return
         draft = self.folder.fresh("_draft")
-        rows.write.format(self.format).save(draft.path)
+        rows.write.save(draft.path, self.format, maxRecordsPerFile=self.rows_per_file)
+        if origins:
+            (draft / _ORIGINS_FILE).write_text(json.dumps(list(origins)))
         self.deliver(draft, name)
 
+    def origins(self) -> set[str]:
+        """The origins of all deliveries so far."""
+        return _origins_under(self.folder)
+
     def deliver(self, written: Location, name: str | None = None) -> None:
         """Move a folder of finished files into the channel."""
         self.folder.make_folder()
         written.move_to(self.folder / name if name else self.folder.fresh("delivery"))
 
     def subscribe(self, intake_limit: int | None = None) -> DataFrame:
-        """The stream of all records, taking at most ``intake_limit`` files per batch."""
+        """The stream of all records, of which a batch takes ``intake_limit`` or a single file."""
         self.folder.make_folder()
-        limit = {"maxFilesPerTrigger": intake_limit} if intake_limit else {}
-        return self._load(self.folder.spark.readStream.options(**limit))
+        reader = self.folder.spark.readStream
+        if intake_limit:
+            reader = reader.option("maxFilesPerTrigger", max(intake_limit // self.rows_per_file, 1))
+        return self._load(reader)
 
     def read(self) -> DataFrame:
         """Everything published so far."""
@@ -51,16 +70,27 @@ class FolderChannel:
 
 @dataclass(frozen=True)
 class KafkaChannel:
-    """A Kafka topic of UTF-8 lines. Needs Spark's Kafka connector on the class path."""
+    """A Kafka topic of UTF-8 lines. Needs Spark's Kafka connector on the class path.
+
+    Origins are noted in ``ledger`` after their lines are sent, so only a feed that was stopped
+    halfway sends any line again.
+    """
 
     spark: SparkSession
     servers: str
     topic: str
+    ledger: Location | None = None
 
-    def publish(self, rows: DataFrame) -> None:
+    def publish(self, rows: DataFrame, origins: Collection[str] = ()) -> None:
         """Send each ``raw_line`` as the value of one record."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic}
         kafka_records(rows).write.format("kafka").options(**options).save()
+        if self.ledger:
+            (self.ledger.fresh("delivery") / _ORIGINS_FILE).create_text(json.dumps(list(origins)))
+
+    def origins(self) -> set[str]:
+        """The origins of all lines sent so far."""
+        return _origins_under(self.ledger) if self.ledger else set()
 
     def subscribe(self, intake_limit: int | None = None) -> DataFrame:
         """The stream of all lines, taking at most ``intake_limit`` records per batch."""
@@ -83,7 +113,12 @@ class KafkaChannel:
 Channel = FolderChannel | KafkaChannel
 
 
-def line_channel(spark: SparkSession, address: str) -> Channel:
+def line_channel(
+    spark: SparkSession,
+    address: str,
+    rows_per_file: int = ROWS_PER_FILE,
+    ledger: Location | None = None,
+) -> Channel:
     """The channel of raw lines at ``address``.
 
     That is ``kafka://host:port[,host:port]/topic``, a folder named ``*.parquet`` whose lines come
@@ -93,11 +128,11 @@ def line_channel(spark: SparkSession, address: str) -> Channel:
         servers, _, topic = address.removeprefix("kafka://").partition("/")
         if not servers or not topic:
             raise ValueError(f"expected kafka://host:port/topic, got {address}")
-        return KafkaChannel(spark, servers, topic)
+        return KafkaChannel(spark, servers, topic, ledger)
     folder = Location(spark, address)
     if folder.name.endswith(".parquet"):
-        return FolderChannel(folder, NUMBERED_LINE_SCHEMA)
-    return FolderChannel(folder, LINE_SCHEMA, "text")
+        return FolderChannel(folder, NUMBERED_LINE_SCHEMA, "parquet", rows_per_file)
+    return FolderChannel(folder, LINE_SCHEMA, "text", rows_per_file)
 
 
 def kafka_records(lines: DataFrame) -> DataFrame:
@@ -106,5 +141,15 @@ def kafka_records(lines: DataFrame) -> DataFrame:
 
 
 def kafka_lines(records: DataFrame) -> DataFrame:
-    """The lines in records of the Kafka source."""
-    return records.select(F.col("value").cast("string").alias("raw_line"))
+    """The lines in records of the Kafka source. Partition and offset make up the ``line_id``."""
+    return records.select(
+        (F.shiftleft(F.col("partition").cast("bigint"), 48) + F.col("offset")).alias("line_id"),
+        F.col("partition").alias("receiver"),
+        F.col("timestamp").alias("received_at"),
+        F.col("value").cast("string").alias("raw_line"),
+    )
+
+
+def _origins_under(folder: Location) -> set[str]:
+    notes = (delivery / _ORIGINS_FILE for delivery in folder.children())
+    return {origin for note in notes if note.exists() for origin in json.loads(note.read_text())}

@@ -1,9 +1,10 @@
 """Text files with one record per line, plain or compressed."""
 
+import re
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,21 +21,29 @@ _FOLDER_PREFIX = "name=@"
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """All lines under ``paths`` as ``raw_line``. Suffixes (.gz, .bz2, .zst) pick the codec."""
-    scan = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
-    return spread(scan.withColumnRenamed("value", "raw_line"))
+    return spread(_scan(spark, paths).withColumnRenamed("value", "raw_line"))
+
+
+def list_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The files that :func:`read_lines` would read, each as a path that names nothing else."""
+    names = map(unquote, _scan(spark, paths).inputFiles())
+    return sorted(re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", name) for name in names)
 
 
 def read_named_lines(spark: SparkSession, paths: Mapping[str, str], into: str) -> DataFrame:
     """Like :func:`read_lines` for paths by name, with each line's name in the column ``into``."""
-    if not paths:
-        return read_lines(spark, []).withColumn(into, F.lit(""))
-    scans = (
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-            F.col("value").alias("raw_line"), F.lit(name).alias(into)
-        )
-        for name, path in paths.items()
+    files = {name: _scan(spark, [path]).inputFiles() for name, path in paths.items()}
+    listing = [{"file": file, into: name} for name in files for file in files[name]]
+    schema = pa.schema({"file": pa.string(), into: pa.string()})
+    # One row per file, of which the planner holds a list anyway.
+    names = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(listing, schema)))
+    lines = _scan(spark, sorted(set(paths.values()))).select(
+        F.col("value").alias("raw_line"), F.col("_metadata.file_path").alias("file")
     )
-    return spread(reduce(DataFrame.unionByName, scans))
+    # The two spell a path without a host differently.
+    file = F.replace("file", F.lit(":///"), F.lit(":/"))
+    named = lines.withColumn("file", file).join(names.withColumn("file", file), "file")
+    return spread(named.drop("file"))
 
 
 def write_named_lines(
@@ -54,3 +63,7 @@ def stripped(line: Column | str) -> Column:
     line = F.col(line) if isinstance(line, str) else line
     is_bare_object = line.startswith("{") & line.endswith("}")
     return F.when(is_bare_object, line).otherwise(F.regexp_replace(line, _OUTER_SPACE_PATTERN, ""))
+
+
+def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)

@@ -25,6 +25,11 @@ class Location:
         """The last element of the path."""
         return self.path.rstrip("/").rsplit("/", 1)[-1]
 
+    @property
+    def parent(self) -> Location:
+        """The folder that holds this path."""
+        return Location(self.spark, self._hadoop_path.getParent().toString() or ".")
+
     @property
     def is_mounted(self) -> bool:
         """Whether the operating system serves this path, rather than HDFS or an object store."""
@@ -79,10 +84,30 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Make a new, small UTF-8 file appear whole or not at all."""
-        draft = Location(self.spark, self.path.rpartition("/")[0]).fresh("_draft")
+        draft = self.parent.fresh("_draft")
         draft.write_text(text)
         draft.move_to(self)
 
+    def replace_text(self, text: str) -> None:
+        """Write a small UTF-8 file so that readers see all of the old text or all of the new."""
+        jvm, draft = self.spark._jvm, self.parent.fresh("_draft")
+        if self.is_mounted:
+            # The operating system's rename is atomic, but a checksum file beside it would lag.
+            plain = self._file_system.getRawFileSystem()
+            with closing(plain.create(draft._hadoop_path)) as stream:
+                stream.write(bytearray(text.encode()))
+            if not plain.rename(draft._hadoop_path, self._hadoop_path):
+                raise OSError(f"could not replace {self.path}")
+            return
+        draft.write_text(text)
+        rename = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = getattr(jvm, "org.apache.hadoop.fs.FileContext").getFileContext(
+            self._file_system.getUri(), self._file_system.getConf()
+        )
+        context.rename(draft._hadoop_path, self._hadoop_path, options)
+
     def remove(self) -> None:
         """Delete this path. Only for paths that the caller has itself just created."""
         self._file_system.delete(self._hadoop_path, True)

@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from topicstream.operators.joins import attach
 from topicstream.sources.location import Location
 from topicstream.sources.parallelism import spread
-from topicstream.sources.tables import Table
+from topicstream.sources.tables import KeyedTable, Mark, Table
+
+_TOTALS = "subreddit string, word_count bigint, run string"
+_INDEX = "word string, counts string, run string"
 
 
 class Store:
@@ -17,8 +20,8 @@ class Store:
 
     def __init__(self, folder: Location) -> None:
         self.folder = folder
-        self.totals = Table(folder / "totals", "subreddit string, word_count bigint, run string")
-        self.index = Table(folder / "index", "word string, counts string, run string")
+        self.totals = KeyedTable(folder / "totals", _TOTALS, key="subreddit", value="word_count")
+        self.index = KeyedTable(folder / "index", _INDEX, key="word", value="counts")
         self.snapshots = Table(folder / "snapshots", "category string, content string")
 
     def import_tables(
@@ -33,6 +36,15 @@ class Store:
             if rows is not None:
                 table.replace(rows.withColumn("run", F.lit(None).cast("string")))
 
+    def draft(self, purpose: str) -> Mark:
+        """A mark for one write to each table, which readers do not see before :meth:`release`."""
+        name = self.folder.fresh(purpose).name
+        return Mark(name, gate=f"released/{name}")
+
+    def release(self, draft: Mark) -> None:
+        """Put all writes made under ``draft`` into effect at once."""
+        (self.folder / draft.gate).create_text("")
+
     def index_texts(self, version: int | None = None) -> DataFrame:
         """The rows of the index, spread over the cores for parsing."""
         return spread(self.index.read(version), "word")

@@ -8,7 +8,7 @@ has come, which turns a repeated micro-batch or dump into a no-op. A table has o
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from typing import NamedTuple
@@ -30,10 +30,15 @@ _log = logging.getLogger(__name__)
 
 
 class Mark(NamedTuple):
-    """Identifies one write: who makes it, and its rising position among that writer's writes."""
+    """Identifies one write: who makes it, and its rising position among that writer's writes.
+
+    A write with a ``gate`` takes effect only once that file exists beside the table's folder. One
+    file can thus put writes to several tables into effect together.
+    """
 
     writer: str
     position: int = 0
+    gate: str | None = None
 
 
 @dataclass(frozen=True)
@@ -41,22 +46,31 @@ class _Commit:
     version: int = 0
     parts: dict[str, int] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
+    gate: str | None = None
 
     def has(self, mark: Mark | None) -> bool:
         return mark is not None and self.marks.get(mark.writer, -1) >= mark.position
 
 
 class Table:
-    """A table with a declared schema. It is empty until first written."""
+    """A table with a declared schema. It is empty until first written.
+
+    Files are ordered by the column ``sorted_by``, so that a filter on it skips most of their pages.
+    """
 
-    def __init__(self, folder: Location, schema: str) -> None:
+    def __init__(self, folder: Location, schema: str, sorted_by: str | None = None) -> None:
         self._folder = folder
         self._ddl = schema
+        self._sorted_by = sorted_by
         self._own_commits: list[_Commit] = []
         self._own_parts: set[str] = set()
 
     def version(self) -> int:
-        """The number of writes so far."""
+        """The number of the last write that is in effect."""
+        return self._commit().version
+
+    def newest_version(self) -> int:
+        """The number of the last write, even if it still waits for its gate."""
         commits = (self._folder / "commits").children()
         return int(commits[-1].name) if commits else 0
 
@@ -74,17 +88,6 @@ class Table:
         if not base.has(mark):
             self._publish(base, {self._write(rows): 0}, mark)
 
-    def upsert(self, rows: DataFrame, key: str, mark: Mark | None = None) -> None:
-        """Write ``rows`` in place of the stored rows with the same ``key``; keep the others."""
-        base = self._commit()
-        if base.has(mark):
-            return
-        parts = [self._write(rows)]
-        if base.parts:
-            written = self._scan(parts).select(key)
-            parts.append(self._write(self._scan(list(base.parts)).join(written, key, "anti")))
-        self._publish(base, dict.fromkeys(parts, 0), mark)
-
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Add ``rows``. The cost follows their number, not the size of the table."""
         base = self._commit()
@@ -111,7 +114,10 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         part = (self._folder / "parts").fresh("part")
-        rows.select(*self._schema.names).to(self._schema).write.parquet(part.path)
+        rows = rows.select(*self._schema.names).to(self._schema)
+        if self._sorted_by:
+            rows = rows.sortWithinPartitions(self._sorted_by)
+        rows.write.parquet(part.path)
         self._own_parts.add(part.name)
         return part.name
 
@@ -119,18 +125,23 @@ class Table:
         return self._folder / "commits" / f"{version:012d}"
 
     def _commit(self, version: int | None = None) -> _Commit:
-        version = self.version() if version is None else version
+        if version is None:
+            commit = self._commit(self.newest_version())
+            while commit.gate and not (self._folder.parent / commit.gate).exists():
+                commit = self._commit(commit.version - 1)
+            return commit
         if version == 0:
             return _Commit()
         return _Commit(**json.loads(self._commit_file(version).read_text()))
 
     def _publish(self, base: _Commit, parts: dict[str, int], mark: Mark | None) -> None:
         marks = {**base.marks, mark.writer: mark.position} if mark else base.marks
-        commit = _Commit(base.version + 1, parts, marks)
+        commit = _Commit(self.newest_version() + 1, parts, marks, mark.gate if mark else None)
         self._commit_file(commit.version).create_text(json.dumps(asdict(commit)))
         _log.info("%s is at version %d", self._folder.path, commit.version)
         self._own_commits.append(commit)
-        self._remove_expired()
+        if not commit.gate:
+            self._remove_expired()
 
     def _remove_expired(self) -> None:
         """Remove what this very object wrote and no recent commit lists any more."""
@@ -146,14 +157,20 @@ class Table:
 class SumTable(Table):
     """Counters: appended rows with equal ``keys`` add up in all other columns."""
 
-    def __init__(self, folder: Location, schema: str, keys: Sequence[str]) -> None:
-        super().__init__(folder, schema)
+    def __init__(
+        self, folder: Location, schema: str, keys: Sequence[str], sorted_by: str | None = None
+    ) -> None:
+        super().__init__(folder, schema, sorted_by)
         self._keys = list(keys)
 
     def read(self, version: int | None = None) -> DataFrame:
         """One row per key with its sums."""
         return self._fold(super().read(version))
 
+    def read_some(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Like :meth:`read` for the keys that ``choose`` lets through. No others are shuffled."""
+        return self._fold(choose(super().read()))
+
     def _fold(self, rows: DataFrame) -> DataFrame:
         counters = [name for name in self._schema.names if name not in self._keys]
         return rows.groupBy(*self._keys).agg(*(F.sum(name).alias(name) for name in counters))
@@ -182,5 +199,30 @@ class LatestTable(Table):
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         values = [name for name in self._schema.names if name not in self._keys]
-        latest = (F.max_by(name, "_version").alias(name) for name in values)
+        latest = (F.max_by(name, F.zeroifnull("_version")).alias(name) for name in values)
         return rows.groupBy(*self._keys).agg(*latest)
+
+
+class KeyedTable(LatestTable):
+    """One row per ``key``, for a large table of which each write changes a small share."""
+
+    def __init__(self, folder: Location, schema: str, key: str, value: str) -> None:
+        super().__init__(folder, schema, [key])
+        self._value = value
+
+    def upsert(self, rows: DataFrame, mark: Mark | None = None) -> None:
+        """Write just ``rows``, which supersede those of their keys. A null ``value`` deletes."""
+        self.append(rows, mark)
+
+    def replace(self, rows: DataFrame, mark: Mark | None = None) -> None:
+        """Make ``rows`` the whole table."""
+        super().replace(rows.withColumn("_version", F.lit(0)), mark)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """One row per key. The first part, which holds most of them, is only filtered."""
+        parts = list(self._commit(version).parts)
+        rows = self._scan(parts[:1])
+        if parts[1:]:
+            later = self._scan(parts[1:])
+            rows = rows.join(later, self._keys, "anti").unionByName(self._fold(later))
+        return rows.dropna(subset=self._value).drop("_version")

@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from topicstream.session import default_settings, stream_settings
+from topicstream.sources.channels import ROWS_PER_FILE
 from topicstream.sources.location import Location
 from topicstream.sources.scratch import temporary_tables
 from topicstream.sources.tables import Mark
 
+RECORDS_PER_SECOND = 8_000
+
 _log = logging.getLogger(__name__)
 
 
@@ -22,19 +25,32 @@ _log = logging.getLogger(__name__)
 class Pace:
     """How often a stream starts a batch, and how much it takes in.
 
-    ``intake_limit`` counts files of a folder or records of a Kafka topic; the rest waits for later
-    batches. With ``until_drained`` the stream ends once it has processed what is there now.
+    A batch takes at most ``intake_limit`` records, by default 8,000 for each second of the
+    interval, and the rest waits. An interval of 0 starts a batch as soon as the last one ends, and
+    counts as a second. With ``until_drained`` the stream ends once it has processed what is there
+    now. Folders are published to in files of ``rows_per_file``.
     """
 
-    interval_seconds: float = 0.0
+    interval_seconds: float = 1.0
     intake_limit: int | None = None
     until_drained: bool = False
+    rows_per_file: int = ROWS_PER_FILE
 
     def __post_init__(self) -> None:
         if self.interval_seconds < 0:
             raise ValueError("interval_seconds must not be negative")
-        if self.intake_limit is not None and self.intake_limit < 1:
-            raise ValueError("intake_limit must be at least 1")
+        if self.rows_per_file < 1 or (self.intake_limit is not None and self.intake_limit < 1):
+            raise ValueError("intake_limit and rows_per_file must be at least 1")
+
+    @property
+    def batch_rows(self) -> int:
+        """The most records that one batch takes."""
+        return self.intake_limit or max(int(RECORDS_PER_SECOND * (self.interval_seconds or 1)), 1)
+
+    @property
+    def file_rows(self) -> int:
+        """The most records in a published file, which must fit into a batch."""
+        return min(self.rows_per_file, self.batch_rows)
 
     def applied_to(self, writer: DataStreamWriter) -> DataStreamWriter:
         """``writer`` with the trigger for this pace."""
@@ -52,7 +68,7 @@ class StreamJob(ABC):
     def __init__(self, folder: Location) -> None:
         self.folder = folder
 
-    def start(self, source: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
+    def start(self, source: DataFrame, pace: Pace = Pace(interval_seconds=0)) -> StreamingQuery:
         """Start processing the streaming frame ``source``."""
         with default_settings(source.sparkSession, stream_settings(self.folder)):
             writer = pace.applied_to(self.transform(source).writeStream)

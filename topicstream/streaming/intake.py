@@ -15,6 +15,7 @@ from topicstream.functions.clock import (
 from topicstream.model.classifier import is_english_text
 from topicstream.operators.joins import attach
 from topicstream.operators.ranking import over_earlier_rows
+from topicstream.sources.archives import typed_records
 from topicstream.sources.channels import FolderChannel
 from topicstream.sources.dataset import SCHEMAS
 from topicstream.sources.location import Location
@@ -29,6 +30,26 @@ def united(receivers: Sequence[FolderChannel], intake_limit: int | None) -> Data
     return reduce(DataFrame.unionByName, (channel.subscribe(intake_limit) for channel in receivers))
 
 
+class RecordFeed(TableJob):
+    """Turns a stream of raw lines into the typed records that the monitors subscribe to."""
+
+    def __init__(self, folder: Location, records: FolderChannel) -> None:
+        super().__init__(folder)
+        self._records = records
+
+    def transform(self, source: DataFrame) -> DataFrame:
+        """Parse the lines. Damaged ones, notices and messages without an id give no record."""
+        return typed_records(source)
+
+    def write_batch(self, batch: DataFrame, mark: Mark) -> None:
+        """Deliver the batch under a name that a repeat would share."""
+        self._records.publish(batch, name=f"{mark.writer}-{mark.position}")
+
+    def result(self) -> DataFrame:
+        """All records published so far."""
+        return self._records.read()
+
+
 class ReceiverCounts(AggregateJob):
     """Records, English texts and text bytes per receiver and hour of arrival."""
 

@@ -75,10 +75,10 @@ class LabelStream(TableJob):
 class MatchedFeed(TableJob):
     """Publishes the messages that get a topic, so that many streams share one labelling."""
 
-    def __init__(self, folder: Location, classifier: Labeller) -> None:
+    def __init__(self, folder: Location, classifier: Labeller, file_rows: int = 1 << 20) -> None:
         super().__init__(folder)
         self._classifier = classifier
-        self.channel = FolderChannel(folder / "matched", MATCHED_SCHEMA)
+        self.channel = FolderChannel(folder / "matched", MATCHED_SCHEMA, "parquet", file_rows)
 
     def transform(self, source: DataFrame) -> DataFrame:
         """Keep what subscribers need of typed messages."""

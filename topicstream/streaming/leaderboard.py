@@ -46,25 +46,34 @@ class TopicCountStream(TableJob):
 
 
 class LeaderboardStream(TopicCountStream):
-    """Also replaces one row of the snapshot table after every batch."""
+    """Also replaces one row of the snapshot table after every batch, and the ``page`` file."""
 
     def __init__(
-        self, folder: Location, classifier: Labeller, snapshots: Table, board: Leaderboard
+        self,
+        folder: Location,
+        classifier: Labeller,
+        snapshots: Table,
+        board: Leaderboard,
+        page: Location | None = None,
     ) -> None:
         super().__init__(folder, classifier)
         self._snapshots = snapshots
         self._board = board
+        self._page = page
 
     def write_batch(self, batch: DataFrame, mark: Mark) -> None:
         """Count the batch, then publish the leaders."""
         super().write_batch(batch, mark)
         self._snapshots.replace(self._board.upserted(self._snapshots.read(), self.result()), mark)
+        if self._page:
+            self._page.replace_text(self._board.page_json(self._snapshots.read()))
 
 
 class LeaderboardHistory(TableJob):
     """Keeps the leaderboard as it stood at the end of every hour in which anything arrived.
 
     The source holds typed records in all languages, since each shows that its hour had traffic.
+    Each topic's total is carried forward, so a batch reads no hour before its own first one.
     """
 
     def __init__(
@@ -75,8 +84,12 @@ class LeaderboardHistory(TableJob):
         self._stop_words = stop_words
         self._size = size
         self._hourly = SumTable(
-            folder / "hourly", "hour bigint, subreddit string, gained bigint", ["hour", "subreddit"]
+            folder / "hourly",
+            "hour bigint, subreddit string, gained bigint",
+            keys=["hour", "subreddit"],
+            sorted_by="hour",
         )
+        self._totals = SumTable(folder / "totals", "subreddit string, gained bigint", ["subreddit"])
         self._history = LatestTable(
             folder / "history",
             "as_of timestamp, place int, subreddit string, message_count bigint",
@@ -100,6 +113,7 @@ class LeaderboardHistory(TableJob):
             first_hour=F.min("hour"),
         )
         self._hourly.append(gains, mark)
+        self._totals.append(gains.groupBy("subreddit").agg(F.sum("gained").alias("gained")), mark)
         if touched["first_hour"] is not None:
             self._history.append(self._boards_from(touched["first_hour"]), mark)
 
@@ -108,13 +122,16 @@ class LeaderboardHistory(TableJob):
         return self._history.read()
 
     def _boards_from(self, first_hour: int) -> DataFrame:
-        hourly = self._hourly.read().withColumn("hour", F.greatest("hour", F.lit(first_hour)))
+        hourly = self._hourly.read_some(lambda rows: rows.where(F.col("hour") >= first_hour))
         last_hour = hourly.agg(F.max("hour")).first()[0]
         # A topic without messages can only be on a board if it is among the first by name.
         idle = self._classifier.totals.rows.orderBy("subreddit").limit(self._size)
+        # What a topic had before the first hour is its total less all that it gained since.
         gains = (
-            hourly.dropna(subset="subreddit")
+            hourly.union(hourly.select(F.lit(first_hour), "subreddit", -F.col("gained")))
+            .union(self._totals.read().select(F.lit(first_hour), "subreddit", "gained"))
             .union(idle.select(F.lit(first_hour), "subreddit", F.lit(0)))
+            .dropna(subset="subreddit")
             .groupBy("subreddit", "hour")
             .agg(F.sum("gained").alias("gained"))
         )

@@ -1,86 +1,69 @@
 """Pairs original messages with their first responses, to spot those that are taking off."""
 
-import math
-from datetime import timedelta
-from functools import cached_property
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from topicstream.functions.clock import whole_seconds_between
-from topicstream.functions.numbers import hash_bucket
+from topicstream.functions.clock import MICROS_PER_SECOND
+from topicstream.operators.joins import attach
 from topicstream.sources.location import Location
-from topicstream.streaming.base import StreamJob
-
-_PAIR_SCHEMA = (
-    "original_record bigint, response_record bigint, message_id bigint, delay_seconds bigint"
-)
-# The share of all records that may belong to a single message.
-_HOT_SHARE = 1 / 3
-
+from topicstream.sources.scratch import materialize_measured
+from topicstream.sources.tables import Mark, Table
+from topicstream.streaming.base import TableJob
+from topicstream.streaming.periods import near_slots
 
-class EarlyResponses(StreamJob):
-    """A join of two streams in which either side may come first.
 
-    Without a watermark on the source's ``created_at`` a record pairs however late it is; with one,
-    records that can no longer pair leave the state.
+class EarlyResponses(TableJob):
+    """A join of a stream with itself, in which either side may come first and however late.
 
-    The records of one message are spread over a square grid of join keys. An original takes one
-    row of it and a response one column, so any two meet in exactly one cell and a viral message
-    does not fall to one task.
+    Every record is saved once. A batch is joined to itself and to the saved records of the hours
+    around its own. Those are plain joins, so adaptive execution can split a viral message.
     """
 
     def __init__(self, folder: Location, within_seconds: int = 3600) -> None:
         super().__init__(folder)
-        self._within = timedelta(seconds=within_seconds)
-        self._pairs = folder / "pairs"
-
-    def transform(self, source: DataFrame) -> DataFrame:
-        """Split typed messages into originals and responses, and join the two."""
-        timed = source.dropna(subset="created_at")
-        originals = timed.where(F.col("kind") == "original").select(
-            "message_id",
-            *self._cells(own="grid_row", every="grid_column"),
-            F.col("record_id").alias("original_record"),
-            F.col("created_at").alias("written_at"),
+        self._within = within_seconds * MICROS_PER_SECOND
+        self.records = Table(
+            folder / "records",
+            "record_id bigint, original_id bigint, parent_id bigint, time bigint",
+            sorted_by="time",
         )
-        responses = timed.dropna(subset="parent_id").select(
-            F.col("parent_id").alias("message_id"),
-            *self._cells(own="grid_column", every="grid_row"),
-            F.col("record_id").alias("response_record"),
-            F.col("created_at").alias("answered_at"),
+        self._pairs = Table(
+            folder / "pairs",
+            "original_record bigint, response_record bigint, message_id bigint, "
+            "delay_seconds bigint",
         )
-        written = F.col("written_at")
-        deadline = written + F.lit(self._within)
-        return (
-            originals.join(responses, ["message_id", "grid_row", "grid_column"])
-            .where(F.col("answered_at").between(written, deadline))
-            .withColumn("delay_seconds", whole_seconds_between("written_at", "answered_at"))
-            .select("original_record", "response_record", "message_id", "delay_seconds")
+
+    def transform(self, source: DataFrame) -> DataFrame:
+        """Keep the originals and the responses that have a time."""
+        records = source.dropna(subset="created_at").select(
+            "record_id",
+            F.when(F.col("kind") == "original", F.col("message_id")).alias("original_id"),
+            "parent_id",
+            F.unix_micros("created_at").alias("time"),
         )
+        return records.dropna(how="all", subset=["original_id", "parent_id"])
 
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        """Spark's file sink, whose log makes every pair appear exactly once."""
-        return writer.format("parquet").option("path", self._pairs.path)
+    def write_batch(self, batch: DataFrame, mark: Mark) -> None:
+        """Write the new pairs. The records are saved last, so a repeat does not find itself."""
+        slot = F.floor(F.col("time") / self._within)
+        fresh, touched = materialize_measured(batch, slots=F.collect_set(slot))
+        old = self.records.read().where(near_slots("time", "time", touched["slots"], self._within))
+        pairs = self._pair(fresh.unionByName(old), fresh).unionByName(self._pair(fresh, old))
+        self._pairs.append(pairs, mark)
+        self.records.append(fresh, mark)
 
     def result(self) -> DataFrame:
         """All pairs so far."""
-        return self.folder.spark.read.schema(_PAIR_SCHEMA).parquet(self._pairs.path)
-
-    @cached_property
-    def _shards(self) -> int:
-        """The side of the grid. The state is keyed by it, so the first start decides for good.
+        return self._pairs.read()
 
-        A larger grid thins out hot cells but copies every record more often. The busiest task has
-        least to do when the two loads are equal.
-        """
-        saved = self.folder / "shards"
-        if not saved.exists():
-            partitions = int(self.folder.spark.conf.get("spark.sql.shuffle.partitions"))
-            saved.create_text(str(math.ceil(math.sqrt(partitions * _HOT_SHARE))))
-        return int(saved.read_text())
-
-    def _cells(self, own: str, every: str) -> list[Column]:
-        all_shards = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(self._shards - 1)))
-        return [hash_bucket(self._shards, "record_id").alias(own), all_shards.alias(every)]
+    def _pair(self, originals: DataFrame, responses: DataFrame) -> DataFrame:
+        written = originals.select("original_id", "record_id", "time").dropna(subset="original_id")
+        answers = responses.select("parent_id", "record_id", "time").dropna(subset="parent_id")
+        pairs = attach(
+            answers.toDF("message_id", "response_record", "answered"),
+            written.toDF("message_id", "original_record", "written"),
+            "message_id",
+        )
+        delay = F.col("answered") - F.col("written")
+        early = pairs.where(delay.between(0, self._within))
+        return early.withColumn("delay_seconds", F.floor(delay / MICROS_PER_SECOND))

@@ -1,6 +1,6 @@
 """Authors' spells of activity, which a message can extend or join however late it arrives."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicstream.functions.clock import MICROS_PER_SECOND
@@ -9,98 +9,79 @@ from topicstream.sources.location import Location
 from topicstream.sources.scratch import materialize_measured
 from topicstream.sources.tables import Mark, SumTable, Table
 from topicstream.streaming.base import TableJob
+from topicstream.streaming.periods import near_slots
+
+_SPAN = ["user_id", "start", "end"]
 
 
 class AuthorSessions(TableJob):
     """A pause of more than ``gap_seconds`` ends a session.
 
-    Each batch withdraws the sessions that lie near its messages and writes them anew. Spark's own
-    session windows would need a watermark, cannot count different messages, and would take all
-    records of a very busy author through one task. Times are kept as epoch microseconds, for which
-    Parquet's statistics let a batch skip the files that lie before its reach.
+    No session can break within a slot as long as the gap, so a batch is reduced to one span per
+    author and slot. These are merged with the saved sessions near the touched slots. A batch thus
+    reads no earlier message, however long a session is. Spark's own session windows would need a
+    watermark, and would take all records of a very busy author through one task.
     """
 
     def __init__(self, folder: Location, gap_seconds: int = 1800) -> None:
         super().__init__(folder)
         self._gap = gap_seconds * MICROS_PER_SECOND
-        self._activity = Table(
-            folder / "activity", "user_id bigint, message_id bigint, time bigint"
-        )
+        self._messages = Table(folder / "written", "user_id bigint, slot bigint, message_id bigint")
         self._sessions = SumTable(
-            folder / "sessions",
-            "user_id bigint, start bigint, end bigint, message_count bigint",
-            keys=["user_id", "start", "end"],
+            folder / "spans",
+            "user_id bigint, start bigint, end bigint, stands bigint",
+            keys=_SPAN,
+            sorted_by="end",
         )
 
     def transform(self, source: DataFrame) -> DataFrame:
-        """Keep the records that have an author and a time."""
-        time = F.unix_micros("created_at").alias("time")
-        return source.select("user_id", "message_id", time).dropna(subset=["user_id", "time"])
+        """Keep the records that have an author and a time, in epoch microseconds."""
+        timed = source.select("user_id", "message_id", F.unix_micros("created_at").alias("time"))
+        return timed.dropna(subset=["user_id", "time"]).withColumn("slot", self._slot("time"))
 
     def write_batch(self, batch: DataFrame, mark: Mark) -> None:
-        """Record the batch's activity and redo the sessions that it can affect."""
-        self._activity.append(batch.distinct(), mark)
-        spans, fresh = materialize_measured(
-            batch.groupBy("user_id").agg(F.min("time").alias("start"), F.max("time").alias("end")),
-            start=F.min("start"),
-        )
-        if fresh["start"] is None:
-            return
-        stale, old = materialize_measured(
-            self._sessions_near(spans, fresh["start"]),
-            start=F.least(F.min("start"), F.lit(fresh["start"])),
+        """Note the batch's messages, withdraw the sessions near them and write them anew."""
+        self._messages.append(batch, mark)
+        spans, touched = materialize_measured(
+            batch.groupBy("user_id", "slot").agg(
+                F.min("time").alias("start"), F.max("time").alias("end")
+            ),
+            slots=F.collect_set("slot"),
         )
-        activity = self._activity_within(spans.union(stale.drop("message_count")), old["start"])
-        withdrawn = stale.withColumn("message_count", -F.col("message_count"))
-        self._sessions.append(sessionize(activity, self._gap).unionByName(withdrawn), mark)
+        is_near = near_slots("start", "end", touched["slots"], self._gap)
+        stale = self._sessions.read_some(
+            lambda rows: attach(rows.where(is_near), spans.select("user_id"), "user_id", "semi")
+        ).where(F.col("stands") > 0)
+        merged = merge_spans(stale.select(_SPAN).union(spans.select(_SPAN)), self._gap)
+        withdrawn = stale.withColumn("stands", F.lit(-1))
+        self._sessions.append(merged.withColumn("stands", F.lit(1)).unionByName(withdrawn), mark)
 
     def result(self) -> DataFrame:
         """Every session so far, open ones included, with its number of different messages."""
-        return self._standing().select(
-            "user_id",
-            F.timestamp_micros("start").alias("session_start"),
-            F.timestamp_micros("end").alias("session_end"),
-            "message_count",
-        )
-
-    def _standing(self) -> DataFrame:
-        return self._sessions.read().where(F.col("message_count") > 0)
-
-    def _sessions_near(self, spans: DataFrame, earliest: int) -> DataFrame:
-        margins = spans.select(
-            "user_id",
-            (F.col("start") - self._gap).alias("after"),
-            (F.col("end") + self._gap).alias("before"),
-        )
-        recent = self._standing().where(F.col("end") >= earliest - self._gap)
-        is_near = (F.col("end") >= F.col("after")) & (F.col("start") <= F.col("before"))
-        return attach(recent, margins, "user_id").where(is_near).drop("after", "before")
-
-    def _activity_within(self, spans: DataFrame, earliest: int) -> DataFrame:
-        reach = spans.groupBy("user_id").agg(
-            F.min("start").alias("start"), F.max("end").alias("end")
+        slots = F.explode(F.sequence(self._slot("start"), self._slot("end"))).alias("slot")
+        sessions = self._sessions.read().where(F.col("stands") > 0).select(*_SPAN, slots)
+        return (
+            attach(self._messages.read(), sessions, ["user_id", "slot"])
+            .groupBy(
+                "user_id",
+                F.timestamp_micros("start").alias("session_start"),
+                F.timestamp_micros("end").alias("session_end"),
+            )
+            .agg(F.count_distinct("message_id").alias("message_count"))
         )
-        recent = self._activity.read().where(F.col("time") >= earliest)
-        is_within = F.col("time").between(F.col("start"), F.col("end"))
-        return attach(recent, reach, "user_id").where(is_within).drop("start", "end")
 
+    def _slot(self, time: str) -> Column:
+        return F.floor(F.col(time) / self._gap)
 
-def sessionize(activity: DataFrame, gap: int) -> DataFrame:
-    """``start``, ``end`` and ``message_count`` of the sessions in each ``user_id``'s activity.
 
-    No session can break within a slot as long as the gap, so records are reduced to slots first.
-    What is then sorted per author is bounded by the time covered, not by their number of records.
-    """
-    slotted = activity.withColumn("slot", F.floor(F.col("time") / gap))
-    slots = slotted.groupBy("user_id", "slot").agg(
-        F.min("time").alias("first"), F.max("time").alias("last")
-    )
-    in_time = Window.partitionBy("user_id").orderBy("slot")
-    continues = F.col("first") - F.lag("last").over(in_time) <= gap
-    opened = slots.withColumn("opening", F.when(continues, None).otherwise(F.col("first")))
-    starts = opened.select("user_id", "slot", F.max("opening").over(in_time).alias("start"))
+def merge_spans(spans: DataFrame, gap: int) -> DataFrame:
+    """Join each ``user_id``'s spans from ``start`` to ``end`` that are at most ``gap`` apart."""
+    in_time = Window.partitionBy("user_id").orderBy("start", "end")
+    reached = F.max("end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.col("start") - reached <= gap, None).otherwise(F.col("start"))
     return (
-        attach(slotted, starts, ["user_id", "slot"])
+        spans.withColumn("opening", opening)
+        .withColumn("start", F.max("opening").over(in_time))
         .groupBy("user_id", "start")
-        .agg(F.max("time").alias("end"), F.count_distinct("message_id").alias("message_count"))
+        .agg(F.max("end").alias("end"))
     )

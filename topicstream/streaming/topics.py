@@ -81,11 +81,10 @@ class LiveInfluencers(RankingJob):
 
     def transform(self, source: DataFrame) -> DataFrame:
         """Keep sums for all authors, so that one who climbs onto a list brings the full amount."""
-        return (
-            source.dropna(subset="user_id")
-            .groupBy("subreddit", "user_id")
-            .agg(
-                F.count("*").alias("message_count"),
-                F.sum(F.coalesce("followers", F.lit(0))).alias("impressions"),
-            )
+        return self._sums(source.dropna(subset="user_id"))
+
+    def _sums(self, messages: DataFrame) -> DataFrame:
+        return messages.groupBy("subreddit", "user_id").agg(
+            F.count("*").alias("message_count"),
+            F.sum(F.coalesce("followers", F.lit(0))).alias("impressions"),
         )
