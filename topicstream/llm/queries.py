@@ -1,6 +1,7 @@
 """Each corpus operator with its production settings, applied to the tables of a corpus folder."""
 
 from collections.abc import Sequence
+from importlib import resources
 from itertools import cycle, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -131,6 +132,11 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def expected_sql(name: str) -> str:
+    """A DuckDB statement over the corpus tables that gives the rows of the query ``name``."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _fold(folds: int) -> Column:
     """A document's fold, from a checksum of its id that any other system can compute too."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
