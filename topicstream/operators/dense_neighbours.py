@@ -12,6 +12,7 @@ from topicstream.operators.joins import with_group_values
 from topicstream.operators.kernels import cells
 from topicstream.operators.kernels.bags import as_lists
 from topicstream.operators.ranking import top_per_group
+from topicstream.operators.sampling import sample_by_hash
 from topicstream.sources.scratch import materialize
 
 _SAMPLE_ROWS = 1 << 15
@@ -29,9 +30,10 @@ def nearest_by_cosine(
     direction, and take no part.
     """
     vectors = vectors.where(F.exists("vector", lambda coordinate: coordinate != 0))
-    sample = vectors.orderBy(F.xxhash64("id")).limit(_SAMPLE_ROWS).toArrow()
+    total = vectors.count()
+    sample = sample_by_hash(vectors, total, _SAMPLE_ROWS, "id").toArrow()
     directions = cells.unit_vectors(sample) if len(sample) else np.ones((1, 1))
-    centres = cells.fit_centres(directions, min(math.isqrt(vectors.count()) // 2 + 1, _MAX_CELLS))
+    centres = cells.fit_centres(directions, min(math.isqrt(total) // 2 + 1, _MAX_CELLS))
     joined = cells.cells_for_recall(directions, centres, count, recall)
 
     @F.arrow_udf("array<bigint>")
