@@ -17,7 +17,8 @@ from topicstream.llm.kernels.columns import list_column
 from topicstream.llm.kernels.text_features import FEATURES, measure_texts
 from topicstream.llm.logistic import fit_logistic
 from topicstream.operators.joins import attach
-from topicstream.sources.scratch import materialize
+from topicstream.operators.sampling import sample_by_hash
+from topicstream.sources.scratch import materialize, materialize_measured
 
 _PAIRS = 100_000
 _RIDGE = 1e-4
@@ -83,10 +84,14 @@ def _labelled_sample(
     def features(column: pa.Array) -> pa.Array:
         return list_column(measure_texts(column).ravel(), np.full(len(column), len(FEATURES)))
 
-    usable = verdicts.join(texts.select("doc_id").distinct(), "doc_id")
+    classes = {"good": F.col("good"), "bad": ~F.col("good")}
+    usable, counts = materialize_measured(
+        verdicts.join(texts.select("doc_id").distinct(), "doc_id"),
+        **{name: F.count_if(is_member) for name, is_member in classes.items()},
+    )
     good, bad = (
-        usable.where(F.col("good") == wanted).orderBy(F.xxhash64("doc_id")).limit(per_class)
-        for wanted in (True, False)
+        sample_by_hash(usable.where(is_member), counts[name], per_class, "doc_id")
+        for name, is_member in classes.items()
     )
     sample = (
         texts.join(F.broadcast(good.unionByName(bad)), "doc_id")

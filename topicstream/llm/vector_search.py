@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from topicstream.llm.kernels import postings
 from topicstream.llm.kernels.centroids import CentroidGraph, balanced_centroids
 from topicstream.llm.kernels.postings import Closure, Pruning
+from topicstream.operators.sampling import sample_by_hash
 from topicstream.sources.scratch import materialize
 
 _COLUMNS = ("vec_id", "embedding")
@@ -56,11 +57,11 @@ class VectorIndex:
         lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
         dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         rows = _usable(vectors).where(F.size("embedding") == dimensions)
-        by_hash = rows.orderBy(F.xxhash64(*_COLUMNS))
-        sample = by_hash.limit(max(sample_numbers // dimensions, 1)).toArrow()
-        points = np.unique(postings.matrix_of(sample), axis=0) if count else np.zeros((1, 1))
+        sample_rows = max(sample_numbers // dimensions, 1)
+        sample = sample_by_hash(rows, count, sample_rows, *_COLUMNS).toArrow()
+        points = postings.matrix_of(sample) if len(sample) else np.zeros((1, dimensions))
         lists = min(math.isqrt(count), max_lists)
-        centroids = balanced_centroids(points, lists, np.random.default_rng(0))
+        centroids = balanced_centroids(np.unique(points, axis=0), lists, np.random.default_rng(0))
         graph = vectors.sparkSession.sparkContext.broadcast(CentroidGraph(centroids))
         post = partial(postings.post_vectors, graph=graph, closure=closure)
         entries = rows.mapInArrow(post, f"{rows.schema.toDDL()}, list bigint, home boolean")
