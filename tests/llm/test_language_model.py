@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import frame, odd_docs, prose, windows_of, words_of
 from topicstream.llm.language_model import score_texts
+from topicstream.llm.ngram_counts import CountingLimits
 
 START, END = " start", " end"
 
@@ -46,14 +47,22 @@ def plain_scores(docs, trains, order):
     ]
 
 
-@pytest.mark.parametrize("order, block_bytes", [(2, 1 << 20), (3, 2000), (5, 9000)])
-def test_scores_equal_the_plain_model(spark, order, block_bytes):
+@pytest.mark.parametrize(
+    "order, limits",
+    [
+        (2, CountingLimits()),
+        (3, CountingLimits(block_bytes=2000)),
+        (3, CountingLimits(block_bytes=2000, keys_per_shard=1000, packets_per_block=7)),
+        (5, CountingLimits(block_bytes=9000)),
+    ],
+)
+def test_scores_equal_the_plain_model(spark, order, limits):
     rng = random.Random(order)
     docs = [(i, " ".join(prose(rng, rng.randrange(400), 40)).title()) for i in range(60)]
     docs += odd_docs(100)
     columns = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     trains = F.col("doc_id") % 3 != 0
-    scores = score_texts(frame(spark, docs), trains, order, block_bytes=block_bytes)
+    scores = score_texts(frame(spark, docs), trains, order, limits=limits)
     expected = plain_scores(docs, lambda doc_id: doc_id is not None and doc_id % 3, order)
     found, expected = (
         sorted(rows, key=lambda row: repr(row[:2]))

@@ -74,36 +74,35 @@ def make_requests(batches: Batches, tally: Tally, shards: int) -> Batches:
     for batch in batches:
         for row in range(len(batch)):
             keys, weights = tally(decode_block(batch.slice(row, 1)))
-            grouped = distinct(keys)
-            homes = ((grouped.values >> 32) * shards >> 32).astype(np.int64)
-            offsets = np.flatnonzero(np.diff(homes, prepend=-1, append=shards))
-            yield pa.record_batch(
-                {
-                    "block": pa.repeat(batch["block"][row], len(offsets) - 1),
-                    "shard": homes[offsets[:-1]],
-                    "keys": binary_column(grouped.values, offsets),
-                    "counts": varint_column(np.bincount(grouped.rank, weights), offsets),
-                }
-            )
-
-
-def answer_requests(requests: pa.Table) -> pa.Table:
-    """Add up one shard's counts. A reply follows its request's order, and so needs no keys.
-
-    ``new_keys`` credits every key with a positive total to exactly one reply.
+            yield _packets(batch["block"][row], keys, weights, shards)
+
+
+def relay_requests(requests: pa.Table, shards: int) -> pa.Table:
+    """Add up the requests that meet at one ``relay``, and send them on as if it were a block."""
+    keys = bytes_of(requests["keys"])[0].view(np.uint64)
+    return pa.table(_packets(requests["relay"][0], keys, varints_of(requests["counts"]), shards))
+
+
+def answer_requests(requests: pa.Table, relayed: pa.Table | None = None) -> pa.Table:
+    """Reply with the sums of the counts, or at a relay with the totals that it was ``relayed``.
+
+    A reply follows its request's order, and so needs no keys. ``new_keys`` credits every key with a
+    positive total to exactly one reply.
     """
     data, bounds = bytes_of(requests["keys"])
-    offsets = bounds // 8
     grouped = distinct(data.view(np.uint64))
-    totals = np.bincount(grouped.rank, varints_of(requests["counts"]))
-    is_new = np.zeros(offsets[-1], dtype=np.int64)
-    is_new[grouped.first] = totals > 0
+    if relayed is None:
+        totals = np.bincount(grouped.rank, varints_of(requests["counts"]))
+        new_keys = np.count_nonzero(totals)
+    else:
+        totals, new_keys = totals_of(relayed), relayed["new_keys"].to_numpy().sum()
+    senders = requests["block"].to_numpy()
     return pa.table(
         {
-            "block": requests["block"],
+            "block": senders,
             "shard": requests["shard"],
-            "totals": varint_column(totals[grouped.rank], offsets),
-            "new_keys": np.add.reduceat(is_new, offsets[:-1]),
+            "totals": varint_column(totals[grouped.rank], bounds // 8),
+            "new_keys": np.where(senders == senders.min(), new_keys, 0),
         }
     )
 
@@ -111,3 +110,19 @@ def answer_requests(requests: pa.Table) -> pa.Table:
 def totals_of(replies: pa.Table) -> np.ndarray:
     """The corpus-wide counts of one block's distinct keys, in ascending order of the keys."""
     return varints_of(replies.sort_by("shard")["totals"])
+
+
+def _packets(
+    sender: pa.Scalar, keys: np.ndarray, weights: np.ndarray, shards: int
+) -> pa.RecordBatch:
+    grouped = distinct(keys)
+    homes = ((grouped.values >> 32) * shards >> 32).astype(np.int64)
+    offsets = np.flatnonzero(np.diff(homes, prepend=-1, append=shards))
+    return pa.record_batch(
+        {
+            "block": pa.repeat(sender, len(offsets) - 1),
+            "shard": homes[offsets[:-1]],
+            "keys": binary_column(grouped.values, offsets),
+            "counts": varint_column(np.bincount(grouped.rank, weights), offsets),
+        }
+    )

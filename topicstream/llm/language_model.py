@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from topicstream.llm.frames import Workspace
 from topicstream.llm.kernels import automaton
 from topicstream.llm.kernels.automaton import Smoothing
-from topicstream.llm.ngram_counts import BLOCK_BYTES, TokenBlocks
+from topicstream.llm.ngram_counts import CountingLimits, TokenBlocks
 
 
 def score_texts(
@@ -21,7 +21,7 @@ def score_texts(
     trains: Column,
     order: int = 3,
     smoothing: Smoothing = Smoothing(),
-    block_bytes: int = BLOCK_BYTES,
+    limits: CountingLimits = CountingLimits(),
 ) -> DataFrame:
     """Learn from the ``docs`` for which ``trains`` is true, and score them all.
 
@@ -42,7 +42,7 @@ def score_texts(
         raise ValueError("order must be at least 2; base_score is the model of order 1")
     workspace = Workspace(docs.sparkSession)
     with workspace.working():
-        corpus = TokenBlocks.of(docs, trains, block_bytes)
+        corpus = TokenBlocks.of(docs, trains, limits)
         replies, distinct_ngrams = [], []
         for length in range(1, order + 1):
             tally = partial(automaton.tally_ngrams, order=order, length=length)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from topicstream.llm.frames import Workspace, document_key
 from topicstream.llm.kernels import overlap
-from topicstream.llm.ngram_counts import TokenBlocks
+from topicstream.llm.ngram_counts import CountingLimits, TokenBlocks
 from topicstream.operators.graph.components import connected_components
 from topicstream.operators.joins import as_lookup, attach
 from topicstream.sources.scratch import materialize, materialize_measured
@@ -40,6 +40,7 @@ class JaccardJoin:
     threshold: float = 0.8
     tile_weight: int = 1 << 19
     crowded_cell: int = 16
+    counting: CountingLimits = CountingLimits()
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
@@ -98,7 +99,7 @@ class JaccardJoin:
     def _ordered_sets(self, docs: DataFrame) -> DataFrame:
         workspace = Workspace(docs.sparkSession)
         with workspace.working():
-            corpus = TokenBlocks.of(docs, counted=F.lit(True))
+            corpus = TokenBlocks.of(docs, F.lit(True), self.counting)
             replies, _ = corpus.count(partial(overlap.tally_shingles, words=self.shingle_words))
         order = partial(overlap.order_sets, words=self.shingle_words, threshold=self._fraction)
         sets = corpus.apply(replies, order, overlap.SET_SCHEMA)

@@ -4,6 +4,10 @@ The counts grow with the corpus, so they can be neither collected nor broadcast,
 n-gram would shuffle many times the corpus. Texts are therefore packed into blocks. A block adds up
 its own n-grams and sends them, as one packet per shard, to shards that each own a range of hashes.
 The shards answer with the totals. The commonest n-gram thus costs one entry per block.
+
+With millions of shards a packet would hold a single n-gram. A block therefore never sends more than
+a fixed number of packets. Beyond that they go to relays, each of which adds up one range of hashes
+for some of the blocks and then asks the shards in their place.
 """
 
 import math
@@ -15,32 +19,41 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicstream.functions.numbers import hash_bucket
 from topicstream.llm.frames import id_and_text
 from topicstream.llm.kernels import blocks
 from topicstream.sources.scratch import materialize_measured
 
-BLOCK_BYTES = 4 << 20
-_KEYS_PER_SHARD = 1 << 20
 _SHARDS_PER_CORE = 4
 
 
+@dataclass(frozen=True)
+class CountingLimits:
+    """What one task holds at a time. They change how the work is cut, never its result."""
+
+    block_bytes: int = 4 << 20
+    keys_per_shard: int = 1 << 20
+    packets_per_block: int = 1 << 14
+
+
 @dataclass(frozen=True)
 class TokenBlocks:
     """A tokenised corpus, saved with one row per block."""
 
     table: DataFrame
+    limits: CountingLimits
     shards: int
     counted_texts: int
     counted_words: int
 
     @classmethod
-    def of(cls, docs: DataFrame, counted: Column, block_bytes: int = BLOCK_BYTES) -> "TokenBlocks":
+    def of(cls, docs: DataFrame, counted: Column, limits: CountingLimits) -> "TokenBlocks":
         """Tokenise ``docs``, and mark those for which ``counted`` is true.
 
         Saving the blocks fixes their content, so a task that is run again asks the same questions.
         """
         marked = docs.select(*id_and_text(), F.coalesce(counted, F.lit(False)).alias("counted"))
-        encode = partial(blocks.encode_blocks, max_bytes=block_bytes)
+        encode = partial(blocks.encode_blocks, max_bytes=limits.block_bytes)
         encoded = marked.mapInArrow(encode, blocks.BLOCK_SCHEMA)
         table, measured = materialize_measured(
             encoded.withColumn("block", F.monotonically_increasing_id()),
@@ -49,20 +62,21 @@ class TokenBlocks:
             words=_sum_over_texts(lambda counted, words: words * counted.cast("bigint")),
         )
         shards = max(
-            math.ceil(measured["tokens"] / _KEYS_PER_SHARD),
+            math.ceil(measured["tokens"] / limits.keys_per_shard),
             _SHARDS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism,
         )
-        return cls(table, shards, measured["texts"], measured["words"])
+        return cls(table, limits, shards, measured["texts"], measured["words"])
 
     def count(self, tally: blocks.Tally) -> tuple[DataFrame, int]:
         """The saved replies to all blocks, and the number of keys whose total is positive."""
-        request = partial(blocks.make_requests, tally=tally, shards=self.shards)
-        replies, measured = materialize_measured(
-            self.table.mapInArrow(request, blocks.REQUEST_SCHEMA)
-            .groupBy("shard")
-            .applyInArrow(blocks.answer_requests, blocks.REPLY_SCHEMA),
-            keys=F.sum("new_keys"),
-        )
+        ranges = min(self.shards, self.limits.packets_per_block)
+        request = partial(blocks.make_requests, tally=tally, shards=ranges)
+        requests = self.table.mapInArrow(request, blocks.REQUEST_SCHEMA)
+        if ranges == self.shards:
+            answers = _answer(requests)
+        else:
+            answers = _answer_by_relays(requests, ranges, math.ceil(self.shards / ranges))
+        replies, measured = materialize_measured(answers, keys=F.sum("new_keys"))
         return replies, measured["keys"] or 0
 
     def apply(
@@ -73,6 +87,21 @@ class TokenBlocks:
         return paired.applyInArrow(lambda block, answers: kernel(block, answers), schema)
 
 
+def _answer(requests: DataFrame) -> DataFrame:
+    shards = requests.groupBy("shard")
+    return shards.applyInArrow(lambda asked: blocks.answer_requests(asked), blocks.REPLY_SCHEMA)
+
+
+def _answer_by_relays(requests: DataFrame, ranges: int, relays_per_range: int) -> DataFrame:
+    relay = hash_bucket(relays_per_range, "block", "shard") * ranges + F.col("shard")
+    gathered = requests.withColumn("relay", relay).groupBy("relay")
+    passed_on = gathered.applyInArrow(
+        lambda asked: blocks.relay_requests(asked, ranges * relays_per_range), blocks.REQUEST_SCHEMA
+    )
+    answered = gathered.cogroup(_answer(passed_on).groupBy("block"))
+    return answered.applyInArrow(blocks.answer_requests, blocks.REPLY_SCHEMA)
+
+
 def _sum_over_texts(value: Callable[[Column, Column], Column]) -> Column:
     values = F.zip_with("counted", "word_counts", value)
     per_block = F.aggregate(values, F.lit(0).cast("bigint"), lambda total, more: total + more)
