@@ -32,6 +32,11 @@ LAYOUTS = {
         f"<TABLE><TR><TD>{MENU}<TD>{'<BR><BR>'.join(ARTICLE)}<TD>Boots half price</TABLE>"
         "<center>All rights reserved</center>"
     ),
+    "boxes as paragraphs": (
+        f"<div>{MENU}</div><div>{''.join(f'<div>{line}</div>' for line in ARTICLE)}</div>"
+    ),
+    "teasers": f"<article>{BODY}</article><div>{f'<article>{OPINION}</article>' * 3}</div>",
+    "comments after": f"<article>{BODY}<h2>3 Comments</h2>{OPINION * 3}</article>",
     "links after": f"<article>{BODY}<h3>More</h3>{MENU}</article>",
     "page-wide form": f'<form><div>{MENU}</div><div id="content">{BODY}</div></form>',
 }

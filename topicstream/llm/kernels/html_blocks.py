@@ -17,6 +17,8 @@ from topicstream.llm.kernels.hashes import run_starts
 OWN_FEATURES = ("words", "link_density", "region", "in_densest", "markup")
 NEIGHBOUR_FEATURES = ("previous_words", "previous_link_density", "next_words", "next_link_density")
 FEATURES = OWN_FEATURES + NEIGHBOUR_FEATURES
+_REGION, _IN_DENSEST = OWN_FEATURES.index("region"), OWN_FEATURES.index("in_densest")
+_COLUMN, _ARTICLE = 1, 2
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -28,6 +30,9 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 _HIDDEN = re.compile(r"\shidden(?:[\s=]|$)|display\s*:\s*none")
+_COMMENTS_HEADING = re.compile(
+    r"(?i)(\d+ |readers?'? )?(comments?|replies|comentarios|commentaires|kommentare)\W*\d*\W*"
+)
 # Parts of a name, but for those that only describe the layout, as in "has-sidebar".
 _NAME_PARTS = re.compile(r"(?<![a-z])(?:has|no|with)[-_]\S+|([a-z]+)")
 
@@ -92,9 +97,19 @@ class _Page:
                 else:
                     self._enter(tag, attributes.lower())
         self._end_block()
-        densest = max(self._elements, key=lambda element: element.prose * element.emphasis)
+        self._mark_densest()
+
+    def _mark_densest(self) -> None:
+        """Mark the densest element's blocks. If an article holds it, other articles are teasers."""
+        densest = article = max(self._elements, key=lambda box: box.prose * box.emphasis)
         for measures in self.measures[densest.first_block : densest.end_block]:
-            measures[OWN_FEATURES.index("in_densest")] = 1
+            measures[_IN_DENSEST] = 1
+        if densest.region == _ARTICLE:
+            while article.container.region == _ARTICLE:
+                article = article.container
+            after = self.measures[article.end_block or len(self.measures) :]
+            for measures in self.measures[: article.first_block] + after:
+                measures[_REGION] = min(measures[_REGION], _COLUMN)
 
     def _enter(self, tag: str, attributes: str) -> None:
         self._close("p")
@@ -127,13 +142,17 @@ class _Page:
             element, linked = self._open[-1], min(self._linked_words, len(words))
             markup = 2 if element.tag in _HEADINGS else element.tag in _PARAGRAPHS
             self.texts.append(" ".join(words))
+            container = _container_of(element)
+            if markup == 2 and element.tag != "h1" and _COMMENTS_HEADING.fullmatch(self.texts[-1]):
+                element.region = container.region = -1
             self.measures.append([len(words), linked / len(words), element.region, 0, markup])
             if element.region >= 0:
-                container = _container_of(element)
                 container.prose += len(words) - linked
                 container.emphasis += 2 * (element.tag == "h1")
                 if container.container:
-                    container.container.prose += (len(words) - linked) / 2
+                    # A box that starts with bare text mostly stands for a paragraph.
+                    opens_box = element.tag == "div" and element.first_block + 1 == len(self.texts)
+                    container.container.prose += (len(words) - linked) * (0.9 if opens_box else 0.5)
         self._pieces, self._linked_words = [], 0
 
 
@@ -167,5 +186,5 @@ def _declared_region(tag: str, attributes: str) -> int:
     if tag in _FURNITURE or names & _FURNITURE_NAMES or _HIDDEN.search(attributes):
         return -1
     if tag == "article" or names & _ARTICLE_NAMES:
-        return 2
+        return _ARTICLE
     return -1 if "header" in names else int(tag == "main" or bool(names & _COLUMN_NAMES))
