@@ -5,6 +5,8 @@ but the last return the columns they were given. What a stage does with nulls, r
 empty tables is said by the operator that it calls.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from topicstream.llm.decontamination import Decontaminator
@@ -12,6 +14,7 @@ from topicstream.llm.near_duplicates import JaccardJoin
 from topicstream.llm.quality import rank_quality
 from topicstream.llm.queries import MIXER, SHARDER
 from topicstream.llm.tables import read_table
+from topicstream.session import open_session
 from topicstream.sources.scratch import Scope, materialize
 
 
@@ -57,3 +60,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scope.superseding():
             docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write a folder of Parquet files per shard."""
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the shards")
+    arguments = parser.parse_args()
+    shards = run(open_session("corpus pipeline"), arguments.corpus)
+    in_order = shards.sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
