@@ -5,6 +5,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import frame, in_order, odd_docs, prose, tuples, windows_of, words_of
 from topicstream.llm.near_duplicates import JaccardJoin
@@ -65,6 +66,17 @@ def test_a_similarity_equal_to_the_threshold_links(spark):
     assert tuples(groups, "doc_id", "component_id") == [(1, 1), (2, 1), (3, 3)]
 
 
+def test_crowds_of_near_copies_and_of_filled_templates_are_not_compared_pair_by_pair(spark):
+    """Thirty thousand texts of each kind would make nearly a billion pairs."""
+    template = F.lit(" ".join(f"w{number}" for number in range(45)))
+    own_words = F.when(F.col("id") < 30_000, 1).otherwise(4)
+    ending = F.transform(F.sequence(F.lit(1), own_words), lambda n: F.concat_ws("-", "id", n))
+    docs = spark.range(60_000).select("id", F.concat_ws(" ", template, ending))
+    texts = F.when(F.col("doc_id") < 30_000, F.col("text")).otherwise(F.reverse("text"))
+    groups = JaccardJoin(3, 0.9).groups(docs.toDF("doc_id", "text").withColumn("text", texts))
+    assert groups.where("component_id = if(doc_id < 30000, 0, doc_id)").count() == 60_000
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     text = " ".join(prose(random.Random(1), 200))
     kept = [(1, text), (3, "other words"), (4, None), (5, None), (None, "no id")]

@@ -16,7 +16,7 @@ from topicstream.operators.kernels.arrays import offsets_of, ranges
 
 SET_SCHEMA = (
     "doc_id bigint, n_shingles bigint, digest binary, typicality double, prefix_length bigint, "
-    "shingles array<bigint>"
+    "head_length bigint, shingles array<bigint>"
 )
 LINK_SCHEMA = "cell bigint, node bigint, root bigint, n_links bigint"
 # The cost of a binary probe relative to a step of the heap, as measured in the paper.
@@ -49,8 +49,9 @@ def tally_shingles(block: Block, words: int) -> tuple[np.ndarray, np.ndarray]:
 def order_sets(row: pa.Table, replies: pa.Table, words: int, threshold: Fraction) -> pa.Table:
     """Each text's shingles that other texts have too, rarest first.
 
-    Two similar sets share a shingle among their first ``prefix_length``. That is 0, and the list is
-    empty, for a text with so many shingles of its own that nothing can be similar to it.
+    Two similar sets share a shingle among their first ``prefix_length``, and in the smaller set
+    even among the first ``head_length``. The list is empty for a text with so many shingles of its
+    own that nothing can be similar to it.
     """
     block = decode_block(row)
     keys, texts = shingles_of(block, words)
@@ -71,6 +72,7 @@ def order_sets(row: pa.Table, replies: pa.Table, words: int, threshold: Fraction
             "digest": binary_column(digests.T, 2 * np.arange(count + 1)),
             "typicality": np.bincount(texts, np.log(spread), count) / np.maximum(sizes, 1),
             "prefix_length": prefix_lengths,
+            "head_length": shared - _least_overlap(sizes, 2 * threshold / (1 + threshold)) + 1,
             "shingles": list_column(keys[listed].view(np.int64), shared * (prefix_lengths > 0)),
         }
     )

@@ -9,11 +9,12 @@
 5. The links are merged into connected components.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicstream.llm.frames import Workspace, document_key
@@ -63,7 +64,7 @@ class JaccardJoin:
             nodes = materialize(_distinct_sets(sets))
             members = materialize(_cell_members(nodes))
             if count_links:
-                links = self._search(members.withColumn("open", F.lit(True)), nodes)
+                links = self._search(members, nodes, F.col("by_head"))
             else:
                 links = self._connect(members, nodes)
             labels = _label_nodes(nodes, links, count_links)
@@ -117,14 +118,15 @@ class JaccardJoin:
             .where(F.col("members") > self.crowded_cell)
         )
         crowds = attach(members, materialize(hubs), "cell")
-        spokes = self._search(crowds.withColumn("open", F.col("node") == F.col("hub")), nodes)
-        settled = spokes.select("cell", "node", F.lit(False).alias("open")).distinct()
-        rest = members.join(settled, ["cell", "node"], "left").fillna({"open": True})
-        return spokes.unionByName(self._search(rest, nodes))
-
-    def _search(self, members: DataFrame, nodes: DataFrame) -> DataFrame:
-        """Find the links among the pairs of a cell of which at least one member is ``open``."""
-        tiles = _cut_into_tiles(members, self.tile_weight)
+        spokes = self._search(crowds, nodes, F.col("node") == F.col("hub"))
+        settled = spokes.select("cell", "node", F.lit(True).alias("settled")).distinct()
+        marked = members.join(settled, ["cell", "node"], "left")
+        rest = self._search(marked, nodes, F.col("by_head"), F.col("settled").isNull())
+        return spokes.unionByName(rest)
+
+    def _search(self, members: DataFrame, nodes: DataFrame, *criteria: Column) -> DataFrame:
+        """Find a cell's links for which each of the ``criteria`` holds at one end at least."""
+        tiles = _cut_into_tiles(members, criteria, self.tile_weight)
         filled = attach(tiles, nodes.select("node", "n_shingles", "copies", "shingles"), "node")
         threshold = self._fraction
         links = filled.groupBy("cell", "low", "high").applyInArrow(
@@ -143,12 +145,18 @@ def _distinct_sets(sets: DataFrame) -> DataFrame:
 
 
 def _cell_members(nodes: DataFrame) -> DataFrame:
-    """Each node's cells, and the shingles that ``led`` it to each."""
+    """Each node's cells, the shingles that ``led`` it to each, and whether any is in its head.
+
+    One end of every link comes ``by_head``. So texts that fill one template differently, and have
+    nothing but their own shingles in their heads, are not compared with each other.
+    """
+    prefix = F.slice("shingles", 1, F.col("prefix_length").cast("int"))
     entries = nodes.select(
         "node",
         "typicality",
         (F.col("n_shingles") + _SET_WEIGHT).alias("weight"),
-        F.explode(F.slice("shingles", 1, F.col("prefix_length").cast("int"))).alias("shingle"),
+        "head_length",
+        F.posexplode(prefix).alias("place", "shingle"),
     )
     lists = (
         entries.groupBy("shingle")
@@ -158,21 +166,27 @@ def _cell_members(nodes: DataFrame) -> DataFrame:
     return (
         attach(entries, lists.hint("merge"), "shingle")
         .groupBy("cell", "node", "typicality", "weight")
-        .agg(F.collect_list("shingle").alias("led"))
+        .agg(
+            F.collect_list("shingle").alias("led"),
+            F.bool_or(F.col("place") < F.col("head_length")).alias("by_head"),
+        )
     )
 
 
-def _cut_into_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
-    """Deal a cell's open members, then its others, into parts. Pair each open part with all."""
-
-    def parts_for(chosen):
-        return F.ceil(F.sum(F.when(chosen, F.col("weight")).otherwise(0)) / tile_weight)
+def _cut_into_tiles(members: DataFrame, criteria: Sequence[Column], tile_weight: int) -> DataFrame:
+    """Deal a cell's open members, then its others, into parts. Pair each open part with all.
 
-    is_open, drawn = F.col("open"), F.xxhash64("node")
-    opened, closed = F.col("open_parts"), F.col("closed_parts")
+    Open are those who meet the one of the ``criteria`` that the fewest in their cell meet.
+    """
+    weights = F.array(*(F.sum(F.col("weight") * meets.cast("int")) for meets in criteria))
+    least = F.array_min(weights)
     cells = members.groupBy("cell").agg(
-        parts_for(is_open).alias("open_parts"), parts_for(~is_open).alias("closed_parts")
+        F.array_position(weights, least).cast("int").alias("criterion"),
+        F.ceil(least / tile_weight).alias("open_parts"),
+        F.ceil((F.sum("weight") - least) / tile_weight).alias("closed_parts"),
     )
+    is_open, drawn = F.element_at(F.array(*criteria), F.col("criterion")), F.xxhash64("node")
+    opened, closed = F.col("open_parts"), F.col("closed_parts")
     part = F.when(is_open, F.pmod(drawn, opened)).otherwise(opened + F.pmod(drawn, closed))
     partners = F.when(is_open, opened + closed).otherwise(opened)
     return (
