@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 from topicstream.session import default_settings
 from topicstream.sources.scratch import Scope, materialize
 
+_FRUGAL_SETTINGS = {
+    # Once a table is saved, the shuffle files behind it are of no further use.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over, outside the heap and again in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8000000",
+}
+
 
 def id_and_text() -> list[Column]:
     """The two columns that make a document, in the types that the kernels expect."""
@@ -34,17 +41,13 @@ class Workspace:
 
     @contextmanager
     def working(self) -> Iterator[None]:
-        """Own the tables saved in the block. Once one is saved, its shuffle files go too."""
-        with self._scope.collecting(), self._dropping_shuffles():
+        """Own the tables saved in the block."""
+        with self._scope.collecting(), default_settings(self._spark, _FRUGAL_SETTINGS):
             yield
 
     def finish(self, result: DataFrame) -> DataFrame:
         """Save ``result`` and remove the tables that it was computed from."""
-        with self._dropping_shuffles():
+        with default_settings(self._spark, _FRUGAL_SETTINGS):
             saved = materialize(result)
         self._scope.release()
         return saved
-
-    def _dropping_shuffles(self):
-        setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-        return default_settings(self._spark, {setting: "true"})
