@@ -24,8 +24,8 @@ from topicstream.operators.graph.components import connected_components
 from topicstream.operators.joins import as_lookup, attach
 from topicstream.sources.scratch import materialize, materialize_measured
 
-# What a set weighs in a tile besides its shingles, which also bounds the sets of a tile.
-_SET_WEIGHT = 2000
+# What a set weighs in a tile besides its shingles, which bounds the pairs that a task compares.
+_SET_WEIGHT = 8000
 
 
 @dataclass(frozen=True)
