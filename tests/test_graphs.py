@@ -1,5 +1,6 @@
 """Graph algorithms and the reports on the response network, against plain Python."""
 
+import json
 import random
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations, pairwise
@@ -14,7 +15,7 @@ from topicstream.operators.graph.coverage import greedy_cover
 from topicstream.operators.graph.distances import nearest_seed
 from topicstream.operators.graph.pagerank import pagerank
 from topicstream.operators.graph.roots import find_roots
-from topicstream.plans import network
+from topicstream.plans import jobs, network
 
 EDGES = """
 SELECT {graph} AS graph, user_id, parent_user_id, count(DISTINCT message_id) AS weight
@@ -83,6 +84,42 @@ def test_each_topic_has_a_pagerank_of_its_own(spark, awkward_dir):
     assert {row[:2]: row[2] for row in found} == pytest.approx(expected, rel=1e-9)
 
 
+def test_raw_archives_give_each_topics_leading_accounts(spark, sample_dir):
+    statement = """
+        SELECT message_id, user_id, followers, CASE WHEN matched THEN label END AS topic, payload
+        FROM line_numbers JOIN parsed_message_lines USING (line_id, text)
+        LEFT JOIN stream_classify_job USING (line_id)
+        WHERE message_id IS NOT NULL
+    """
+    edges, responses, written = defaultdict(set), defaultdict(set), defaultdict(set)
+    reach = defaultdict(set)
+    for message, user, followers, topic, line in map(dict.values, select(sample_dir, statement)):
+        fields = json.loads(line)
+        if reshared := fields.get("retweeted_status"):
+            kind, parent, author = "reshare", reshared["id"], (reshared.get("user") or {}).get("id")
+        else:
+            parent, author = (fields.get(f"in_reply_to_{part}_id") for part in ("status", "user"))
+            kind = "reply"
+        responses[kind, parent].add(message)
+        written[topic, user].add(message)
+        reach[user].add(followers)
+        if None not in (topic, user, author) and user != author:
+            edges[topic, user, author].add(message)
+
+    expected = []
+    for topic in sorted({topic for topic, *_ in edges}):
+        ranks = plain_pagerank({e[1:]: len(ids) for e, ids in edges.items() if e[0] == topic}, 10)
+        leaders = sorted(ranks, key=lambda user: (-round(ranks[user], 10), user))[:10]
+        for place, user in enumerate(leaders, 1):
+            most = max(reach[user] - {None}, default=None)
+            echoes = (
+                len({n for own in written[topic, user] for n in responses[kind, own]})
+                for kind in ("reshare", "reply")
+            )
+            expected.append((topic, place, user, pytest.approx(ranks[user]), most, *echoes))
+    assert expected and tuples_of(jobs.archives_to_influencers(spark, sample_dir)) == expected
+
+
 def test_influencers_are_picked_greedily(spark, awkward_dir):
     audiences = defaultdict(set)
     for responder, account in graphs_in(awkward_dir)[0]:

@@ -157,7 +157,8 @@ def archives_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def archives_to_influencers(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw message archives, through typed records, to each topic's ten leading accounts."""
     data = Dataset(spark, data_dir)
-    return run_influencer_job(spark, _with_archives(data, inputs.scratch_config(data)))
+    config = _with_stored_model(data, _with_archives(data, inputs.scratch_config(data)))
+    return run_influencer_job(spark, config)
 
 
 def scan_post_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
