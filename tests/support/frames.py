@@ -1,4 +1,4 @@
-"""Small frames, session settings and plans for tests."""
+"""Small frames, unreadable files and plans for tests."""
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -28,22 +28,6 @@ def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple | dict]) -> DataFr
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of the block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @contextmanager
 def unreadable_rows(folder: Location) -> Iterator[None]:
     """Blank out all but the footers of the Parquet files under ``folder``, within the block."""

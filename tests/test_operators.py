@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import rows_of, tuples_of
-from tests.support.frames import frame, plan_of, settings
+from tests.support.frames import frame, plan_of
 from topicstream.operators.cooccurrence import TileLimits, cooccurrence
 from topicstream.operators.frequent import frequent_items
 from topicstream.operators.joins import as_lookup, attach, with_group_values
 from topicstream.operators.neighbours import nearest_neighbours
 from topicstream.operators.ranking import number_rows, over_earlier_rows, top_per_group
+from topicstream.session import changed_settings
 
 # Makes a few kilobytes behave like a table that is too large to broadcast or to leave skewed.
 TINY_LIMITS = {
@@ -29,7 +30,7 @@ TINY_LIMITS = {
 def test_a_hot_key_is_split_even_between_two_aggregations(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     rows = spark.range(30_000, numPartitions=8).withColumn("key", key)
-    with settings(spark, TINY_LIMITS):
+    with changed_settings(spark, TINY_LIMITS):
         sized = with_group_values(rows, "key", size=F.count("*"))
         summed = sized.groupBy("key").agg(F.max("id"), F.sum("size"))
         assert sorted(summed.collect())[:2] == [(0, 29_997, 10_000**2), (1, 1, 1)]
@@ -104,7 +105,7 @@ def test_frequent_items_keep_their_bounds(spark):
     items = [f"w{int(chance.paretovariate(0.4))}" for _ in range(20_000)]
     truth = Counter(items)
     rows = frame(spark, "item string", [(item,) for item in [*items, None]])
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}):
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}):
         found = tuples_of(frequent_items(rows, "item", min_share=0.02, max_error=0.01))
     assert {item for item, _, _ in found} >= {item for item in truth if truth[item] >= 400}
     for item, estimate, total in found:

@@ -5,8 +5,9 @@ import shutil
 
 import pytest
 
-from tests.support.frames import all_plans, plan_of, settings
+from tests.support.frames import all_plans, plan_of
 from topicstream.plans import audience, indexes, jobs, labels, network, trends, vocabulary
+from topicstream.session import changed_settings
 from topicstream.sources.archives import typed_messages
 from topicstream.sources.dataset import Dataset
 from topicstream.sources.dumps import post_texts
@@ -15,7 +16,7 @@ WHOLE_SCANS = {"spark.sql.maxMetadataStringLength": "2000"}
 
 
 def test_labelling_reads_few_columns_and_filters_in_the_scan(spark, awkward_dir):
-    with settings(spark, WHOLE_SCANS):
+    with changed_settings(spark, WHOLE_SCANS):
         plan = plan_of(labels.classify_messages(spark, awkward_dir))
     assert "EqualTo(lang,en)" in plan
     assert "struct<record_id:bigint,user_info:struct<name:string>,lang:string,text:string>" in plan

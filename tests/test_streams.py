@@ -10,11 +10,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support.compare import tuples_of
-from tests.support.frames import at, frame, settings, unreadable_rows
+from tests.support.frames import at, frame, unreadable_rows
 from topicstream.config import Config
 from topicstream.model.classifier import NO_KNOWN_WORD, TOPICS_TOO_SMALL, english_word_sets
 from topicstream.model.leaderboard import Leaderboard
 from topicstream.operators.scoring import ScoringLimits
+from topicstream.session import changed_settings
 from topicstream.sources.channels import NUMBERED_LINE_SCHEMA, FolderChannel
 from topicstream.sources.dataset import SCHEMAS
 from topicstream.sources.store import Store
@@ -303,7 +304,7 @@ def test_responses_still_pair_after_a_restart_with_more_partitions(spark, folder
     original = {"message_id": 7, "kind": "original", "created_at": at(0)}
     inbox, restarted = Inbox(folder), EarlyResponses(folder / "job")
     inbox.play(EarlyResponses(folder / "job"), [original] * 2)
-    with settings(spark, {"spark.sql.shuffle.partitions": "100"}):
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "100"}):
         inbox.play(restarted, [{"parent_id": 7, "created_at": at(1)}] * 30)
     pairs = tuples_of(restarted.result())
     assert len(pairs) == len(set(pairs)) == 60

@@ -7,7 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support.compare import tuples_of
-from tests.support.frames import frame, settings
+from tests.support.frames import frame
+from topicstream.session import changed_settings
 from topicstream.sources import tables
 from topicstream.sources.scratch import materialize, materialize_measured, temporary_tables
 from topicstream.sources.tables import KeyedTable, LatestTable, Mark, SumTable, Table
@@ -105,7 +106,8 @@ def test_files_of_an_earlier_run_are_never_removed(folder, rows, monkeypatch):
 
 def test_scratch_tables_go_to_the_configured_folder_and_end_with_their_block(spark, tmp_path, rows):
     unlocked = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
-    with settings(spark, unlocked), settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+    configured = {"spark.checkpoint.dir": str(tmp_path)}
+    with changed_settings(spark, unlocked), changed_settings(spark, configured):
         kept = materialize(rows(a=1))
         with temporary_tables():
             passing, measured = materialize_measured(rows(a=1, b=2), total=F.sum("amount"))

@@ -13,15 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicstream.operators.joins import attach
-from topicstream.session import default_settings
+from topicstream.session import changed_settings
 from topicstream.sources.scratch import materialize, materialize_measured
 
-_STEPS_PER_CHECKPOINT = 10
+_STEPS_PER_CHECKPOINT = 5
 _NODE = ["graph", "node"]
 
 
 def pagerank(
-    edges: DataFrame, iterations: int, damping: float = 0.85, edges_per_task: int = 1_000_000
+    edges: DataFrame, iterations: int, damping: float = 0.85, edges_per_task: int = 250_000
 ) -> DataFrame:
     """``graph``, ``node`` and ``rank`` after exactly ``iterations`` steps from equal ranks.
 
@@ -31,71 +31,65 @@ def pagerank(
     edges = materialize(edges.withColumnRenamed("source", "node"))
     ends = edges.select(*_NODE, "weight").union(edges.select("graph", "target", F.lit(None)))
     leaving = [F.sum("weight").alias("outgoing"), F.count("weight").alias("edges")]
+    is_hub = F.col("edges") > edges_per_task
     nodes, measured = materialize_measured(
-        ends.groupBy(_NODE).agg(*leaving),
-        edges=F.sum("edges"),
-        hubs=F.count_if(F.col("edges") > edges_per_task),
+        ends.groupBy(_NODE).agg(*leaving), edges=F.sum("edges"), hubs=F.count_if(is_hub)
     )
-    flows = attach(edges, nodes, _NODE).select(
-        *_NODE,
-        "target",
-        (damping * F.col("weight") / F.col("outgoing")).alias("share"),
-        (F.col("edges") > edges_per_task).alias("from_hub"),
-    )
-    hubs = nodes.where(F.col("edges") > edges_per_task) if measured["hubs"] else None
     tasks = max(math.ceil((measured["edges"] or 0) / edges_per_task), 2)
-    walks = _walk(nodes, flows, hubs, iterations, tasks)
+    # There are fewer hubs than tasks.
+    hubs = F.broadcast(nodes.where(is_hub)) if measured["hubs"] else None
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+    with changed_settings(edges.sparkSession, fixed):
+        walks = _walk(nodes, edges, hubs, iterations, damping)
 
-    step, value = F.col("step"), F.col("value")
-    masses = F.array(*(F.sum(F.when(step == n, value).otherwise(0)) for n in range(iterations + 1)))
-    amounts = walks.groupBy("graph").agg(_even_amounts(masses, iterations).alias("amounts"))
-    shares = amounts.select("graph", F.posexplode("amounts").alias("step", "amount"))
+    by_step = walks.groupBy("graph", "step").agg(F.sum("value").alias("mass"))
+    masses = F.sort_array(F.collect_list(F.struct("step", "mass")))["mass"].alias("masses")
+    amounts = F.posexplode(_even_amounts(F.col("masses"), iterations)).alias("step", "amount")
+    shares = by_step.groupBy("graph").agg(masses).select("graph", amounts)
     ranks = attach(walks, shares, ["graph", "step"]).groupBy(_NODE)
-    return ranks.agg(F.sum(value * F.col("amount")).alias("rank"))
+    return ranks.agg(F.sum(F.col("value") * F.col("amount")).alias("rank"))
 
 
 def _walk(
-    nodes: DataFrame, flows: DataFrame, hubs: DataFrame | None, steps: int, tasks: int
+    nodes: DataFrame, edges: DataFrame, hubs: DataFrame | None, steps: int, damping: float
 ) -> DataFrame:
     """The ``value`` that reaches each node in each ``step``, from one unit on every node.
 
-    The flows are partitioned once, as the sums of a step are, and stay where they are. Those of
-    ``hubs`` would overfill a task. They are spread evenly, and get the hubs' values by broadcast;
-    there are fewer hubs than tasks.
+    The edges are partitioned once, as the sums of a step are, and stay where they are. Those of
+    ``hubs`` would overfill a task, so they stay spread out and get the hubs' values by broadcast.
     """
-    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
-    flows = materialize(flows)
+    ordinary = edges if hubs is None else edges.join(hubs, _NODE, "anti")
+    flows = materialize(ordinary.join(nodes, _NODE)).repartition(*_NODE).persist()
+    target = F.col("target").alias("node")
+    received = F.sum(damping * F.col("value") * F.col("weight") / F.col("outgoing")).alias("value")
     values = nodes.select(*_NODE, F.lit(1.0).alias("value"))
     saved, pending = [values.withColumn("step", F.lit(0))], []
-    with default_settings(nodes.sparkSession, fixed):
-        ordinary = flows.where(~F.col("from_hub")).repartition(*_NODE).persist()
-        try:
-            for step in range(1, steps + 1):
-                carried = ordinary.join(values.hint("shuffle_hash"), _NODE)
-                if hubs is not None:
-                    held = F.broadcast(values.join(F.broadcast(hubs), _NODE, "semi"))
-                    carried = carried.unionByName(flows.where("from_hub").join(held, _NODE))
-                arriving = carried.groupBy("graph", F.col("target").alias("node"))
-                values = arriving.agg(F.sum(F.col("value") * F.col("share")).alias("value"))
-                pending.append(values.withColumn("step", F.lit(step)))
-                # With hubs a step uses the one before twice, so the plan would double each time.
-                if hubs is not None or len(pending) == _STEPS_PER_CHECKPOINT or step == steps:
-                    saved.append(materialize(reduce(DataFrame.union, pending)))
-                    values, pending = saved[-1].where(F.col("step") == step).drop("step"), []
-        finally:
-            ordinary.unpersist()
+    try:
+        for step in range(1, steps + 1):
+            carried = flows.join(values.hint("shuffle_hash"), _NODE)
+            if hubs is not None:
+                held = F.broadcast(values.join(hubs, _NODE))
+                carried = carried.unionByName(edges.join(held, _NODE))
+            values = carried.groupBy("graph", target).agg(received)
+            pending.append(values.withColumn("step", F.lit(step)))
+            # With hubs a step uses the one before twice, so the plan would double each time.
+            if hubs is not None or len(pending) == _STEPS_PER_CHECKPOINT or step == steps:
+                saved.append(materialize(reduce(DataFrame.union, pending)))
+                values, pending = saved[-1].where(F.col("step") == step).drop("step"), []
+    finally:
+        flows.unpersist()
     return reduce(DataFrame.union, saved)
 
 
 def _even_amounts(masses: Column, iterations: int) -> Column:
     """What every node gets in each iteration, the last first: whatever brings the ranks to 1.
 
-    ``masses`` lists what the walks carry in all after 0, 1, 2 and more steps.
+    ``masses`` lists what the walks carry in all after 0, 1, 2 and more steps, until they end.
     """
 
     def prepend(amounts: Column, _: Column) -> Column:
         carried = F.transform(amounts, lambda amount, age: amount * F.get(masses, age + 1))
-        rest = F.aggregate(carried, F.lit(1.0), lambda left, part: left - part)
+        rest = F.aggregate(carried, F.lit(1.0), lambda left, part: left - F.zeroifnull(part))
         return F.array_prepend(amounts, rest / masses[0])
 
     rounds = F.sequence(F.lit(0), F.lit(iterations))

@@ -1,7 +1,7 @@
-"""Spark settings that the jobs prefer. A value that the cluster sets always wins."""
+"""The session of a job, and the Spark settings that its steps prefer or need."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,14 +35,23 @@ def stream_settings(folder: Location) -> dict[str, str]:
     return settings
 
 
-@contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager:
     """Apply those of ``defaults`` that the session leaves unset, for the length of the block."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    return changed_settings(spark, unset)
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
