@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpora import frame, in_order, odd_docs, prose, tuples
 from topicstream.llm.kernels.text_features import FEATURES, measure_texts
-from topicstream.llm.quality import rank_quality
+from topicstream.llm.quality import drop_low_quality, rank_quality
 
 LABELS = "doc_id bigint, quality int"
 # Ways to spoil a text, made up for the test.
@@ -51,6 +51,19 @@ def test_held_out_documents_are_told_apart_despite_wrong_labels(spark):
     assert tuples(accepted, "doc_id") == in_order((i,) for i, score in rows if score >= 0.5)
 
 
+def test_rows_are_dropped_for_their_own_text_whatever_their_id(spark):
+    graded = graded_docs()
+    spoiled, sound = graded[0][1], graded[1][1]
+    shared_ids = [(doc_id, text) for doc_id in (None, 500) for text in (spoiled, sound, sound)]
+    docs = frame(spark, graded + shared_ids + odd_docs(1000))
+    labels = frame(spark, [(i, int(i % 5 > 0)) for i in range(200)], LABELS)
+    kept = drop_low_quality(docs, labels)
+    assert kept.columns == docs.columns
+    rows = tuples(kept, "doc_id", "text")
+    assert [rows.count(row) for row in shared_ids] == [0, 2, 2, 0, 2, 2]
+    assert rows == tuples(rank_quality(docs, labels)[0].accepted(docs), "doc_id", "text")
+
+
 def test_a_given_share_of_the_corpus_is_rejected(spark):
     labels = frame(spark, [(i, int(i % 5 > 0)) for i in range(50)], LABELS)
     model, scores = rank_quality(frame(spark, graded_docs()), labels, reject_share=0.5)

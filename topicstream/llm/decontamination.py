@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicstream.llm.frames import Workspace, document_key, id_and_text
+from topicstream.llm.frames import Workspace, document_key, id_and_text, without_documents
 from topicstream.llm.kernels import winnowing
 from topicstream.operators.joins import as_lookup, attach
 from topicstream.sources.scratch import materialize, materialize_measured
@@ -52,9 +52,7 @@ class Decontaminator:
 
     def clean(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows of ``docs`` without any hit, with all their columns."""
-        hit = as_lookup(self._match(docs, benchmark).where(F.col("n_hit") > 0).select("key.*"))
-        keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-        return keyed.select("key.*", "row").join(hit, hit.columns, "left_anti").select("row.*")
+        return without_documents(docs, self._match(docs, benchmark).where(F.col("n_hit") > 0))
 
     def _match(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         workspace = Workspace(docs.sparkSession)

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicstream.operators.joins import as_lookup
 from topicstream.session import default_settings
 from topicstream.sources.scratch import Scope, materialize
 
@@ -32,6 +33,13 @@ def document_key(*further: str) -> Column:
     return F.struct(F.xxhash64(doc_id).alias("id"), F.xxhash64(text, *further).alias("content"))
 
 
+def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose :func:`document_key` is not a ``key`` of ``unwanted``."""
+    keys = as_lookup(unwanted.select("key.*"))
+    keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+    return keyed.select("key.*", "row").join(keys, keys.columns, "left_anti").select("row.*")
+
+
 class Workspace:
     """The intermediate tables of one operator, which go as soon as its result is saved."""
 

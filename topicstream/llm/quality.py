@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicstream.llm.frames import id_and_text
+from topicstream.llm.frames import Workspace, document_key, id_and_text, without_documents
 from topicstream.llm.kernels.columns import list_column
 from topicstream.llm.kernels.text_features import FEATURES, measure_texts
 from topicstream.llm.logistic import fit_logistic
@@ -20,6 +20,7 @@ from topicstream.operators.joins import attach
 from topicstream.operators.sampling import sample_by_hash
 from topicstream.sources.scratch import materialize, materialize_measured
 
+LABELLED_PER_CLASS = 10_000
 _PAIRS = 100_000
 _RIDGE = 1e-4
 # Features lie in [0, 1] and the ridge bounds the weights, so there are some thousand bins at most.
@@ -47,7 +48,7 @@ def rank_quality(
     docs: DataFrame,
     labels: DataFrame,
     reject_share: float | None = None,
-    labelled_per_class: int = 10_000,
+    labelled_per_class: int = LABELLED_PER_CLASS,
 ) -> tuple[QualityModel, DataFrame]:
     """Learn a model from the ``doc_id`` and ``quality`` (1 or 0) of ``labels``, and score ``docs``.
 
@@ -60,6 +61,27 @@ def rank_quality(
     Null and contradictory labels, and those without a document, are ignored. Without any labels
     every document is accepted. Other columns are ignored.
     """
+    model, scores = _rank(docs, labels, reject_share, labelled_per_class)
+    return model, scores.drop("key")
+
+
+def drop_low_quality(
+    docs: DataFrame,
+    labels: DataFrame,
+    reject_share: float | None = None,
+    labelled_per_class: int = LABELLED_PER_CLASS,
+) -> DataFrame:
+    """The rows that the model of :func:`rank_quality` accepts, with all their columns.
+
+    The scores that set the threshold also decide on the rows, so the corpus is measured only once.
+    """
+    _, scores = _rank(docs, labels, reject_share, labelled_per_class)
+    return without_documents(docs, scores.where(F.col("score") < 0.5))
+
+
+def _rank(
+    docs: DataFrame, labels: DataFrame, reject_share: float | None, per_class: int
+) -> tuple[QualityModel, DataFrame]:
     texts = docs.select(*id_and_text())
     verdicts = (
         labels.groupBy("doc_id")
@@ -67,11 +89,14 @@ def rank_quality(
         .where(F.col("quality") == F.col("highest"))
         .select("doc_id", (F.col("quality") > 0).alias("good"))
     )
-    weights = _fit_preferences(*_labelled_sample(texts, verdicts, labelled_per_class))
-    strength = _strength(F.col("text"), weights)
-    ranked = materialize(texts.select("doc_id", strength.alias("strength")))
+    workspace = Workspace(docs.sparkSession)
+    with workspace.working():
+        weights = _fit_preferences(*_labelled_sample(texts, verdicts, per_class))
+        strength = _strength(F.col("text"), weights).alias("strength")
+        ranked = materialize(texts.select(document_key().alias("key"), "doc_id", strength))
     threshold, share = _quantile(attach(ranked, verdicts, "doc_id", "left"), reject_share)
-    scores = ranked.select("doc_id", _preference(F.col("strength"), threshold).alias("score"))
+    score = _preference(F.col("strength"), threshold).alias("score")
+    scores = workspace.finish(ranked.select("key", "doc_id", score))
     return QualityModel(weights, threshold, share), scores
 
 
