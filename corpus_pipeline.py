@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicstream.llm.decontamination import Decontaminator
 from topicstream.llm.near_duplicates import JaccardJoin
-from topicstream.llm.quality import rank_quality
+from topicstream.llm.quality import drop_low_quality
 from topicstream.llm.queries import MIXER, SHARDER
 from topicstream.llm.tables import read_table
 from topicstream.session import open_session
@@ -20,8 +20,7 @@ from topicstream.sources.scratch import Scope, materialize
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a ranking learned from the folder's ``labels`` rejects."""
-    model, _ = rank_quality(docs, read_table(spark, sf_dir, "labels"))
-    return model.accepted(docs)
+    return drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
