@@ -14,7 +14,7 @@ _FRUGAL_SETTINGS = {
     # Once a table is saved, the shuffle files behind it are of no further use.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A batch of texts is held several times over, outside the heap and again in Python.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8000000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
 }
 
 
