@@ -67,6 +67,14 @@ def test_every_source_fills_its_quota_in_every_shard(spark):
             assert 64 * quota == pytest.approx(source.target / 5, abs=128)
 
 
+def test_a_long_document_is_divided_among_shards_of_which_most_get_nothing(spark):
+    docs = frame(spark, [(1, "w " * 500, "books")], SCHEMA)
+    mix = Mixer(weigh, shards=1000, block_words=10).mix(docs)
+    quotas, pieces = mix.sources.first().quotas, mix.documents.first().pieces
+    assert sorted(piece.shard for piece in pieces) == [s for s in range(1000) if quotas[s]]
+    assert sorted(piece[1:] for piece in pieces) == [(n, n + 10) for n in range(0, 500, 10)]
+
+
 def test_the_mix_depends_on_the_seed_but_not_on_the_partitioning(spark):
     docs = frame(spark, sourced_docs(), SCHEMA)
     first, again, other = (

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicstream.llm.apportionment import capped_shares, sainte_lague
+from topicstream.llm.bisection import last_not_above
 from topicstream.llm.frames import document_key
 from topicstream.operators.joins import attach
 from topicstream.operators.ranking import over_earlier_rows
@@ -91,11 +92,12 @@ class Mixer:
         plan = docs.sparkSession.createDataFrame(plans if len(plans) else [], _PLAN_SCHEMA)
         order = [F.asc_nulls_last("source"), F.xxhash64(F.lit(self.seed), "key"), "key", "serial"]
         laid_out = over_earlier_rows(sized, order, F.col("size"), F.sum, "words_before")
+        passages = [_first_word(lap) for lap in range(-1, self.max_epochs)]
         documents = (
             laid_out.join(F.broadcast(plan), laid_out["source"].eqNullSafe(plan["source"]))
             .drop(plan["source"])
-            .withColumn("pieces", self._pieces())
-            .withColumn("taken", F.expr("aggregate(pieces, 0L, (sum, p) -> sum + p.end - p.start)"))
+            .withColumn("taken", sum(map(self._taken, passages)))
+            .withColumn("pieces", F.flatten(F.transform(F.array(*passages), self._pieces)))
             .select("doc_id", "source", "size", "source_size", "target", "taken", "pieces", "key")
         )
         return Mix(plan.select("source", "source_size", "target", "quotas"), documents)
@@ -134,21 +136,32 @@ class Mixer:
             }
             words_before += size
 
-    def _pieces(self) -> Column:
-        """Intersect each passage of the ring through a document with each shard's words."""
-        ring = F.greatest("source_size", F.lit(1))
-        offset = F.pmod(F.zeroifnull("words_before") - F.col("origin"), ring)
-
-        def in_lap(lap: Column) -> Column:
-            first = offset + lap * ring
-            return F.transform(
-                F.sequence(F.lit(0), F.lit(self.shards - 1)),
-                lambda shard: F.struct(
-                    shard.alias("shard"),
-                    F.greatest(F.get("bounds", shard) - first, F.lit(0)).alias("start"),
-                    F.least(F.get("bounds", shard + 1) - first, "size").alias("end"),
-                ),
-            )
+    def _taken(self, first: Column) -> Column:
+        """The words that all shards take of a document that is reached after ``first`` words."""
+        start, end = (_cut(F.lit(shard), first) for shard in (0, self.shards))
+        return end - start
+
+    def _pieces(self, first: Column) -> Column:
+        """The same words by shard. Only the shards around the document are looked at."""
+
+        def shard_at(word: Column) -> Column:
+            found = last_not_above(F.col("bounds"), word, self.shards + 1)
+            return F.least(found, F.lit(self.shards - 1))
+
+        def piece(shard: Column) -> Column:
+            start, end = _cut(shard, first), _cut(shard + 1, first)
+            return F.struct(shard.alias("shard"), start.alias("start"), end.alias("end"))
+
+        pieces = F.transform(F.sequence(shard_at(first), shard_at(first + F.col("size"))), piece)
+        return F.filter(pieces, lambda words: words["start"] < words["end"])
+
+
+def _first_word(lap: int) -> Column:
+    """How many words of its source are read before a document, on one ``lap`` of the ring."""
+    ring = F.greatest("source_size", F.lit(1))
+    return F.pmod(F.zeroifnull("words_before") - F.col("origin"), ring) + lap * ring
+
 
-        laps = F.sequence(F.lit(-1), F.lit(self.max_epochs - 1))
-        return F.filter(F.flatten(F.transform(laps, in_lap)), lambda p: p["start"] < p["end"])
+def _cut(shard: Column, first: Column) -> Column:
+    """Where ``shard`` begins within a document that is reached after ``first`` words."""
+    return F.least(F.greatest(F.get("bounds", shard) - first, F.lit(0)), "size")

@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from topicstream.llm.bisection import last_not_above
 from topicstream.sources.scratch import materialize, materialize_measured
 
 _KEY_TYPE = "struct<group: bigint, id: bigint, tie: bigint>"
@@ -176,14 +177,9 @@ def _units(sample: Iterator[Row], target: float) -> Iterator[tuple[_Key, float]]
 
 
 def _range_of(key: Column, splitters: list[_Key]) -> Column:
-    """The number of the last splitter that is not above ``key``, by binary search."""
+    """The number of the last splitter that is not above ``key``."""
     bounds = _literal([splitter._asdict() for splitter in splitters], f"array<{_KEY_TYPE}>")
-    strides = [1 << power for power in reversed(range(len(splitters).bit_length()))]
-    return F.aggregate(
-        F.lit(strides),
-        F.lit(0),
-        lambda low, stride: F.when(F.get(bounds, low + stride) <= key, low + stride).otherwise(low),
-    )
+    return last_not_above(bounds, key, len(splitters))
 
 
 def _literal(values: list, data_type: str) -> Column:
