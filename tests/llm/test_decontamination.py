@@ -75,3 +75,13 @@ def test_only_rows_with_a_hit_go(spark):
 def test_nothing_is_hit_if_a_table_is_empty(spark, docs, items):
     overlap = Decontaminator().overlap(frame(spark, docs), frame(spark, items, ITEMS))
     assert tuples(overlap, "n_hit", "spans", "item_ids") == [(0, [], [])] * len(docs)
+
+
+def test_a_window_that_repeats_is_not_multiplied_by_the_items_that_share_it(spark):
+    prompt = "which one of the following answers to this is right"
+    repeats = 30_000
+    docs = frame(spark, [(1, " ".join([prompt] * repeats))])
+    items = frame(spark, [(i, f"{prompt} q{i}") for i in range(repeats)], ITEMS)
+    (found,) = Decontaminator().overlap(docs, items).collect()
+    assert list(map(tuple, found.spans)) == [(0, 10 * repeats)]
+    assert found.item_ids == list(range(repeats))

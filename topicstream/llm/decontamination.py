@@ -10,6 +10,7 @@ corpus is read once and never shuffled. A larger benchmark only lets more of the
 
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,15 @@ from topicstream.operators.joins import as_lookup, attach
 from topicstream.sources.scratch import materialize, materialize_measured
 
 
+class _Search(NamedTuple):
+    # Every row's ``key``, ``doc_id`` and ``n_words``.
+    documents: DataFrame
+    # The ``key``, ``window``, ``start`` and ``length`` of each window that an item has too.
+    matches: DataFrame
+    # Every ``window`` of each ``item_id``.
+    item_windows: DataFrame
+
+
 @dataclass(frozen=True)
 class Decontaminator:
     """Matches windows of ``window_words`` consecutive words of an item, or a shorter item whole.
@@ -48,33 +58,19 @@ class Decontaminator:
         item with a null id makes hits but is not listed. Without items nothing is hit. Other
         columns are ignored.
         """
-        return self._match(docs, benchmark).drop("key")
-
-    def clean(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """The rows of ``docs`` without any hit, with all their columns."""
-        return without_documents(docs, self._match(docs, benchmark).where(F.col("n_hit") > 0))
-
-    def _match(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         workspace = Workspace(docs.sparkSession)
         with workspace.working():
-            items, lengths = self._winnow_items(benchmark)
-            known = as_lookup(items.select("fingerprint", "length").distinct())
-            item_windows = as_lookup(_extend(items).select("window", "item_id").distinct())
-            scanned = self._winnow_documents(docs, lengths, known)
-        fingerprints = scanned.select("key", F.inline("fingerprints"))
-        hits = attach(fingerprints, known, ["fingerprint", "length"], "left_semi")
-        covered = F.sequence("start", F.col("start") + F.col("length") - 1)
-        found = (
-            attach(_extend(hits), item_windows, "window")
+            search = self._search(docs, benchmark)
+            covered = materialize(_cover(search.matches))
+        # A document meets a window's items once, however often it repeats the window.
+        quoted = covered.select("key", F.explode("windows").alias("window"))
+        listed = (
+            attach(quoted, search.item_windows, "window")
             .groupBy("key")
-            .agg(
-                F.sort_array(F.array_distinct(F.flatten(F.collect_set(covered)))).alias("hit"),
-                F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            )
+            .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
         )
         hit = F.coalesce("hit", F.array())
-        result = attach(scanned, found, "key", "left").select(
-            "key",
+        result = attach(search.documents, covered.join(listed, "key"), "key", "left").select(
             "doc_id",
             "n_words",
             F.size(hit).cast("bigint").alias("n_hit"),
@@ -83,6 +79,23 @@ class Decontaminator:
         )
         return workspace.finish(result)
 
+    def clean(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+        """The rows of ``docs`` without any hit, with all their columns."""
+        workspace = Workspace(docs.sparkSession)
+        with workspace.working():
+            matches = self._search(docs, benchmark).matches
+        return without_documents(docs, workspace.finish(matches.select("key").distinct()))
+
+    def _search(self, docs: DataFrame, benchmark: DataFrame) -> _Search:
+        items, lengths = self._winnow_items(benchmark)
+        known = as_lookup(items.select("fingerprint", "length").distinct())
+        item_windows = as_lookup(_extend(items).select("window", "item_id").distinct())
+        documents = self._winnow_documents(docs, lengths, known)
+        fingerprints = documents.select("key", F.inline("fingerprints"))
+        hits = attach(fingerprints, known, ["fingerprint", "length"], "left_semi")
+        matches = attach(_extend(hits), item_windows, "window", "left_semi")
+        return _Search(documents, matches, item_windows)
+
     def _winnow_items(self, benchmark: DataFrame) -> tuple[DataFrame, list[int]]:
         """A row for every fingerprint of an item, and the window lengths that the items have."""
         kernel = partial(winnowing.winnow_items, window=self.window_words, gram=self.gram_words)
@@ -134,6 +147,15 @@ def _extend(fingerprints: DataFrame) -> DataFrame:
     )
 
 
+def _cover(matches: DataFrame) -> DataFrame:
+    """For each document with matches, the words that they ``hit`` and its different ``windows``."""
+    words = F.sequence("start", F.col("start") + F.col("length") - 1)
+    return matches.groupBy("key").agg(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set(words)))).alias("hit"),
+        F.collect_set("window").alias("windows"),
+    )
+
+
 def _runs(positions: Column) -> Column:
     """The start and end of each run of consecutive numbers in the ascending ``positions``."""
     starts = F.filter(positions, lambda word, i: ~F.get(positions, i - 1).eqNullSafe(word - 1))
