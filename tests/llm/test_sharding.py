@@ -4,9 +4,10 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.llm.corpora import frame, in_order, odd_docs, tuples
-from topicstream.llm.sharding import RangeSharder
+from topicstream.llm.sharding import RangeSharder, write_shards
 
 
 def size_of(text):
@@ -63,3 +64,20 @@ def test_places_depend_on_the_seed_but_not_on_the_partitioning(spark):
         for seed, rows in ((0, docs), (0, docs.repartition(9)), (1, docs))
     )
     assert first == again != other
+
+
+@pytest.mark.parametrize("count", [0, 200])
+def test_the_manifest_lists_the_files_that_hold_every_row(spark, tmp_path, count):
+    docs, folder = [(i, "word " * i) for i in range(count)], tmp_path / "shards"
+    placed = RangeSharder(3).shard_documents(frame(spark, docs))
+    found = []
+    for entry in write_shards(placed, str(folder)).collect():
+        file = folder / f"shard={entry.shard}" / entry.file
+        rows = spark.read.parquet(str(file)).collect()
+        assert (file.stat().st_size, len(rows)) == (entry.file_bytes, entry.rows)
+        assert [row.slot for row in rows] == list(range(entry.first_slot, entry.last_slot + 1))
+        found += [(row.doc_id, row.text) for row in rows]
+    assert sorted(found) == docs
+    assert spark.read.schema(placed.schema).parquet(str(folder)).count() == count
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(placed, str(folder))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from topicstream.llm.bisection import last_not_above
+from topicstream.sources.location import Location
 from topicstream.sources.scratch import materialize, materialize_measured
 
 _KEY_TYPE = "struct<group: bigint, id: bigint, tie: bigint>"
@@ -64,7 +65,7 @@ class RangeSharder:
     def assign(self, rows: DataFrame, group: Column, identity: Column, size: Column) -> DataFrame:
         """Add each row's ``shard``, from 0, and its ``slot`` there, from 0 without gaps.
 
-        The result is partitioned and sorted in that order, for ``write.partitionBy("shard")``.
+        The result is partitioned and sorted in that order, for :func:`write_shards`.
         A ``group`` stays together unless it overfills a range. Null is a group and an identity like
         any other, and a null size is 0. Repeated rows get a slot each. A record larger than a shard
         leaves other shards empty. All columns are kept, but any named shard or slot are replaced.
@@ -134,6 +135,27 @@ class RangeSharder:
             filled[shard] += rows
 
 
+def write_shards(placed: DataFrame, folder: str) -> DataFrame:
+    """Write rows with a ``shard`` and a ``slot`` to a new ``folder``, as Parquet under ``shard=N``.
+
+    A shard can have several files, each in slot order, and an empty one has none. Returns the
+    manifest: each ``file`` with its ``shard``, ``file_bytes``, ``rows``, ``first_slot`` and
+    ``last_slot``. That is read back from the files, and saved last, as JSON lines in ``_manifest``.
+    """
+    spark = placed.sparkSession
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    written = spark.read.schema("slot bigint, shard int").parquet(folder)
+    name, size = F.col("_metadata.file_name"), F.col("_metadata.file_size")
+    manifest = written.groupBy("shard", name.alias("file"), size.alias("file_bytes")).agg(
+        F.count("*").alias("rows"),
+        F.min("slot").alias("first_slot"),
+        F.max("slot").alias("last_slot"),
+    )
+    path = (Location(spark, folder) / "_manifest").path
+    manifest.write.json(path)
+    return spark.read.schema(manifest.schema).json(path)
+
+
 def _sample(
     keys: DataFrame, splitters: list[_Key], ranges: list[int], spacing: float, attempt: int
 ) -> list[Row]:
