@@ -13,6 +13,7 @@ from topicstream.llm.decontamination import Decontaminator
 from topicstream.llm.near_duplicates import JaccardJoin
 from topicstream.llm.quality import drop_low_quality
 from topicstream.llm.queries import MIXER, SHARDER
+from topicstream.llm.sharding import write_shards
 from topicstream.llm.tables import read_table
 from topicstream.session import open_session
 from topicstream.sources.scratch import Scope, materialize
@@ -62,14 +63,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main() -> None:
-    """Run the pipeline from the command line, and write a folder of Parquet files per shard."""
+    """Run the pipeline from the command line, and write its shards and their manifest."""
     parser = ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
     parser.add_argument("output", help="new folder for the shards")
     arguments = parser.parse_args()
-    shards = run(open_session("corpus pipeline"), arguments.corpus)
-    in_order = shards.sortWithinPartitions("shard", "slot")
-    in_order.write.partitionBy("shard").parquet(arguments.output)
+    write_shards(run(open_session("corpus pipeline"), arguments.corpus), arguments.output)
 
 
 if __name__ == "__main__":
