@@ -71,3 +71,16 @@ def test_without_candidates_nothing_is_found(spark, rows):
     vectors = frame(spark, rows, SCHEMA)
     index = VectorIndex.build(vectors)
     assert index.search(vectors, 10, index.calibrate(10)).count() == 0
+
+
+@pytest.mark.parametrize("count", [0, 300])
+def test_a_saved_index_answers_as_the_built_one_does(spark, folder, count):
+    points = np.random.default_rng(4).normal(size=(count, 6)).tolist()
+    vectors = frame(spark, list(enumerate(points)), SCHEMA)
+    built = VectorIndex.build(vectors)
+    built.save(folder)
+    loaded = VectorIndex.load(folder)
+    pruning, queries = built.calibrate(5), vectors.where("vec_id < 20")
+    assert (loaded.closure, loaded.calibrate(5)) == (built.closure, pruning)
+    before, after = (sorted(i.search(queries, 5, pruning).collect()) for i in (built, loaded))
+    assert len(before) == 5 * min(count, 20) and after == before

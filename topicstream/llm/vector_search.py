@@ -20,10 +20,12 @@ from topicstream.llm.kernels import postings
 from topicstream.llm.kernels.centroids import CentroidGraph, balanced_centroids
 from topicstream.llm.kernels.postings import Closure, Pruning
 from topicstream.operators.sampling import sample_by_hash
+from topicstream.sources.location import Location
 from topicstream.sources.scratch import materialize
 
 _COLUMNS = ("vec_id", "embedding")
 _TRIAL_QUERIES = 256
+_SAVED_TABLES = ("entries", "centroids", "trials", "closure")
 
 
 @dataclass(frozen=True)
@@ -68,6 +70,28 @@ class VectorIndex:
         trials = sample.take(np.arange(min(len(sample), _TRIAL_QUERIES)))
         return cls(materialize(entries), graph, closure, dimensions, trials)
 
+    @classmethod
+    def load(cls, folder: Location) -> "VectorIndex":
+        """The index that :meth:`save` wrote. Its posting lists stay in ``folder``."""
+        entries, centroids, trials, closure = (
+            folder.spark.read.parquet((folder / name).path) for name in _SAVED_TABLES
+        )
+        points = postings.matrix_of(centroids.toArrow().sort_by("list"))
+        graph = folder.spark.sparkContext.broadcast(CentroidGraph(points))
+        return cls(entries, graph, Closure(*closure.first()), points.shape[1], trials.toArrow())
+
+    def save(self, folder: Location) -> None:
+        """Write the index to a new ``folder``. One that is not saved ends with the application."""
+        centroids = list(enumerate(self.graph.value.centroids.tolist()))
+        tables = (
+            self.entries,
+            folder.spark.createDataFrame(centroids, "list bigint, embedding array<double>"),
+            folder.spark.createDataFrame(self.trials.to_pylist(), self._vectors.schema),
+            folder.spark.createDataFrame([self.closure]),
+        )
+        for name, table in zip(_SAVED_TABLES, tables):
+            table.write.parquet((folder / name).path)
+
     def search(
         self, queries: DataFrame, count: int, pruning: Pruning, tile_rows: int = 4096
     ) -> DataFrame:
