@@ -38,6 +38,9 @@ LAYOUTS = {
     "teasers": f"<article>{BODY}</article><div>{f'<article>{OPINION}</article>' * 3}</div>",
     "comments after": f"<article>{BODY}<h2>3 Comments</h2>{OPINION * 3}</article>",
     "links after": f"<article>{BODY}<h3>More</h3>{MENU}</article>",
+    "subject in the class": f'{MENU}<article class="post category-social tag-ads">{BODY}</article>',
+    "data attributes": f'{MENU}<div data-id="ad-7" data-role="share">{BODY}</div>',
+    "fields without a form": f"<article>{BODY}<fieldset>{OPINION}</fieldset></article>",
     "page-wide form": f'<form><div>{MENU}</div><div id="content">{BODY}</div></form>',
 }
 
@@ -60,6 +63,7 @@ def test_markup_is_removed_and_references_are_decoded(spark):
         "<p>&amp;lt; &#233;&#x1F600; &eacute;</p>": "&lt; é😀 é",
         "<p title='a>b'>un<i>closed<br>line<p>next<style>p{}": "unclosed line\nnext",
         f"<nav>{MENU}</nav><footer>{NOTICE}</footer>": "",
+        "<details><summary>why</summary>because</details>": "why\nbecause",
         "just text": "just text",
         "": "",
         None: "",

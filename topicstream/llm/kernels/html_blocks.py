@@ -28,18 +28,20 @@ _MARKUP = re.compile(
     r"|<[!?/][^>]*+(?:>|\Z)",
     re.ASCII | re.IGNORECASE | re.DOTALL,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 _HIDDEN = re.compile(r"\shidden(?:[\s=]|$)|display\s*:\s*none")
 _COMMENTS_HEADING = re.compile(
     r"(?i)(\d+ |readers?'? )?(comments?|replies|comentarios|commentaires|kommentare)\W*\d*\W*"
 )
-# Parts of a name, but for those that only describe the layout, as in "has-sidebar".
-_NAME_PARTS = re.compile(r"(?<![a-z])(?:has|no|with)[-_]\S+|([a-z]+)")
+# Parts of a name, but for those that describe layout or subject, as in "has-sidebar" or "tag-ads".
+_NAME_PARTS = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S+|([a-z]+)")
 
 # HTML elements, and the parts of class names, ids and roles that are common for each region.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PARAGRAPHS = frozenset("blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
-_FURNITURE = frozenset("aside button dialog footer form header menu nav".split())
+_PARAGRAPHS = frozenset(
+    "address blockquote caption dd dl dt figcaption figure li ol p pre summary ul".split()
+)
+_FURNITURE = frozenset("aside button dialog fieldset footer form header menu nav".split())
 _CONTAINERS = frozenset("article body center details div main section table td th tr".split())
 _FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary "
