@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicstream.functions.numbers import hash_bucket
-from topicstream.operators.joins import with_group_values
 from topicstream.operators.kernels import cells
 from topicstream.operators.kernels.bags import as_lists
 from topicstream.operators.ranking import top_per_group
@@ -20,14 +19,15 @@ _MAX_CELLS = 1 << 12
 
 
 def nearest_by_cosine(
-    vectors: DataFrame, count: int, recall: float = 0.95, tile_rows: int = 2048
+    vectors: DataFrame, count: int, recall: float = 0.95, tile_rows: int = 1 << 17
 ) -> DataFrame:
     """Up to ``count`` rows per ``id`` of ``vectors``: ``neighbour``, ``similarity`` and ``place``.
 
     Each ``vector`` joins its nearest cells, and is compared with all that it meets there. A sample
     of fixed size gives the cells, and how many must be joined to find ``recall`` of the true
-    neighbours. A crowded cell is cut into tiles, all of which are compared. Zero vectors have no
-    direction, and take no part.
+    neighbours. A task takes a cell whole and slices it in memory, so a vector is shuffled once for
+    each of its cells. Only a cell of more than ``tile_rows`` is cut into tiles, all of which are
+    compared. Zero vectors have no direction, and take no part.
     """
     vectors = vectors.where(F.exists("vector", lambda coordinate: coordinate != 0))
     total = vectors.count()
@@ -45,16 +45,22 @@ def nearest_by_cosine(
         return cells.nearest_in_tile(tile.filter(tile["asks"]), tile.filter(tile["listed"]), count)
 
     members = materialize(vectors.withColumn("cell", F.explode_outer(nearest_cells("vector"))))
-    parts = with_group_values(members, "cell", parts=F.ceil(F.count("*") / tile_rows))
+    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("parts"))
+    parts = members.join(F.broadcast(sizes), "cell")
     own, other = hash_bucket(F.col("parts"), "id"), F.col("other")
     both_sides = F.array_distinct(F.array(F.array(own, other), F.array(other, own)))
     id_type = vectors.schema["id"].dataType.simpleString()
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(total * joined / tile_rows), cores)
     found = (
         parts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumn("tile", F.explode(both_sides))
         .withColumns({"asks": F.col("tile")[0] == own, "listed": F.col("tile")[1] == own})
+        .select("cell", "tile", "id", "vector", "asks", "listed")
+        .repartition(tasks, "cell", "tile")
         .groupBy("cell", "tile")
         .applyInArrow(search, f"id {id_type}, neighbour {id_type}, similarity double")
+        .repartition(tasks, "id")
         .groupBy("id", "neighbour")
         .agg(F.max("similarity").alias("similarity"))
     )

@@ -4,8 +4,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from topicstream.operators.kernels.arrays import offsets_of
+
 _LLOYD_STEPS = 5
 _ROWS_PER_SLICE = 512
+_COLUMNS_PER_SLICE = 2048
 
 
 def unit_vectors(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
@@ -46,13 +49,32 @@ def closest(these: np.ndarray, those: np.ndarray, count: int) -> tuple[np.ndarra
     """For each of ``these``, which ``count`` of ``those`` have the highest cosine, and that."""
     count, found = min(count, len(those)), []
     for start in range(0, len(these), _ROWS_PER_SLICE):
-        cosines = these[start : start + _ROWS_PER_SLICE] @ those.T
-        columns = np.argpartition(cosines, -count, axis=1)[:, -count:].copy()
-        found.append((columns, np.take_along_axis(cosines, columns, axis=1)))
+        found.append(_closest_to_slice(these[start : start + _ROWS_PER_SLICE], those, count))
     columns, cosines = map(np.vstack, zip(*found))
     return columns, cosines
 
 
+def _closest_to_slice(
+    these: np.ndarray, those: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Go through ``those`` in slices, ranking only the cosines that beat the best so far."""
+    width = max(_COLUMNS_PER_SLICE, count)
+    cosines = these @ those[:width].T
+    columns = np.argpartition(cosines, -count, axis=1)[:, -count:].copy()
+    best = np.take_along_axis(cosines, columns, axis=1)
+    own_rows = np.repeat(np.arange(len(these)), count)
+    for start in range(width, len(those), width):
+        cosines = these @ those[start : start + width].T
+        better = np.flatnonzero(cosines > best.min(axis=1, keepdims=True))
+        rows, places = np.divmod(better, cosines.shape[1])
+        rivals = np.append(best, cosines[rows, places])
+        order = np.lexsort((-rivals, np.append(own_rows, rows)))
+        firsts = offsets_of(np.bincount(rows, minlength=len(these)) + count)[:-1]
+        kept = order[firsts[:, None] + np.arange(count)]
+        columns, best = np.append(columns, start + places)[kept], rivals[kept]
+    return columns, best
+
+
 def nearest_in_tile(askers: pa.Table, members: pa.Table, count: int) -> pa.Table:
     """For each ``id`` of ``askers``, at least its ``count`` nearest other ``members``."""
     rows = columns = np.empty(0, np.int64)
