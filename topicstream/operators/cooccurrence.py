@@ -10,6 +10,7 @@ groups are instead listed directly, and added up before the shuffle.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -67,11 +68,13 @@ def cooccurrence(
         cells.groupBy("group", "copies", tile.alias("tile")).agg(listed.alias("cells"))
     )
 
-    def multiply(key: tuple[pa.Scalar, ...], groups: pa.Table) -> pa.Table:
+    def multiply(
+        key: tuple[pa.Scalar, ...], groups: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         left_tile, right_tile, tasks, _ = (part.as_py() for part in key)
         # Only a task that sees all groups of its tile knows which sums stay too small.
         wanted = (min_total, best) if tasks == 1 and not has_short_groups else (0.0, None)
-        return multiply_tile(groups, left_tile == right_tile, *wanted)
+        yield from multiply_tile(groups, left_tile == right_tile, *wanted).to_batches()
 
     partial = (
         _tile_tasks(lists, limits)

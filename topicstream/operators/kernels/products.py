@@ -1,16 +1,23 @@
 """Multiplies two sparse matrices that share their rows: one tile of a co-occurrence matrix."""
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from topicstream.operators.kernels.arrays import encode, offsets_of, ranges, slices_by_cost
+from topicstream.operators.kernels.arrays import offsets_of, ranges, slices_by_cost
 
 # A dense product does this many multiplications in the time a sparse one needs for a single one.
 _DENSE_ADVANTAGE = 200
 _MAX_DENSE_CELLS = 1 << 22
+_SLICE_PRODUCTS = 1 << 17
 _TIE_MARGIN = 1e-9
+# A pair is the number of its left member times this, plus the number of its right member.
+_PAIR_BASE = 1 << 32
+
+_Sums = tuple[np.ndarray, np.ndarray]
 
 
 class _Sparse(NamedTuple):
@@ -29,22 +36,30 @@ class _Sparse(NamedTuple):
 
 
 def multiply_tile(
-    groups: pa.Table, same_tile: bool, min_total: float, best: int | None
+    batches: Iterable[pa.RecordBatch], same_tile: bool, min_total: float, best: int | None
 ) -> pa.Table:
     """Sums of ``copies * left value * right value`` by pair of members, if ``min_total`` or more.
 
     ``left`` and ``right`` are lists of ``member`` and ``value``. With ``same_tile`` they are the
     same lists, and each pair of different members is returned once. With ``best``, only the pairs
     are that come close to that many highest sums of one of their members.
+
+    The groups are taken a batch at a time and multiplied in slices, so the memory needed follows
+    the number of different pairs, not that of groups or products.
     """
-    left, right = _sparse(groups["left"]), _sparse(groups["right"])
-    copies = np.repeat(groups["copies"].to_numpy(), left.lengths)
-    left = left._replace(values=left.values * copies)
-    cell_count = len(left.members) * len(right.members)
-    is_dense = cell_count * len(groups) <= _DENSE_ADVANTAGE * (left.lengths @ right.lengths)
-    multiply = _dense_product if is_dense and cell_count <= _MAX_DENSE_CELLS else _sparse_product
-    cells, totals = multiply(left, right)
-    first, second = np.divmod(cells, len(right.members))
+    left_members = right_members = pa.array([], pa.string())
+    sums, waiting = [(np.empty(0, np.int64), np.empty(0))], 0
+    for groups in batches:
+        left, right = _sparse(groups["left"], left_members), _sparse(groups["right"], right_members)
+        left_members, right_members = left.members, right.members
+        copies = np.repeat(groups["copies"].to_numpy(), left.lengths)
+        for pairs, products in _products(left._replace(values=left.values * copies), right):
+            sums.append((pairs, products))
+            waiting += len(pairs)
+            if waiting >= max(_SLICE_PRODUCTS // 2, len(sums[0][0])):
+                sums, waiting = [_added_up(sums)], 0
+    pairs, totals = _added_up(sums)
+    first, second = np.divmod(pairs, _PAIR_BASE)
     kept = (totals >= min_total) & (first < second if same_tile else True)
     if best:
         # Within one tile a member also meets itself.
@@ -52,8 +67,8 @@ def multiply_tile(
         kept &= _among_highest(first, rivals, best) | _among_highest(second, rivals, best)
     return pa.table(
         {
-            "first": left.members.take(first[kept]),
-            "second": right.members.take(second[kept]),
+            "first": left_members.take(first[kept]),
+            "second": right_members.take(second[kept]),
             "total": totals[kept],
         }
     )
@@ -67,26 +82,42 @@ def _among_highest(members: np.ndarray, totals: np.ndarray, places: int) -> np.n
     return totals >= bars - _TIE_MARGIN
 
 
-def _sparse(lists: pa.ChunkedArray) -> _Sparse:
-    lists = lists.combine_chunks()
+def _sparse(lists: pa.ListArray, known: pa.Array) -> _Sparse:
+    """Members that are ``known`` from earlier batches keep their numbers, and new ones follow."""
     cells = lists.flatten()
-    members, columns = encode(cells.field("member"))
+    names = cells.field("member").cast(known.type)
+    members = pc.unique(pa.concat_arrays([known, names]))
+    columns = pc.index_in(names, members).to_numpy().astype(np.int64)
     lengths = lists.value_lengths().to_numpy().astype(np.int64)
     return _Sparse(members, lengths, offsets_of(lengths), columns, cells.field("value").to_numpy())
 
 
-def _dense_product(left: _Sparse, right: _Sparse) -> tuple[np.ndarray, np.ndarray]:
+def _added_up(sums: list[_Sums]) -> _Sums:
+    pairs, totals = map(np.concatenate, zip(*sums))
+    distinct, pair_of = np.unique(pairs, return_inverse=True)
+    return distinct, np.bincount(pair_of, totals)
+
+
+def _products(left: _Sparse, right: _Sparse) -> Iterator[_Sums]:
+    cell_count = len(left.members) * len(right.members)
+    is_dense = cell_count * len(left.lengths) <= _DENSE_ADVANTAGE * (left.lengths @ right.lengths)
+    multiply = _dense_product if is_dense and cell_count <= _MAX_DENSE_CELLS else _sparse_product
+    return multiply(left, right)
+
+
+def _dense_product(left: _Sparse, right: _Sparse) -> Iterator[_Sums]:
     row_cells = np.full(len(left.lengths), len(left.members) + len(right.members))
-    parts = slices_by_cost(row_cells, _MAX_DENSE_CELLS)
-    product = sum(left.dense(rows).T @ right.dense(rows) for rows in parts).ravel()
-    cells = np.flatnonzero(product)
-    return cells, product[cells]
+    parts = slices_by_cost(row_cells, max(_SLICE_PRODUCTS, len(left.members) * len(right.members)))
+    product = sum(left.dense(rows).T @ right.dense(rows) for rows in parts)
+    first, second = np.nonzero(product)
+    yield first * _PAIR_BASE + second, product[first, second]
 
 
-def _sparse_product(left: _Sparse, right: _Sparse) -> tuple[np.ndarray, np.ndarray]:
+def _sparse_product(left: _Sparse, right: _Sparse) -> Iterator[_Sums]:
     partner_counts = np.repeat(right.lengths, left.lengths)
-    partners = ranges(np.repeat(right.offsets[:-1], left.lengths), partner_counts)
-    touched = np.repeat(left.columns * len(right.members), partner_counts) + right.columns[partners]
-    products = np.repeat(left.values, partner_counts) * right.values[partners]
-    cells, cell_of = np.unique(touched, return_inverse=True)
-    return cells, np.bincount(cell_of, products)
+    first_partners = np.repeat(right.offsets[:-1], left.lengths)
+    for part in slices_by_cost(partner_counts, _SLICE_PRODUCTS):
+        counts = partner_counts[part]
+        partners = ranges(first_partners[part], counts)
+        pairs = np.repeat(left.columns[part] * _PAIR_BASE, counts) + right.columns[partners]
+        yield pairs, np.repeat(left.values[part], counts) * right.values[partners]
