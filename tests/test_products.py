@@ -5,7 +5,11 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
+from tests.support.compare import tuples_of
+from tests.support.frames import frame
+from topicstream.operators.cooccurrence import cooccurrence
 from topicstream.operators.kernels.products import multiply_tile
+from topicstream.session import changed_settings
 
 TOPICS = pa.array([f"topic{number}" for number in range(200)])
 
@@ -32,3 +36,24 @@ def test_millions_of_products_are_added_up_in_little_memory():
     totals, peak = totals_and_peak([groups_of(10, 40_000)])
     assert totals == [200.0 * shared for shared in range(1, 10) for _ in TOPICS]
     assert peak < 48 << 20
+
+
+def test_a_million_short_groups_are_never_held_together():
+    held = []
+
+    def batches():
+        for _ in range(100):
+            held.append(pa.total_allocated_bytes())
+            yield groups_of(2, 10_000)
+
+    totals, peak = totals_and_peak(batches())
+    assert totals == [5_000.0] * len(TOPICS)
+    assert peak + max(held) - held[0] < 16 << 20
+
+
+def test_members_that_first_come_in_a_later_batch_are_paired_like_the_others(spark):
+    cells = [(group, f"m{(group + step) % 20:02}") for group in range(60) for step in (0, 1)]
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        found = tuples_of(cooccurrence(frame(spark, "g int, m string", cells), "g", "m"))
+    pairs = [("m00", "m19"), *((f"m{n:02}", f"m{n + 1:02}") for n in range(19))]
+    assert found == sorted((*pair, 3) for pair in pairs)
