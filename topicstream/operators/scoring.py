@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from topicstream.functions.numbers import hash_bucket
 from topicstream.operators.joins import attach
+from topicstream.operators.kernels.packing import pack, unpack
 from topicstream.operators.kernels.scores import (
     WeightMatrix,
     build_matrix,
@@ -105,7 +106,7 @@ class _Whole:
     """For weights under the broadcast limit: all executors get them."""
 
     def __init__(self, weights: DataFrame) -> None:
-        matrix = build_matrix(weights.toArrow())
+        matrix = build_matrix(_collect_packed(weights))
         self.shared = weights.sparkSession.sparkContext.broadcast(tuple(matrix))
 
     def rank(self, texts: DataFrame, count: int, decimals: int, with_total: bool) -> DataFrame:
@@ -228,6 +229,12 @@ class _ByWord:
         return text_shards, weight_shards, measured["split_blocks"] > 0
 
 
+def _collect_packed(rows: DataFrame) -> pa.Table:
+    """Collect ``rows`` of bounded size. Tasks pack them, so that repeated values travel once."""
+    pieces = rows.mapInArrow(pack, "piece binary").toArrow()
+    return unpack(pieces["piece"], to_arrow_schema(rows.schema))
+
+
 def _rank_in_place(
     texts: DataFrame,
     matrix_for: Callable[[pa.Array], WeightMatrix],
