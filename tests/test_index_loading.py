@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import tuples_of
 from topicstream.model.classifier import Classifier
 from topicstream.model.terms import Totals
+from topicstream.operators.scoring import ScoringLimits
 
 WORDS, TOPICS = 2_000, 30
 
@@ -51,3 +52,14 @@ def test_a_whole_index_is_collected_without_its_repeated_names(entries, totals,
     labelled = Classifier(entries, totals).label(texts)
     assert 0 < sum(collected) < 10 * WORDS * TOPICS
     assert tuples_of(labelled.groupBy("label").count()) == [("topic29", WORDS)]
+
+
+@pytest.mark.parametrize(
+    "limits", [ScoringLimits(broadcast_bytes=2_600_000), ScoringLimits(preload=False)]
+)
+def test_common_words_and_the_lookups_of_a_batch_are_packed_too(
+    entries, totals, texts, collected, limits
+):
+    labelled = Classifier(entries, totals, limits=limits).label(texts)
+    assert 0 < sum(collected) < 10 * WORDS * TOPICS
+    assert tuples_of(labelled.groupBy("label").count()) == [("topic29", WORDS)]

@@ -142,7 +142,7 @@ class _ByWord:
         lookup_bytes = limits.broadcast_bytes * (_LOOKUP_SHARE if limits.preload else 1)
         self._lookup_rows = int(lookup_bytes // (largest["weight"] or 1))
 
-        entries = self._weights.join(F.broadcast(self._common), "word", "semi").toArrow()
+        entries = _collect_packed(self._weights.join(F.broadcast(self._common), "word", "semi"))
         matrix = build_matrix(entries)
         topic_hashes = entries["topic_hash"].take(pc.index_in(matrix.topics, entries["subreddit"]))
         context = weights.sparkSession.sparkContext
@@ -162,13 +162,13 @@ class _ByWord:
         """The weights of the texts' uncommon words, or None if they are too many to send along."""
         most = min(self._lookup_rows, self._limits.words_per_block)
         uncommon = row_per_word(texts).join(F.broadcast(self._common), "word", "anti").distinct()
-        wanted = uncommon.limit(most + 1).withColumn("bucket", self._bucket).toArrow()
+        wanted = _collect_packed(uncommon.limit(most + 1).withColumn("bucket", self._bucket))
         if len(wanted) > most:
             return None
         buckets = ", ".join(map(str, [-1, *pc.unique(wanted["bucket"]).to_pylist()]))
         keys = F.broadcast(texts.sparkSession.createDataFrame(wanted.select(["word"])))
         entries = self._weights.where(f"bucket IN ({buckets})").join(keys, "word", "semi")
-        found = entries.limit(self._lookup_rows + 1).toArrow()
+        found = _collect_packed(entries.limit(self._lookup_rows + 1))
         return build_matrix(found) if len(found) <= self._lookup_rows else None
 
     def _rank_in_blocks(
