@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import tuples_of
+from topicstream.analytics.index_health import label_moves
 from topicstream.model.classifier import Classifier
+from topicstream.model.index import prune_entries
 from topicstream.model.terms import Totals
 from topicstream.operators.scoring import ScoringLimits
 
@@ -63,3 +65,10 @@ def test_common_words_and_the_lookups_of_a_batch_are_packed_too(
     labelled = Classifier(entries, totals, limits=limits).label(texts)
     assert 0 < sum(collected) < 10 * WORDS * TOPICS
     assert tuples_of(labelled.groupBy("label").count()) == [("topic29", WORDS)]
+
+
+def test_an_index_and_its_pruned_copy_are_compared_on_few_bytes(entries, totals, texts, collected):
+    full, small = Classifier(entries, totals), Classifier(prune_entries(entries, 20), totals)
+    moves = label_moves(texts, full, small)
+    assert 0 < sum(collected) < 10 * WORDS * (TOPICS + 20)
+    assert tuples_of(moves) == [("topic29", "topic29", WORDS)]
