@@ -3,12 +3,15 @@
 import random
 from fractions import Fraction
 from itertools import combinations
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import frame, in_order, odd_docs, prose, tuples, windows_of, words_of
 from topicstream.llm.near_duplicates import JaccardJoin
+from topicstream.session import changed_settings
 
 
 def copied_corpus():
@@ -86,5 +89,26 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     assert tuples(unique, "doc_id", "text") == in_order(kept)
 
 
+def test_small_tables_are_saved_in_few_files_however_many_tasks_compute_them(spark, monkeypatch):
+    files, write = [], DataFrameWriter.parquet
+
+    def write_and_note(writer, path):
+        write(writer, path)
+        if not {"codes", "shingles"} & set(writer._df.columns):
+            files.append(len(list(Path(path.removeprefix("file:")).glob("*.parquet"))))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    texts = [" ".join(f"w{text}-{word}" for word in range(60)) for text in range(50)]
+    docs = frame(spark, list(enumerate(texts + [f"{text} more" for text in texts])))
+    many_tasks = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with changed_settings(spark, many_tasks):
+        unique = JaccardJoin().deduplicate(docs)
+    assert tuples(unique, "doc_id") == in_order((number,) for number in range(50))
+    assert 0 < max(files) <= spark.sparkContext.defaultParallelism
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert JaccardJoin().deduplicate(frame(spark, [])).count() == 0

@@ -9,6 +9,7 @@
 5. The links are merged into connected components.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -22,10 +23,12 @@ from topicstream.llm.kernels import overlap
 from topicstream.llm.ngram_counts import CountingLimits, TokenBlocks
 from topicstream.operators.graph.components import connected_components
 from topicstream.operators.joins import as_lookup, attach
-from topicstream.sources.scratch import materialize, materialize_measured
+from topicstream.sources.scratch import gathered_into, materialize, materialize_measured
 
 # What a set weighs in a tile besides its shingles, which bounds the pairs that a task compares.
 _SET_WEIGHT = 8000
+# Counts, cells, links and verdicts take a byte or two at most for each word of the corpus.
+_WORDS_PER_FILE = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -60,8 +63,9 @@ class JaccardJoin:
         """
         workspace = Workspace(docs.sparkSession)
         with workspace.working():
-            sets = self._ordered_sets(docs)
+            sets, files = self._ordered_sets(docs)
             nodes = materialize(_distinct_sets(sets))
+        with workspace.working(), gathered_into(files):
             members = materialize(_cell_members(nodes))
             if count_links:
                 links = self._search(members, nodes, F.col("by_head"))
@@ -74,7 +78,8 @@ class JaccardJoin:
             F.coalesce("component_id", "doc_id").alias("component_id"),
             *([F.zeroifnull("n_links").alias("n_links")] if count_links else []),
         )
-        return workspace.finish(result)
+        with gathered_into(files):
+            return workspace.finish(result)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Keep of each group the document with the smallest id, with all its columns.
@@ -82,10 +87,12 @@ class JaccardJoin:
         The verdict goes by id, so rows with a null id stay. Of rows equal in id and text one stays.
         """
         wins = F.bool_or(F.col("doc_id") == F.col("component_id"))
-        ids, measured = materialize_measured(
-            self.groups(docs).groupBy("doc_id").agg(wins.alias("wins"), F.count("*").alias("rows")),
-            repeats=F.bool_or(F.col("rows") > 1),
-        )
+        groups = self.groups(docs)
+        with gathered_into(len(groups.inputFiles())):
+            ids, measured = materialize_measured(
+                groups.groupBy("doc_id").agg(wins.alias("wins"), F.count("*").alias("rows")),
+                repeats=F.bool_or(F.col("rows") > 1),
+            )
         losers = as_lookup(ids.where(~F.col("wins")).select("doc_id"))
         kept = docs.join(losers, docs["doc_id"] == losers["doc_id"], "left_anti")
         if not measured["repeats"]:
@@ -97,14 +104,18 @@ class JaccardJoin:
     def _fraction(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
-    def _ordered_sets(self, docs: DataFrame) -> DataFrame:
+    def _ordered_sets(self, docs: DataFrame) -> tuple[DataFrame, int]:
+        """The saved sets, and how many files suit the tables that do not hold whole sets."""
         workspace = Workspace(docs.sparkSession)
         with workspace.working():
             corpus = TokenBlocks.of(docs, F.lit(True), self.counting)
-            replies, _ = corpus.count(partial(overlap.tally_shingles, words=self.shingle_words))
+            cores = docs.sparkSession.sparkContext.defaultParallelism
+            files = max(cores, math.ceil(corpus.counted_words / _WORDS_PER_FILE))
+            with gathered_into(files):
+                replies, _ = corpus.count(partial(overlap.tally_shingles, words=self.shingle_words))
         order = partial(overlap.order_sets, words=self.shingle_words, threshold=self._fraction)
         sets = corpus.apply(replies, order, overlap.SET_SCHEMA)
-        return workspace.finish(sets.withColumn("node", F.monotonically_increasing_id()))
+        return workspace.finish(sets.withColumn("node", F.monotonically_increasing_id())), files
 
     def _connect(self, members: DataFrame, nodes: DataFrame) -> DataFrame:
         """Enough links for the components, without comparing all pairs of a crowded cell.
