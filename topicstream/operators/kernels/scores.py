@@ -12,6 +12,7 @@ from topicstream.operators.kernels.arrays import encode, offsets_of, ranges, sli
 _SLICE_WEIGHTS = 1 << 16
 # Up to this many cells of texts by topics for each weight, counting is faster than sorting.
 _CELLS_PER_WEIGHT = 8
+_SLICE_WORDS = 1 << 16
 
 
 class WeightMatrix(NamedTuple):
@@ -109,6 +110,25 @@ def rank_topics(
     return pa.StructArray.from_arrays([lists, totals], ["best", "log_total"])
 
 
+def rank_block(
+    common: WeightMatrix,
+    rare: WeightMatrix,
+    topics: np.ndarray,
+    texts: pa.ChunkedArray,
+    count: int,
+    decimals: int,
+    with_total: bool,
+) -> pa.ChunkedArray:
+    """Rank one or more ``texts`` a slice at a time, so that working memory does not follow them."""
+    costs = pc.list_value_length(texts).fill_null(0).to_numpy() + 1
+    rankings = []
+    for part in slices_by_cost(costs, _SLICE_WORDS):
+        words = texts[part].combine_chunks()
+        matrix = combine_matrices(common, rare, words, topics)
+        rankings.append(rank_topics(matrix, words, count, decimals, with_total))
+    return pa.chunked_array(rankings)
+
+
 def _known_words(matrix: WeightMatrix, texts: pa.ListArray) -> tuple[np.ndarray, ...]:
     """Text number, matrix row and repeat count of each distinct known word of each text."""
     used = texts.flatten().dictionary_encode()

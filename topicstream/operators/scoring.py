@@ -4,7 +4,7 @@ A common word lists nearly every topic, so joining texts to the weights would ma
 per text only to drop all but a few. Instead the weights are brought to the texts, and each task
 adds up and ranks in place. How they are brought is chosen by measured size:
 
-1. Weights under the broadcast limit are broadcast once.
+1. Weights under the broadcast limits, in bytes and in words, are broadcast once.
 2. Of more, those of the commonest words are. For a few texts, such as the batch of a stream, the
    weights of their other words are looked up and sent along. Neither side is shuffled or saved.
 3. Texts that need too many of those are dealt into blocks, to which a join brings them.
@@ -28,16 +28,11 @@ from topicstream.operators.kernels.scores import (
     WeightMatrix,
     build_matrix,
     combine_matrices,
+    rank_block,
     rank_topics,
 )
 from topicstream.operators.lists import row_per_word
-from topicstream.sources.scratch import (
-    Scope,
-    materialize,
-    materialize_measured,
-    materialize_sized,
-    row_bytes,
-)
+from topicstream.sources.scratch import Scope, materialize, materialize_measured, row_bytes
 
 _RANKING = (
     "struct<best: array<struct<subreddit: string, score: double, word_count: bigint>>, "
@@ -56,6 +51,8 @@ class ScoringLimits:
     """Bounds on what one process holds. They change how the work is split, never its result.
 
     Without ``preload`` no weights are held between calls, and each fetches those of its own words.
+    Every Python worker holds its own copy of a broadcast and searches all its words for each batch,
+    so weights of more than about ``broadcast_words`` words are never broadcast whole.
     """
 
     broadcast_bytes: int = 256 << 20
@@ -63,6 +60,7 @@ class ScoringLimits:
     words_per_block: int = 1_000_000
     weights_per_task: int = 4_000_000
     preload: bool = True
+    broadcast_words: int = 250_000
 
 
 class TopicScorer:
@@ -74,12 +72,14 @@ class TopicScorer:
     def __init__(self, weights: DataFrame, limits: ScoringLimits = ScoringLimits()) -> None:
         if "word_count" not in weights.columns:
             weights = weights.withColumn("word_count", F.lit(0))
+        weights = weights.select("word", "subreddit", "weight", "word_count")
         self._scope = Scope()
         with self._scope.collecting():
-            self.weights, size = materialize_sized(
-                weights.select("word", "subreddit", "weight", "word_count")
+            self.weights, measured = materialize_measured(
+                weights, size=F.sum(row_bytes(weights)), words=F.approx_count_distinct("word")
             )
-            if limits.preload and size <= limits.broadcast_bytes:
+            size, has_few_words = measured["size"] or 0, measured["words"] <= limits.broadcast_words
+            if limits.preload and has_few_words and size <= limits.broadcast_bytes:
                 self._method = _Whole(self.weights)
             else:
                 self._method = _ByWord(self.weights, size, limits)
@@ -103,7 +103,7 @@ class TopicScorer:
 
 
 class _Whole:
-    """For weights under the broadcast limit: all executors get them."""
+    """For weights under the broadcast limits: all executors get them."""
 
     def __init__(self, weights: DataFrame) -> None:
         matrix = build_matrix(_collect_packed(weights))
@@ -181,15 +181,15 @@ class _ByWord:
 
         def rank_shard(key: tuple[pa.Scalar, ...], members: pa.Table, rare: pa.Table) -> pa.Table:
             _, shard, shards = (part.as_py() for part in key)
-            words = members["words"].combine_chunks()
             common, topic_hashes = shared.value
             own_topics = topic_hashes % shards == shard
-            matrix = combine_matrices(WeightMatrix(*common), build_matrix(rare), words, own_topics)
-            ranking = rank_topics(matrix, words, count, decimals, with_total)
+            weights = (WeightMatrix(*common), build_matrix(rare), own_topics)
+            ranking = rank_block(*weights, members["words"], count, decimals, with_total)
             ranked = members.append_column("ranking", ranking)
             return ranked.select(arrow_schema.names).cast(arrow_schema)
 
         key = ["_block", "_shard", "_shards"]
+        weight_shards = weight_shards.drop("bucket", "topic_hash")
         shards = text_shards.groupBy(*key).cogroup(weight_shards.groupBy(*key))
         ranked = shards.applyInArrow(rank_shard, schema)
         if is_split:
