@@ -1,9 +1,12 @@
 """How many bytes are collected from the tasks in order to broadcast an index."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import tuples_of
+from tests.support.frames import all_plans
 from topicstream.analytics.index_health import label_moves
 from topicstream.model.classifier import Classifier
 from topicstream.model.index import prune_entries
@@ -72,3 +75,21 @@ def test_an_index_and_its_pruned_copy_are_compared_on_few_bytes(entries, totals,
     moves = label_moves(texts, full, small)
     assert 0 < sum(collected) < 10 * WORDS * (TOPICS + 20)
     assert tuples_of(moves) == [("topic29", "topic29", WORDS)]
+
+
+def test_large_indexes_are_compared_without_collecting_or_broadcasting_their_rare_words(
+    entries, totals, texts, collected
+):
+    limits = ScoringLimits(broadcast_words=500, common_words=20, words_per_block=200)
+    full = Classifier(entries, totals, limits=limits)
+    small = Classifier(prune_entries(entries, 20), totals, limits=limits)
+    moves = []
+
+    def compare():
+        moves.append(label_moves(texts, full, small))
+        return moves[0]
+
+    joins = re.findall(r"(\w+Join) \[word#.*Inner", all_plans(compare))
+    assert set(joins) == {"SortMergeJoin"}
+    assert 0 < sum(collected) < WORDS * TOPICS / 2
+    assert tuples_of(moves[0]) == [("topic29", "topic29", WORDS)]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from topicstream.model.classifier import RELATIVE_SIZE_RULE, Classifier
 from topicstream.model.terms import count_terms, post_word_sets
+from topicstream.sources.scratch import materialize
 
 
 def audit_model(entries: DataFrame, totals: DataFrame) -> DataFrame:
@@ -42,9 +43,12 @@ def measure_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 def label_moves(word_sets: DataFrame, old: Classifier, new: Classifier) -> DataFrame:
-    """Records by the pair of labels that two classifiers give them, in one pass over the texts."""
+    """Records by the pair of labels that two classifiers give them.
+
+    The first labels are saved, because a large index reads its texts more than once.
+    """
     once = old.label(word_sets.select("words")).select("words", F.col("label").alias("old_label"))
-    twice = new.label(once).withColumnRenamed("label", "new_label")
+    twice = new.label(materialize(once)).withColumnRenamed("label", "new_label")
     return twice.groupBy("old_label", "new_label").agg(F.count("*").alias("record_count"))
 
 

@@ -213,12 +213,13 @@ class _ByWord:
         """Texts and the weights to fetch for them, by shard; and whether any block has several."""
         needed = materialize(row_per_word(blocked, "_block").distinct())
         shard_count = F.ceil(F.sum("topics") / self._limits.weights_per_task).alias("_shards")
+        # Spark goes by compressed size, and would broadcast vocabularies of millions of words.
         shard_counts, measured = materialize_measured(
-            attach(needed, self._words, "word").groupBy("_block").agg(shard_count),
+            attach(needed, self._words.hint("merge"), "word").groupBy("_block").agg(shard_count),
             split_blocks=F.count_if(F.col("_shards") > 1),
         )
         rare = attach(attach(needed, self._common, "word", "anti"), shard_counts, "_block")
-        weight_shards = attach(self._weights, rare, "word").withColumn(
+        weight_shards = attach(self._weights.hint("merge"), rare, "word").withColumn(
             "_shard", F.col("topic_hash") % F.col("_shards")
         )
         text_shards = (
