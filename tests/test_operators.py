@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from itertools import accumulate, combinations
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import rows_of, tuples_of
-from tests.support.frames import frame, plan_of
+from tests.support.frames import all_plans, frame, plan_of
 from topicstream.operators.cooccurrence import TileLimits, cooccurrence
 from topicstream.operators.frequent import frequent_items
 from topicstream.operators.joins import as_lookup, attach, with_group_values
@@ -37,6 +38,15 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark):
         assert "skew=true" in plan_of(summed)
 
 
+@pytest.mark.parametrize("settings", [{}, TINY_LIMITS], ids=["few groups", "many groups"])
+def test_only_groups_that_meet_the_condition_get_their_values(spark, settings):
+    rows = frame(spark, "key int", [(1,), (1,), (2,), (None,), (None,)])
+    with changed_settings(spark, settings):
+        sized = with_group_values(rows, "key", having=F.col("size") > 1, size=F.count("*"))
+        assert ("Broadcast" in plan_of(sized)) == (not settings)
+        assert Counter(tuples_of(sized)) == {(1, 2): 2, (2, None): 1, (None, None): 2}
+
+
 def test_keys_of_different_types_still_meet(spark):
     rows = frame(spark, "key int", [(1,), (2,), (None,)])
     lookup = frame(spark, "key bigint, value string", [(1, "one"), (None, "none")])
@@ -94,6 +104,14 @@ def test_cooccurrence_equals_the_sum_over_all_pairs(spark, limits, largest_group
     assert tuples_of(found) == sorted((*pair, n) for pair, n in expected.items() if n >= 6)
 
 
+def test_short_groups_are_not_shuffled_just_to_learn_their_size(spark):
+    rows = spark.range(60_000).selectExpr("id div 3 AS g", "string(id % 100) AS m")
+    limits = TileLimits(short_group=3)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        plans = all_plans(lambda: cooccurrence(rows, "g", "m", limits=limits))
+    assert re.findall(r"(\w+Join) \[group#.*LeftOuter", plans) == ["BroadcastHashJoin"]
+
+
 def test_a_whole_tile_hands_on_only_the_best_pairs(spark):
     cells = [(1, f"m{value:02}", value) for value in range(1, 100)]
     found = cooccurrence(frame(spark, "g int, m string, v int", cells), "g", "m", "v", best=1)

@@ -201,6 +201,21 @@ def test_words_are_related_across_short_and_long_messages(messages):
     assert tuples_of(pair) == [(3, approx(math.log(3 * 5 / (4 * 3))))]
 
 
+def test_words_are_related_despite_nulls_repeated_ids_and_empty_records(spark):
+    repeated = [(1, ["x", "y"]), (1, ["x", "y"]), (2, ["p"]), (2, ["q"])]
+    odd = [(None, ["x", "z"]), (3, None), (4, []), (5, [None, "", "x"])]
+    word_sets = frame(spark, "record_id bigint, words array<string>", repeated + odd)
+    # Different texts under one id are paired as one. A text without an id is counted, not paired.
+    assert tuples_of(vocabulary.associated_words(word_sets, min_together=1)) == [
+        ("", 1, "x", 1, approx(math.log(2))),
+        ("p", 1, "q", 1, approx(math.log(8))),
+        ("q", 1, "p", 1, approx(math.log(8))),
+        ("x", 1, "", 1, approx(math.log(2))),
+        ("x", 2, "y", 2, approx(math.log(2))),
+        ("y", 1, "x", 2, approx(math.log(2))),
+    ]
+
+
 def test_scores_explanations_and_coverage(spark, messages, entries, classifier):
     rows = [("cats", ["nap", "purr", "moo"], "nap purr moö moo"), ("dogs", ["woof"], "woof")]
     texts, half = messages("subreddit words text", rows), math.log(2) / 2

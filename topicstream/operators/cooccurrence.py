Join only the long messages to their sizes in related_words

Symptom: related_words wrote and read 203 MB of shuffle for 22 MB of messages.
Evidence: 26 MB of it was a sort-merge join that gave each of 1.5 million word rows the size of its message, only to tell short messages from long ones.
Fix: with_group_values takes a condition on the groups, so cooccurrence joins only the long ones. No broadcast is forced; above Spark's threshold the join shuffles as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 603 -> 495 s, shuffle 1.78 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.56 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 840 -> 294 MB; at 6 GB of input CPU 2363 -> 1564 s, shuffle 8.31 -> 6.67 GB, spill 3.07 -> 0.00 GB, read 3.51 -> 3.74 GB, longest task 68 -> 11 s, peak JVM execution memory of a task 1174 -> 705 MB; with hot keys, at 1 GB of input CPU 666 -> 514 s, shuffle 1.78 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.56 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 840 -> 294 MB.

@@ -59,10 +59,11 @@ def cooccurrence(
     listed = F.collect_list(F.struct("member", F.col("value").cast("double").alias("value")))
     short_pairs, has_short_groups = [], limits.short_group > 0
     if has_short_groups:
-        sized = materialize(with_group_values(cells, "group", size=F.count("*")))
-        is_short = F.col("size") <= limits.short_group
+        is_long = F.col("size") > limits.short_group
+        sized = materialize(with_group_values(cells, "group", having=is_long, size=F.count("*")))
+        is_short = F.col("size").isNull() & F.col("group").isNotNull()
         short = sized.where(is_short).groupBy("group", "copies").agg(listed.alias("cells"))
-        cells, short_pairs = sized.where(~is_short), [_pairs_within(short)]
+        cells, short_pairs = sized.where(is_long), [_pairs_within(short)]
     tile = hash_bucket(_tile_count(cells, measured["members"], limits), "member")
     lists = materialize(
         cells.groupBy("group", "copies", tile.alias("tile")).agg(listed.alias("cells"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicstream.sources.scratch import materialize_sized
+from topicstream.sources.scratch import materialize, materialize_sized
 
 MAX_LOOKUP_BYTES = 64 << 20
 
@@ -41,10 +41,18 @@ def as_lookup(rows: DataFrame, max_bytes: int = MAX_LOOKUP_BYTES) -> DataFrame:
     return saved.hint("broadcast" if size <= max_bytes else "merge")
 
 
-def with_group_values(rows: DataFrame, group: str, **aggregates: Column) -> DataFrame:
+def with_group_values(
+    rows: DataFrame, group: str, having: Column | None = None, **aggregates: Column
+) -> DataFrame:
     """Add aggregates of each row's group, without a window that would take a group to one task.
 
     Rows with a null ``group`` get nulls. ``rows`` is read twice, so it should be cheap to read.
+
+    With ``having``, a condition on the aggregates, the groups that fail it get nulls too. The
+    others are saved first: Spark then knows their size, and if they are few leaves ``rows`` in
+    place for the join.
     """
     values = rows.groupBy(group).agg(*(value.alias(name) for name, value in aggregates.items()))
+    if having is not None:
+        values = materialize(values.where(having))
     return attach(rows, values, group, "left").select(*rows.columns, *aggregates)
