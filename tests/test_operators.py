@@ -112,6 +112,20 @@ def test_short_groups_are_not_shuffled_just_to_learn_their_size(spark):
     assert re.findall(r"(\w+Join) \[group#.*LeftOuter", plans) == ["BroadcastHashJoin"]
 
 
+@pytest.mark.parametrize("short_group", [0, 2])
+def test_integer_members_keep_their_type_and_order(spark, short_group):
+    rows = frame(spark, "g int, m bigint", [(1, 9), (1, 10), (2, 9), (2, 10), (2, 100)])
+    found = cooccurrence(rows, "g", "m", limits=TileLimits(short_group=short_group))
+    assert tuples_of(found) == [(9, 10, 2), (9, 100, 1), (10, 100, 1)]
+
+
+@pytest.mark.parametrize(("cells", "tasks"), [(900, 9), (1_800, 18)])
+def test_more_short_groups_are_paired_in_more_tasks(spark, cells, tasks):
+    rows = spark.range(cells).selectExpr("id div 3 AS g", "id % 100 AS m")
+    found = cooccurrence(rows, "g", "m", limits=TileLimits(products_per_task=100, short_group=3))
+    assert re.search(rf"\(group#\w+, {tasks}\), REPARTITION_BY_NUM", plan_of(found))
+
+
 def test_a_whole_tile_hands_on_only_the_best_pairs(spark):
     cells = [(1, f"m{value:02}", value) for value in range(1, 100)]
     found = cooccurrence(frame(spark, "g int, m string, v int", cells), "g", "m", "v", best=1)

@@ -40,6 +40,13 @@ def test_each_text_is_split_once(spark, awkward_dir, query):
     assert plan_of(query(spark, awkward_dir)).count("regexp_extract_all") == 1
 
 
+def test_pairs_of_words_are_shuffled_as_numbers(spark, awkward_dir):
+    plan = plan_of(vocabulary.related_words(spark, awkward_dir))
+    # A plan marks bigint columns with an L.
+    assert re.search(r"HashAggregate\(keys=\[\w+#\d+L, \w+#\d+L\], functions=\[partial_sum", plan)
+    assert re.search(r"WindowGroupLimit \[first#\d+L\]", plan)
+
+
 @pytest.mark.parametrize(
     ("table", "parse", "lists_of_objects"),
     [("post_lines", post_texts, 0), ("message_lines", typed_messages, 1)],

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.support.compare import rows_of, tuples_of
-from tests.support.frames import at, frame
+from tests.support.frames import all_plans, at, frame
 from topicstream.analytics import (
     audience,
     coverage,
@@ -24,6 +24,7 @@ from topicstream.model.classifier import Classifier, english_word_sets
 from topicstream.model.index import unpack_index
 from topicstream.model.leaderboard import snapshot_entries
 from topicstream.model.terms import Totals, count_terms
+from topicstream.session import changed_settings
 from topicstream.sources.dataset import SCHEMAS
 
 MINUTE, HOUR, DAY = 60, 3_600, 86_400
@@ -216,6 +217,22 @@ def test_words_are_related_despite_nulls_repeated_ids_and_empty_records(spark):
     ]
 
 
+def test_ties_fall_by_code_point_whichever_words_are_broadcast(spark, messages, monkeypatch):
+    monkeypatch.setattr(vocabulary, "_BROADCAST_WORDS", 3)
+    words = ["10", "9", "Z", *"abcdefgh", "é", "\uff41", "\U00010428"]
+    word_sets = messages("words", [(words[::-1],)] * 5)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        related = tuples_of(vocabulary.associated_words(word_sets, count=len(words)))
+        steps = all_plans(lambda: vocabulary.associated_words(word_sets)).splitlines()
+    assert related == [
+        (word, place, other, 5, 0)
+        for word in words
+        for place, other in enumerate(sorted(set(words) - {word}), 1)
+    ]
+    broadcast = [n for n, step in enumerate(steps) if "BroadcastExchange" in step]
+    assert broadcast and all("limit=3," in "".join(steps[n : n + 3]) for n in broadcast)
+
+
 def test_scores_explanations_and_coverage(spark, messages, entries, classifier):
     rows = [("cats", ["nap", "purr", "moo"], "nap purr moö moo"), ("dogs", ["woof"], "woof")]
     texts, half = messages("subreddit words text", rows), math.log(2) / 2

Count and rank the pairs of related_words as numbers

Symptom: related_words still wrote and read 177 MB of shuffle for 22 MB of messages.
Evidence: 120 MB of it was 6.5 million partial pair sums, each keyed by two strings, and another 32 MB was words being regrouped and ranked as strings.
Fix: Words are numbered in code point order and spelled out only in the result. Only the 10,000 commonest are forced into a broadcast, whatever the vocabulary, and the tasks that list pairs grow in number with the input.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 603 -> 495 s, shuffle 1.78 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.56 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 840 -> 294 MB; at 6 GB of input CPU 2363 -> 1564 s, shuffle 8.31 -> 6.67 GB, spill 3.07 -> 0.00 GB, read 3.51 -> 3.74 GB, longest task 68 -> 11 s, peak JVM execution memory of a task 1174 -> 705 MB; with hot keys, at 1 GB of input CPU 666 -> 514 s, shuffle 1.78 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.56 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 840 -> 294 MB.

@@ -12,12 +12,13 @@ from topicstream.operators.cooccurrence import TileLimits, cooccurrence
 from topicstream.operators.graph.components import connected_components
 from topicstream.operators.joins import attach, with_group_values
 from topicstream.operators.pairs import attach_to_both, both_ways
-from topicstream.operators.ranking import top_per_group
+from topicstream.operators.ranking import number_rows, top_per_group
 from topicstream.sources.scratch import materialize, materialize_measured
 
 # Phrase weights are counts rather than frequencies times a logarithm, so they are larger.
 _PHRASE_DECIMALS = 6
 _SHORT_MESSAGE_WORDS = 32
+_BROADCAST_WORDS = 10_000
 
 
 def keywords(terms: TermCounts, count: int = 20) -> DataFrame:
@@ -70,6 +71,9 @@ def associated_words(word_sets: DataFrame, count: int = 5, min_together: int = 5
 
     Two exact savings come first: records with the same words are handled once, and a word in
     fewer than ``min_together`` records cannot be part of a pair that is in as many.
+
+    Pairs far outnumber words, so they are counted and ranked as numbers, and only the best are
+    spelled out. The numbers follow the order of the words, so ties fall the same way.
     """
     alike = word_sets.groupBy("words")
     sets, measured = materialize_measured(
@@ -79,25 +83,43 @@ def associated_words(word_sets: DataFrame, count: int = 5, min_together: int = 5
     uses = sets.select("set", "copies", F.explode("words").alias("word"))
     supports = uses.groupBy("word").agg(F.sum("copies").cast("double").alias("records"))
     common = materialize(supports.where(F.col("records") >= min_together))
+    numbered = materialize(number_rows(common, ["word"], "number"))
     pairs = cooccurrence(
-        attach(uses, common, "word", "semi"),
+        _with_numbers(uses, numbered),
         group="set",
-        member="word",
+        member="number",
         copies="copies",
         min_total=min_together,
         limits=TileLimits(short_group=_SHORT_MESSAGE_WORDS),
     )
     by_chance = F.col("first_records") * F.col("second_records")
-    strengths = attach_to_both(pairs, common, "word", "records").select(
+    strengths = attach_to_both(pairs, numbered, "number", "records").select(
         "first",
         "second",
         F.col("total").cast("bigint").alias("together"),
         F.log(F.col("total") * (measured["records"] or 0) / by_chance).alias("strength"),
     )
-    seen_from_each = both_ways(strengths).toDF("word", "related_word", "together", "strength")
-    order = [highest_first("strength", SCORE_DECIMALS), "related_word"]
-    best = top_per_group(seen_from_each, "word", order, count)
-    return best.select("word", "place", "related_word", "together", "strength")
+    order = [highest_first("strength", SCORE_DECIMALS), "second"]
+    best = top_per_group(both_ways(strengths), "first", order, count)
+    return attach_to_both(best, numbered, "number", "word").select(
+        F.col("first_word").alias("word"),
+        "place",
+        F.col("second_word").alias("related_word"),
+        "together",
+        "strength",
+    )
+
+
+def _with_numbers(uses: DataFrame, words: DataFrame) -> DataFrame:
+    """The ``uses`` of the listed ``words``, each with the ``number`` of its word.
+
+    A fixed count of the commonest words is broadcast, however large the vocabulary. They make up
+    most uses, so only the rest need a shuffle.
+    """
+    commonest = words.orderBy(F.desc("records"), "word").limit(_BROADCAST_WORDS)
+    lookup = F.broadcast(commonest.select("word", "number"))
+    rest = attach(uses.join(lookup, "word", "anti"), words.select("word", "number"), "word")
+    return uses.join(lookup, "word").unionByName(rest)
 
 
 def _topic_cosines(terms: TermCounts, min_total: float = 0.0, best: int | None = None) -> DataFrame:

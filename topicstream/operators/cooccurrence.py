@@ -45,16 +45,18 @@ def cooccurrence(
 ) -> DataFrame:
     """For every two members with a group in common, the sum of the products of their values.
 
-    ``rows`` has one row per ``group`` and ``member`` (a string). Further columns may hold a
-    positive ``value`` and the number of ``copies`` of the group; both default to 1. The result has
-    ``first``, ``second`` and ``total``, with ``first < second`` and ``total >= min_total``. With
-    ``best``, pairs may be left out that are not among that many highest of either member.
+    ``rows`` has one row per ``group`` and ``member`` (a string or integer). Further columns may
+    hold a positive ``value`` and the number of ``copies`` of the group; both default to 1. The
+    result has ``first``, ``second`` and ``total``, with ``first < second`` and
+    ``total >= min_total``. With ``best``, pairs may be left out that are not among that many
+    highest of either member.
     """
     cells, measured = materialize_measured(
         rows.select(group, member, value or F.lit(1), copies or F.lit(1)).toDF(
             "group", "member", "value", "copies"
         ),
         members=F.approx_count_distinct("member"),
+        cells=F.count("*"),
     )
     listed = F.collect_list(F.struct("member", F.col("value").cast("double").alias("value")))
     short_pairs, has_short_groups = [], limits.short_group > 0
@@ -62,7 +64,8 @@ def cooccurrence(
         is_long = F.col("size") > limits.short_group
         sized = materialize(with_group_values(cells, "group", having=is_long, size=F.count("*")))
         is_short = F.col("size").isNull() & F.col("group").isNotNull()
-        short = sized.where(is_short).groupBy("group", "copies").agg(listed.alias("cells"))
+        dealt = _dealt_by_group(sized.where(is_short), measured["cells"], limits)
+        short = dealt.groupBy("group", "copies").agg(listed.alias("cells"))
         cells, short_pairs = sized.where(is_long), [_pairs_within(short)]
     tile = hash_bucket(_tile_count(cells, measured["members"], limits), "member")
     lists = materialize(
@@ -77,18 +80,30 @@ def cooccurrence(
         wanted = (min_total, best) if tasks == 1 and not has_short_groups else (0.0, None)
         yield from multiply_tile(groups, left_tile == right_tile, *wanted).to_batches()
 
+    ends, member_type = ["first", "second"], cells.schema["member"].dataType
     partial = (
         _tile_tasks(lists, limits)
         .groupBy("left_tile", "right_tile", "tasks", "task")
         .applyInArrow(multiply, "first string, second string, total double")
+        .withColumns({end: F.col(end).cast(member_type) for end in ends})
     )
-    ends = ["first", "second"]
     pair = [F.least(*ends).alias("first"), F.greatest(*ends).alias("second")]
     partial = reduce(DataFrame.unionByName, short_pairs, partial)
     totals = partial.groupBy(*pair).agg(F.sum("total").alias("total"))
     return totals.where(F.col("total") >= min_total)
 
 
+def _dealt_by_group(cells: DataFrame, count: int, limits: TileLimits) -> DataFrame:
+    """Up to ``count`` cells of short groups, in as many tasks as their pairs call for.
+
+    A task holds the sums of all pairs that it lists. Spark would size it by the bytes of its cells,
+    and so give it more pairs the narrower the members are.
+    """
+    pairs = count * (limits.short_group - 1) / 2
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    return cells.repartition(max(cores, math.ceil(pairs / limits.products_per_task)), "group")
+
+
 def _pairs_within(groups: DataFrame) -> DataFrame:
     """The product of every two of each group's few ``cells``."""
     return (
